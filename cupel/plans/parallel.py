@@ -1,0 +1,23 @@
+"""Independent pieces of work side by side, so that one's slow tail does not idle the cluster."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
+
+def run_each(
+    spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item], at_once: int = 4
+) -> list[Result]:
+    """``work`` for every item, in the caller's job group.
+
+    One item's failure does not stop the others; it is raised once they have all finished.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+    return [future.result() for future in futures]

@@ -1,0 +1,18 @@
+"""A Spark session with the settings that suit these jobs. Results never depend on them."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import SparkSession
+
+RECOMMENDED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    # Unlike the default INT96, this encoding has statistics, so time filters can skip files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+
+def build_session(name: str = "cupel", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Get or create a session. Master, memory and parallelism are left to ``spark-submit``."""
+    configuration = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=configuration).getOrCreate()

@@ -1,0 +1,90 @@
+"""The few file operations that Spark has no DataFrame call for."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """Small metadata operations on any file system that the session can reach.
+
+    An instance remembers the folders it made, and these are the only ones it will remove.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._made: set[str] = set()
+
+    def _open(self, path: str):
+        location = self._path_class(path)
+        return location.getFileSystem(self._hadoop_conf), location
+
+    def qualified(self, path: str, base: str | None = None) -> str:
+        """The path as a full URI without doubled slashes; a relative one starts at ``base``."""
+        if base is not None:
+            path = self._path_class(base, path).toString()
+        system, location = self._open(path)
+        return system.makeQualified(location).toString()
+
+    def exists(self, path: str) -> bool:
+        system, location = self._open(path)
+        return system.exists(location)
+
+    def names(self, folder: str) -> list[str]:
+        """The sorted names in a folder; none if the folder is absent."""
+        system, location = self._open(folder)
+        if not system.exists(location):
+            return []
+        return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+    def size(self, folder: str) -> int:
+        """The bytes in all files below a folder."""
+        system, location = self._open(folder)
+        return system.getContentSummary(location).getLength()
+
+    def read_text(self, path: str) -> str:
+        system, location = self._open(path)
+        stream = system.open(location)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def write_text(self, path: str, text: str) -> None:
+        """Write a new small file, which appears whole or not at all."""
+        draft = f"{path}.{uuid.uuid4().hex}"
+        system, location = self._open(draft)
+        stream = system.create(location, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, path)
+
+    def rename(self, source: str, target: str) -> None:
+        """Move a file or folder to a name that is still free."""
+        system, location = self._open(target)
+        if system.exists(location):
+            raise FileExistsError(target)
+        if not system.rename(self._path_class(source), location):
+            raise OSError(f"could not rename {source} to {target}")
+
+    def ensure_folder(self, folder: str) -> None:
+        system, location = self._open(folder)
+        system.mkdirs(location)
+
+    def make_own_folder(self, folder: str) -> None:
+        """Make a folder that does not exist yet, and take the right to remove it again."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.ensure_folder(folder)
+        self._made.add(folder)
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove the folder if this instance made it, and say whether it did."""
+        if folder not in self._made:
+            return False
+        self._made.remove(folder)
+        system, location = self._open(folder)
+        return system.delete(location, True)

@@ -1,0 +1,53 @@
+"""Working space that every executor can reach and that outlives the loss of any of them."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cupel.storage.files import Files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_clean_up: ContextVar[ExitStack | None] = ContextVar("scratch_clean_up", default=None)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the cluster's shared checkpoint folder.
+
+    Only a session that runs on one machine may leave that folder unset.
+    """
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not shared:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cupel-"))
+        shared = context.getCheckpointDir()
+    return f"{shared.rstrip('/')}/cupel-{uuid.uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write the rows to shared scratch space and read them back.
+
+    This cuts the lineage, so later steps neither recompute the rows nor depend on the executors
+    that made them, and it gives the optimizer their true size.
+    """
+    spark = rows.sparkSession
+    files, folder = Files(spark), scratch_path(spark)
+    files.make_own_folder(folder)
+    if clean_up := _clean_up.get():
+        clean_up.callback(files.remove_if_own, folder)
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove whatever is materialized inside the block when the block ends."""
+    with ExitStack() as clean_up:
+        clean_up.callback(_clean_up.reset, _clean_up.set(clean_up))
+        yield
