@@ -1,10 +1,4 @@
-"""Strict reading of one JSON object per line.
-
-A plain ``from_json`` ignores whatever follows the object and turns numbers into text on request.
-Here members are read as variants, which remember the type they had in the JSON text.
-"""
-
-from collections.abc import Sequence
+"""Typed values from JSON members held as variants, which remember their type in the JSON text."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,30 +8,12 @@ from pyspark.sql.types import (
     DataType,
     FractionalType,
     IntegralType,
-    StructField,
     StructType,
     TimestampType,
-    VariantType,
 )
 
 from cupel.functions.parsing import parse_instant
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "_end_of_line"
-
-
-def parse_object(line: Column, names: Sequence[str]) -> Column:
-    """A struct with the named members as variants, or null unless the line is one JSON object.
-
-    Of a repeated name the last counts. The line is parsed as the first element of an array whose
-    second is an end mark, so anything left over on the line breaks the array or displaces the mark.
-    """
-    mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
-    element = StructType([StructField(name, VariantType()) for name in names])
-    parsed = F.from_json(wrapped, ArrayType(element.add(_END_MARK, "string")), _STANDARD_JSON)
-    return F.when(F.get(parsed, 1)[_END_MARK] == mark, F.get(parsed, 0))
-
 
 def has_value(member: Column) -> Column:
     """Whether the member is present and not JSON null."""

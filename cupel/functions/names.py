@@ -1,6 +1,8 @@
 """Column names taken literally, so that dots and backticks in a sender's header are harmless."""
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,3 +26,8 @@ def column(name: str) -> Column:
 def columns(names: Iterable[str]) -> list[Column]:
     """The top-level columns with exactly these names."""
     return [column(name) for name in names]
+
+
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of the named columns is null."""
+    return reduce(and_, (value.isNotNull() for value in columns(names)))

@@ -6,7 +6,7 @@ name, and nodes with the same new name become one. The graph shrinks by a consta
 pass, so even a single long chain needs only a logarithmic number of ever cheaper passes.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.operators.lookup import salted_lookup
@@ -54,5 +54,5 @@ def _rename_and_turn(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     return renamed.select(F.col("neighbour").alias("node"), F.col("renamed").alias("neighbour"))
 
 
-def _label(depth: int, name: str):
+def _label(depth: int, name: str) -> Column:
     return F.struct(F.lit(depth).alias("depth"), F.col(name).alias("name"))

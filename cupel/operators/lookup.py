@@ -28,8 +28,14 @@ def salted_lookup(
     The rows of a busy key are dealt out over several tasks by a hash of the ``spread_by`` columns,
     and its lookup row is copied to each. Only the list of the busiest keys is broadcast. A key
     that misses that list holds under 1/``MAX_BUSY_KEYS`` of the rows and is joined as usual, so
-    the result is always that of a plain join.
+    the result is always that of a plain join. A lookup that Spark finds small enough to broadcast
+    needs none of this.
     """
+    if rows.select(columns(on)).dtypes != lookup.select(columns(on)).dtypes:
+        raise TypeError(f"the join columns {list(on)} must have the same types on both sides")
+    if _is_broadcast_anyway(lookup):
+        return rows.join(lookup, list(on), how)
+
     busy = (
         rows.groupBy(F.xxhash64(*columns(on)).alias("_key_hash"))
         .count()
@@ -43,8 +49,6 @@ def salted_lookup(
         hashed = side.withColumn("_key_hash", F.xxhash64(*columns(on)))
         return hashed.join(F.broadcast(busy), "_key_hash", "left")
 
-    if rows.select(columns(on)).dtypes != lookup.select(columns(on)).dtypes:
-        raise TypeError(f"the join columns {list(on)} must have the same types on both sides")
     salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
     dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*columns(spread_by)), salts))
     copied = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -69,3 +73,10 @@ def measured_lookup(
     if size <= max_broadcast_bytes:
         return rows.join(F.broadcast(stored), list(on))
     return salted_lookup(rows, stored, on, spread_by)
+
+
+def _is_broadcast_anyway(lookup: DataFrame) -> bool:
+    """Whether the optimizer's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    estimate = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    settings = lookup.sparkSession._jsparkSession.sessionState().conf()
+    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from cupel.functions.names import column, columns
+from cupel.functions.names import all_present, column, columns
 from cupel.operators.latest import MergeRule, winner
 from cupel.operators.lookup import salted_lookup
 
@@ -69,9 +69,9 @@ def late_rows(feed: DataFrame, rule: MergeRule, drop: str) -> DataFrame:
     """
     group = [*rule.keys, drop]
     instant = column(rule.sequence_column)
-    dated = feed.select(*columns(group), instant).dropna()
+    keyed = feed.select(*columns(group), instant).where(all_present(rule.keys))
     overtaken = (
-        dated.groupBy(columns(group))
+        keyed.groupBy(columns(group))
         .agg(F.min(instant).alias("oldest"), F.max(instant).alias("newest"))
         .withColumn("newest_before", F.max("newest").over(_earlier_drops(rule, drop)))
         .where(F.col("oldest") < F.col("newest_before"))
@@ -79,7 +79,7 @@ def late_rows(feed: DataFrame, rule: MergeRule, drop: str) -> DataFrame:
     )
     behind = F.unix_micros("newest_before") - F.unix_micros(instant)
     return (
-        salted_lookup(dated, overtaken, group, spread_by=[rule.sequence_column])
+        salted_lookup(keyed, overtaken, group, spread_by=[rule.sequence_column])
         .where(instant < F.col("newest_before"))
         .withColumn("behind_micros", behind)
     )
@@ -90,19 +90,20 @@ def sequence_ties(feed: DataFrame, rule: MergeRule, compared: Sequence[str]) ->
 
     A variant is a distinct combination of the ``compared`` columns. Returns key and sequence value
     with ``tied_rows``, ``variants`` and ``decides_gold``: whether the key has nothing newer.
+    Rows without key or sequence value play no role.
     """
     point = [*rule.keys, rule.sequence_column]
-    dated = feed.dropna(subset=point)
+    sequence = column(rule.sequence_column)
+    keyed = feed.where(all_present(rule.keys))
     ties = (
-        dated.groupBy(columns([*point, *compared]))
+        keyed.groupBy(columns([*point, *compared]))
         .agg(F.count("*").alias("_copies"))
         .groupBy(columns(point))
-        .agg(F.sum("_copies").alias("tied_rows"), F.count("*").alias("variants"))
+        .agg(F.sum("_copies").alias("tied_rows"), F.count(sequence).alias("variants"))
         .where(F.col("variants") > 1)
     )
-    newest = dated.groupBy(columns(rule.keys)).agg(
-        F.max(column(rule.sequence_column)).alias(rule.sequence_column),
-        F.lit(True).alias("decides_gold"),
+    newest = keyed.groupBy(columns(rule.keys)).agg(
+        F.max(sequence).alias(rule.sequence_column), F.lit(True).alias("decides_gold")
     )
     # Joining on the sequence value as well as the key spreads a busy key's ties over all tasks.
     return ties.join(newest, point, "left").fillna({"decides_gold": False})

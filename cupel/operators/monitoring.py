@@ -43,7 +43,7 @@ def id_sketches(rows: DataFrame, by: Sequence[str], id_column: str = "id") -> Da
 
 
 def distinct_id_estimates(sketches: DataFrame, source: str, drop: str) -> DataFrame:
-    """Turn ``id_sketches`` into ``approx_ids`` and, over all drops so far, ``approx_ids_so_far``."""
+    """Turn ``id_sketches`` into ``approx_ids`` and, with all lower drops, ``approx_ids_so_far``."""
     so_far = Window.partitionBy(column(source)).orderBy(column(drop))
     estimates = {
         "approx_ids": F.hll_sketch_estimate("id_sketch"),
@@ -68,14 +68,14 @@ def arrival_delays(
     """
     age = -F.unix_micros(column(instant))
     summaries = (
-        rows.where(column(instant).isNotNull())
-        .groupBy(columns([source, drop]))
+        rows.groupBy(columns([source, drop]))
         .agg(
-            F.count("*").alias("measured_rows"),
+            F.count(age).alias("measured_rows"),
             F.min(age).alias("least"),
             F.kll_sketch_agg_bigint(age, DELAY_SKETCH_SIZE).alias("sketch"),
             F.max(age).alias("greatest"),
         )
+        .where(F.col("measured_rows") > 0)
     )
     ages = {
         "min": F.col("least"),

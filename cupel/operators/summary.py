@@ -29,15 +29,15 @@ def stack_labelled(tables: Mapping[str, DataFrame], label: str, last: bool = Fal
     return stack(map(labelled, tables))
 
 
-def summarize_tables(tables: Mapping[str, DataFrame], id_column: str = "id") -> DataFrame:
-    """One row per table: ``table_rows``, ``unique_ids`` and ``table_name``.
+def count_rows_and_ids(rows: DataFrame, id_column: str = "id") -> DataFrame:
+    """One row with ``table_rows`` and ``unique_ids``. Only the id column is read.
 
     ``unique_ids`` counts the rows that have an id. That is the number of distinct ids in a table
-    keyed by id, but not in one where ids repeat. Only the id column is read.
+    keyed by id, but not in one where ids repeat.
     """
-    figures = [F.count("*").alias("table_rows"), F.count(column(id_column)).alias("unique_ids")]
-    counted = {name: rows.select(figures) for name, rows in tables.items()}
-    return stack_labelled(counted, "table_name", last=True)
+    return rows.agg(
+        F.count("*").alias("table_rows"), F.count(column(id_column)).alias("unique_ids")
+    )
 
 
 def control_totals(rows: DataFrame, id_column: str = "id", instant: str = "timestamp") -> DataFrame:

@@ -11,7 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.names import column, columns
+from cupel.functions.names import all_present, column, columns
 from cupel.operators.lookup import salted_lookup
 
 SLICE = timedelta(minutes=10)
@@ -25,7 +25,7 @@ def with_next_instant(
     Keys and instants must not be null, and no key may have an instant twice.
     """
     backwards = -F.unix_micros(column(instant))
-    ahead = _with_greatest_before(versions, keys, backwards, backwards, output, width)
+    ahead = _with_greatest_before(versions, keys, backwards, backwards, output, width, F.lit(True))
     return ahead.withColumn(output, F.timestamp_micros(-column(output)))
 
 
@@ -50,16 +50,13 @@ def join_as_of(
     stated = versions.select(*columns(point), F.struct(*columns(values)).alias("_own"))
     points = (
         stated.unionByName(events.select(columns(point)), allowMissingColumns=True)
-        .dropna(subset=point)
+        .where(all_present(point))
         .groupBy(columns(point))
         .agg(F.max("_own").alias("_own"), F.bool_or(F.col("_own").isNull()).alias("_asked"))
     )
-    position = F.unix_micros(column(instant))
-    answers = (
-        _with_greatest_before(points, keys, position, F.col("_own"), "_earlier", width)
-        .where("_asked")
-        .select(*columns(point), F.coalesce("_own", "_earlier").alias(output))
-    )
+    position, own, asked = F.unix_micros(column(instant)), F.col("_own"), F.col("_asked")
+    resolved = _with_greatest_before(points, keys, position, own, "_earlier", width, wanted=asked)
+    answers = resolved.select(*columns(point), F.coalesce(own, "_earlier").alias(output))
     return salted_lookup(events, answers, point, spread_by, how="left")
 
 
@@ -70,8 +67,9 @@ def _with_greatest_before(
     value: Column,
     output: str,
     width: timedelta,
+    wanted: Column,
 ) -> DataFrame:
-    """Add the greatest ``value`` among the key's rows at a lower position ``micros``."""
+    """The ``wanted`` rows, each with the greatest ``value`` at a lower ``micros`` of its key."""
     cell = [*keys, "_slice"]
     before = Window.rowsBetween(Window.unboundedPreceding, -1)
     earlier_slices = before.partitionBy(columns(keys)).orderBy("_slice")
@@ -80,12 +78,13 @@ def _with_greatest_before(
     sliced = rows.withColumn("_slice", F.floor(micros / (width / timedelta(microseconds=1))))
     carried = (
         sliced.groupBy(columns(cell))
-        .agg(F.max(value).alias("_greatest"))
-        .select(*columns(cell), F.max("_greatest").over(earlier_slices).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
+        .agg(F.max(value).alias("_greatest"), F.bool_or(wanted).alias("_wanted"))
+        .withColumn("_carried", F.max("_greatest").over(earlier_slices))
+        .where(F.col("_wanted") & F.col("_carried").isNotNull())
     )
     return (
         sliced.withColumn(output, F.max(value).over(same_slice))
+        .where(wanted)
         .join(carried, cell, "left")
         .select(*columns(rows.columns), F.greatest(column(output), "_carried").alias(output))
     )

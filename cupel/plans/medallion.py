@@ -10,34 +10,27 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
-from cupel.plans.parallel import run_each
-from cupel.plans.settings import SUMMARY_TABLE, TableSettings, source_list
+from cupel.parallel import run_each
+from cupel.plans.settings import TableSettings, source_list
 from cupel.plans.source_schema import source_schema
-from cupel.plans.summary import store_summary
+from cupel.plans.summary import summarize_gold
+from cupel.sources.csv_lines import check_csv_lines
 from cupel.sources.drops import stream_drops
-from cupel.storage.catalog import TableName
+from cupel.sources.json_lines import check_json_lines
 from cupel.storage.keyed import KeyedTable
 from cupel.storage.plain import PlainTable
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.layers import load_bronze, load_gold, load_silver
+from cupel.streaming.raw_files import archive_files, load_any_layout, load_with_quarantine
 
 logger = logging.getLogger(__name__)
 
 
-def run_sources(
-    warehouse: Warehouse,
-    sources: Iterable[TableSettings | str],
-    summary_table: str = SUMMARY_TABLE,
-    id_column: str = "id",
-) -> DataFrame:
-    """Bring every source up to date, then replace and return the summary of their gold tables.
-
-    The summary is stored in the first source's gold schema.
-    """
+def run_sources(warehouse: Warehouse, sources: Iterable[TableSettings | str]) -> DataFrame:
+    """Bring every source up to date, then replace and return the summary of their gold tables."""
     listed = source_list(sources)
-    target = TableName(listed[0].catalog, listed[0].gold_schema, summary_table)
-    golds = run_each(warehouse.spark, lambda source: run_source(warehouse, source), listed)
-    return store_summary(warehouse, [gold.name for gold in golds], target, id_column)
+    run_each(warehouse.spark, lambda source: run_source(warehouse, source), listed)
+    return summarize_gold(warehouse, listed)
 
 
 def run_source(warehouse: Warehouse, source: TableSettings) -> KeyedTable:
@@ -47,15 +40,20 @@ def run_source(warehouse: Warehouse, source: TableSettings) -> KeyedTable:
 
 
 def ingest(warehouse: Warehouse, source: TableSettings) -> PlainTable:
-    """Append the source's new files to its bronze table."""
-    files = stream_drops(
-        warehouse.spark,
-        warehouse.path(source.source_folder),
-        source_schema(warehouse, source),
-        source.drop_format,
-        source.files_per_batch,
-    )
-    return load_bronze(warehouse, source.bronze_table, files)
+    """Append the source's new files to its bronze table, as its ``ingest_mode`` says."""
+    folder, schema = warehouse.path(source.source_folder), source_schema(warehouse, source)
+    if source.ingest_mode == "typed":
+        files = stream_drops(
+            warehouse.spark, folder, schema, source.drop_format, source.files_per_batch
+        )
+        return load_bronze(warehouse, source.bronze_table, files)
+
+    lines = archive_files(warehouse, source.lines_table, folder).read_stream()
+    if source.ingest_mode == "any_layout":
+        return load_any_layout(warehouse, source.bronze_table, lines, schema, required=source.keys)
+    check = check_csv_lines if source.file_format == "csv" else check_json_lines
+    tables = (source.bronze_table, source.quarantine_table)
+    return load_with_quarantine(warehouse, *tables, lines, schema, check).bronze
 
 
 def refine(warehouse: Warehouse, source: TableSettings) -> KeyedTable:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from cupel.plans.parallel import run_each
+from cupel.parallel import run_each
 from cupel.plans.settings import TableSettings, source_list
 from cupel.sources.drops import append_drop
 from cupel.sources.samples import sample_maker
@@ -32,15 +32,15 @@ def deliver_samples(
     row counts, by source name, that differ from the default. Ids always start at 1, so each run
     delivers a newer version of every record; with another ``seed`` the values change as well.
     """
-    drops = []
-    for source in source_list(sources):
+    listed = source_list(sources)
+    samples = {}
+    for source in listed:
         make = sample_maker(source.name.rpartition("_")[2])
         size = {"rows": rows[source.name]} if rows and source.name in rows else {}
-        drops.append((source, make(warehouse.spark, locale=locale, seed=seed, **size)))
+        samples[source.name] = make(warehouse.spark, locale=locale, seed=seed, **size)
 
-    def deliver(drop) -> None:
-        source, sample = drop
+    def deliver(source: TableSettings) -> None:
         create_schemas(warehouse, source)
-        append_drop(sample, warehouse.path(source.source_folder), source.drop_format)
+        append_drop(samples[source.name], warehouse.path(source.source_folder), source.drop_format)
 
-    run_each(warehouse.spark, deliver, drops)
+    run_each(warehouse.spark, deliver, listed)

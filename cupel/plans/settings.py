@@ -9,7 +9,7 @@ from typing import Any
 
 from cupel.operators.cleaning import DIGEST_BITS, DROPPED_COLUMNS, SENSITIVE_COLUMNS, Cleaning
 from cupel.operators.latest import MergeRule
-from cupel.sources.drops import DropFormat
+from cupel.sources.drops import FILE_FORMATS, DropFormat
 from cupel.storage.catalog import TableName, check_identifier
 
 # Default names of the catalog, the schemas and the summary, and the name endings of each layer.
@@ -24,6 +24,9 @@ BRONZE_ENDING = "_raw"
 SILVER_ENDING = "_staging"
 GOLD_ENDING = "_clean"
 
+# The ways of taking files into bronze, each with the file formats that it can read.
+INGEST_MODES = {"typed": FILE_FORMATS, "quarantine": ("csv", "json"), "any_layout": ("csv",)}
+
 
 @dataclass(frozen=True)
 class TableSettings:
@@ -34,6 +37,11 @@ class TableSettings:
     and kept. The settings from ``sensitive_columns`` to ``tie_breakers`` use silver's lower-cased
     names; see ``Cleaning`` and ``MergeRule``. ``files_per_batch`` splits a large backlog into
     batches; 0 takes it all at once.
+
+    ``ingest_mode`` says what becomes of faulty files. With ``typed`` an unfitting value is null and
+    a changed header stops the load. ``quarantine`` sets every faulty line aside with the reason.
+    ``any_layout`` matches fields by each file's own header. The last two need declared columns and
+    standard files with one record per line.
     """
 
     name: str
@@ -43,6 +51,7 @@ class TableSettings:
     format_options: Mapping[str, str] = field(default_factory=dict, hash=False)
     columns: str = ""
     infer_types: bool = True
+    ingest_mode: str = "typed"
     catalog: str = CATALOG
     landing_schema: str = LANDING_SCHEMA
     bronze_schema: str = BRONZE_SCHEMA
@@ -79,6 +88,7 @@ class TableSettings:
         }
         for name, value in derived.items():
             object.__setattr__(self, name, value)
+        self._check_ingest_mode()
 
     @property
     def source_folder(self) -> str:
@@ -119,6 +129,15 @@ class TableSettings:
     def _table(self, schema: str, ending: str) -> TableName:
         return TableName(self.catalog, schema, self.name + ending)
 
+    def _check_ingest_mode(self) -> None:
+        mode = self.ingest_mode
+        if mode not in INGEST_MODES:
+            raise ValueError(f"unknown ingest_mode {mode!r}; choose from {list(INGEST_MODES)}")
+        if self.file_format not in INGEST_MODES[mode]:
+            raise ValueError(f"ingest_mode {mode!r} cannot read {self.file_format} files")
+        if mode != "typed" and (not self.columns or not self.header or self.format_options):
+            raise ValueError(f"ingest_mode {mode!r} needs columns, a header and no format_options")
+
 
 @dataclass(frozen=True)
 class SummarySettings:

@@ -1,23 +1,37 @@
-"""The summary job: one stored table of row and id counts."""
+"""The summary job: one stored table of row and id counts, recomputed in full."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 
-from cupel.operators.summary import summarize_tables
-from cupel.plans.settings import SummarySettings
+from cupel.operators.summary import count_rows_and_ids, stack_labelled
+from cupel.plans.settings import SUMMARY_TABLE, SummarySettings, TableSettings, source_list
 from cupel.storage.catalog import TableName
 from cupel.storage.warehouse import Warehouse
 
 
 def run_summary(warehouse: Warehouse, settings: SummarySettings) -> DataFrame:
-    """Summarise the tables of one layer."""
-    return store_summary(warehouse, settings.tables, settings.target_table, settings.id_column)
+    """Summarise the stored tables of any one layer, and return the summary's rows."""
+    id_columns = dict.fromkeys(settings.tables, settings.id_column)
+    return _store_summary(warehouse, id_columns, settings.target_table)
 
 
-def store_summary(
-    warehouse: Warehouse, tables: Iterable[TableName], target: TableName, id_column: str = "id"
+def summarize_gold(warehouse: Warehouse, sources: Iterable[TableSettings | str]) -> DataFrame:
+    """Summarise the sources' gold tables in the first one's gold schema.
+
+    Each source's first key column serves as its id.
+    """
+    listed = source_list(sources)
+    target = TableName(listed[0].catalog, listed[0].gold_schema, SUMMARY_TABLE)
+    id_columns = {source.gold_table: source.keys[0] for source in listed}
+    return _store_summary(warehouse, id_columns, target)
+
+
+def _store_summary(
+    warehouse: Warehouse, id_columns: Mapping[TableName, str], target: TableName
 ) -> DataFrame:
-    """Replace ``target`` with one row of counts per named table, and return its rows."""
-    summary = summarize_tables({str(name): warehouse.read(name) for name in tables}, id_column)
-    return warehouse.replace_table(target, summary).read()
+    counts = {
+        str(name): count_rows_and_ids(warehouse.read(name), id_column)
+        for name, id_column in id_columns.items()
+    }
+    return warehouse.replace_table(target, stack_labelled(counts, "table_name", last=True)).read()

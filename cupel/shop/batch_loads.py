@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators.summary import describe_columns, stack_labelled
-from cupel.plans.parallel import run_each
+from cupel.parallel import run_each
 from cupel.plans.settings import BRONZE_ENDING, BRONZE_SCHEMA, SummarySettings, TableSettings
 from cupel.plans.simple_load import load_simple_table, load_simple_tables
 from cupel.plans.source_schema import saved_columns

@@ -13,7 +13,7 @@ from cupel.operators.monitoring import (
     rule_failures,
 )
 from cupel.operators.summary import stack_labelled
-from cupel.plans.parallel import run_each
+from cupel.parallel import run_each
 from cupel.plans.settings import CATALOG, GOLD_SCHEMA, TableSettings
 from cupel.shop.feeds import (
     FEEDS,

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from cupel.operators.lineage import FILE_NAME, LOAD_TIMESTAMP
 from cupel.operators.summary import control_totals, stack, stack_labelled
+from cupel.parallel import run_each
 from cupel.plans.medallion import full_refresh, ingest, refine, run_source, run_sources
-from cupel.plans.parallel import run_each
 from cupel.plans.settings import TableSettings
 from cupel.shop.feeds import (
     FEEDS,
@@ -33,17 +33,25 @@ def bronze_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medallion_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest version, by way of CSV drops and stored bronze, silver and gold."""
-    return _gold_records(spark, data_dir, ORDERS)
+    return _gold_records(spark, data_dir, feed_settings(ORDERS))
 
 
 def medallion_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current catalogue, by way of CSV drops and stored bronze, silver and gold."""
-    return _gold_records(spark, data_dir, PRODUCTS)
+    return _gold_records(spark, data_dir, feed_settings(PRODUCTS))
 
 
 def medallion_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest version, with surname, address and email hashed from silver on."""
-    return _gold_records(spark, data_dir, USERS)
+    return _gold_records(spark, data_dir, feed_settings(USERS))
+
+
+def medallion_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's latest version when nobody has declared the columns.
+
+    They are inferred from the files. Junk keeps ``timestamp`` as text in bronze; silver parses it.
+    """
+    return _gold_records(spark, data_dir, feed_settings(ORDERS, columns=""))
 
 
 def medallion_all_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,8 +124,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_labelled(dict(zip(FEEDS, run_each(spark, load_and_measure, FEEDS))), "source_name")
 
 
-def _gold_records(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    source = feed_settings(feed)
+def _gold_records(spark: SparkSession, data_dir: str, source: TableSettings) -> DataFrame:
     gold = run_source(land_feeds(spark, data_dir, [source]), source)
     return gold.read().drop(FILE_NAME, LOAD_TIMESTAMP)
 

@@ -24,7 +24,13 @@ from cupel.sources.file_audit import file_copies, header_verdicts, ingest_ledger
 from cupel.sources.json_lines import check_json_lines
 from cupel.sources.lines import OK, restore_files
 from cupel.storage.warehouse import Warehouse
-from cupel.streaming.raw_files import CheckedLoad, LineCheck, load_any_layout, load_with_quarantine
+from cupel.streaming.raw_files import (
+    CheckedLoad,
+    LineCheck,
+    archive_files,
+    load_any_layout,
+    load_with_quarantine,
+)
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +67,7 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_scan_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Restore the product files and keep each line with its file's name and size and a load time."""
+    """Restore the product files and keep each line with its file's name, size and load time."""
     folder = Warehouse.scratch(spark).path(TableSettings(PRODUCTS).source_folder)
     restore_files(read_table(spark, data_dir, PRODUCT_LINES), folder)
     return (
@@ -72,6 +78,14 @@ def text_scan_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restore the order files and archive them again, each line with its true place in its file."""
+    warehouse, source = Warehouse.scratch(spark), TableSettings(ORDERS)
+    folder = warehouse.path(source.source_folder)
+    restore_files(read_table(spark, data_dir, ORDER_LINES), folder)
+    return archive_files(warehouse, source.lines_table, folder).read()
+
+
 def bronze_orders_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order files into typed bronze and quarantine; return what became of each line."""
     lines = stream_table(spark, data_dir, ORDER_LINES)

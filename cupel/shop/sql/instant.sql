@@ -1,4 +1,4 @@
--- The instant that the outer query's "timestamp" text names; null unless it is ISO-8601 with offset.
+-- The instant that the outer query's "timestamp" text names; null unless ISO-8601 with offset.
 SELECT try_cast("timestamp" AS TIMESTAMPTZ)
 WHERE regexp_full_match(
     "timestamp",

@@ -5,12 +5,15 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
-from cupel.functions.json_members import has_value, member_as, parse_object
+from cupel.functions.json_members import has_value, member_as
 from cupel.functions.parsing import is_blank
 from cupel.sources.lines import BLANK, OK, checked_lines
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END_MARK = "_end_of_line"
+
 
 def check_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Check every line against the schema; see ``checked_lines`` for the result.
@@ -20,9 +23,7 @@ def check_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     members = F.col("members")
     values = [member_as(members[item.name], item.dataType).alias(item.name) for item in schema]
-    parsed = lines.withColumn("members", parse_object(F.col("line"), schema.names)).withColumn(
-        "values", F.struct(*values)
-    )
+    parsed = _with_members(lines, schema.names).withColumn("values", F.struct(*values))
     misfits = [has_value(members[name]) & F.col("values")[name].isNull() for name in schema.names]
     status = (
         F.when(is_blank(F.col("line")), BLANK)
@@ -31,3 +32,18 @@ def check_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
         .otherwise(OK)
     )
     return checked_lines(parsed, status, F.col("values"))
+
+
+def _with_members(lines: DataFrame, names: list[str]) -> DataFrame:
+    """Add ``members``: the named members as variants, or null unless the line is one JSON object.
+
+    Of a repeated name the last counts. ``from_json`` ignores whatever follows an object, so the
+    line is parsed as the first element of an array whose second is an end mark. Anything left
+    over on the line then breaks the array or displaces the mark.
+    """
+    mark = F.xxhash64("line").cast("string")
+    wrapped = F.concat(F.lit("["), "line", F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    element = StructType([StructField(name, VariantType()) for name in names])
+    pair = F.from_json(wrapped, ArrayType(element.add(_END_MARK, "string")), _STANDARD_JSON)
+    members = F.when(F.get("pair", 1)[_END_MARK] == mark, F.get("pair", 0))
+    return lines.withColumn("pair", pair).withColumn("members", members)

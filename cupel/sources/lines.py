@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.lineage import with_file_metadata
 from cupel.operators.lookup import measured_lookup
+from cupel.parallel import run_each
 from cupel.sources.file_stream import file_stream
 from cupel.storage.files import Files
 from cupel.storage.scratch import materialize
@@ -21,8 +22,6 @@ LINE_COLUMNS = "file_name STRING, line_no BIGINT, line STRING"
 # What a line can be found to be. Every other status is a reason for rejecting it.
 OK, BLANK, HEADER = "ok", "blank", "header"
 
-_LINES_PER_BLOCK = 65536
-
 
 def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
     """The folder's files as a stream of lines, to be numbered by ``number_lines`` in each batch."""
@@ -52,9 +51,9 @@ def number_lines(batch: DataFrame) -> DataFrame:
     )
 
 
-def close_gaps(lines: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -> DataFrame:
+def close_gaps(lines: DataFrame, lines_per_block: int = 16384) -> DataFrame:
     """Renumber each file's lines 1, 2, 3 and so on. No task sorts more than one block at a time."""
-    blocked = lines.withColumn("block", F.expr(f"line_no DIV {lines_per_block}"))
+    blocked = lines.select("*", _block_of_line(lines_per_block))
     starts = (
         blocked.groupBy("file_name", "block")
         .agg(F.count("*").alias("lines"))
@@ -69,24 +68,33 @@ def close_gaps(lines: DataFrame, lines_per_block: int = _LINES_PER_BLOCK) -> Dat
     )
 
 
-def restore_files(lines: DataFrame, folder: str) -> None:
+def restore_files(lines: DataFrame, folder: str, lines_per_block: int = 1024) -> None:
     """Write a line table back as UTF-8 files of the original names, each line ended by a line feed.
 
-    Files are written side by side. A single file has one writer by nature, but its lines stream
-    through a sort that spills and are never held in memory.
+    Lines are put in order and joined into blocks all over the cluster. A single file has one
+    writer by nature, but that only has to stream the finished blocks to storage.
     """
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    blocks = (
+        lines.groupBy("file_name", _block_of_line(lines_per_block))
+        .agg(F.array_join(in_order["line"], "\n").alias("text"))
+        .repartition("file_name")
+        .sortWithinPartitions("file_name", "block")
+    )
     files = Files(lines.sparkSession)
     draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+
+    def move_into_place(partition: str) -> None:
+        name = _usable_file_name(unquote(partition.removeprefix("file_name=")))
+        (written,) = (file for file in files.names(f"{draft}/{partition}") if file[0] not in "._")
+        files.rename(f"{draft}/{partition}/{written}", f"{folder}/{name}")
+
     files.make_own_folder(draft)
     try:
-        ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-        writer = ordered.select("file_name", "line").write.partitionBy("file_name")
+        writer = blocks.select("file_name", "text").write.partitionBy("file_name")
         writer.options(maxRecordsPerFile=0, compression="none").mode("append").text(draft)
-        for entry in files.names(draft):
-            if entry.startswith("file_name="):
-                name = _usable_file_name(unquote(entry.removeprefix("file_name=")))
-                (part,) = (name for name in files.names(f"{draft}/{entry}") if name[0] not in "._")
-                files.rename(f"{draft}/{entry}/{part}", f"{folder}/{name}")
+        partitions = [name for name in files.names(draft) if name.startswith("file_name=")]
+        run_each(lines.sparkSession, move_into_place, partitions, at_once=8)
     finally:
         files.remove_if_own(draft)
 
@@ -119,6 +127,10 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("raw_line").isNotNull()).drop("record")
 
 
+def _block_of_line(lines_per_block: int) -> Column:
+    return F.expr(f"line_no DIV {lines_per_block}").alias("block")
+
+
 def _lines_in_earlier_blocks() -> Column:
     return F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
 

@@ -89,7 +89,8 @@ class KeyedTable:
         self.folder = version.folder
         self._compaction = compaction
         self._schema = StructType.fromDDL(self.ddl)
-        self._parts = Versions(files, f"{version.folder}/data", prefix=f"{_PART}=")
+        self._data_folder = f"{version.folder}/data"
+        self._parts = Versions(files, self._data_folder, prefix=f"{_PART}=")
         self._one_merge_at_a_time = threading.Lock()
 
     @property
@@ -150,6 +151,7 @@ class KeyedTable:
 
     def register(self) -> None:
         layout = self.layout
+        self._files.ensure_folder(self._data_folder)
         self._register_parts(layout)
         self._register_view(layout)
 
@@ -201,7 +203,7 @@ class KeyedTable:
         if layout.buckets:
             keys = quoted_list(self.rule.keys)
             clauses += f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {layout.buckets} BUCKETS"
-        register_partitioned_table(self._spark, backing, self.ddl, f"{self.folder}/data", clauses)
+        register_partitioned_table(self._spark, backing, self.ddl, self._data_folder, clauses)
         if layout.parts:
             partitions = " ".join(f"PARTITION ({_PART} = {part})" for part in layout.parts)
             self._spark.sql(f"ALTER TABLE {backing.sql} ADD IF NOT EXISTS {partitions}")

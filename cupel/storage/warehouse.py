@@ -47,6 +47,14 @@ class Warehouse:
         """Create the schema unless it exists."""
         register_schema(self.spark, schema, f"{self.root}/{catalog}/{schema}")
 
+    def table_names(self, catalog: str) -> list[TableName]:
+        """The names of all tables that have a folder in the catalog."""
+        return [
+            TableName(catalog, schema, table)
+            for schema in self.files.names(f"{self.root}/{catalog}")
+            for table in self.files.names(f"{self.root}/{catalog}/{schema}")
+        ]
+
     def find(self, name: TableName) -> PlainTable | KeyedTable | None:
         """The table stored under this name, if there is one."""
         version = self._versions(name).latest()
@@ -108,7 +116,7 @@ class Warehouse:
         """The table's folders that can be purged whenever no job or query is running on it."""
         versions = self._versions(name)
         latest, table = versions.latest(), self.find(name)
-        outdated = versions.other_than({latest.number} if latest else ())
+        outdated = versions.other_than({latest.number}) if latest else []
         return outdated + (table.unused_folders() if table else [])
 
     def _open(self, name: TableName, definition: dict[str, Any]) -> PlainTable | KeyedTable:
@@ -125,12 +133,12 @@ class Warehouse:
         return self._registered(name, version)
 
     def _registered(self, name: TableName, version: Version) -> PlainTable | KeyedTable:
-        self.create_schema(name.catalog, name.schema)
         table = self._table(name, version)
         table.register()
         return table
 
     def _table(self, name: TableName, version: Version) -> PlainTable | KeyedTable:
+        self.create_schema(name.catalog, name.schema)
         if "merge_rule" in version.note:
             return KeyedTable(self.spark, self.files, name, version, self._compaction)
         return PlainTable(self.spark, self.files, name, version)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.names import columns
+from cupel.functions.names import all_present, columns
 from cupel.operators.latest import MergeRule, latest_per_key
 from cupel.operators.lookup import salted_lookup
 from cupel.operators.timeline import with_next_instant
@@ -27,7 +27,8 @@ def load_history(
     A late version splits the period that it falls into; no other stored row is revised.
     """
     point = [*rule.keys, "valid_from"]
-    versions = changes.withColumnRenamed(rule.sequence_column, "valid_from").dropna(subset=point)
+    renamed = changes.withColumnRenamed(rule.sequence_column, "valid_from")
+    versions = renamed.where(all_present(point))
     values = [value for value in versions.columns if value not in point]
 
     def as_stored(periods: DataFrame, revision: int) -> DataFrame:

@@ -63,7 +63,8 @@ def merge_with_totals(
         return {"group": group, "amount": amount, "of": gold.folder, "revision": gold.revision}
 
     def store(entries: DataFrame) -> None:
-        warehouse.replace_table(totals_name, _added_up(entries, group), built_with=reflecting_gold())
+        sums = _added_up(entries, group)
+        warehouse.replace_table(totals_name, sums, built_with=reflecting_gold())
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         both = F.array(
