@@ -4,3 +4,34 @@ Every job is a function of ``(spark, data_dir)`` that returns a DataFrame. ``dat
 Parquet tables described in ``cupel.shop.feeds``. Jobs that store tables do so in a new warehouse
 under ``spark.checkpoint.dir``, so they never disturb one another's files.
 """
+
+import inspect
+from collections.abc import Callable, Iterable
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+from cupel.shop import (
+    batch_loads,
+    feed_health,
+    gold,
+    medallion,
+    sales,
+    samples,
+    sender_files,
+    silver,
+)
+
+Job = Callable[[SparkSession, str], DataFrame]
+
+_MODULES = (samples, batch_loads, medallion, sender_files, silver, gold, sales, feed_health)
+
+
+def jobs(modules: Iterable[ModuleType] = _MODULES) -> dict[str, Job]:
+    """The jobs by name: every public function that one of the modules defines."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
