@@ -1,12 +1,12 @@
 """The command line: ``python -m cupel <command>``."""
 
 import argparse
-import importlib
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from cupel.plans.medallion import full_refresh, run_sources
 from cupel.plans.sample_drops import SAMPLE_SOURCES, deliver_samples
@@ -14,6 +14,7 @@ from cupel.plans.settings import TableSettings, parse_settings, source_list
 from cupel.plans.simple_load import load_simple_tables
 from cupel.plans.summary import summarize_gold
 from cupel.session import build_session
+from cupel.shop import jobs
 from cupel.sources.vocabulary import DEFAULT_LOCALE, locales
 from cupel.storage.warehouse import Warehouse
 
@@ -28,7 +29,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             args.sources = _sources(args.settings, getattr(args, "names", []))
         except (OSError, TypeError, ValueError) as problem:
             parser.error(str(problem))
-    args.command(spark or build_session(), args)
+    args.command(spark or build_session(settings=dict(args.conf)), args)
 
 
 def _samples(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,7 +67,7 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _shop(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = args.job(spark, args.data_dir)
+    result = jobs()[args.job](spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -75,6 +76,14 @@ def _shop(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cupel", description="Refine file drops into tables.")
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_key_and_value,
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be repeated",
+    )
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command: Callable, summary: str) -> argparse.ArgumentParser:
@@ -95,8 +104,13 @@ def _parser() -> argparse.ArgumentParser:
     add("summary", _summary, "recompute the summary of the gold tables")
     add("unused", _unused, "list the outdated folders that can be purged")
 
-    shop = commands.add_parser("shop", help="run one of the shop's jobs")
-    shop.add_argument("job", type=_shop_job, help="module.function, e.g. sales.gold_as_of")
+    shop = commands.add_parser(
+        "shop",
+        help="run one of the shop's jobs",
+        epilog=_job_listing(),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    shop.add_argument("job", choices=jobs(), metavar="job", help="one of the jobs listed below")
     shop.add_argument("data_dir", help="the folder with the shop's Parquet tables")
     shop.add_argument("--output", help="write the result here as Parquet instead of showing it")
     shop.set_defaults(command=_shop)
@@ -114,9 +128,13 @@ def _sources(settings_file: Path | None, needed: list[str]) -> list[TableSetting
     return sources
 
 
-def _shop_job(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    module, _, function = name.partition(".")
-    try:
-        return getattr(importlib.import_module(f"cupel.shop.{module}"), function)
-    except (ModuleNotFoundError, AttributeError):
-        raise argparse.ArgumentTypeError(f"there is no job {name!r}") from None
+def _job_listing() -> str:
+    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
+    return "jobs:\n" + "\n".join(f"  {name}\n      {text}" for name, text in purposes.items())
+
+
+def _key_and_value(setting: str) -> tuple[str, str]:
+    key, equals, value = setting.partition("=")
+    if not (key and equals):
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, got {setting!r}")
+    return key, value

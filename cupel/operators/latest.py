@@ -22,39 +22,43 @@ class MergeRule:
     The greatest sequence value wins. Ties go to the tie breakers and then to all other columns in
     table order, so the winner never depends on the order in which rows arrive. Nulls are lowest,
     NaN is highest and text compares by code point. In keys, null equals null.
+
+    The columns in ``keep_least`` stand outside this ranking: ``latest_per_key`` and a merge give
+    them the least non-null value of any version, as for a date of first contact.
     """
 
     keys: Sequence[str] = ("id",)
     sequence_column: str = "timestamp"
     tie_breakers: Sequence[str] = ()
+    keep_least: Sequence[str] = ()
 
     def __post_init__(self) -> None:
-        if isinstance(self.keys, str) or isinstance(self.tie_breakers, str):
-            raise TypeError("keys and tie_breakers are sequences of column names, not one name")
+        for setting in ("keys", "tie_breakers", "keep_least"):
+            if isinstance(getattr(self, setting), str):
+                raise TypeError(f"{setting} is a sequence of column names, not one name")
+            object.__setattr__(self, setting, tuple(getattr(self, setting)))
         if not self.keys:
             raise ValueError("a merge needs at least one key column")
         if self.sequence_column in self.keys:
             raise ValueError(f"the sequence column {self.sequence_column!r} cannot also be a key")
-        object.__setattr__(self, "keys", tuple(self.keys))
-        object.__setattr__(self, "tie_breakers", tuple(self.tie_breakers))
 
     def check(self, names: Sequence[str]) -> None:
         """Refuse a table that lacks one of the rule's columns."""
-        needed = (*self.keys, self.sequence_column, *self.tie_breakers)
+        needed = (*self.keys, self.sequence_column, *self.tie_breakers, *self.keep_least)
         if missing := [name for name in needed if name not in names]:
             raise ValueError(f"merge columns {missing} are not among {list(names)}")
 
     def precedence(self, names: Sequence[str]) -> list[str]:
-        """A table's non-key columns in the order in which they are compared."""
+        """The columns of a table that rank its versions, in the order of comparison."""
         self.check(names)
         ordered = dict.fromkeys([self.sequence_column, *self.tie_breakers, *names])
-        return [name for name in ordered if name not in self.keys]
+        return [name for name in ordered if name not in (*self.keys, *self.keep_least)]
 
 
 def latest_per_key(rows: DataFrame, rule: MergeRule, **aggregates: Column) -> DataFrame:
     """One whole input row per key, followed by any further aggregates over the key's rows."""
     grouped = rows.groupBy(columns(rule.keys)).agg(
-        winner(rows.schema, rule).alias("_winner"),
+        *map(F.expr, _merged_sql(rows.schema, rule)),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
     return grouped.selectExpr(*_unpacked_sql(rows.columns, rule), *map(quoted, aggregates))
@@ -62,8 +66,8 @@ def latest_per_key(rows: DataFrame, rule: MergeRule, **aggregates: Column) -> Da
 
 def latest_per_key_sql(query: str, schema: StructType, rule: MergeRule) -> str:
     """``latest_per_key`` over the result of a SQL query, as SQL for use in a view."""
-    keys = quoted_list(rule.keys)
-    winners = f"SELECT {keys}, {_winner_sql(schema, rule)} _winner FROM ({query}) GROUP BY {keys}"
+    keys, merged = quoted_list(rule.keys), ", ".join(_merged_sql(schema, rule))
+    winners = f"SELECT {keys}, {merged} FROM ({query}) GROUP BY {keys}"
     return f"SELECT {', '.join(_unpacked_sql(schema.names, rule))} FROM ({winners})"
 
 
@@ -119,6 +123,11 @@ def winner(schema: StructType, rule: MergeRule, among: str | None = None) -> Col
     return F.expr(_winner_sql(schema, rule) + condition)
 
 
+def _merged_sql(schema: StructType, rule: MergeRule) -> list[str]:
+    least = [f"min({name}) AS {name}" for name in map(quoted, rule.keep_least)]
+    return [f"{_winner_sql(schema, rule)} AS _winner", *least]
+
+
 def _winner_sql(schema: StructType, rule: MergeRule) -> str:
     names = rule.precedence(schema.names)
     unordered = {name for name in names if not _has_order(schema[name].dataType)}
@@ -133,4 +142,5 @@ def _has_order(data_type: DataType) -> bool:
 
 
 def _unpacked_sql(names: Sequence[str], rule: MergeRule) -> list[str]:
-    return [quoted(name) if name in rule.keys else f"_winner.{quoted(name)}" for name in names]
+    unranked = (*rule.keys, *rule.keep_least)
+    return [quoted(name) if name in unranked else f"_winner.{quoted(name)}" for name in names]

@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.names import columns
+from cupel.operators.skew import ROWS_PER_TASK, SALT, BusyKeys
 from cupel.storage.scratch import materialize
 
-ROWS_PER_SALT = 100_000
-MAX_SALTS = 4096
-MAX_BUSY_KEYS = 10_000
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
@@ -21,39 +19,20 @@ def salted_lookup(
     on: Sequence[str],
     spread_by: Sequence[str],
     how: Literal["inner", "left"] = "inner",
-    rows_per_salt: int = ROWS_PER_SALT,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` of any size that has one row per key.
 
-    The rows of a busy key are dealt out over several tasks by a hash of the ``spread_by`` columns,
-    and its lookup row is copied to each. Only the list of the busiest keys is broadcast. A key
-    that misses that list holds under 1/``MAX_BUSY_KEYS`` of the rows and is joined as usual, so
-    the result is always that of a plain join. A lookup that Spark finds small enough to broadcast
-    needs none of this.
+    The result is that of a plain join. The rows of a busy key are dealt out over several tasks by
+    a hash of the ``spread_by`` columns, and its lookup row is copied to each. A lookup that Spark
+    finds small enough to broadcast needs none of this.
     """
     if rows.select(columns(on)).dtypes != lookup.select(columns(on)).dtypes:
         raise TypeError(f"the join columns {list(on)} must have the same types on both sides")
     if _is_broadcast_anyway(lookup):
         return rows.join(lookup, list(on), how)
-
-    busy = (
-        rows.groupBy(F.xxhash64(*columns(on)).alias("_key_hash"))
-        .count()
-        .where(F.col("count") > rows_per_salt)
-        .orderBy(F.desc("count"), "_key_hash")
-        .limit(MAX_BUSY_KEYS)
-        .select("_key_hash", F.ceil(F.col("count") / rows_per_salt).alias("_salts"))
-    )
-
-    def with_salts(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*columns(on)))
-        return hashed.join(F.broadcast(busy), "_key_hash", "left")
-
-    salts = F.least(F.coalesce("_salts", F.lit(1)), F.lit(MAX_SALTS))
-    dealt = with_salts(rows).withColumn("_salt", F.pmod(F.xxhash64(*columns(spread_by)), salts))
-    copied = with_salts(lookup).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    helpers = ("_key_hash", "_salts")
-    return dealt.drop(*helpers).join(copied.drop(*helpers), [*on, "_salt"], how).drop("_salt")
+    busy = BusyKeys(rows, on, rows_per_task)
+    return busy.deal(rows, spread_by).join(busy.copy(lookup), [*on, SALT], how).drop(SALT)
 
 
 def measured_lookup(
@@ -65,14 +44,16 @@ def measured_lookup(
 ) -> DataFrame:
     """Inner-join ``rows`` to a ``lookup`` that is usually small, such as one row per file.
 
-    The lookup is computed and measured first. If it fits it is broadcast, and ``rows`` are not
-    shuffled at all; otherwise this is a ``salted_lookup``.
+    Spark cannot foresee how far an aggregate shrinks its input, so the lookup is computed and
+    measured first. If it fits it is broadcast, and ``rows`` are not shuffled at all; otherwise
+    this is a ``salted_lookup``.
     """
-    stored = materialize(lookup)
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= max_broadcast_bytes:
-        return rows.join(F.broadcast(stored), list(on))
-    return salted_lookup(rows, stored, on, spread_by)
+    if not _is_broadcast_anyway(lookup):
+        lookup = materialize(lookup)
+        size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+        if size <= max_broadcast_bytes:
+            return rows.join(F.broadcast(lookup), list(on))
+    return salted_lookup(rows, lookup, on, spread_by)
 
 
 def _is_broadcast_anyway(lookup: DataFrame) -> bool:

@@ -1,11 +1,11 @@
-"""Row counts and profiles of whole tables."""
+"""Row counts of whole tables, and stacking such reports into one."""
 
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.names import column, columns
+from cupel.functions.names import column
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -49,36 +49,3 @@ def control_totals(rows: DataFrame, id_column: str = "id", instant: str = "times
         F.count_if(column(instant).isNull()).alias("null_timestamp_rows"),
         F.max(column(instant)).alias("latest_timestamp"),
     )
-
-
-def describe_columns(rows: DataFrame) -> DataFrame:
-    """One row per column with its name, number, type and exact row, value and distinct counts.
-
-    The table is turned into (column, value) pairs, so that all columns share one scan and the
-    values of each are counted all over the cluster.
-    """
-    texts = F.array(*(value.cast("string") for value in columns(rows.columns)))
-    counts = (
-        rows.select(F.posexplode(texts).alias("position", "value"))
-        .groupBy("position", "value")
-        .count()
-        .groupBy("position")
-        .agg(
-            F.sum("count").alias("table_rows"),
-            F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("filled_rows"),
-            F.count("value").alias("distinct_values"),
-        )
-    )
-    declared = F.array(*(F.array(F.lit(name), F.lit(kind)) for name, kind in rows.dtypes))
-    return (
-        rows.sparkSession.tvf.posexplode(declared)
-        .toDF("position", "declared")
-        .join(counts, "position", "left")
-        .select(
-            F.col("declared")[0].alias("column_name"),
-            (F.col("position") + 1).alias("column_no"),
-            F.col("declared")[1].alias("data_type"),
-            *counts.columns[1:],
-        )
-        .fillna(0)
-    )

@@ -1,6 +1,6 @@
 """Look back or ahead along each key's time line without sorting a whole key in one task.
 
-A window partitioned by key alone would hand all versions of a busy record to one task. Here each
+A window partitioned by key alone would hand all versions of a busy record to one task. Here a
 key's time line is cut into slices that are sorted independently, and only one summary row per
 slice passes through a per-key window to carry values across the cuts.
 """
@@ -12,21 +12,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.names import all_present, column, columns
-from cupel.operators.lookup import salted_lookup
+from cupel.operators.skew import ROWS_PER_TASK, SALT, BusyKeys
+from cupel.storage.scratch import materialize
 
 SLICE = timedelta(minutes=10)
 
 
-def with_next_instant(
-    versions: DataFrame, keys: Sequence[str], instant: str, output: str, width: timedelta = SLICE
+def next_instants(
+    rows: DataFrame, keys: Sequence[str], instant: str, output: str, width: timedelta = SLICE
 ) -> DataFrame:
-    """Add the key's next greater instant, null for its last version.
+    """Each distinct key and instant with the key's next greater instant, if there is one.
 
-    Keys and instants must not be null, and no key may have an instant twice.
+    Instants must not be null.
     """
-    backwards = -F.unix_micros(column(instant))
-    ahead = _with_greatest_before(versions, keys, backwards, backwards, output, width, F.lit(True))
-    return ahead.withColumn(output, F.timestamp_micros(-column(output)))
+    moment, cell = column(instant), columns([*keys, "_slice"])
+    points = (
+        rows.select(*columns(keys), moment)
+        .distinct()
+        .withColumn("_slice", _slice_of(moment, width))
+        .repartition(*cell)
+    )
+    next_in_slice = F.lead(moment).over(Window.partitionBy(cell).orderBy(moment))
+    within = points.select(*columns(keys), moment, next_in_slice.alias(output))
+
+    slices = points.groupBy(cell).agg(F.min(moment).alias("_first"), F.max(moment).alias("_last"))
+    next_slice = F.lead("_first").over(Window.partitionBy(columns(keys)).orderBy("_slice"))
+    across = slices.select(*columns(keys), "_last", next_slice)
+    return within.union(across).where(column(output).isNotNull())
 
 
 def join_as_of(
@@ -37,54 +49,63 @@ def join_as_of(
     spread_by: Sequence[str],
     output: str = "version",
     width: timedelta = SLICE,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """Give each event the version that its key had at the event's instant, as a struct.
 
     That is the latest version at or before the instant; null if there is none. Both tables use
     the same names for keys and instant, and nulls in these match nothing. ``versions`` has at most
-    one row per key and instant. Each distinct key and instant is resolved once, so events are
-    never paired with all earlier versions. ``spread_by`` names columns that tell events apart.
+    one row per key and instant.
+
+    Events and versions are sorted into one time line, so they are never paired up. Only busy keys
+    are sliced. If a burst overfills a single slice, its events are dealt out further by the
+    ``spread_by`` columns, which should tell them apart.
     """
+    moment, version, cell = column(instant), column(output), [*keys, "_slice"]
     point = [*keys, instant]
-    values = [instant, *(name for name in versions.columns if name not in point)]
-    stated = versions.select(*columns(point), F.struct(*columns(values)).alias("_own"))
-    points = (
-        stated.unionByName(events.select(columns(point)), allowMissingColumns=True)
-        .where(all_present(point))
-        .groupBy(columns(point))
-        .agg(F.max("_own").alias("_own"), F.bool_or(F.col("_own").isNull()).alias("_asked"))
+    values = F.struct(moment, *columns(name for name in versions.columns if name not in point))
+    stated = versions.where(all_present(point)).select(*columns(point), values.alias(output))
+    mixed = materialize(events.unionByName(stated, allowMissingColumns=True))
+
+    sliced = (
+        BusyKeys(mixed, keys, rows_per_task)
+        .flag(mixed, "_busy")
+        .withColumn("_slice", F.when(F.col("_busy"), _slice_of(moment, width)))
+    )
+    busy = sliced.where("_busy")
+    carried = _carried_into_slices(busy, keys, output).withColumn(instant, version[instant])
+    known = sliced.where(version.isNotNull()).unionByName(carried, allowMissingColumns=True)
+    bursts = BusyKeys(busy.where(version.isNull()), cell, rows_per_task)
+
+    so_far = (
+        Window.partitionBy(columns([*cell, SALT]))
+        .orderBy(moment.asc_nulls_first(), "_is_event")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return (
+        bursts.deal(sliced.where(version.isNull()), spread_by)
+        .unionByName(bursts.copy(known))
+        .withColumn("_is_event", version.isNull())
+        .withColumn(output, F.last(version, ignorenulls=True).over(so_far))
+        .where("_is_event")
+        .select(columns([*events.columns, output]))
     )
-    position, own, asked = F.unix_micros(column(instant)), F.col("_own"), F.col("_asked")
-    resolved = _with_greatest_before(points, keys, position, own, "_earlier", width, wanted=asked)
-    answers = resolved.select(*columns(point), F.coalesce(own, "_earlier").alias(output))
-    return salted_lookup(events, answers, point, spread_by, how="left")
 
 
-def _with_greatest_before(
-    rows: DataFrame,
-    keys: Sequence[str],
-    micros: Column,
-    value: Column,
-    output: str,
-    width: timedelta,
-    wanted: Column,
-) -> DataFrame:
-    """The ``wanted`` rows, each with the greatest ``value`` at a lower ``micros`` of its key."""
-    cell = [*keys, "_slice"]
-    before = Window.rowsBetween(Window.unboundedPreceding, -1)
-    earlier_slices = before.partitionBy(columns(keys)).orderBy("_slice")
-    same_slice = before.partitionBy(columns(cell)).orderBy(micros)
-
-    sliced = rows.withColumn("_slice", F.floor(micros / (width / timedelta(microseconds=1))))
-    carried = (
-        sliced.groupBy(columns(cell))
-        .agg(F.max(value).alias("_greatest"), F.bool_or(wanted).alias("_wanted"))
-        .withColumn("_carried", F.max("_greatest").over(earlier_slices))
-        .where(F.col("_wanted") & F.col("_carried").isNotNull())
+def _carried_into_slices(sliced: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
+    """For each slice, the version that is in force when it begins."""
+    earlier = (
+        Window.partitionBy(columns(keys))
+        .orderBy("_slice")
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        sliced.withColumn(output, F.max(value).over(same_slice))
-        .where(wanted)
-        .join(carried, cell, "left")
-        .select(*columns(rows.columns), F.greatest(column(output), "_carried").alias(output))
+        sliced.groupBy(*columns(keys), "_slice")
+        .agg(F.max(column(version)).alias(version))
+        .withColumn(version, F.last(column(version), ignorenulls=True).over(earlier))
+        .where(column(version).isNotNull())
     )
+
+
+def _slice_of(moment: Column, width: timedelta) -> Column:
+    return F.floor(F.unix_micros(moment) / (width / timedelta(microseconds=1)))

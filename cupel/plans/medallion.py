@@ -61,7 +61,9 @@ def refine(warehouse: Warehouse, source: TableSettings) -> KeyedTable:
     bronze_rows = _bronze(warehouse, source).read_stream(source.files_per_batch)
     silver = load_silver(warehouse, source.silver_table, bronze_rows, source.cleaning)
     changes = silver.read_stream(source.files_per_batch)
-    gold = load_gold(warehouse, source.gold_table, changes, source.merge_rule)
+    gold = load_gold(
+        warehouse, source.gold_table, changes, source.merge_rule, min_buckets=source.gold_buckets
+    )
     if isinstance(changes.schema[source.sequence_column].dataType, StringType):
         logger.warning("%s is sequenced by text; is instant_columns missing?", source.gold_table)
     return gold

@@ -36,7 +36,8 @@ class TableSettings:
     ``columns`` declares the files' columns as DDL. Left empty, they are inferred on the first run
     and kept. The settings from ``sensitive_columns`` to ``tie_breakers`` use silver's lower-cased
     names; see ``Cleaning`` and ``MergeRule``. ``files_per_batch`` splits a large backlog into
-    batches; 0 takes it all at once.
+    batches; 0 takes it all at once. ``gold_buckets`` is worth setting before a very large first
+    load, to about one per 128 MB of gold; otherwise buckets are added as the table grows.
 
     ``ingest_mode`` says what becomes of faulty files. With ``typed`` an unfitting value is null and
     a changed header stops the load. ``quarantine`` sets every faulty line aside with the reason.
@@ -65,6 +66,7 @@ class TableSettings:
     sequence_column: str = "timestamp"
     tie_breakers: tuple[str, ...] = ()
     files_per_batch: int = 0
+    gold_buckets: int = 0
 
     drop_format: DropFormat = field(init=False, repr=False, compare=False)
     cleaning: Cleaning = field(init=False, repr=False, compare=False)
@@ -77,8 +79,9 @@ class TableSettings:
             check_identifier(setting, getattr(self, setting))
         if not self.source_root:
             raise ValueError("source_root must not be empty")
-        if self.files_per_batch < 0:
-            raise ValueError("files_per_batch must not be negative")
+        for setting in ("files_per_batch", "gold_buckets"):
+            if getattr(self, setting) < 0:
+                raise ValueError(f"{setting} must not be negative")
         derived = {
             "drop_format": DropFormat(self.file_format, self.header, self.format_options),
             "cleaning": Cleaning(

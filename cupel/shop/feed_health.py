@@ -13,16 +13,17 @@ from cupel.operators.monitoring import (
     rule_failures,
 )
 from cupel.operators.summary import stack_labelled
-from cupel.parallel import run_each
-from cupel.plans.settings import CATALOG, GOLD_SCHEMA, TableSettings
+from cupel.plans.settings import CATALOG, GOLD_SCHEMA
 from cupel.shop.feeds import (
+    BACKLOG_BATCHES,
     FEEDS,
     LATEST,
     ORDERS,
     PRODUCTS,
     read_changes,
     read_table,
-    stream_backlog,
+    stream_table,
+    with_instants,
 )
 from cupel.sources.samples import PRICE_RANGE, STOCK_RANGE
 from cupel.storage.catalog import TableName
@@ -81,14 +82,12 @@ def summary_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_summary_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and id counts per feed and drop, updated as rows stream in and never rescanned."""
+    streams = {
+        feed: stream_table(spark, data_dir, feed, BACKLOG_BATCHES).select(_COMMON_COLUMNS)
+        for feed in FEEDS
+    }
+    arrivals = with_instants(stack_labelled(streams, "source_name"))
     warehouse = Warehouse.scratch(spark)
-
-    def stream(feed: str) -> DataFrame:
-        name = TableSettings(feed).bronze_table
-        rows = stream_backlog(warehouse, name, read_changes(spark, data_dir, feed))
-        return rows.select(_COMMON_COLUMNS)
-
-    arrivals = stack_labelled(dict(zip(FEEDS, run_each(spark, stream, FEEDS))), "source_name")
     return load_running_counts(warehouse, DROP_COUNTS, arrivals, ["source_name", "drop_no"]).read()
 
 

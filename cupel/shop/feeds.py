@@ -10,6 +10,7 @@
 """
 
 import math
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,9 +73,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table exactly as delivered, as a stream."""
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet")
+def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> DataFrame:
+    """A table exactly as delivered, as a stream of up to ``batches`` batches of whole files."""
+    files = len(read_table(spark, data_dir, name).inputFiles()) if batches > 1 else 0
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", math.ceil(files / batches))
 
 
 def with_instants(rows: DataFrame) -> DataFrame:
@@ -82,9 +84,14 @@ def with_instants(rows: DataFrame) -> DataFrame:
     return parse_instants(rows, ["timestamp"])
 
 
-def read_changes(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+def as_changes(rows: DataFrame) -> DataFrame:
     """A feed ready to be merged: with real timestamps and without the noise column."""
-    return read_table(spark, data_dir, feed).transform(drop_columns).transform(with_instants)
+    return rows.transform(drop_columns).transform(with_instants)
+
+
+def read_changes(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """A whole feed ``as_changes``, in one batch."""
+    return as_changes(read_table(spark, data_dir, feed))
 
 
 def land(warehouse: Warehouse, source: TableSettings, rows: DataFrame) -> str:
@@ -105,7 +112,24 @@ def land_feeds(spark: SparkSession, data_dir: str, sources: list[TableSettings])
     return warehouse
 
 
-def stream_backlog(warehouse: Warehouse, name: TableName, rows: DataFrame) -> DataFrame:
+def stream_backlog(
+    warehouse: Warehouse,
+    data_dir: str,
+    name: str,
+    to_silver: Callable[[DataFrame], DataFrame] = as_changes,
+) -> DataFrame:
+    """A table, transformed by ``to_silver``, as a stream of several batches.
+
+    A batch is made of whole files. A table that has enough of them is streamed where it lies; any
+    other is first stored as a silver table with more files.
+    """
+    rows = read_table(warehouse.spark, data_dir, name)
+    if len(rows.inputFiles()) >= BACKLOG_BATCHES:
+        return to_silver(stream_table(warehouse.spark, data_dir, name, BACKLOG_BATCHES))
+    return store_and_stream(warehouse, TableSettings(name).silver_table, to_silver(rows))
+
+
+def store_and_stream(warehouse: Warehouse, name: TableName, rows: DataFrame) -> DataFrame:
     """Store the rows as a table and read that as a stream of several batches."""
     table = warehouse.replace_table(name, rows, _rows_per_file(rows))
     return table.read_stream(math.ceil(len(table.read().inputFiles()) / BACKLOG_BATCHES))

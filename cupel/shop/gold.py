@@ -1,5 +1,7 @@
 """Change streams merged into stored gold tables."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,9 +15,10 @@ from cupel.shop.feeds import (
     ORDERS,
     PRODUCTS,
     USERS,
+    as_changes,
     read_changes,
-    read_table,
     record_schema,
+    store_and_stream,
     stream_backlog,
     stream_table,
     with_instants,
@@ -24,7 +27,7 @@ from cupel.sources.csv_lines import check_csv_lines
 from cupel.sources.lines import accepted
 from cupel.storage.catalog import TableName
 from cupel.storage.warehouse import Warehouse
-from cupel.streaming.history import REVISION, load_history
+from cupel.streaming.history import load_history
 from cupel.streaming.layers import load_gold
 from cupel.streaming.sinks import merge_stream
 from cupel.streaming.totals import merge_with_totals, read_totals
@@ -36,25 +39,27 @@ PRODUCT_REVENUE = TableName(CATALOG, GOLD_SCHEMA, "fake_orders_revenue")
 
 def gold_orders_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest version, upserted batch by batch from the stored silver table."""
-    return _merged(ORDERS, read_changes(spark, data_dir, ORDERS), LATEST)
+    warehouse, source = Warehouse.scratch(spark), TableSettings(ORDERS)
+    silver = store_and_stream(warehouse, source.silver_table, read_changes(spark, data_dir, ORDERS))
+    return load_gold(warehouse, source.gold_table, silver, LATEST).read()
 
 
 def gold_sequence_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order as last delivered, for when the source's clock cannot be trusted."""
     rule = MergeRule(sequence_column="drop_no", tie_breakers=("timestamp",))
-    return _merged(ORDERS, read_changes(spark, data_dir, ORDERS), rule)
+    return _merged(spark, data_dir, ORDERS, rule, as_changes)
 
 
 def gold_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's latest site event of each type."""
     rule = MergeRule(keys=("user_id", "event_type"), sequence_column="ts")
-    return _merged("events", read_table(spark, data_dir, "events"), rule)
+    return _merged(spark, data_dir, "events", rule, lambda events: events)
 
 
 def gold_keyed_by_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """One current user record per mailbox, merged on the email's digest and never its text."""
     rule = MergeRule(keys=("personal_email",), tie_breakers=LATEST.tie_breakers)
-    return _merged(USERS, clean(read_changes(spark, data_dir, USERS)), rule)
+    return _merged(spark, data_dir, USERS, rule, lambda users: with_instants(clean(users)))
 
 
 def gold_two_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +84,8 @@ def gold_two_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of each product with the period in which it was valid."""
     warehouse = Warehouse.scratch(spark)
-    changes = _silver_stream(warehouse, PRODUCTS, read_changes(spark, data_dir, PRODUCTS))
-    return load_history(warehouse, PRODUCT_HISTORY, changes, LATEST).read().drop(REVISION)
+    changes = stream_backlog(warehouse, data_dir, PRODUCTS)
+    return load_history(warehouse, PRODUCT_HISTORY, changes, LATEST).read()
 
 
 def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,7 +98,7 @@ def gold_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order counts and revenue per product, kept current while the merge replaces orders."""
     warehouse = Warehouse.scratch(spark)
-    changes = _silver_stream(warehouse, ORDERS, read_changes(spark, data_dir, ORDERS))
+    changes = stream_backlog(warehouse, data_dir, ORDERS)
     gold = warehouse.keyed_table(TableSettings(ORDERS).gold_table, changes.schema, LATEST)
     merge_with_totals(warehouse, gold, PRODUCT_REVENUE, changes, group="productid", amount="price")
     return read_totals(warehouse.read(PRODUCT_REVENUE), "productid").withColumnsRenamed(
@@ -101,11 +106,13 @@ def gold_revenue_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _merged(source: str, silver_rows: DataFrame, rule: MergeRule) -> DataFrame:
-    warehouse = Warehouse.scratch(silver_rows.sparkSession)
-    changes = _silver_stream(warehouse, source, silver_rows)
+def _merged(
+    spark: SparkSession,
+    data_dir: str,
+    source: str,
+    rule: MergeRule,
+    to_silver: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    warehouse = Warehouse.scratch(spark)
+    changes = stream_backlog(warehouse, data_dir, source, to_silver)
     return load_gold(warehouse, TableSettings(source).gold_table, changes, rule).read()
-
-
-def _silver_stream(warehouse: Warehouse, source: str, silver_rows: DataFrame) -> DataFrame:
-    return stream_backlog(warehouse, TableSettings(source).silver_table, silver_rows)

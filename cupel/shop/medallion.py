@@ -54,6 +54,11 @@ def medallion_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_records(spark, data_dir, feed_settings(ORDERS, columns=""))
 
 
+def medallion_json_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current catalogue from JSON drops, in which empty text survives, unlike in CSV."""
+    return _gold_records(spark, data_dir, feed_settings(PRODUCTS, file_format="json"))
+
+
 def medallion_all_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run all three feeds from CSV drops to gold and return the stored summary of gold."""
     sources = [feed_settings(feed) for feed in FEEDS]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cupel.operators.lineage import LOAD_TIMESTAMP, with_file_metadata, with_load_time
 from cupel.operators.summary import stack_labelled
+from cupel.parallel import run_each
 from cupel.plans.medallion import refine
 from cupel.plans.settings import TableSettings
 from cupel.shop.feeds import (
@@ -62,8 +63,8 @@ def file_ingest_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find files sent again under a new name, which an ingest that tracks names would reload."""
     tables = (ORDER_LINES, USER_LINES, PRODUCT_LINES)
-    copies = {table: file_copies(read_table(spark, data_dir, table)) for table in tables}
-    return stack_labelled(copies, "source_table")
+    copies = run_each(spark, lambda table: file_copies(read_table(spark, data_dir, table)), tables)
+    return stack_labelled(dict(zip(tables, copies)), "source_table")
 
 
 def text_scan_lineage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,15 @@ from pyspark.sql import functions as F
 
 from cupel.operators.cleaning import DIGEST_LENGTHS, Cleaning, clean, digest
 from cupel.operators.privacy import crowd_sizes, linked_accounts
-from cupel.plans.settings import TableSettings
-from cupel.shop.feeds import ORDERS, USERS, read_changes, read_table, stream_backlog
+from cupel.plans.settings import CATALOG, SILVER_SCHEMA, TableSettings
+from cupel.shop.feeds import ORDERS, USERS, read_table, stream_backlog
+from cupel.storage.catalog import TableName
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.layers import load_silver
 from cupel.streaming.redelivery import append_unseen
 
+DISTINCT_ORDERS = TableName(CATALOG, SILVER_SCHEMA, "fake_orders_distinct")
+
 # Stricter lists for an export. They are shared with other tables, so some names do not occur here.
 EXPORT_CLEANING = Cleaning(
     dropped_columns=("NONSENSE_COLUMN", "City", "fax"),
@@ -49,9 +52,9 @@ def anonymize_digest_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of an order once, however many drops later it is delivered again."""
-    warehouse, source = Warehouse.scratch(spark), TableSettings(ORDERS)
-    orders = stream_backlog(warehouse, source.bronze_table, read_changes(spark, data_dir, ORDERS))
-    return append_unseen(warehouse, source.silver_table, orders.drop("drop_no")).read()
+    warehouse = Warehouse.scratch(spark)
+    orders = stream_backlog(warehouse, data_dir, ORDERS).drop("drop_no")
+    return append_unseen(warehouse, DISTINCT_ORDERS, orders).read()
 
 
 def silver_reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +65,6 @@ def silver_reidentification_risk(spark: SparkSession, data_dir: str) -> DataFram
 
 def linked_user_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that ever shared a mailbox, seeing only silver's email digests."""
-    mailbox = F.nullif(F.col("personal_email"), digest(F.lit("")))
+    mailbox = F.unhex(F.nullif(F.col("personal_email"), digest(F.lit(""))))
     silver = clean(read_table(spark, data_dir, USERS))
     return linked_accounts(silver.withColumn("mailbox", mailbox), shared="mailbox")

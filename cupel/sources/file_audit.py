@@ -8,14 +8,17 @@ from pyspark.sql import functions as F
 from cupel.operators.lookup import salted_lookup
 from cupel.sources.csv_lines import file_headers, header_of
 from cupel.sources.lines import HEADER, OK, close_gaps
+from cupel.storage.scratch import materialize
 
-# A fingerprint is made of three sums, each over 15 hex digits (60 bits) of the line digests.
-_FINGERPRINT_DIGITS = (1, 16, 31)
+# A file's fingerprint has one 64-bit hash for each of these seeds.
+_FINGERPRINT_SEEDS = (1, 2, 3)
 
 
 def header_verdicts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Compare each CSV file's header with ``names``: ``missing_names``, ``unknown_names`` and the
-    first ``verdict`` that applies of ok, no_header, duplicate, missing, extra and reordered.
+    """Compare each CSV file's header with ``names``.
+
+    Returns ``missing_names``, ``unknown_names`` and the first ``verdict`` that applies of ok,
+    no_header, duplicate, missing, extra and reordered.
     """
     header, expected = F.col("header"), header_of(names)
     missing = F.size(F.array_except(expected, header))
@@ -37,8 +40,9 @@ def header_verdicts(lines: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def ingest_ledger(checked: DataFrame, instant: str = "timestamp") -> DataFrame:
-    """Account for each file of ``check_csv_lines``: lines delivered, loaded and rejected, and the
-    period that the loaded records cover.
+    """Account for each file of ``check_csv_lines``.
+
+    Returns the lines delivered, loaded and rejected, and the period that the loaded records cover.
     """
     loaded, refused = F.count_if(F.col("status") == OK), F.count("raw_line")
     return checked.groupBy("file_name").agg(
@@ -52,26 +56,31 @@ def ingest_ledger(checked: DataFrame, instant: str = "timestamp") -> DataFrame:
 
 
 def file_copies(lines: DataFrame) -> DataFrame:
-    """Find files with the same lines in the same order: ``line_count``, ``original_file`` (the
-    least name among a file and its copies) and ``is_copy``.
+    """Find files with the same lines in the same order.
 
-    Files are compared by a 180-bit fingerprint that adds up the SHA-256 digests of their lines,
-    each hashed together with its position. Sums can be formed in any order and anywhere, so no
-    file is ever put together in one place.
+    Returns ``line_count``, ``original_file`` (the least name among a file and its copies) and
+    ``is_copy``. Files are compared by a 192-bit fingerprint that takes one scan and no shuffle of
+    lines. Only files with gaps in their line numbers are renumbered and read a second time.
     """
-    digests = close_gaps(lines).select(
-        "file_name", F.sha2(F.concat_ws(":", "line_no", "line"), 256).alias("digest")
-    )
-    sums = [
-        F.sum(F.conv(F.substring("digest", start, 15), 16, 10).cast("bigint").cast("decimal(28)"))
-        for start in _FINGERPRINT_DIGITS
-    ]
-    files = digests.groupBy("file_name").agg(
-        F.count("*").alias("line_count"), F.concat_ws(":", *sums).alias("fingerprint")
-    )
+    files = materialize(_fingerprints(lines))
+    with_gaps = files.where("has_gaps").select("file_name")
+    if not with_gaps.isEmpty():
+        renumbered = close_gaps(salted_lookup(lines, with_gaps, ["file_name"], ["line_no"]))
+        files = materialize(files.where("NOT has_gaps").union(_fingerprints(renumbered)))
+
     content = ["line_count", "fingerprint"]
     originals = files.groupBy(content).agg(F.min("file_name").alias("original_file"))
     is_copy = F.col("original_file") != F.col("file_name")
     return salted_lookup(files, originals, content, spread_by=["file_name"]).select(
         "file_name", "line_count", "original_file", is_copy.alias("is_copy")
     )
+
+
+def _fingerprints(lines: DataFrame) -> DataFrame:
+    """Each line is hashed together with its number, so the hashes can be combined in any order."""
+    parts = [F.bit_xor(F.xxhash64(F.lit(seed), "line_no", "line")) for seed in _FINGERPRINT_SEEDS]
+    return lines.groupBy("file_name").agg(
+        F.count("*").alias("line_count"),
+        F.concat_ws(":", *parts).alias("fingerprint"),
+        ((F.min("line_no") != 1) | (F.max("line_no") != F.count("*"))).alias("has_gaps"),
+    )

@@ -16,9 +16,9 @@ def file_stream(
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
-def stream_parquet(spark: SparkSession, path: str) -> DataFrame:
+def stream_parquet(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet table where it lies, be it a folder or a single file."""
     parent, slash, name = path.rstrip("/").rpartition("/")
     # A stream refuses the path of a file, but takes a pattern that matches only that file.
     pattern = f"{parent}{slash}{{{name}}}"
-    return file_stream(spark, spark.read.parquet(path).schema).parquet(pattern)
+    return file_stream(spark, spark.read.parquet(path).schema, files_per_batch).parquet(pattern)

@@ -1,18 +1,11 @@
-"""Find a source's column types from its files."""
+"""Find a source's columns and their types from its files."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.names import columns
-from cupel.functions.parsing import INTEGER, matches, parse_instant
+from cupel.operators.profile import infer_text_types
 from cupel.sources.drops import CSV, DropFormat, read_drops
 
-_NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Inf(?:inity)?"
-
-# One bit per candidate type, narrowest first.
-_INT, _BIGINT, _DOUBLE, _TIMESTAMP = 1, 2, 4, 8
-_TYPE_NAMES = {_INT: "int", _BIGINT: "bigint", _DOUBLE: "double", _TIMESTAMP: "timestamp"}
-
 
 def infer_drop_columns(
     spark: SparkSession, folder: str, drop_format: DropFormat = CSV, infer_types: bool = True
@@ -25,49 +18,8 @@ def infer_drop_columns(
     rows = read_drops(spark, folder, drop_format)
     if drop_format.name == "csv" and infer_types:
         return infer_text_types(rows)
-    types = [F.lit(item.dataType.simpleString()) for item in rows.schema]
-    return spark.tvf.inline(_listing(rows.columns, types))
-
-
-def infer_text_types(rows: DataFrame) -> DataFrame:
-    """Give each text column the narrowest type that fits all its non-empty values.
-
-    The candidates are int, bigint, double, timestamp (ISO-8601 with offset) and string. Unlike
-    Spark's own inference this is exactly as strict as the ingest that follows, and a column
-    without values is a string. One pass, with one small row per task in the shuffle.
-    """
-    common = [F.bit_and(_fitting_types(text)) for text in columns(rows.columns)]
-    listing = _listing(rows.columns, [_narrowest(types) for types in common])
-    return rows.agg(listing.alias("columns")).select(F.inline("columns"))
-
-
-def _fitting_types(text: Column) -> Column:
-    whole_number = (
-        F.when(text.try_cast("int").isNotNull(), _INT | _BIGINT | _DOUBLE)
-        .when(text.try_cast("bigint").isNotNull(), _BIGINT | _DOUBLE)
-        .otherwise(_DOUBLE)
-    )
-    types = (
-        F.when(matches(text, INTEGER), whole_number)
-        .when(matches(text, _NUMBER), _DOUBLE)
-        .when(parse_instant(text).isNotNull(), _TIMESTAMP)
-        .otherwise(0)
+    return spark.tvf.posexplode(F.lit([list(entry) for entry in rows.dtypes])).select(
+        F.col("col")[0].alias("column_name"),
+        (F.col("pos") + 1).alias("column_no"),
+        F.col("col")[1].alias("inferred_type"),
     )
-    return F.when(text != "", types)
-
-
-def _narrowest(types: Column) -> Column:
-    fitting = [F.when(types.bitwiseAND(bit) != 0, name) for bit, name in _TYPE_NAMES.items()]
-    return F.coalesce(*fitting, F.lit("string"))
-
-
-def _listing(names: list[str], types: list[Column]) -> Column:
-    entries = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(number).alias("column_no"),
-            type_name.alias("inferred_type"),
-        )
-        for number, (name, type_name) in enumerate(zip(names, types), start=1)
-    ]
-    return F.array(*entries)

@@ -24,6 +24,7 @@ from cupel.functions.names import columns, quoted_list
 from cupel.operators.latest import MergeRule, latest_per_key, latest_per_key_sql, replacements
 from cupel.storage.catalog import TableName, register_partitioned_table, register_view, unregister
 from cupel.storage.files import Files
+from cupel.storage.parquet import timestamps_as_micros
 from cupel.storage.versions import Version, Versions
 
 _PART = "_part"
@@ -41,28 +42,31 @@ class Layout:
 
 @dataclass(frozen=True)
 class Compaction:
-    """When patches are folded into a new snapshot, and how many buckets that gets.
+    """When stored parts are folded together, and how many buckets a new snapshot gets.
 
-    With the defaults a snapshot is rewritten after patches of a quarter of its size, so over time
-    a merge costs about five times its batch, however large the table is.
+    The snapshot is only rewritten once the patches have reached ``patch_share`` of its size. Until
+    then, patches that have become too many are folded into one and the snapshot is left alone.
     """
 
     bucket_bytes: int = 128 * 1024 * 1024
     patch_share: float = 0.25
     max_patches: int = 32
-
-    def allows_patch(self, layout: Layout) -> bool:
-        if not layout.buckets:
-            return False
-        snapshot, *patches = layout.part_bytes
-        return len(patches) < self.max_patches and sum(patches) < self.patch_share * snapshot
-
-    def buckets_after(self, layout: Layout, cores: int) -> int:
+    min_buckets: int = 0
+
+    def untouched(self, layout: Layout, cores: int) -> Layout:
+        """The parts that the next merge leaves as they are, and the bucket count it writes."""
+        snapshot, *patches = layout.part_bytes or [0]
+        if not layout.buckets or sum(patches) >= self.patch_share * snapshot:
+            return Layout(self._buckets_for(layout, cores))
+        if len(patches) >= self.max_patches:
+            return Layout(layout.buckets, layout.parts[:1], [snapshot])
+        return layout
+
+    def _buckets_for(self, layout: Layout, cores: int) -> int:
         """A power of two that never shrinks, so stored rows are reshuffled only on doubling."""
-        filled = sum(layout.part_bytes) / self.bucket_bytes
-        if filled < 1:
-            return layout.buckets
-        return min(2 ** math.ceil(math.log2(max(filled, cores, layout.buckets))), _MAX_BUCKETS)
+        filled = sum(layout.part_bytes) // self.bucket_bytes
+        wanted = max(filled, cores if filled else 0, layout.buckets, self.min_buckets)
+        return min(2 ** math.ceil(math.log2(wanted)), _MAX_BUCKETS) if wanted else 0
 
 
 class KeyedTable:
@@ -84,9 +88,9 @@ class KeyedTable:
         self.ddl: str = version.note["columns"]
         self.comment: str = version.note["comment"]
         self.rule = MergeRule(**version.note["merge_rule"])
+        self.folder = version.folder
         self._spark = spark
         self._files = files
-        self.folder = version.folder
         self._compaction = compaction
         self._schema = StructType.fromDDL(self.ddl)
         self._data_folder = f"{version.folder}/data"
@@ -117,13 +121,10 @@ class KeyedTable:
         """Insert the new keys of ``changes`` and replace the stored rows that they outdate."""
         with self._one_merge_at_a_time:
             before = self.layout
-            if self._compaction.allows_patch(before):
-                kept = before
-                rows = self._bucketed(changes, kept.buckets)
-            else:
-                cores = self._spark.sparkContext.defaultParallelism
-                kept = Layout(self._compaction.buckets_after(before, cores))
-                rows = self._folded(before, changes, kept.buckets)
+            cores = self._spark.sparkContext.defaultParallelism
+            kept = self._compaction.untouched(before, cores)
+            absorbed = Layout(before.buckets, before.parts[len(kept.parts) :])
+            rows = self._folded(absorbed, changes, kept.buckets)
 
             part = self._parts.begin()
             self.write_part(rows, part, kept.buckets)
@@ -147,7 +148,8 @@ class KeyedTable:
         """Write the files of one part. Nobody reads them until the merge commits the part."""
         self._register_parts(Layout(buckets))
         target = f"{self._backing_table(buckets).sql} PARTITION ({_PART} = {part})"
-        rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=rows)
+        with timestamps_as_micros(rows.sparkSession):
+            rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=rows)
 
     def register(self) -> None:
         layout = self.layout
@@ -171,11 +173,15 @@ class KeyedTable:
             return changes
         return latest_per_key(changes, self.rule).repartition(buckets, *columns(self.rule.keys))
 
-    def _folded(self, layout: Layout, changes: DataFrame, buckets: int) -> DataFrame:
-        stored = self._stored_rows(layout)
-        if buckets != layout.buckets:
-            stored = stored.repartition(buckets, *columns(self.rule.keys))
-        return latest_per_key(self._bucketed(changes, buckets).unionByName(stored), self.rule)
+    def _folded(self, absorbed: Layout, changes: DataFrame, buckets: int) -> DataFrame:
+        """The latest row per key among the changes and the absorbed parts."""
+        rows = self._bucketed(changes, buckets)
+        if absorbed.parts:
+            stored = self._stored_rows(absorbed)
+            if buckets != absorbed.buckets:
+                stored = stored.repartition(buckets, *columns(self.rule.keys))
+            rows = rows.unionByName(stored)
+        return latest_per_key(rows, self.rule)
 
     def _stored_rows(self, layout: Layout) -> DataFrame:
         self._register_parts(layout)

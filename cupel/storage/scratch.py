@@ -9,6 +9,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.storage.files import Files
+from cupel.storage.parquet import timestamps_as_micros
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -41,7 +42,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     files.make_own_folder(folder)
     if clean_up := _clean_up.get():
         clean_up.callback(files.remove_if_own, folder)
-    rows.write.mode("append").parquet(folder)
+    with timestamps_as_micros(spark):
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -1,7 +1,7 @@
 """The entry point to stored tables."""
 
 import json
-from dataclasses import asdict
+from dataclasses import asdict, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from cupel.operators.latest import MergeRule
 from cupel.storage.catalog import TableName, column_ddl, register_schema
 from cupel.storage.files import Files
 from cupel.storage.keyed import Compaction, KeyedTable
+from cupel.storage.parquet import timestamps_as_micros
 from cupel.storage.plain import PlainTable
 from cupel.storage.scratch import scratch_path
 from cupel.storage.versions import Version, Versions
@@ -58,7 +59,12 @@ class Warehouse:
     def find(self, name: TableName) -> PlainTable | KeyedTable | None:
         """The table stored under this name, if there is one."""
         version = self._versions(name).latest()
-        return self._table(name, version) if version and version.note else None
+        if not (version and version.note):
+            return None
+        self.create_schema(name.catalog, name.schema)
+        if "merge_rule" in version.note:
+            return KeyedTable(self.spark, self.files, name, version, self._compaction)
+        return PlainTable(self.spark, self.files, name, version)
 
     def read(self, name: TableName) -> DataFrame:
         """The rows of a table of this warehouse or, failing that, of the Spark catalog."""
@@ -77,9 +83,11 @@ class Warehouse:
         previous = versions.latest()
         number = versions.begin()
         writer = rows.write.option("maxRecordsPerFile", rows_per_file or 0)
-        writer.parquet(f"{versions.folder(number)}/data")
+        with timestamps_as_micros(rows.sparkSession):
+            writer.parquet(f"{versions.folder(number)}/data")
         note = {"columns": column_ddl(rows.schema), "built_with": built_with or {}}
-        table = self._registered(name, versions.commit(number, note))
+        table = PlainTable(self.spark, self.files, name, versions.commit(number, note))
+        self._register(table)
         versions.retire(keep={number, previous.number if previous else number})
         return table
 
@@ -91,15 +99,32 @@ class Warehouse:
         ``built_with`` holds the settings that shape its rows. They must not change between runs,
         or one table would mix, say, hashed and clear values.
         """
-        return self._open(name, {"columns": column_ddl(schema), "built_with": built_with or {}})
+        note = {"columns": column_ddl(schema), "built_with": built_with or {}}
+        table = PlainTable(self.spark, self.files, name, self._defined_as(name, note))
+        self._register(table)
+        return table
 
     def keyed_table(
-        self, name: TableName, schema: StructType, rule: MergeRule, comment: str = "gold table"
+        self,
+        name: TableName,
+        schema: StructType,
+        rule: MergeRule,
+        comment: str = "gold table",
+        min_buckets: int = 0,
     ) -> KeyedTable:
-        """Open a table that keeps the latest row per key, creating it empty if absent."""
+        """Open a table that keeps the latest row per key, creating it empty if absent.
+
+        Buckets are added as the table grows. Give ``min_buckets`` if its very first merge is
+        large, so that the second does not have to redistribute it.
+        """
         rule.check(schema.names)
         note = {"columns": column_ddl(schema), "merge_rule": asdict(rule), "comment": comment}
-        return self._open(name, note)
+        compaction = self._compaction
+        if min_buckets:
+            compaction = replace(compaction, min_buckets=min_buckets)
+        table = KeyedTable(self.spark, self.files, name, self._defined_as(name, note), compaction)
+        self._register(table)
+        return table
 
     def start_over(self, name: TableName) -> list[str]:
         """Give up a table and its progress, so that it is next opened empty.
@@ -119,7 +144,8 @@ class Warehouse:
         outdated = versions.other_than({latest.number}) if latest else []
         return outdated + (table.unused_folders() if table else [])
 
-    def _open(self, name: TableName, definition: dict[str, Any]) -> PlainTable | KeyedTable:
+    def _defined_as(self, name: TableName, definition: dict[str, Any]) -> Version:
+        """The table's current version, which is created if absent and must fit the definition."""
         versions = self._versions(name)
         version = versions.latest()
         if not (version and version.note):
@@ -130,18 +156,11 @@ class Warehouse:
                     f"{name} has {aspect} {version.note.get(aspect)}, not {wanted}; "
                     "rebuild it with a full refresh"
                 )
-        return self._registered(name, version)
+        return version
 
-    def _registered(self, name: TableName, version: Version) -> PlainTable | KeyedTable:
-        table = self._table(name, version)
+    def _register(self, table: PlainTable | KeyedTable) -> None:
+        self.create_schema(table.name.catalog, table.name.schema)
         table.register()
-        return table
-
-    def _table(self, name: TableName, version: Version) -> PlainTable | KeyedTable:
-        self.create_schema(name.catalog, name.schema)
-        if "merge_rule" in version.note:
-            return KeyedTable(self.spark, self.files, name, version, self._compaction)
-        return PlainTable(self.spark, self.files, name, version)
 
     def _versions(self, name: TableName) -> Versions:
         return Versions(self.files, f"{self.root}/{name.catalog}/{name.schema}/{name.table}")

@@ -1,20 +1,25 @@
-"""Every version of each record, with the period in which it was valid."""
+"""Every version of each record, with the period in which it was valid.
+
+A further version can cut a period short but never lengthen it. So each version is merged as if it
+were current, its end is merged as a separate narrow row, and the table keeps the earliest end it
+has been told. That makes the merge indifferent to replays and to the order of batches, and only
+keys and instants have to be sorted.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.names import all_present, columns
-from cupel.operators.latest import MergeRule, latest_per_key
+from cupel.functions.names import all_present, column, columns
+from cupel.operators.latest import MergeRule
 from cupel.operators.lookup import salted_lookup
-from cupel.operators.timeline import with_next_instant
+from cupel.operators.timeline import next_instants
 from cupel.storage.catalog import TableName
 from cupel.storage.keyed import KeyedTable
-from cupel.storage.scratch import materialize
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.sinks import merge_stream
 
-REVISION = "revision"
-
 
 def load_history(
     warehouse: Warehouse, name: TableName, changes: DataFrame, rule: MergeRule
@@ -22,49 +27,41 @@ def load_history(
     """Merge a change stream into a table with one row per key and instant.
 
     The rule's sequence column becomes ``valid_from``. ``valid_to`` is the key's next instant,
-    exclusive, and null where ``is_current``. ``revision`` tells which merge last wrote the row.
-    Rows without key or instant are left out, and the rule decides among rows that share both.
-    A late version splits the period that it falls into; no other stored row is revised.
+    exclusive, and null where ``is_current``. Rows without key or instant are left out, and the
+    rule decides among rows that share both. A late version splits the period it falls into.
     """
-    point = [*rule.keys, "valid_from"]
-    renamed = changes.withColumnRenamed(rule.sequence_column, "valid_from")
-    versions = renamed.where(all_present(point))
-    values = [value for value in versions.columns if value not in point]
-
-    def as_stored(periods: DataFrame, revision: int) -> DataFrame:
-        return periods.select(
-            *columns([*point, "valid_to"]),
-            F.col("valid_to").isNull().alias("is_current"),
-            *columns(values),
-            F.lit(revision).cast("bigint").alias(REVISION),
-        )
+    point = [*rule.keys, rule.sequence_column]
+    _, *ranking = rule.precedence(changes.columns)
+    if not ranking:
+        raise ValueError("a history needs at least one column besides keys and sequence")
+    versions = changes.where(all_present(point)).select(
+        *columns(rule.keys),
+        column(rule.sequence_column).alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
+        F.lit(True).alias("is_current"),
+        *columns(value for value in changes.columns if value not in point),
+    )
+    per_version = MergeRule(
+        keys=[*rule.keys, "valid_from"],
+        sequence_column=ranking[0],
+        tie_breakers=ranking[1:],
+        keep_least=["valid_to", "is_current"],
+    )
+    history = warehouse.keyed_table(name, versions.schema, per_version, "version history")
 
-    def revise(batch: DataFrame) -> DataFrame:
-        return as_stored(_changed_periods(history.read(), batch, rule), history.revision + 1)
+    def with_period_ends(arrived: DataFrame) -> DataFrame:
+        ends = _period_ends(history.read(), arrived, rule.keys)
+        return arrived.unionByName(ends, allowMissingColumns=True)
 
-    schema = as_stored(versions.withColumn("valid_to", F.col("valid_from")), 0).schema
-    history = warehouse.keyed_table(name, schema, MergeRule(point, REVISION), "version history")
-    merge_stream(versions, history, prepare=revise)
+    merge_stream(versions, history, prepare=with_period_ends)
     return history
 
 
-def _changed_periods(stored: DataFrame, arrived: DataFrame, rule: MergeRule) -> DataFrame:
-    """The arrived versions and the stored ones whose period they cut short, with ``valid_to``."""
-    earliest = arrived.groupBy(columns(rule.keys)).agg(F.min("valid_from").alias("_earliest"))
-    exposed = (
-        salted_lookup(stored, earliest, rule.keys, spread_by=["valid_from"])
-        .where(F.col("is_current") | (F.col("valid_to") > F.col("_earliest")))
-        .select(*columns(arrived.columns), "valid_to", "is_current")
-    )
-    # The stored rows' two extra columns come last, so they never decide between different values.
-    candidates = arrived.unionByName(exposed, allowMissingColumns=True)
-    point = [*rule.keys, "valid_from"]
-    ranked = [*rule.tie_breakers, *(value for value in candidates.columns if value not in point)]
-    versions = latest_per_key(
-        candidates,
-        MergeRule(point, ranked[0], ranked[1:]),
-        _stored_end=F.max("valid_to"),
-        _arrived=F.bool_or(F.col("is_current").isNull()),
-    ).drop("valid_to", "is_current")
-    periods = with_next_instant(materialize(versions), rule.keys, "valid_from", "valid_to")
-    return periods.where(F.col("_arrived") | ~F.col("valid_to").eqNullSafe(F.col("_stored_end")))
+def _period_ends(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where the arrived versions end, and the stored ones whose period they may cut short."""
+    earliest = arrived.groupBy(columns(keys)).agg(F.min("valid_from").alias("_earliest"))
+    reaches_arrivals = F.col("is_current") | (F.col("valid_to") > F.col("_earliest"))
+    exposed = salted_lookup(stored, earliest, keys, ["valid_from"]).where(reaches_arrivals)
+    starts = arrived.unionByName(exposed.drop("_earliest"))
+    ends = next_instants(starts, keys, "valid_from", "valid_to")
+    return ends.withColumn("is_current", F.lit(False))

@@ -41,8 +41,9 @@ def load_gold(
     changes: DataFrame,
     rule: MergeRule = MergeRule(),
     feed: str = "main",
+    min_buckets: int = 0,
 ) -> KeyedTable:
     """Merge a change stream into a gold table that holds the latest version of each key."""
-    gold = warehouse.keyed_table(name, changes.schema, rule)
+    gold = warehouse.keyed_table(name, changes.schema, rule, min_buckets=min_buckets)
     merge_stream(changes, gold, feed)
     return gold

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.names import column, quoted
+from cupel.functions.names import column, columns
 from cupel.storage.catalog import TableName
 from cupel.storage.plain import PlainTable
 from cupel.storage.warehouse import Warehouse
@@ -22,15 +22,25 @@ def append_unseen(
     table = warehouse.append_table(name, changes.schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.distinct()
         seen = table.read().where(_within_period_of(batch, instant))
-        same = [arrived[name].eqNullSafe(seen[name]) for name in map(quoted, batch.columns)]
-        table.append_batch(arrived.join(seen, same, "left_anti"), batch_id)
+        table.append_batch(_distinct_without(batch, seen), batch_id)
 
     for_each_batch(changes, table.progress_folder(), append)
     return table
 
 
+def _distinct_without(arrived: DataFrame, seen: DataFrame) -> DataFrame:
+    """SQL's ``EXCEPT`` as one aggregate, which collapses copies before its only shuffle."""
+    return (
+        arrived.withColumn("_new", F.lit(True))
+        .unionByName(seen.withColumn("_new", F.lit(False)))
+        .groupBy(columns(arrived.columns))
+        .agg(F.bool_and("_new").alias("_new"))
+        .where("_new")
+        .drop("_new")
+    )
+
+
 def _within_period_of(batch: DataFrame, instant: str) -> Column:
     """A filter on constants, which Parquet can use to skip the files of other periods."""
     moment = column(instant)

@@ -2,10 +2,11 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cupel.storage.keyed import KeyedTable
+from cupel.storage.parquet import timestamps_as_micros
 from cupel.storage.plain import PlainTable
 from cupel.storage.scratch import short_lived_scratch
 
@@ -13,7 +14,7 @@ from cupel.storage.scratch import short_lived_scratch
 def append_stream(stream: DataFrame, table: PlainTable) -> None:
     """Append the stream's new rows to the table, exactly once."""
     writer = stream.writeStream.format("parquet").option("path", table.data_folder)
-    _catch_up(writer, table.progress_folder())
+    _catch_up(stream.sparkSession, writer, table.progress_folder())
     table.refresh()
 
 
@@ -46,12 +47,13 @@ def for_each_batch(
             handle(batch, batch_id)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
-    _catch_up(writer, progress_folder)
+    _catch_up(stream.sparkSession, writer, progress_folder)
 
 
-def _catch_up(writer: DataStreamWriter, progress_folder: str) -> None:
-    query = writer.option("checkpointLocation", progress_folder).trigger(availableNow=True).start()
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+def _catch_up(spark: SparkSession, writer: DataStreamWriter, progress_folder: str) -> None:
+    with timestamps_as_micros(spark):
+        query = writer.trigger(availableNow=True).start(checkpointLocation=progress_folder)
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()

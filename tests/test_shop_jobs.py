@@ -34,6 +34,7 @@ STATEMENTS = {
     medallion.medallion_products: "current_landed_products",
     medallion.medallion_users: "current_landed_users",
     medallion.medallion_inferred_schema: "current_landed_orders",
+    medallion.medallion_json_drops: "current_products",
     medallion.medallion_all_summary: "gold_summary",
     medallion.medallion_custom_config: "composite_key_summary",
     medallion.medallion_add_source: "summaries_as_sources_grow",
