@@ -10,6 +10,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
+from cupel.operators.cleaning import clean
 from cupel.parallel import run_each
 from cupel.plans.settings import TableSettings, source_list
 from cupel.plans.source_schema import source_schema
@@ -73,10 +74,12 @@ def full_refresh(warehouse: Warehouse, source: TableSettings) -> KeyedTable:
     """Rebuild silver and gold from bronze, which is left as it is.
 
     Use this after changing how a source is cleaned or merged, so that its old rows follow the new
-    settings too. The old tables leave the catalog at once. Their files stay if an earlier run
-    wrote them, and are then named in a warning, since they may hold what is now to be hashed.
+    settings too. Once the settings are found to fit bronze, the old tables leave the catalog.
+    Their files stay if an earlier run wrote them, and are then named in a warning, since they may
+    hold what is now to be hashed.
     """
-    _bronze(warehouse, source)
+    silver_rows = clean(_bronze(warehouse, source).read(), source.cleaning)
+    source.merge_rule.check(silver_rows.columns)
     for name in (source.gold_table, source.silver_table):
         if left := warehouse.start_over(name):
             logger.warning("purge these folders to be rid of the old %s: %s", name, left)

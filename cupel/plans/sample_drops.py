@@ -12,8 +12,9 @@ from cupel.storage.warehouse import Warehouse
 SAMPLE_SOURCES = ("fake_orders", "fake_products", "fake_users")
 
 
-def create_schemas(warehouse: Warehouse, source: TableSettings) -> None:
-    """Create the source's landing, bronze, silver and gold schemas where absent."""
+def set_up(warehouse: Warehouse, source: TableSettings) -> None:
+    """Create the source's folder and its landing, bronze, silver and gold schemas where absent."""
+    warehouse.files.ensure_folder(warehouse.path(source.source_folder))
     layers = (source.landing_schema, source.bronze_schema, source.silver_schema, source.gold_schema)
     for schema in layers:
         warehouse.create_schema(source.catalog, schema)
@@ -40,7 +41,7 @@ def deliver_samples(
         samples[source.name] = make(warehouse.spark, locale=locale, seed=seed, **size)
 
     def deliver(source: TableSettings) -> None:
-        create_schemas(warehouse, source)
+        set_up(warehouse, source)
         append_drop(samples[source.name], warehouse.path(source.source_folder), source.drop_format)
 
     run_each(warehouse.spark, deliver, listed)

@@ -61,7 +61,7 @@ class TableSettings:
     dropped_columns: tuple[str, ...] = DROPPED_COLUMNS
     sensitive_columns: tuple[str, ...] = SENSITIVE_COLUMNS
     digest_bits: int = DIGEST_BITS
-    instant_columns: tuple[str, ...] = ()
+    instant_columns: tuple[str, ...] = ("timestamp",)
     keys: tuple[str, ...] = ("id",)
     sequence_column: str = "timestamp"
     tie_breakers: tuple[str, ...] = ()

@@ -26,7 +26,9 @@ def csv_headerless_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load user drops that have no header line; the columns are ``_c0``, ``_c1`` and so on."""
     width = len(read_table(spark, data_dir, USERS).columns)
     by_position = ", ".join(f"_c{place} STRING" for place in range(width))
-    source = TableSettings(USERS, header=False, columns=by_position)
+    source = TableSettings(
+        USERS, header=False, columns=by_position, format_options={"lineSep": "\n"}
+    )
     return load_simple_table(land_feeds(spark, data_dir, [source]), source).read()
 
 

@@ -55,11 +55,7 @@ _SMALLEST_USEFUL_FILE = 30_000
 
 def feed_settings(feed: str, **overrides: Any) -> TableSettings:
     """The settings for one of the three feeds."""
-    own = {
-        "columns": f"{RECORD_COLUMNS[feed]}, drop_no BIGINT",
-        "instant_columns": ("timestamp",),
-        "tie_breakers": LATEST.tie_breakers,
-    }
+    own = {"columns": f"{RECORD_COLUMNS[feed]}, drop_no BIGINT", "tie_breakers": ("drop_no",)}
     return TableSettings(feed, **(own | overrides))
 
 

@@ -27,6 +27,10 @@ class DropFormat:
 
     CSV follows RFC 4180 and keeps every value intact, except that empty text becomes null. Spark's
     own defaults would trim spaces, escape with backslashes and end a record at any line break.
+
+    A file's line end is taken from its first line break, and reads as a line feed inside values.
+    Without a header that first break may lie inside a value, so state ``lineSep`` if values can
+    hold carriage returns.
     """
 
     name: str = "csv"
@@ -66,9 +70,6 @@ class DropFormat:
                 # Fail on a file with another header instead of silently swapping its columns.
                 enforceSchema=False,
             )
-            if not self.header:
-                # The line end is guessed from the first line break, which may be inside a value.
-                options["lineSep"] = "\n"
         return {**options, **self.options}
 
 

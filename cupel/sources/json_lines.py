@@ -11,7 +11,11 @@ from cupel.functions.json_members import has_value, member_as
 from cupel.functions.parsing import is_blank
 from cupel.sources.lines import BLANK, OK, checked_lines
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 _END_MARK = "_end_of_line"
 
 
@@ -28,7 +32,7 @@ def check_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     status = (
         F.when(is_blank(F.col("line")), BLANK)
         .when(members.isNull(), "malformed")
-        .when(reduce(or_, misfits), "bad_value")
+        .when(reduce(or_, misfits, F.col("undecodable")), "bad_value")
         .otherwise(OK)
     )
     return checked_lines(parsed, status, F.col("values"))
@@ -39,11 +43,19 @@ def _with_members(lines: DataFrame, names: list[str]) -> DataFrame:
 
     Of a repeated name the last counts. ``from_json`` ignores whatever follows an object, so the
     line is parsed as the first element of an array whose second is an end mark. Anything left
-    over on the line then breaks the array or displaces the mark.
+    over on the line then breaks the array or displaces the mark. ``undecodable`` tells that a
+    member is null only because no variant can hold it, such as an object with a repeated name.
     """
     mark = F.xxhash64("line").cast("string")
-    wrapped = F.concat(F.lit("["), "line", F.lit(f',{{"{_END_MARK}":"'), mark, F.lit('"}]'))
+    end_object = F.concat(F.lit(f'{{"{_END_MARK}":"'), mark, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"pair":['), "line", F.lit(","), end_object, F.lit("]}"))
     element = StructType([StructField(name, VariantType()) for name in names])
-    pair = F.from_json(wrapped, ArrayType(element.add(_END_MARK, "string")), _STANDARD_JSON)
-    members = F.when(F.get("pair", 1)[_END_MARK] == mark, F.get("pair", 0))
-    return lines.withColumn("pair", pair).withColumn("members", members)
+    schema = StructType().add("pair", ArrayType(element.add(_END_MARK, "string")))
+    parsed = F.from_json(wrapped, schema.add("fault", "string"), _STRICT_JSON)
+    record, end = (F.get("parsed.pair", place) for place in (0, 1))
+    return lines.withColumn("parsed", parsed).withColumns(
+        {
+            "members": F.when(end[_END_MARK] == mark, record),
+            "undecodable": F.col("parsed.fault").isNotNull(),
+        }
+    )

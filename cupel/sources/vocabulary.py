@@ -42,6 +42,7 @@ def locales() -> list[str]:
 
 @cache
 def load_vocabulary(locale: str) -> Vocabulary:
+    """The words of one of the available locales."""
     if locale not in locales():
         raise ValueError(f"unknown locale {locale!r}; choose from {locales()}")
     text = (_LOCALE_FILES / f"{locale}.toml").read_text(encoding="utf-8")

@@ -56,9 +56,16 @@ def column_ddl(schema: StructType) -> str:
 
 
 def register_schema(spark: SparkSession, schema: str, folder: str) -> None:
+    """List the schema in the catalog, if absent."""
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {text_literal(folder)}")
 
 
+def check_available(spark: SparkSession, name: TableName) -> None:
+    """Refuse a name under which the catalog lists somebody else's table."""
+    with _ONE_CHANGE_AT_A_TIME:
+        _own_entry(spark, name)
+
+
 def register_table(spark: SparkSession, name: TableName, ddl: str, folder: str) -> None:
     """Point the name at a Parquet folder, as an external table."""
     with _ONE_CHANGE_AT_A_TIME:

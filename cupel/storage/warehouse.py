@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cupel.operators.latest import MergeRule
-from cupel.storage.catalog import TableName, column_ddl, register_schema
+from cupel.storage.catalog import TableName, check_available, column_ddl, register_schema
 from cupel.storage.files import Files
 from cupel.storage.keyed import Compaction, KeyedTable
 from cupel.storage.parquet import timestamps_as_micros
@@ -79,6 +79,7 @@ class Warehouse:
         built_with: dict[str, Any] | None = None,
     ) -> PlainTable:
         """Store the rows under the name. Until they are all written, readers get the old ones."""
+        check_available(self.spark, name)
         versions = self._versions(name)
         previous = versions.latest()
         number = versions.begin()
@@ -149,6 +150,7 @@ class Warehouse:
         versions = self._versions(name)
         version = versions.latest()
         if not (version and version.note):
+            check_available(self.spark, name)
             version = versions.commit(versions.begin(), definition)
         for aspect, wanted in json.loads(json.dumps(definition)).items():
             if version.note.get(aspect) != wanted:

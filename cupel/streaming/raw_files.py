@@ -26,6 +26,8 @@ _QUARANTINE_COLUMNS = (
 
 
 class CheckedLoad(NamedTuple):
+    """The two tables between which a checked load divides the lines."""
+
     bronze: PlainTable
     quarantine: PlainTable
 

@@ -75,12 +75,15 @@ JUNK_INSTANTS = [
     *(" 2025-02-01T00:00:00Z", "2025-02-01T00:00:00+0100", "2025-02-01T00:00:00.Z", "2025-02-01"),
 ]
 BAD_NUMBERS = [" 1", "+1", "1.", ".5", "1e3", "NaN", "0x1", "\u0663", str(2**63), "1.5", "-", "007"]
-ODD_CSV_LINES = ["", "   ", "\t", ",", ",,,,,", ",,,,,,,,", '1,2,3,"open,,', '1,2,3,a"b,,', '"a"b,c']
+ODD_CSV_LINES = [
+    *("", "   ", "\t", ",", ",,,,,", ",,,,,,,,"),
+    *('1,2,3,"open,,', '1,2,3,a"b,,', '"a"b,c'),
+]
 ODD_JSON_LINES = [
     *("", "  ", "\t", "null", "5", '"a"', "[]", '[{"id":1}]', "{", '{"id":1', '{"id":1,}', "{}"),
     *('{"id":1} x', '{"id":1}{"id":2}', '{"id":1},{"id":2}', '{"id":1}]', ' {"id":1} ', "{'id':1}"),
-    *('{"id":01}', '{"id":1.0}', '{"id":1e2}', '{"id":"1"}', '{"id":true}', '{"id":-0}', '{"ID":1}'),
-    *('{"id":9223372036854775808}', '{"id":-9223372036854775808}', '{"\\u0069d":3}'),
+    *('{"id":01}', '{"id":1.0}', '{"id":1e2}', '{"id":"1"}', '{"id":true}', '{"id":-0}'),
+    *('{"id":9223372036854775808}', '{"id":-9223372036854775808}', '{"\\u0069d":3}', '{"ID":1}'),
     *('{"id":"x","id":2}', '{"id":2,"id":"x"}', '{"id":2,"id":null}', '{"x":{"id":1,"id":"a"}}'),
     *('{"price":NaN}', '{"price":"NaN"}', '{"price":7}', '{"price":1E-3}', '{"price":""}'),
     *('{"price":123456789012345678901234567890}', '{"product_name":5}', '{"product_name":["a"]}'),
@@ -109,7 +112,8 @@ def write_awkward_tables(folder, seed=7):
         "events": [[1, 2], moments, IDS, TEXTS[:8], PRICES, TEXTS],
     }
     for table, columns in pools.items():
-        rows = [[rng.choice(pool) for pool in columns] for _ in range(200 if "users" in table else 900)]
+        count = 200 if table == "fake_users" else 900
+        rows = [[rng.choice(pool) for pool in columns] for _ in range(count)]
         near_copies = [_altered(rng, row, columns) for row in rng.choices(rows, k=len(rows) // 2)]
         _write(folder, table, rows + near_copies + rng.choices(rows, k=50))
 
@@ -134,7 +138,8 @@ def _csv_files(rng, feed):
             return rng.choice(INSTANTS * 6 + JUNK_INSTANTS)
         if kinds.get(name, TEXT) == TEXT:
             return rng.choice(ONE_LINE_TEXTS)
-        return rng.choice([*("" if number is None else str(number) for number in IDS * 3), *BAD_NUMBERS])
+        numbers = ["" if number is None else str(number) for number in IDS * 3]
+        return rng.choice(numbers + BAD_NUMBERS)
 
     def line(fields):
         def encoded(text):

@@ -5,6 +5,15 @@ import pytest
 
 from cupel import Warehouse, build_session
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.support import session_settings
+
+# Tiny inputs never repay the optimizing compiler, and every local file costs a helper process.
+QUICK_START = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=VFORK",
+)
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +24,7 @@ def spark(tmp_path_factory):
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
-        # Tiny inputs never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(QUICK_START),
         "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
@@ -36,9 +44,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture
 def no_broadcast(spark):
     """Plan joins as if no table were small."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
 
 
 @pytest.fixture(scope="session")

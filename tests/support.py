@@ -1,10 +1,15 @@
 """Helpers shared by the tests."""
 
+import hashlib
+import io
+import itertools
 import math
 import re
 from collections import Counter
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -31,6 +36,40 @@ def restarted(warehouse):
     return Warehouse(warehouse.spark, warehouse.root)
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Change some session settings for the length of the block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def failing_after(owner, method, calls=1):
+    """Inside the block, the job dies as soon as the method has completed ``calls`` times."""
+    original, counter = getattr(owner, method), itertools.count(1)
+
+    def then_fail(*args, **kwargs):
+        result = original(*args, **kwargs)
+        if next(counter) == calls:
+            raise OSError("a failure made up for the test")
+        return result
+
+    return mock.patch.object(owner, method, then_fail)
+
+
+def drop_file(warehouse, source, name, *lines):
+    """Put a text file into the source's folder, as a sender would."""
+    path = local_path(warehouse.path(source.source_folder)) / name
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in lines), encoding="utf-8")
+    return path
+
+
 def local_path(uri):
     return Path(uri.removeprefix("file:"))
 
@@ -103,6 +142,16 @@ def assert_matches_sql(actual, data_dir, sql):
     assert_rows(found, rows_of(expected), digits=12 if "revenue" in actual.columns else None)
 
 
+def sha256(text):
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
+def latest_by_first_column(rows):
+    """The greatest row for each value of the first column, with nulls lowest."""
+    ranked = sorted(rows, key=lambda row: [(value is not None, value) for value in row])
+    return list({row[0]: row for row in ranked}.values())
+
+
 def instant_or_none(text):
     """An ISO-8601 instant with offset, read without Spark."""
     form = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)"
@@ -112,7 +161,8 @@ def instant_or_none(text):
         return None
 
 
-def final_plan(rows):
-    """The physical plan as it was actually run."""
-    rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def physical_plan(rows):
+    """The plan before any adaptive change, as it would be for a large input."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()

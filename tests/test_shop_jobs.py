@@ -4,6 +4,7 @@ import hashlib
 import json
 import math
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
 
 import pytest
@@ -33,7 +34,6 @@ STATEMENTS = {
     medallion.medallion_orders: "current_landed_orders",
     medallion.medallion_products: "current_landed_products",
     medallion.medallion_users: "current_landed_users",
-    medallion.medallion_inferred_schema: "current_landed_orders",
     medallion.medallion_json_drops: "current_products",
     medallion.medallion_all_summary: "gold_summary",
     medallion.medallion_custom_config: "composite_key_summary",
@@ -85,9 +85,31 @@ PRODUCT_MEMBERS = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected jobs, started side by side in one session as a scheduler would start them."""
+    cases = [case for case in request.session.items if "results" in case.fixturenames]
+    selected = dict.fromkeys(case.callspec.params["job"] for case in cases)
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(job, spark, data_dir) for job in selected}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_its_statement(spark, data_dir, job):
-    assert_matches_sql(job(spark, data_dir), data_dir, statement(STATEMENTS[job]))
+def test_job_matches_its_statement(results, data_dir, job):
+    assert_matches_sql(results[job].result(), data_dir, statement(STATEMENTS[job]))
+
+
+def test_inferred_columns_give_the_same_gold_as_declared_ones(spark, data_dir):
+    orders = medallion.medallion_inferred_schema(spark, data_dir)
+
+    sql = statement("current_landed_orders")
+    if run_sql(data_dir, sql).num_rows:
+        assert_matches_sql(orders, data_dir, sql)
+    else:
+        # Without any value there is nothing to infer from, and every column is text.
+        assert orders.isEmpty()
+        assert {kind for _, kind in orders.drop("timestamp").dtypes} == {"string"}
 
 
 def test_bronze_orders_know_their_file_and_load_time(spark, data_dir):
