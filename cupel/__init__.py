@@ -2,7 +2,7 @@
 
 from cupel.operators.cleaning import Cleaning, clean
 from cupel.operators.latest import MergeRule, latest_per_key
-from cupel.plans.medallion import full_refresh, run_source, run_sources
+from cupel.plans.medallion import full_refresh, reload_source, run_source, run_sources
 from cupel.plans.sample_drops import deliver_samples
 from cupel.plans.settings import SummarySettings, TableSettings
 from cupel.plans.simple_load import load_simple_tables
@@ -24,6 +24,7 @@ __all__ = [
     "full_refresh",
     "latest_per_key",
     "load_simple_tables",
+    "reload_source",
     "run_source",
     "run_sources",
     "run_summary",

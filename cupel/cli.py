@@ -3,12 +3,13 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from cupel.plans.medallion import full_refresh, run_sources
+from cupel.plans.medallion import full_refresh, reload_source, run_sources
+from cupel.plans.reports import REPORTS
 from cupel.plans.sample_drops import SAMPLE_SOURCES, deliver_samples
 from cupel.plans.settings import TableSettings, parse_settings, source_list
 from cupel.plans.simple_load import load_simple_tables
@@ -22,6 +23,7 @@ from cupel.storage.warehouse import Warehouse
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command, in the given session or a new one."""
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("cupel").setLevel(logging.INFO)
     parser = _parser()
     args = parser.parse_args(argv)
     if "root" in args:
@@ -48,9 +50,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, args.root)
+    rebuild = reload_source if args.from_files else full_refresh
     for source in args.sources:
         if source.name in args.names:
-            full_refresh(warehouse, source)
+            rebuild(warehouse, source)
     summarize_gold(warehouse, args.sources).show(truncate=False)
 
 
@@ -66,12 +69,20 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
                 print(folder)
 
 
+def _report(spark: SparkSession, args: argparse.Namespace) -> None:
+    (source,) = (source for source in args.sources if source.name in args.names)
+    _deliver(REPORTS[args.report](Warehouse(spark, args.root), source), args.output)
+
+
 def _shop(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = jobs()[args.job](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    _deliver(jobs()[args.job](spark, args.data_dir), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
-        result.show()
+        result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -101,22 +112,32 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, "take new files through bronze, silver and gold, then summarise gold")
     refresh = add("refresh", _refresh, "rebuild silver and gold from bronze with new settings")
     refresh.add_argument("names", nargs="+", metavar="source", help="a source to rebuild")
+    refresh.add_argument("--from-files", action="store_true", help="rebuild bronze as well")
     add("summary", _summary, "recompute the summary of the gold tables")
     add("unused", _unused, "list the outdated folders that can be purged")
 
-    shop = commands.add_parser(
-        "shop",
-        help="run one of the shop's jobs",
-        epilog=_job_listing(),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    shop.add_argument("job", choices=jobs(), metavar="job", help="one of the jobs listed below")
+    report = add("report", _report, "report on the files, layers or merges of one source")
+    _offer(report, "report", REPORTS)
+    report.add_argument("names", nargs=1, metavar="source", help="the source to report on")
+
+    shop = commands.add_parser("shop", help="run one of the shop's jobs")
+    _offer(shop, "job", jobs())
     shop.add_argument("data_dir", help="the folder with the shop's Parquet tables")
-    shop.add_argument("--output", help="write the result here as Parquet instead of showing it")
     shop.set_defaults(command=_shop)
     return parser
 
 
+def _offer(parser: argparse.ArgumentParser, name: str, choices: Mapping[str, Callable]) -> None:
+    """Add a choice among functions that return a table, each explained by its docstring."""
+    parser.add_argument(name, choices=choices, metavar=name, help="one of those listed below")
+    parser.add_argument("--output", help="write the result here as Parquet instead of showing it")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(
+        f"{choice}\n    {inspect.getdoc(function).splitlines()[0]}"
+        for choice, function in choices.items()
+    )
+
+
 def _sources(settings_file: Path | None, needed: list[str]) -> list[TableSettings]:
     """The sources in the file or, without one, the sample sources with default settings."""
     if settings_file is None:
@@ -128,11 +149,6 @@ def _sources(settings_file: Path | None, needed: list[str]) -> list[TableSetting
     return sources
 
 
-def _job_listing() -> str:
-    purposes = {name: inspect.getdoc(job).splitlines()[0] for name, job in jobs().items()}
-    return "jobs:\n" + "\n".join(f"  {name}\n      {text}" for name, text in purposes.items())
-
-
 def _key_and_value(setting: str) -> tuple[str, str]:
     key, equals, value = setting.partition("=")
     if not (key and equals):

@@ -26,6 +26,11 @@ def with_load_time(rows: DataFrame, output: str = LOAD_TIMESTAMP) -> DataFrame:
     return rows.withColumn(output, F.current_timestamp())
 
 
+def place_in_file() -> Column:
+    """A row's position in the Parquet file it was read from, which is the same on every retry."""
+    return F.col("_metadata.row_index")
+
+
 def _as_on_disk(name: Column) -> Column:
     """Spark reports ``a b.csv`` as ``a%20b.csv``; a plus sign, though, stands for itself."""
     decoded = F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

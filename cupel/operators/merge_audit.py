@@ -1,12 +1,13 @@
 """What a keyed merge does with a feed, drop by drop, worked out from the feed alone.
 
 Every report first reduces the feed to one row per key and drop. The windows that follow see no
-more rows for a key than there are drops, however busy the key is.
+more rows for a key than there are drops, however busy the key is. A window without partitions
+only ever runs over one row per drop, or over a top list.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.names import all_present, column, columns
@@ -61,15 +62,17 @@ def merge_outcomes(feed: DataFrame, rule: MergeRule, drop: str) -> DataFrame:
     )
 
 
-def late_rows(feed: DataFrame, rule: MergeRule, drop: str) -> DataFrame:
+def late_rows(feed: DataFrame, rule: MergeRule, drop: str, row_id: Column) -> DataFrame:
     """The rows that came after an earlier drop had brought a newer version of their key.
 
     Returns key, drop and instant with ``newest_before`` and ``behind_micros``. Rows without key
-    or instant play no role.
+    or instant play no role. ``row_id`` tells even exact copies apart, so that a row which was sent
+    countless times is still shared among tasks.
     """
     group = [*rule.keys, drop]
     instant = column(rule.sequence_column)
-    keyed = feed.select(*columns(group), instant).where(all_present(rule.keys))
+    rows = feed.select(*columns(group), instant, row_id.alias("_row"))
+    keyed = rows.where(all_present(rule.keys))
     overtaken = (
         keyed.groupBy(columns(group))
         .agg(F.min(instant).alias("oldest"), F.max(instant).alias("newest"))
@@ -79,9 +82,9 @@ def late_rows(feed: DataFrame, rule: MergeRule, drop: str) -> DataFrame:
     )
     behind = F.unix_micros("newest_before") - F.unix_micros(instant)
     return (
-        salted_lookup(keyed, overtaken, group, spread_by=[rule.sequence_column])
+        salted_lookup(keyed, overtaken, group, spread_by=["_row"])
         .where(instant < F.col("newest_before"))
-        .withColumn("behind_micros", behind)
+        .select(*columns(group), instant, "newest_before", behind.alias("behind_micros"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.names import columns
@@ -19,18 +19,28 @@ class BusyKeys:
     The list is broadcast: at most ``MAX_BUSY_KEYS`` entries of two numbers each. A key that misses
     it holds under 1/``MAX_BUSY_KEYS`` of the rows and simply stays in one piece, so the list only
     ever changes how the work is shared and never the result.
+
+    If a key has many rows to ``copy``, pass those in as well and mark them by ``to_copy``. The key
+    is then split only so far that the copies do not outnumber its other rows.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK):
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        rows_per_task: int = ROWS_PER_TASK,
+        to_copy: Column | None = None,
+    ):
         self._key_hash = F.xxhash64(*columns(keys))
-        tasks = F.least(F.ceil(F.col("count") / rows_per_task), F.lit(MAX_TASKS_PER_KEY))
+        copied = F.lit(0) if to_copy is None else F.count_if(to_copy)
+        tasks = F.ceil((F.count("*") - copied) / F.greatest(copied, F.lit(rows_per_task)))
         self._busiest = (
             rows.groupBy(self._key_hash.alias("_key_hash"))
-            .count()
-            .where(F.col("count") > rows_per_task)
-            .orderBy(F.desc("count"), "_key_hash")
+            .agg(tasks.alias("_tasks"))
+            .where(F.col("_tasks") > 1)
+            .orderBy(F.desc("_tasks"), "_key_hash")
             .limit(MAX_BUSY_KEYS)
-            .select("_key_hash", tasks.alias("_tasks"))
+            .withColumn("_tasks", F.least("_tasks", F.lit(MAX_TASKS_PER_KEY)))
         )
 
     def flag(self, rows: DataFrame, output: str) -> DataFrame:

@@ -18,27 +18,36 @@ from cupel.storage.scratch import materialize
 SLICE = timedelta(minutes=10)
 
 
-def next_instants(
-    rows: DataFrame, keys: Sequence[str], instant: str, output: str, width: timedelta = SLICE
+def earlier_ends(
+    periods: DataFrame, keys: Sequence[str], start: str, end: str, width: timedelta = SLICE
 ) -> DataFrame:
-    """Each distinct key and instant with the key's next greater instant, if there is one.
+    """The periods that run past their key's next ``start``, with that start as their ``end``.
 
-    Instants must not be null.
+    A null end is open, and starts must not be null. Of periods with the same key and start, the
+    shortest counts. Returns only keys, start and end.
     """
-    moment, cell = column(instant), columns([*keys, "_slice"])
+    since, until, cell = column(start), column(end), columns([*keys, "_slice"])
     points = (
-        rows.select(*columns(keys), moment)
-        .distinct()
-        .withColumn("_slice", _slice_of(moment, width))
+        periods.groupBy(*columns(keys), since)
+        .agg(F.min(until).alias(end))
+        .withColumn("_slice", _slice_of(since, width))
         .repartition(*cell)
     )
-    next_in_slice = F.lead(moment).over(Window.partitionBy(cell).orderBy(moment))
-    within = points.select(*columns(keys), moment, next_in_slice.alias(output))
-
-    slices = points.groupBy(cell).agg(F.min(moment).alias("_first"), F.max(moment).alias("_last"))
-    next_slice = F.lead("_first").over(Window.partitionBy(columns(keys)).orderBy("_slice"))
-    across = slices.select(*columns(keys), "_last", next_slice)
-    return within.union(across).where(column(output).isNotNull())
+    within = points.withColumn("_next", F.lead(since).over(Window.partitionBy(cell).orderBy(since)))
+
+    by_slice = Window.partitionBy(columns(keys)).orderBy("_slice")
+    last_of_slice = [F.max(since).alias(start), F.max_by(until, since).alias(end)]
+    across = (
+        points.groupBy(cell)
+        .agg(*last_of_slice, F.min(since).alias("_next"))
+        .withColumn("_next", F.lead("_next").over(by_slice))
+    )
+    following = F.col("_next")
+    return (
+        within.unionByName(across)
+        .where(following.isNotNull() & (until.isNull() | (following < until)))
+        .select(*columns(keys), since, following.alias(end))
+    )
 
 
 def join_as_of(
@@ -75,7 +84,7 @@ def join_as_of(
     busy = sliced.where("_busy")
     carried = _carried_into_slices(busy, keys, output).withColumn(instant, version[instant])
     known = sliced.where(version.isNotNull()).unionByName(carried, allowMissingColumns=True)
-    bursts = BusyKeys(busy.where(version.isNull()), cell, rows_per_task)
+    bursts = BusyKeys(busy, cell, rows_per_task, to_copy=version.isNotNull())
 
     so_far = (
         Window.partitionBy(columns([*cell, SALT]))

@@ -18,11 +18,13 @@ from cupel.plans.summary import summarize_gold
 from cupel.sources.csv_lines import check_csv_lines
 from cupel.sources.drops import stream_drops
 from cupel.sources.json_lines import check_json_lines
+from cupel.sources.lines import stream_text_files
+from cupel.storage.catalog import TableName
 from cupel.storage.keyed import KeyedTable
 from cupel.storage.plain import PlainTable
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.layers import load_bronze, load_gold, load_silver
-from cupel.streaming.raw_files import archive_files, load_any_layout, load_with_quarantine
+from cupel.streaming.raw_files import load_any_layout, load_with_quarantine
 
 logger = logging.getLogger(__name__)
 
@@ -49,7 +51,7 @@ def ingest(warehouse: Warehouse, source: TableSettings) -> PlainTable:
         )
         return load_bronze(warehouse, source.bronze_table, files)
 
-    lines = archive_files(warehouse, source.lines_table, folder).read_stream()
+    lines = stream_text_files(warehouse.spark, folder, source.files_per_batch)
     if source.ingest_mode == "any_layout":
         return load_any_layout(warehouse, source.bronze_table, lines, schema, required=source.keys)
     check = check_csv_lines if source.file_format == "csv" else check_json_lines
@@ -80,10 +82,28 @@ def full_refresh(warehouse: Warehouse, source: TableSettings) -> KeyedTable:
     """
     silver_rows = clean(_bronze(warehouse, source).read(), source.cleaning)
     source.merge_rule.check(silver_rows.columns)
-    for name in (source.gold_table, source.silver_table):
+    _start_over(warehouse, source.gold_table, source.silver_table)
+    return refine(warehouse, source)
+
+
+def reload_source(warehouse: Warehouse, source: TableSettings) -> KeyedTable:
+    """Rebuild all layers from the files that are in the source's folder now.
+
+    Use this after changing how the files are read, such as their columns. Rows whose files have
+    since been taken away are no longer in any table afterwards.
+    """
+    folder = warehouse.path(source.source_folder)
+    if not warehouse.files.names(folder):
+        raise FileNotFoundError(f"no files in {folder} to reload from")
+    layers = (source.gold_table, source.silver_table, source.quarantine_table, source.bronze_table)
+    _start_over(warehouse, *layers, source.columns_table)
+    return run_source(warehouse, source)
+
+
+def _start_over(warehouse: Warehouse, *names: TableName) -> None:
+    for name in names:
         if left := warehouse.start_over(name):
             logger.warning("purge these folders to be rid of the old %s: %s", name, left)
-    return refine(warehouse, source)
 
 
 def _bronze(warehouse: Warehouse, source: TableSettings) -> PlainTable:

@@ -82,6 +82,8 @@ class TableSettings:
         for setting in ("files_per_batch", "gold_buckets"):
             if getattr(self, setting) < 0:
                 raise ValueError(f"{setting} must not be negative")
+        if unmatched := [name for name in self.sensitive_columns if name != name.lower()]:
+            raise ValueError(f"sensitive_columns {unmatched} must be lower-case, as in silver")
         derived = {
             "drop_format": DropFormat(self.file_format, self.header, self.format_options),
             "cleaning": Cleaning(

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.operators.lineage import place_in_file
 from cupel.operators.merge_audit import busiest_keys, late_rows, merge_outcomes, sequence_ties
 from cupel.operators.monitoring import (
     arrival_delays,
@@ -57,7 +58,7 @@ def hot_merge_keys(spark: SparkSession, data_dir: str, top: int = 20) -> DataFra
 
 def late_rows_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order changes that arrived after a newer version, which the merge must ignore."""
-    return late_rows(read_changes(spark, data_dir, ORDERS), LATEST, "drop_no")
+    return late_rows(read_changes(spark, data_dir, ORDERS), LATEST, "drop_no", place_in_file())
 
 
 def sequence_tie_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

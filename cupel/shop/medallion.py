@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.operators.lineage import FILE_NAME, LOAD_TIMESTAMP
-from cupel.operators.summary import control_totals, stack, stack_labelled
+from cupel.operators.summary import stack, stack_labelled
 from cupel.parallel import run_each
 from cupel.plans.medallion import full_refresh, ingest, refine, run_source, run_sources
+from cupel.plans.reports import layer_report
 from cupel.plans.settings import TableSettings
 from cupel.shop.feeds import (
     FEEDS,
@@ -118,13 +119,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         delivered = with_instants(stream_table(spark, data_dir, feed))
         load_bronze(warehouse, source.bronze_table, delivered)
         refine(warehouse, source)
-        layers = {
-            "bronze": source.bronze_table,
-            "silver": source.silver_table,
-            "gold": source.gold_table,
-        }
-        totals = {layer: control_totals(warehouse.read(name)) for layer, name in layers.items()}
-        return stack_labelled(totals, "layer")
+        return layer_report(warehouse, source)
 
     return stack_labelled(dict(zip(FEEDS, run_each(spark, load_and_measure, FEEDS))), "source_name")
 

@@ -23,10 +23,12 @@ LINE_COLUMNS = "file_name STRING, line_no BIGINT, line STRING"
 OK, BLANK, HEADER = "ok", "blank", "header"
 
 
-def stream_text_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_text_files(
+    spark: SparkSession, folder: str, files_per_batch: int | None = None
+) -> DataFrame:
     """The folder's files as a stream of lines, to be numbered by ``number_lines`` in each batch."""
     return (
-        file_stream(spark, "value STRING")
+        file_stream(spark, "value STRING", files_per_batch)
         .text(folder)
         .transform(with_file_metadata, "file_name")
         .transform(with_file_metadata, "file_block_start", "block")

@@ -20,9 +20,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.functions.names import columns, quoted_list
+from cupel.functions.names import columns, quoted, quoted_list
 from cupel.operators.latest import MergeRule, latest_per_key, latest_per_key_sql, replacements
-from cupel.storage.catalog import TableName, register_partitioned_table, register_view, unregister
+from cupel.storage.catalog import (
+    TableName,
+    register_partitioned_table,
+    register_view,
+    text_literal,
+    unregister,
+)
 from cupel.storage.files import Files
 from cupel.storage.parquet import timestamps_as_micros
 from cupel.storage.versions import Version, Versions
@@ -94,11 +100,14 @@ class KeyedTable:
         self._compaction = compaction
         self._schema = StructType.fromDDL(self.ddl)
         self._data_folder = f"{version.folder}/data"
+        # A catalog table has one location and one bucket count, so its name carries both.
+        self._backing_prefix = f"{name.table}__parts_{zlib.crc32(version.folder.encode()):08x}_"
         self._parts = Versions(files, self._data_folder, prefix=f"{_PART}=")
         self._one_merge_at_a_time = threading.Lock()
 
     @property
     def layout(self) -> Layout:
+        """The parts as of the last completed merge."""
         latest = self._parts.latest()
         return Layout(**latest.note) if latest else Layout()
 
@@ -152,15 +161,18 @@ class KeyedTable:
             rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=rows)
 
     def register(self) -> None:
+        """List the table in the Spark catalog."""
         layout = self.layout
         self._files.ensure_folder(self._data_folder)
         self._register_parts(layout)
         self._register_view(layout)
 
     def unregister(self) -> None:
+        """Take the table out of the Spark catalog. No file is touched."""
         unregister(self._spark, self.name)
-        for buckets in (0, *(2**power for power in range(_MAX_BUCKETS.bit_length()))):
-            unregister(self._spark, self._backing_table(buckets))
+        schema, pattern = quoted(self.name.schema), text_literal(f"{self._backing_prefix}*")
+        for listed in self._spark.sql(f"SHOW TABLES IN {schema} LIKE {pattern}").collect():
+            unregister(self._spark, replace(self.name, table=listed.tableName))
 
     def unused_folders(self) -> list[str]:
         """Parts that were folded into a later snapshot, or that a failed merge began to write."""
@@ -199,9 +211,7 @@ class KeyedTable:
         return stored
 
     def _backing_table(self, buckets: int) -> TableName:
-        """A catalog table has one location and one bucket count, so its name carries both."""
-        location = zlib.crc32(self.folder.encode())
-        return replace(self.name, table=f"{self.name.table}__parts_{location:08x}_{buckets}")
+        return replace(self.name, table=f"{self._backing_prefix}{buckets}")
 
     def _register_parts(self, layout: Layout) -> None:
         backing = self._backing_table(layout.buckets)

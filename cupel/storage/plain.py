@@ -58,10 +58,12 @@ class PlainTable:
         self._spark.catalog.refreshTable(self.name.sql)
 
     def register(self) -> None:
+        """List the table in the Spark catalog."""
         self._files.ensure_folder(self.data_folder)
         register_table(self._spark, self.name, self.ddl, self.data_folder)
 
     def unregister(self) -> None:
+        """Take the table out of the Spark catalog. No file is touched."""
         unregister(self._spark, self.name)
 
     def unused_folders(self) -> list[str]:

@@ -57,9 +57,10 @@ class Versions:
         """The folders, complete or not, whose number is not among the given ones."""
         return [self.folder(number) for number in self._numbers() if number not in numbers]
 
-    def retire(self, keep: Collection[int]) -> list[str]:
-        """Remove all other folders that this run made; return those left by earlier runs."""
-        return [path for path in self.other_than(keep) if not self._files.remove_if_own(path)]
+    def retire(self, keep: Collection[int]) -> None:
+        """Remove all other folders that this run made. Those of earlier runs stay."""
+        for folder in self.other_than(keep):
+            self._files.remove_if_own(folder)
 
     def _numbers(self) -> list[int]:
         names = [name for name in self._files.names(self._parent) if name.startswith(self._prefix)]

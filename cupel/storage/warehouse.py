@@ -134,9 +134,10 @@ class Warehouse:
         """
         if table := self.find(name):
             table.unregister()
-        versions = self._versions(name)
-        blank = versions.commit(versions.begin(), {})
-        return versions.retire(keep={blank.number})
+            versions = self._versions(name)
+            blank = versions.commit(versions.begin(), {})
+            versions.retire(keep={blank.number})
+        return self.unused_folders(name)
 
     def unused_folders(self, name: TableName) -> list[str]:
         """The table's folders that can be purged whenever no job or query is running on it."""
@@ -156,7 +157,7 @@ class Warehouse:
             if version.note.get(aspect) != wanted:
                 raise DefinitionChanged(
                     f"{name} has {aspect} {version.note.get(aspect)}, not {wanted}; "
-                    "rebuild it with a full refresh"
+                    "rebuild silver and gold with a full refresh, or bronze with a reload"
                 )
         return version
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from cupel.functions.names import all_present, column, columns
 from cupel.operators.latest import MergeRule
 from cupel.operators.lookup import salted_lookup
-from cupel.operators.timeline import next_instants
+from cupel.operators.timeline import earlier_ends
 from cupel.storage.catalog import TableName
 from cupel.storage.keyed import KeyedTable
 from cupel.storage.warehouse import Warehouse
@@ -58,10 +58,10 @@ def load_history(
 
 
 def _period_ends(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Where the arrived versions end, and the stored ones whose period they may cut short."""
+    """Where the arrived versions end, and the stored ones whose period they cut short."""
     earliest = arrived.groupBy(columns(keys)).agg(F.min("valid_from").alias("_earliest"))
     reaches_arrivals = F.col("is_current") | (F.col("valid_to") > F.col("_earliest"))
     exposed = salted_lookup(stored, earliest, keys, ["valid_from"]).where(reaches_arrivals)
-    starts = arrived.unionByName(exposed.drop("_earliest"))
-    ends = next_instants(starts, keys, "valid_from", "valid_to")
+    periods = arrived.unionByName(exposed.drop("_earliest"))
+    ends = earlier_ends(periods, keys, "valid_from", "valid_to")
     return ends.withColumn("is_current", F.lit(False))

@@ -1,7 +1,7 @@
 """Bronze for senders whose files cannot be trusted: no bad line and no new header stops the load.
 
-The loads read a stream of a line table. All lines of one file must arrive in the same batch, which
-holds for the tables that ``archive_files`` writes and for any table read without a batch limit.
+The loads read either ``stream_text_files`` or a stream of a line table. All lines of one file must
+arrive in the same batch, so a line table has to be read without a batch limit.
 """
 
 from collections.abc import Callable, Sequence
@@ -60,7 +60,7 @@ def load_with_quarantine(
     quarantine = warehouse.append_table(quarantine_name, StructType.fromDDL(_QUARANTINE_COLUMNS))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        checked = check(batch, schema).persist()
+        checked = check(_as_line_table(batch), schema).persist()
         try:
             bronze.append_batch(with_load_time(accepted(checked)), batch_id)
             quarantine.append_batch(with_load_time(rejected(checked)).hint("rebalance"), batch_id)
@@ -83,11 +83,16 @@ def load_any_layout(
     bronze = warehouse.append_table(name, columns)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        bronze.append_batch(with_load_time(match_by_header(batch, schema, required)), batch_id)
+        rows = match_by_header(_as_line_table(batch), schema, required)
+        bronze.append_batch(with_load_time(rows), batch_id)
 
     for_each_batch(lines, bronze.progress_folder(), append)
     return bronze
 
 
+def _as_line_table(batch: DataFrame) -> DataFrame:
+    return batch if "line_no" in batch.columns else number_lines(batch)
+
+
 def _with_lineage(schema: StructType) -> StructType:
     return StructType(list(schema)).add(FILE_NAME, "string").add(LOAD_TIMESTAMP, "timestamp")

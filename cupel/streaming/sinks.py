@@ -1,5 +1,6 @@
 """Run a stream into a stored table until it has caught up."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from cupel.storage.parquet import timestamps_as_micros
 from cupel.storage.plain import PlainTable
 from cupel.storage.scratch import short_lived_scratch
 
+logger = logging.getLogger(__name__)
+
 
 def append_stream(stream: DataFrame, table: PlainTable) -> None:
     """Append the stream's new rows to the table, exactly once."""
@@ -57,3 +60,7 @@ def _catch_up(spark: SparkSession, writer: DataStreamWriter, progress_folder: st
             query.awaitTermination()
         finally:
             query.stop()
+    if (last := query.lastProgress) and "addBatch" in last.durationMs:
+        logger.info("caught up to batch %d in %s", last.batchId, progress_folder)
+    else:
+        logger.info("nothing new for %s", progress_folder)

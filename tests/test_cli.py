@@ -29,6 +29,7 @@ def test_a_source_from_samples_to_refresh(spark, cupel, tmp_path):
     assert cupel("refresh", *place, "web_users") == cupel("summary", *place) == summary
     assert "city" not in spark.table("cli_gold.web_users_clean").columns
     assert "web_users_staging/v1\n" in cupel("unused", *place)
+    assert "|gold|12|" in cupel("report", *place, "layers", "web_users").replace(" ", "")
 
 
 def test_a_shop_job_can_write_its_result(spark, cupel, small_data_dir, tmp_path):

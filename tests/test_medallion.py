@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import replace
+from tempfile import TemporaryDirectory
 
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
@@ -9,9 +10,11 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from cupel import (
     SummarySettings,
     TableSettings,
+    Warehouse,
     deliver_samples,
     full_refresh,
     load_simple_tables,
+    reload_source,
     run_source,
     run_sources,
     run_summary,
@@ -137,6 +140,32 @@ def test_a_refresh_with_unusable_settings_leaves_the_tables_alone(warehouse):
     assert names(warehouse.read(USERS.gold_table)) == {1: "ada"}
 
 
+def test_other_columns_need_a_reload_which_doubles_nothing(warehouse):
+    drop_file(warehouse, USERS, "1.csv", HEADER, user(1, "ada", 1))
+    run_source(warehouse, USERS)
+    drop_file(warehouse, USERS, "2.csv", HEADER, user("b-2", "bo", 1))
+    text_ids = replace(USERS, columns=COLUMNS.replace("id BIGINT", "id STRING"))
+
+    with pytest.raises(DefinitionChanged, match="reload"):
+        run_source(restarted(warehouse), text_ids)
+    gold = reload_source(restarted(warehouse), text_ids)
+
+    assert names(gold.read()) == {"1": "ada", "b-2": "bo"}
+    assert warehouse.read(USERS.silver_table).count() == 2
+
+
+def test_names_can_be_reused_after_an_earlier_warehouse_is_gone(spark, warehouse, tmp_path):
+    source = replace(USERS, bronze_schema="gone_a", silver_schema="gone_b", gold_schema="gone_c")
+    with TemporaryDirectory(dir=tmp_path) as root:
+        drop_file(Warehouse(spark, root), source, "1.csv", HEADER, user(1, "ada", 1))
+        run_sources(Warehouse(spark, root), [source])
+    drop_file(warehouse, source, "1.csv", HEADER, user(2, "bo", 1))
+
+    run_sources(warehouse, [source])
+
+    assert names(spark.table(source.gold_table.sql)) == {2: "bo"}
+
+
 def test_one_junk_timestamp_does_not_make_gold_compare_times_as_text(warehouse):
     later, earlier = "2025-01-01T09:00:00-05:00", "2025-01-01T12:00:00Z"
     lines = [f"1,later,,{later},0", f"1,earlier,,{earlier},0", "1,junk,,n/a,0"]
@@ -172,8 +201,8 @@ def test_quarantine_takes_each_bad_line_once_even_after_a_failure(warehouse):
     drop_file(warehouse, source, "1.csv", *lines)
     drop_file(warehouse, source, "2.csv", user(3, "headless", 1))
 
-    # The first append is to the line archive and the second to bronze, so quarantine is left out.
-    with failing_after(PlainTable, "append_batch", calls=2), pytest.raises(StreamingQueryException):
+    # Bronze is appended to first, so the failure comes between the two tables.
+    with failing_after(PlainTable, "append_batch"), pytest.raises(StreamingQueryException):
         run_source(warehouse, source)
     gold = run_source(restarted(warehouse), source)
 

@@ -36,7 +36,7 @@ def test_jobs_shuffle_no_more_than_they_must_and_stay_in_the_jvm(plan_of, job, s
     ("job", "needed"),
     [
         (feed_health.hot_merge_keys, {"id", "drop_no"}),
-        (feed_health.late_rows_report, {"id", "timestamp", "drop_no"}),
+        (feed_health.late_rows_report, {"id", "timestamp", "drop_no", "_tmp_metadata_row_index"}),
         (feed_health.merge_outcomes_per_drop, {"id", "timestamp", "drop_no"}),
         (silver.silver_reidentification_risk, {"id", "Person_Name", "city", "Country"}),
     ],

@@ -35,6 +35,7 @@ def test_settings_cannot_be_changed_afterwards():
         ({"keys": (1,)}, TypeError),
         ({"keys": ()}, ValueError),
         ({"header": "yes"}, TypeError),
+        ({"sensitive_columns": ("Email",)}, ValueError),
         ({"digest_bits": 128}, ValueError),
         ({"files_per_batch": True}, TypeError),
         ({"gold_buckets": -1}, ValueError),

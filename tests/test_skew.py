@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from cupel.operators.components import connected_components
 from cupel.operators.lookup import measured_lookup, salted_lookup
 from cupel.operators.skew import SALT, BusyKeys
-from cupel.operators.timeline import join_as_of, next_instants
+from cupel.operators.timeline import earlier_ends, join_as_of
 from tests.support import assert_rows, at, frame, physical_plan, rows_of
 
 pytestmark = pytest.mark.usefixtures("no_broadcast")
@@ -35,6 +35,14 @@ def test_no_task_gets_much_more_than_its_share_of_a_busy_key(orders):
     assert shares.where(F.col("product") > 1).agg(F.max(SALT)).first()[0] == 0
 
 
+def test_a_key_with_many_rows_to_copy_is_split_less(orders):
+    to_copy = F.col("id") < 200
+
+    busy = BusyKeys(orders, ["product"], rows_per_task=10, to_copy=to_copy)
+
+    assert busy.copy(orders.where(to_copy)).count() == 800
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_lookup_equals_the_plain_join(orders, products, how):
     salted = salted_lookup(orders, products, ["product"], ["id"], how, rows_per_task=100)
@@ -67,17 +75,20 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(orders, products, limi
 
 
 @pytest.mark.parametrize("minutes", [1, 25, 10_000])
-def test_next_instants_do_not_depend_on_the_slices(spark, minutes):
+def test_period_ends_do_not_depend_on_the_slices(spark, minutes):
     rng = random.Random(minutes)
     points = [(rng.choice([1, 1, 2, 3, 4, None]), at(rng.randint(-200, 200))) for _ in range(300)]
-    rows = frame(spark, "id BIGINT, since TIMESTAMP", points)
-
-    found = next_instants(rows, ["id"], "since", "until", timedelta(minutes=minutes))
 
     def following(key, since):
         return min((then for other, then in points if other == key and then > since), default=None)
 
-    assert_rows(found, [(*point, following(*point)) for point in set(points) if following(*point)])
+    periods = [(*point, rng.choice([None, at(999), following(*point)])) for point in points]
+    rows = frame(spark, "id BIGINT, since TIMESTAMP, until TIMESTAMP", periods)
+
+    found = earlier_ends(rows, ["id"], "since", "until", timedelta(minutes=minutes))
+
+    right = {(*point, following(*point)) for point in points if following(*point)}
+    assert_rows(found, right - set(periods))
 
 
 @pytest.mark.parametrize("rows_per_task", [3, 60, 10_000])
