@@ -1,4 +1,11 @@
-"""Typed values from JSON members held as variants, which remember their type in the JSON text."""
+"""Strict reading of JSON objects.
+
+On its own, ``from_json`` takes ``5`` and ``"5"`` for the same text and ignores whatever follows an
+object. So every string is first given a leading tag, by which it can still be recognised after
+parsing, and the object is followed by an untagged end mark that leftovers would displace.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,30 +15,59 @@ from pyspark.sql.types import (
     DataType,
     FractionalType,
     IntegralType,
+    MapType,
+    StringType,
+    StructField,
     StructType,
-    TimestampType,
 )
 
-from cupel.functions.parsing import parse_instant
+from cupel.functions.parsing import parse_as
+
+_TAG = "~"
+_REST_OF_STRING = r'((?:[^"\\]++|\\.)*+")'
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
+
+
+def parse_object(text: Column, names: Sequence[str]) -> Column:
+    """Parse the text once, for ``is_object`` and ``member``. Of a repeated name the last counts."""
+    tagged = F.regexp_replace(text, f'"{_REST_OF_STRING}', f'"{_TAG}$1')
+    wrapped = F.concat(F.lit('{"pair":['), tagged, F.lit(',{"end":true}]}'))
+    members = StructType([StructField(_TAG + name, StringType()) for name in names])
+    schema = StructType().add("pair", ArrayType(members.add("end", "boolean")))
+    return F.from_json(wrapped, schema.add("fault", "string"), _STRICT)
 
 
-def has_value(member: Column) -> Column:
-    """Whether the member is present and not JSON null."""
-    return member.isNotNull() & ~F.is_variant_null(member)
+def is_object(parsed: Column) -> Column:
+    """Whether the text was exactly one JSON object."""
+    end_mark = F.get(parsed["pair"], 1)["end"]
+    return parsed["fault"].isNull() & _record(parsed).isNotNull() & end_mark.isNotNull()
 
 
-def member_as(member: Column, data_type: DataType) -> Column:
-    """The member as ``data_type``; null if it is absent, null or of another JSON type."""
-    found = F.schema_of_variant(member)
-    value = member.try_cast(data_type)
+def member(parsed: Column, name: str) -> Column:
+    """A top-level member, ready for ``member_as``; null if it is absent or JSON null."""
+    return _record(parsed)[_TAG + name]
+
+
+def member_as(value: Column, data_type: DataType) -> Column:
+    """The member as ``data_type``; null if it is of another JSON type or does not fit."""
+    text = F.when(value.startswith(_TAG), F.substr(value, F.lit(len(_TAG) + 1)))
+    if isinstance(data_type, StringType):
+        return text
     if isinstance(data_type, IntegralType):
-        return F.when(found == "BIGINT", value)
+        return parse_as(value, data_type)
     if isinstance(data_type, FractionalType):
-        return F.when(found.isin("BIGINT", "DOUBLE") | found.startswith("DECIMAL"), value)
+        # A number beyond the range of a double is handed over as "Infinity", with the quotes.
+        return F.replace(value, F.lit('"')).try_cast(data_type)
     if isinstance(data_type, BooleanType):
-        return F.when(found == "BOOLEAN", value)
-    if isinstance(data_type, TimestampType):
-        return F.when(found == "STRING", parse_instant(member.try_cast("string")))
-    if isinstance(data_type, (ArrayType, StructType)):
-        return value
-    return F.when(found == "STRING", value)
+        return F.when(value.isin("true", "false"), value == "true")
+    if isinstance(data_type, (ArrayType, MapType, StructType)):
+        return F.from_json(F.regexp_replace(value, f'"{_TAG}{_REST_OF_STRING}', '"$1'), data_type)
+    return parse_as(text, data_type)
+
+
+def _record(parsed: Column) -> Column:
+    return F.get(parsed["pair"], 0)

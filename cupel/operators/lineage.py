@@ -10,15 +10,12 @@ LOAD_TIMESTAMP = "load_timestamp"
 def with_file_metadata(
     rows: DataFrame,
     field: str = FILE_NAME,
-    output: str | None = None,
+    output: str = FILE_NAME,
     metadata_column: str = "_metadata",
 ) -> DataFrame:
-    """Add a field of the hidden file metadata, such as ``file_name`` or ``file_size``.
-
-    The new column is named after the field unless ``output`` says otherwise.
-    """
+    """Add a field of the hidden file metadata, such as ``file_size``, as the column ``output``."""
     value = F.col(metadata_column)[field]
-    return rows.withColumn(output or field, _as_on_disk(value) if field == FILE_NAME else value)
+    return rows.withColumn(output, _as_on_disk(value) if field == FILE_NAME else value)
 
 
 def with_load_time(rows: DataFrame, output: str = LOAD_TIMESTAMP) -> DataFrame:

@@ -62,6 +62,27 @@ def gold_keyed_by_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged(spark, data_dir, USERS, rule, lambda users: with_instants(clean(users)))
 
 
+def gold_replay_feed(spark: SparkSession, data_dir: str, replay_up_to: int = 6) -> DataFrame:
+    """Gold orders after old drops have been replayed under new progress, which changes nothing."""
+    changes = as_changes(stream_table(spark, data_dir, ORDERS))
+    gold = load_gold(Warehouse.scratch(spark), TableSettings(ORDERS).gold_table, changes, LATEST)
+    merge_stream(changes.where(F.col("drop_no") <= replay_up_to), gold, feed="replay")
+    return gold.read()
+
+
+def gold_backfill_then_stream(
+    spark: SparkSession, data_dir: str, backfill_up_to: int = 8, stream_from: int = 7
+) -> DataFrame:
+    """The catalogue from one batch load of its history, then from a stream that overlaps it."""
+    return _backfilled(spark, data_dir, PRODUCTS, backfill_up_to, stream_from)
+
+
+def gold_bucketed_patches(spark: SparkSession, data_dir: str, stream_from: int = 11) -> DataFrame:
+    """Gold orders kept like a very large table: a bucketed backfill that the stream patches."""
+    buckets = spark.sparkContext.defaultParallelism
+    return _backfilled(spark, data_dir, ORDERS, stream_from - 1, stream_from, buckets)
+
+
 def gold_two_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's latest version from either sender; ``feed`` says whose it is."""
     table_feed = (
@@ -116,3 +137,22 @@ def _merged(
     warehouse = Warehouse.scratch(spark)
     changes = stream_backlog(warehouse, data_dir, source, to_silver)
     return load_gold(warehouse, TableSettings(source).gold_table, changes, rule).read()
+
+
+def _backfilled(
+    spark: SparkSession,
+    data_dir: str,
+    feed: str,
+    backfill_up_to: int,
+    stream_from: int,
+    min_buckets: int = 0,
+) -> DataFrame:
+    if stream_from > backfill_up_to + 1:
+        raise ValueError(f"the drops between {backfill_up_to} and {stream_from} would be lost")
+    warehouse, name = Warehouse.scratch(spark), TableSettings(feed).gold_table
+    history = read_changes(spark, data_dir, feed).where(F.col("drop_no") <= backfill_up_to)
+    gold = warehouse.keyed_table(name, history.schema, LATEST, min_buckets=min_buckets)
+    gold.merge(history)
+    changes = as_changes(stream_table(spark, data_dir, feed))
+    merge_stream(changes.where(F.col("drop_no") >= stream_from), gold)
+    return gold.read()

@@ -73,8 +73,8 @@ def text_scan_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     restore_files(read_table(spark, data_dir, PRODUCT_LINES), folder)
     return (
         read_drops(spark, folder, DropFormat("text"))
-        .transform(with_file_metadata, "file_name")
-        .transform(with_file_metadata, "file_size")
+        .transform(with_file_metadata)
+        .transform(with_file_metadata, field="file_size", output="file_size")
         .transform(with_load_time, "ingested_at")
     )
 

@@ -5,19 +5,12 @@ from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
+from pyspark.sql.types import StructType
 
-from cupel.functions.json_members import has_value, member_as
+from cupel.functions.json_members import is_object, member, member_as, parse_object
 from cupel.functions.parsing import is_blank
 from cupel.sources.lines import BLANK, OK, checked_lines
 
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
-_END_MARK = "_end_of_line"
-
 
 def check_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """Check every line against the schema; see ``checked_lines`` for the result.
@@ -25,37 +18,15 @@ def check_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A line is rejected as ``malformed`` unless it is one JSON object, or as ``bad_value`` if a
     known member is neither null nor of its column's type. Unknown members are ignored.
     """
-    members = F.col("members")
+    members = {name: member(F.col("json"), name) for name in schema.names}
     values = [member_as(members[item.name], item.dataType).alias(item.name) for item in schema]
-    parsed = _with_members(lines, schema.names).withColumn("values", F.struct(*values))
-    misfits = [has_value(members[name]) & F.col("values")[name].isNull() for name in schema.names]
+    decoded = lines.withColumn("json", parse_object(F.col("line"), schema.names))
+    parsed = decoded.withColumn("values", F.struct(*values))
+    misfits = [raw.isNotNull() & F.col("values")[name].isNull() for name, raw in members.items()]
     status = (
         F.when(is_blank(F.col("line")), BLANK)
-        .when(members.isNull(), "malformed")
-        .when(reduce(or_, misfits, F.col("undecodable")), "bad_value")
+        .when(~is_object(F.col("json")), "malformed")
+        .when(reduce(or_, misfits), "bad_value")
         .otherwise(OK)
     )
     return checked_lines(parsed, status, F.col("values"))
-
-
-def _with_members(lines: DataFrame, names: list[str]) -> DataFrame:
-    """Add ``members``: the named members as variants, or null unless the line is one JSON object.
-
-    Of a repeated name the last counts. ``from_json`` ignores whatever follows an object, so the
-    line is parsed as the first element of an array whose second is an end mark. Anything left
-    over on the line then breaks the array or displaces the mark. ``undecodable`` tells that a
-    member is null only because no variant can hold it, such as an object with a repeated name.
-    """
-    mark = F.xxhash64("line").cast("string")
-    end_object = F.concat(F.lit(f'{{"{_END_MARK}":"'), mark, F.lit('"}'))
-    wrapped = F.concat(F.lit('{"pair":['), "line", F.lit(","), end_object, F.lit("]}"))
-    element = StructType([StructField(name, VariantType()) for name in names])
-    schema = StructType().add("pair", ArrayType(element.add(_END_MARK, "string")))
-    parsed = F.from_json(wrapped, schema.add("fault", "string"), _STRICT_JSON)
-    record, end = (F.get("parsed.pair", place) for place in (0, 1))
-    return lines.withColumn("parsed", parsed).withColumns(
-        {
-            "members": F.when(end[_END_MARK] == mark, record),
-            "undecodable": F.col("parsed.fault").isNotNull(),
-        }
-    )

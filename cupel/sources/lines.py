@@ -30,8 +30,8 @@ def stream_text_files(
     return (
         file_stream(spark, "value STRING", files_per_batch)
         .text(folder)
-        .transform(with_file_metadata, "file_name")
-        .transform(with_file_metadata, "file_block_start", "block")
+        .transform(with_file_metadata)
+        .transform(with_file_metadata, field="file_block_start", output="block")
         .withColumnRenamed("value", "line")
     )
 

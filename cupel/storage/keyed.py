@@ -121,7 +121,7 @@ class KeyedTable:
         return f"{self.folder}/progress/{feed}"
 
     def read(self) -> DataFrame:
-        """The table as of the last completed merge."""
+        """The table as of the last completed merge. The result outlasts one further merge."""
         layout = self.layout
         self._register_parts(layout)
         return self._spark.sql(self._current_rows_sql(layout))

@@ -56,6 +56,12 @@ class Warehouse:
             for table in self.files.names(f"{self.root}/{catalog}/{schema}")
         ]
 
+    def attach(self, catalog: str) -> None:
+        """Make the catalog's tables known to SQL, in a session without a persistent metastore."""
+        for name in self.table_names(catalog):
+            if table := self.find(name):
+                table.register()
+
     def find(self, name: TableName) -> PlainTable | KeyedTable | None:
         """The table stored under this name, if there is one."""
         version = self._versions(name).latest()

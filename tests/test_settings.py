@@ -1,8 +1,10 @@
 from dataclasses import FrozenInstanceError
+from pathlib import Path
 
 import pytest
 
 from cupel import SummarySettings, TableSettings
+from cupel.plans.sample_drops import SAMPLE_SOURCES
 from cupel.plans.settings import parse_settings, source_list
 
 
@@ -63,6 +65,12 @@ def test_a_summary_may_not_replace_a_table_that_it_describes():
         SummarySettings(("a",), target="a_clean")
 
 
+def test_the_example_settings_are_valid():
+    example = Path(__file__).parents[1] / "examples" / "sources.toml"
+
+    assert {source.name for source in parse_settings(example.read_text())} == set(SAMPLE_SOURCES)
+
+
 def test_a_source_in_a_settings_file_overrides_the_defaults():
     text = """
         [defaults]

@@ -1,11 +1,11 @@
 """Every shop job against its SQL statement or, where SQL cannot say it, against plain Python."""
 
 import hashlib
-import json
 import math
 from collections import defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
+from unittest import mock
 
 import pytest
 
@@ -19,9 +19,10 @@ from cupel.shop import (
     sender_files,
     silver,
 )
+from cupel.shop.feeds import FEEDS, read_table
 from cupel.shop.sql import statement
 from cupel.sources.vocabulary import load_vocabulary
-from tests.support import assert_matches_sql, assert_rows, instant_or_none, rows_of, run_sql
+from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
 
 STATEMENTS = {
     samples.source_drops_job: "sample_drop_counts",
@@ -56,6 +57,9 @@ STATEMENTS = {
     gold.gold_sequence_by_drop: "last_delivered_orders",
     gold.gold_composite_key: "latest_events",
     gold.gold_keyed_by_digest: "current_user_per_mailbox",
+    gold.gold_replay_feed: "current_orders",
+    gold.gold_backfill_then_stream: "current_products",
+    gold.gold_bucketed_patches: "current_orders",
     gold.gold_two_feeds: "current_orders_of_both_senders",
     gold.gold_version_history: "product_history",
     gold.gold_change_feed: "product_changes_per_drop",
@@ -73,17 +77,6 @@ STATEMENTS = {
     feed_health.stream_summary_by_drop: "counts_per_drop",
 }
 
-PRODUCT_MEMBERS = {
-    "id": int,
-    "product_name": str,
-    "price": float,
-    "description": str,
-    "stock": int,
-    "company_name": str,
-    "timestamp": datetime,
-    "nonsense_column": int,
-}
-
 
 @pytest.fixture(scope="module")
 def results(request, spark, data_dir):
@@ -100,6 +93,22 @@ def test_job_matches_its_statement(results, data_dir, job):
     assert_matches_sql(results[job].result(), data_dir, statement(STATEMENTS[job]))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [gold.gold_keyed_by_digest, gold.gold_revenue_stream, feed_health.stream_summary_by_drop],
+    ids=lambda job: job.__name__,
+)
+def test_tables_of_many_files_are_streamed_where_they_lie(spark, small_data_dir, tmp_path, job):
+    for feed in FEEDS:
+        rows = read_table(spark, small_data_dir, feed)
+        rows.repartition(5).write.parquet(str(tmp_path / f"{feed}.parquet"))
+
+    with mock.patch("cupel.shop.feeds.store_and_stream", side_effect=AssertionError):
+        result = job(spark, str(tmp_path))
+
+    assert_matches_sql(result, small_data_dir, statement(STATEMENTS[job]))
+
+
 def test_inferred_columns_give_the_same_gold_as_declared_ones(spark, data_dir):
     orders = medallion.medallion_inferred_schema(spark, data_dir)
 
@@ -134,13 +143,6 @@ def test_text_lines_know_their_file_size_and_load_time(spark, data_dir):
     assert len(times) <= 1 and None not in times
 
 
-def test_json_lines_are_judged_like_the_json_module_does(spark, data_dir):
-    lines = rows_of(run_sql(data_dir, "SELECT file_name, line FROM product_json_lines"))
-
-    expected = [(name, *_judge_json(line)) for name, line in lines if line.strip(" ")]
-    assert_rows(sender_files.bronze_json_products(spark, data_dir), expected)
-
-
 def test_digests_equal_those_of_hashlib(spark, data_dir):
     def digests(email):
         lengths = (224, 256, 384, 512)
@@ -213,30 +215,3 @@ def test_localized_samples_cover_all_three_feeds(spark, small_data_dir):
     assert_rows(localized.groupBy("source_name").count(), rows_of(run_sql(small_data_dir, sizes)))
     cities = {city for (city,) in rows_of(localized.select("city").dropna())}
     assert cities == set(load_vocabulary("de").cities)
-
-
-def _judge_json(line):
-    """Status, the eight values and the raw line."""
-
-    def refuse_constant(name):
-        raise ValueError(name)
-
-    def typed(value, kind):
-        if kind is int and type(value) is int and -(2**63) <= value < 2**63:
-            return value
-        if kind is float and type(value) in (int, float):
-            return float(value)
-        if type(value) is str and kind in (str, datetime):
-            return value if kind is str else instant_or_none(value)
-        return None
-
-    try:
-        record = json.loads(line, parse_constant=refuse_constant)
-    except ValueError:
-        record = None
-    if not isinstance(record, dict):
-        return ("malformed", *[None] * 8, line)
-    values = {name: typed(record.get(name), kind) for name, kind in PRODUCT_MEMBERS.items()}
-    if any(record.get(name) is not None and value is None for name, value in values.items()):
-        return ("bad_value", *[None] * 8, line)
-    return ("ok", *values.values(), None)

@@ -4,7 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
-from cupel import TableName, Warehouse
+from cupel import MergeRule, TableName, Warehouse
 from cupel.parallel import run_each
 from cupel.storage.files import Files
 from cupel.storage.parquet import TIMESTAMP_ENCODING
@@ -66,6 +66,20 @@ def test_a_foreign_table_is_read_but_not_taken_over(spark, warehouse):
     assert warehouse.read(name).count() == spark.table(name.sql).count() == 2
 
 
+def test_stored_tables_can_be_attached_to_a_catalog_that_does_not_know_them(spark, warehouse):
+    rows = spark.range(2).selectExpr("id", "id AS timestamp")
+    plain, keyed = (TableName("lab", "forgotten", table) for table in ("plain", "keyed"))
+    warehouse.replace_table(plain, rows)
+    warehouse.keyed_table(keyed, rows.schema, MergeRule()).merge(rows)
+    for name in (plain, keyed):
+        warehouse.find(name).unregister()
+    assert spark.catalog.listTables("forgotten") == []
+
+    restarted(warehouse).attach("lab")
+
+    assert spark.table(plain.sql).count() == spark.table(keyed.sql).count() == 2
+
+
 def test_a_root_may_hold_spaces_and_quotes(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "the shop's tables"))
 
