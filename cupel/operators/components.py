@@ -37,7 +37,7 @@ def connected_components(links: DataFrame, max_remaining: int = MAX_REMAINING_ED
         edges = _undirected(_rename_and_turn(_rename_and_turn(edges, renaming), renaming))
 
     # A component's label is the pass in which it became a single node, and its name then.
-    labels = materialize(_contract_fully(edges).select("node", _label(len(renamings))))
+    labels = materialize(_finish(edges).select("node", _label(len(renamings))))
     for depth, renaming in reversed(list(enumerate(renamings))):
         later = labels.withColumnRenamed("node", "renamed")
         traced = salted_lookup(renaming, later, ["renamed"], spread_by=["node"], how="left")
@@ -62,11 +62,11 @@ def _rename_and_turn(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     return renamed.select(F.col("neighbour").alias("node"), F.col("renamed").alias("neighbour"))
 
 
-def _contract_fully(remainder: DataFrame) -> DataFrame:
+def _finish(remainder: DataFrame) -> DataFrame:
     """Rename every node of a graph of bounded size to the least node of its component."""
 
     # Nested, so that it is shipped with the task and executors need not have this package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def least_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = [np.column_stack(batch.columns) for batch in batches]
         if not pairs:
             return
@@ -80,7 +80,7 @@ def _contract_fully(remainder: DataFrame) -> DataFrame:
             left, right = root[left], root[right]
         yield pa.record_batch({"node": nodes, "renamed": nodes[root]})
 
-    return remainder.coalesce(1).mapInArrow(contract, "node BIGINT, renamed BIGINT")
+    return remainder.coalesce(1).mapInArrow(least_nodes, "node BIGINT, renamed BIGINT")
 
 
 def _label(depth: int) -> Column:

@@ -35,7 +35,7 @@ from cupel.streaming.raw_files import (
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each CSV file's header before loading, so that no column is swapped or lost unseen."""
+    """Check each CSV file's header before loading, so that no column is swapped or lost unseen."""
     verdicts = {
         table: header_verdicts(read_table(spark, data_dir, table), record_schema(feed).names)
         for table, feed in ((ORDER_LINES, ORDERS), (USER_LINES, USERS))

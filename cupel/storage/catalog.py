@@ -103,6 +103,13 @@ def register_view(spark: SparkSession, name: TableName, ddl: str, query: str, co
         )
 
 
+def refresh_entry(spark: SparkSession, name: TableName) -> None:
+    """Let SQL readers in this session see the files that were added to the table."""
+    with _ONE_CHANGE_AT_A_TIME:
+        if spark.catalog.tableExists(name.sql):
+            spark.catalog.refreshTable(name.sql)
+
+
 def unregister(spark: SparkSession, name: TableName) -> None:
     """Take the name out of the catalog. No file is touched."""
     with _ONE_CHANGE_AT_A_TIME:

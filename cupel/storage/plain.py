@@ -6,7 +6,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.sources.file_stream import file_stream
-from cupel.storage.catalog import TableName, register_table, unregister
+from cupel.storage.catalog import TableName, refresh_entry, register_table, unregister
 from cupel.storage.files import Files
 from cupel.storage.versions import Version
 
@@ -55,7 +55,7 @@ class PlainTable:
 
     def refresh(self) -> None:
         """Let SQL readers in this session see newly appended files."""
-        self._spark.catalog.refreshTable(self.name.sql)
+        refresh_entry(self._spark, self.name)
 
     def register(self) -> None:
         """List the table in the Spark catalog."""

@@ -24,7 +24,7 @@ PRODUCT_MEMBERS = {
 }
 
 
-def judge(line):
+def verdict(line):
     """Status, the eight values and the raw line."""
 
     def refuse_constant(name):
@@ -51,14 +51,14 @@ def judge(line):
     return ("ok", *values.values(), None)
 
 
-def test_json_lines_are_judged_like_the_json_module_does(spark, data_dir):
+def test_json_lines_are_read_like_the_json_module_does(spark, data_dir):
     lines = rows_of(run_sql(data_dir, "SELECT file_name, line FROM product_json_lines"))
 
-    expected = [(name, *judge(line)) for name, line in lines if line.strip(" ")]
+    expected = [(name, *verdict(line)) for name, line in lines if line.strip(" ")]
     assert_rows(sender_files.bronze_json_products(spark, data_dir), expected)
 
 
-def test_randomly_damaged_lines_are_judged_alike(spark):
+def test_randomly_damaged_lines_get_the_same_verdicts(spark):
     rng = random.Random(1)
     whole = '{"id":7,"product_name":"a \\"b\\"","price":1.5,"timestamp":"2025-01-01T00:00:00Z"}'
     splinters = [*'"\\{}[],:-~ \t', "", "e5", "E999", "null", '"end":true']
@@ -71,7 +71,7 @@ def test_randomly_damaged_lines_are_judged_alike(spark):
     checked = check_json_lines(line_table(spark, {"a": lines}), record_schema(PRODUCTS))
 
     verdicts = checked.where("status != 'blank'").select("status", "record.*", "raw_line")
-    assert_rows(verdicts, [judge(line) for line in lines if line.strip(" ")])
+    assert_rows(verdicts, [verdict(line) for line in lines if line.strip(" ")])
 
 
 def test_booleans_dates_and_nested_members_are_decoded_too(spark):

@@ -103,6 +103,17 @@ def test_each_layer_repeats_a_batch_that_it_had_not_ticked_off_without_doubling(
         assert_rows(warehouse.read(table).select("id"), [(1,), (2,)])
 
 
+def test_files_left_by_a_lost_task_are_not_part_of_a_table(spark, warehouse):
+    drop_file(warehouse, USERS, "1.csv", HEADER, user(1, "ada", 1))
+    (written,) = local_path(ingest(warehouse, USERS).data_folder).glob("*.parquet")
+    written.with_name("part-of-a-lost-task.parquet").write_bytes(written.read_bytes())
+
+    run_source(restarted(warehouse), USERS)
+
+    for table in (USERS.bronze_table, USERS.silver_table):
+        assert warehouse.read(table).count() == spark.table(table.sql).count() == 1
+
+
 def test_a_backlog_can_be_taken_file_by_file_into_buckets(warehouse):
     source = replace(USERS, files_per_batch=1, gold_buckets=3)
     for minute in (2, 1):
