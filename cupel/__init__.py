@@ -1,5 +1,6 @@
 """Refine folders of file drops into bronze, silver and gold tables with plain Apache Spark."""
 
+from cupel.cluster.session import build_session
 from cupel.operators.cleaning import Cleaning, clean
 from cupel.operators.latest import MergeRule, latest_per_key
 from cupel.plans.medallion import full_refresh, reload_source, run_source, run_sources
@@ -7,7 +8,6 @@ from cupel.plans.sample_drops import deliver_samples
 from cupel.plans.settings import SummarySettings, TableSettings
 from cupel.plans.simple_load import load_simple_tables
 from cupel.plans.summary import run_summary
-from cupel.session import build_session
 from cupel.storage.catalog import TableName
 from cupel.storage.warehouse import Warehouse
 

@@ -8,13 +8,13 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.cluster.session import build_session
 from cupel.plans.medallion import full_refresh, reload_source, run_sources
 from cupel.plans.reports import REPORTS
 from cupel.plans.sample_drops import SAMPLE_SOURCES, deliver_samples
 from cupel.plans.settings import TableSettings, parse_settings, source_list
 from cupel.plans.simple_load import load_simple_tables
 from cupel.plans.summary import summarize_gold
-from cupel.session import build_session
 from cupel.shop import jobs
 from cupel.sources.vocabulary import DEFAULT_LOCALE, locales
 from cupel.storage.warehouse import Warehouse

@@ -8,8 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.storage.files import Files
-from cupel.storage.parquet import timestamps_as_micros
+from cupel.cluster.files import Files
+from cupel.cluster.parquet import timestamps_as_micros
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

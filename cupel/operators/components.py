@@ -14,8 +14,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cupel.cluster.scratch import materialize
 from cupel.operators.lookup import salted_lookup
-from cupel.storage.scratch import materialize
 
 # An edge takes 16 bytes.
 MAX_REMAINING_EDGES = 500_000

@@ -85,8 +85,7 @@ def latest_as_of(rows: DataFrame, rule: MergeRule, cutoffs: Sequence[datetime])
         for flag, moment in moments.items()
     ]
     return (
-        rows.where(sequence < F.lit(max(cutoffs)))
-        .withColumns({flag: sequence < moment for flag, moment in moments.items()})
+        rows.withColumns({flag: sequence < moment for flag, moment in moments.items()})
         .groupBy(columns(rule.keys))
         .agg(F.array(*states).alias("_states"))
         .select(*columns(rule.keys), F.inline("_states"))

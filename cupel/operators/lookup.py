@@ -6,9 +6,9 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.cluster.scratch import materialize
 from cupel.functions.names import columns
 from cupel.operators.skew import ROWS_PER_TASK, SALT, BusyKeys
-from cupel.storage.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 

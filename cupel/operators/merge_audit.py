@@ -80,10 +80,12 @@ def late_rows(feed: DataFrame, rule: MergeRule, drop: str, row_id: Column) -> Da
         .where(F.col("oldest") < F.col("newest_before"))
         .drop("oldest", "newest")
     )
+    # From a plain comparison Spark would infer a null check and parse every instant again for it.
+    is_late = F.coalesce(instant, "newest_before") < F.col("newest_before")
     behind = F.unix_micros("newest_before") - F.unix_micros(instant)
     return (
         salted_lookup(keyed, overtaken, group, spread_by=["_row"])
-        .where(instant < F.col("newest_before"))
+        .where(is_late)
         .select(*columns(group), instant, "newest_before", behind.alias("behind_micros"))
     )
 

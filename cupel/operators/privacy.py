@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.cluster.scratch import materialize
 from cupel.functions.names import column, columns
 from cupel.operators.components import connected_components
 from cupel.operators.lookup import salted_lookup
-from cupel.storage.scratch import materialize
 
 
 def crowd_sizes(users: DataFrame, readable: Sequence[str], id_column: str = "id") -> DataFrame:

@@ -11,9 +11,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cupel.cluster.scratch import materialize
 from cupel.functions.names import all_present, column, columns
 from cupel.operators.skew import ROWS_PER_TASK, SALT, BusyKeys
-from cupel.storage.scratch import materialize
 
 SLICE = timedelta(minutes=10)
 
@@ -73,8 +73,9 @@ def join_as_of(
     moment, version, cell = column(instant), column(output), [*keys, "_slice"]
     point = [*keys, instant]
     values = F.struct(moment, *columns(name for name in versions.columns if name not in point))
-    stated = versions.where(all_present(point)).select(*columns(point), values.alias(output))
-    mixed = materialize(events.unionByName(stated, allowMissingColumns=True))
+    stated = versions.select(*columns(point), values.alias(output))
+    stored = materialize(events.unionByName(stated, allowMissingColumns=True))
+    mixed = stored.where(version.isNull() | all_present(point))
 
     sliced = (
         BusyKeys(mixed, keys, rows_per_task)

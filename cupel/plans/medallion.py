@@ -10,8 +10,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType
 
+from cupel.cluster.parallel import run_each
 from cupel.operators.cleaning import clean
-from cupel.parallel import run_each
 from cupel.plans.settings import TableSettings, source_list
 from cupel.plans.source_schema import source_schema
 from cupel.plans.summary import summarize_gold

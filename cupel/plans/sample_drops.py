@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from cupel.parallel import run_each
+from cupel.cluster.parallel import run_each
 from cupel.plans.settings import TableSettings, source_list
 from cupel.sources.drops import append_drop
 from cupel.sources.samples import sample_maker

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql.types import StructType
 
-from cupel.parallel import run_each
+from cupel.cluster.parallel import run_each
 from cupel.plans.settings import TableSettings, source_list
 from cupel.sources.drops import as_text, read_drops
 from cupel.storage.plain import PlainTable

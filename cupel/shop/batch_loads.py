@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.cluster.parallel import run_each
 from cupel.operators.profile import describe_columns
 from cupel.operators.summary import stack_labelled
-from cupel.parallel import run_each
 from cupel.plans.settings import BRONZE_ENDING, BRONZE_SCHEMA, SummarySettings, TableSettings
 from cupel.plans.simple_load import load_simple_table, load_simple_tables
 from cupel.plans.source_schema import saved_columns

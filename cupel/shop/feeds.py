@@ -16,9 +16,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cupel.cluster.parallel import run_each
 from cupel.operators.cleaning import drop_columns, parse_instants
 from cupel.operators.latest import MergeRule
-from cupel.parallel import run_each
 from cupel.plans.settings import TableSettings
 from cupel.sources.drops import ROWS_PER_FILE, append_drop
 from cupel.sources.file_stream import stream_parquet

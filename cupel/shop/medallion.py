@@ -5,9 +5,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.cluster.parallel import run_each
 from cupel.operators.lineage import FILE_NAME, LOAD_TIMESTAMP
 from cupel.operators.summary import stack, stack_labelled
-from cupel.parallel import run_each
 from cupel.plans.medallion import full_refresh, ingest, refine, run_source, run_sources
 from cupel.plans.reports import layer_report
 from cupel.plans.settings import TableSettings

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cupel.cluster.parallel import run_each
 from cupel.operators.lineage import LOAD_TIMESTAMP, with_file_metadata, with_load_time
 from cupel.operators.summary import stack_labelled
-from cupel.parallel import run_each
 from cupel.plans.medallion import refine
 from cupel.plans.settings import TableSettings
 from cupel.shop.feeds import (

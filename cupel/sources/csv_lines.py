@@ -119,9 +119,11 @@ def match_by_header(lines: DataFrame, schema: StructType, required: Sequence[str
         for index, item in enumerate(schema)
     ]
     others = empty_to_null(F.concat_ws(";", F.transform("others", assignment)))
+    # As a filter this would be pushed into the join, and every line would be split twice.
+    if_complete = F.explode(F.when(F.size("fields") == F.col("width"), F.array("fields")))
     return (
         _records(lines, layouts)
-        .where(F.size("fields") == F.col("width"))
+        .withColumn("fields", if_complete)
         .select(*values, others.alias(EXTRA_FIELDS), "file_name")
     )
 

@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.cluster.scratch import materialize
 from cupel.operators.lookup import salted_lookup
 from cupel.sources.csv_lines import file_headers, header_of
 from cupel.sources.lines import HEADER, OK, close_gaps
-from cupel.storage.scratch import materialize
 
 # A file's fingerprint has one 64-bit hash for each of these seeds.
 _FINGERPRINT_SEEDS = (1, 2, 3)

@@ -10,12 +10,12 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cupel.cluster.files import Files
+from cupel.cluster.parallel import run_each
+from cupel.cluster.scratch import materialize
 from cupel.operators.lineage import with_file_metadata
 from cupel.operators.lookup import measured_lookup
-from cupel.parallel import run_each
 from cupel.sources.file_stream import file_stream
-from cupel.storage.files import Files
-from cupel.storage.scratch import materialize
 
 LINE_COLUMNS = "file_name STRING, line_no BIGINT, line STRING"
 
@@ -80,7 +80,7 @@ def restore_files(lines: DataFrame, folder: str, lines_per_block: int = 1024) ->
     blocks = (
         lines.groupBy("file_name", _block_of_line(lines_per_block))
         .agg(F.array_join(in_order["line"], "\n").alias("text"))
-        .repartition("file_name")
+        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_name")
         .sortWithinPartitions("file_name", "block")
     )
     files = Files(lines.sparkSession)

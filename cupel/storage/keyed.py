@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.cluster.files import Files
+from cupel.cluster.parquet import timestamps_as_micros
 from cupel.functions.names import columns, quoted, quoted_list
 from cupel.operators.latest import MergeRule, latest_per_key, latest_per_key_sql, replacements
 from cupel.storage.catalog import (
@@ -29,8 +31,6 @@ from cupel.storage.catalog import (
     text_literal,
     unregister,
 )
-from cupel.storage.files import Files
-from cupel.storage.parquet import timestamps_as_micros
 from cupel.storage.versions import Version, Versions
 
 _PART = "_part"

@@ -5,9 +5,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cupel.cluster.files import Files
 from cupel.sources.file_stream import file_stream
 from cupel.storage.catalog import TableName, refresh_entry, register_table, unregister
-from cupel.storage.files import Files
 from cupel.storage.versions import Version
 
 

@@ -4,7 +4,7 @@ import json
 from collections.abc import Collection
 from typing import Any, NamedTuple
 
-from cupel.storage.files import Files
+from cupel.cluster.files import Files
 
 _COMMIT_FILE = "_commit.json"
 

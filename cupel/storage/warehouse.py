@@ -7,13 +7,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from cupel.cluster.files import Files
+from cupel.cluster.parquet import timestamps_as_micros
+from cupel.cluster.scratch import scratch_path
 from cupel.operators.latest import MergeRule
 from cupel.storage.catalog import TableName, check_available, column_ddl, register_schema
-from cupel.storage.files import Files
 from cupel.storage.keyed import Compaction, KeyedTable
-from cupel.storage.parquet import timestamps_as_micros
 from cupel.storage.plain import PlainTable
-from cupel.storage.scratch import scratch_path
 from cupel.storage.versions import Version, Versions
 
 

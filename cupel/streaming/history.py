@@ -34,7 +34,7 @@ def load_history(
     _, *ranking = rule.precedence(changes.columns)
     if not ranking:
         raise ValueError("a history needs at least one column besides keys and sequence")
-    versions = changes.where(all_present(point)).select(
+    versions = changes.select(
         *columns(rule.keys),
         column(rule.sequence_column).alias("valid_from"),
         F.lit(None).cast("timestamp").alias("valid_to"),
@@ -49,7 +49,8 @@ def load_history(
     )
     history = warehouse.keyed_table(name, versions.schema, per_version, "version history")
 
-    def with_period_ends(arrived: DataFrame) -> DataFrame:
+    def with_period_ends(batch: DataFrame) -> DataFrame:
+        arrived = batch.where(all_present(per_version.keys))
         ends = _period_ends(history.read(), arrived, rule.keys)
         return arrived.unionByName(ends, allowMissingColumns=True)
 

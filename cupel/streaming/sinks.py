@@ -6,10 +6,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from cupel.cluster.parquet import timestamps_as_micros
+from cupel.cluster.scratch import short_lived_scratch
 from cupel.storage.keyed import KeyedTable
-from cupel.storage.parquet import timestamps_as_micros
 from cupel.storage.plain import PlainTable
-from cupel.storage.scratch import short_lived_scratch
 
 logger = logging.getLogger(__name__)
 

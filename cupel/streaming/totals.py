@@ -62,28 +62,28 @@ def merge_with_totals(
     def reflecting_gold() -> dict[str, str | int]:
         return {"group": group, "amount": amount, "of": gold.folder, "revision": gold.revision}
 
+    def current_totals() -> DataFrame | None:
+        totals = warehouse.find(totals_name)
+        return totals.read() if totals and totals.built_with == reflecting_gold() else None
+
     def store(entries: DataFrame) -> None:
         sums = _added_up(entries, group)
         warehouse.replace_table(totals_name, sums, built_with=reflecting_gold())
 
+    def count_afresh() -> None:
+        store(_entries(gold.read().withColumn("_sign", F.lit(1)), group, amount))
+
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        both = F.array(
-            F.struct(F.col("old").alias("_row"), F.lit(-1).alias("_sign")),
-            F.struct(F.col("new").alias("_row"), F.lit(1).alias("_sign")),
-        )
-        signed = (
-            gold.preview(batch)
-            .select(*columns(gold.rule.keys), F.inline(both))
-            .where(F.col("_row").isNotNull())
-            .select(*columns(gold.rule.keys), "_row.*", "_sign")
-        )
+        totals, effect = current_totals(), gold.preview(batch)
         gold.merge(batch)
-        store(_entries(signed, group, amount).unionByName(warehouse.read(totals_name)))
+        if totals is None:
+            count_afresh()
+        else:
+            store(_entries(_signed(effect, gold.rule.keys), group, amount).unionByName(totals))
 
-    totals = warehouse.find(totals_name)
-    if totals is None or totals.built_with != reflecting_gold():
-        store(_entries(gold.read().withColumn("_sign", F.lit(1)), group, amount))
     for_each_batch(changes, gold.progress_folder(totals_name.table), apply)
+    if current_totals() is None:
+        count_afresh()
 
 
 def read_totals(stored: DataFrame, group: str) -> DataFrame:
@@ -95,6 +95,19 @@ def read_totals(stored: DataFrame, group: str) -> DataFrame:
     )
 
 
+def _signed(effect: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that a merge adds, with ``_sign`` 1, and those that it replaces, with -1."""
+    both = F.array(
+        F.struct(F.col("old").alias("_row"), F.lit(-1).alias("_sign")),
+        F.struct(F.col("new").alias("_row"), F.lit(1).alias("_sign")),
+    )
+    return (
+        effect.select(*columns(keys), F.inline(both))
+        .where(F.col("_row").isNotNull())
+        .select(*columns(keys), "_row.*", "_sign")
+    )
+
+
 def _entries(signed: DataFrame, group: str, amount: str) -> DataFrame:
     """What each row adds or takes back, with its amount as ``mantissa * 10**exponent``.
 

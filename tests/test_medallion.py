@@ -206,6 +206,23 @@ def test_a_source_that_has_not_delivered_yet_needs_declared_columns(warehouse):
     assert_rows(run_sources(warehouse, [declared]).drop("table_name"), [(0, 0)])
 
 
+@pytest.mark.parametrize("remedy", ["corrected", "taken away"])
+def test_a_changed_header_stops_the_load_until_its_file_is_dealt_with(warehouse, remedy):
+    source = replace(USERS, columns=COLUMNS)
+    drop_file(warehouse, source, "1.csv", HEADER, user(1, "ada", 1))
+    faulty = drop_file(warehouse, source, "2.csv", HEADER.replace("id", "key"), user(2, "bo", 1))
+    with pytest.raises(StreamingQueryException, match="2.csv"):
+        ingest(warehouse, source)
+    assert warehouse.read(source.bronze_table).isEmpty()
+
+    faulty.unlink()
+    if remedy == "corrected":
+        drop_file(warehouse, source, "2.csv", HEADER, user(2, "bo", 1))
+
+    bronze = ingest(restarted(warehouse), source).read()
+    assert bronze.count() == {"corrected": 2, "taken away": 1}[remedy]
+
+
 def test_quarantine_takes_each_bad_line_once_even_after_a_failure(warehouse):
     source = replace(USERS, ingest_mode="quarantine", columns=COLUMNS)
     lines = ["", HEADER, user(1, "ada", 1), "2,short", user("x", "bo", 1)]

@@ -32,6 +32,16 @@ def test_jobs_shuffle_no_more_than_they_must_and_stay_in_the_jvm(plan_of, job, s
     assert "Python" not in plan
 
 
+@pytest.mark.parametrize(
+    "job", [sales.gold_as_of, feed_health.late_rows_report, feed_health.sequence_tie_conflicts]
+)
+def test_no_pushed_down_filter_parses_the_timestamps_a_second_time(plan_of, job):
+    plan = plan_of(job)
+
+    assert "RLIKE" in plan
+    assert not re.search(r"Filter .*RLIKE", plan)
+
+
 @pytest.mark.parametrize(
     ("job", "needed"),
     [

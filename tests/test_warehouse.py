@@ -5,10 +5,10 @@ import pytest
 from pyspark.errors import PySparkException
 
 from cupel import MergeRule, TableName, Warehouse
-from cupel.parallel import run_each
-from cupel.storage.files import Files
-from cupel.storage.parquet import TIMESTAMP_ENCODING
-from cupel.storage.scratch import materialize, scratch_path, short_lived_scratch
+from cupel.cluster.files import Files
+from cupel.cluster.parallel import run_each
+from cupel.cluster.parquet import TIMESTAMP_ENCODING
+from cupel.cluster.scratch import materialize, scratch_path, short_lived_scratch
 from tests.support import assert_rows, local_path, restarted, session_settings, table_name
 
 NAME = table_name("plain")
