@@ -84,12 +84,9 @@ def summary_approx_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_summary_by_drop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row and id counts per feed and drop, updated as rows stream in and never rescanned."""
     streams = {
-        feed: stream_table(spark, data_dir, feed, BACKLOG_BATCHES).select(_COMMON_COLUMNS)
-        for feed in FEEDS
+        feed: with_instants(stream_table(spark, data_dir, feed, BACKLOG_BATCHES)) for feed in FEEDS
     }
-    arrivals = with_instants(stack_labelled(streams, "source_name"))
-    warehouse = Warehouse.scratch(spark)
-    return load_running_counts(warehouse, DROP_COUNTS, arrivals, ["source_name", "drop_no"]).read()
+    return load_running_counts(Warehouse.scratch(spark), DROP_COUNTS, streams, ["drop_no"]).read()
 
 
 def _value_rules(feed: str) -> dict[str, Column]:

@@ -1,12 +1,14 @@
 """Totals that are kept up to date from the changes alone."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cupel.cluster.parallel import run_each
 from cupel.functions.names import column, columns
 from cupel.operators.latest import MergeRule
+from cupel.operators.summary import stack
 from cupel.storage.catalog import TableName
 from cupel.storage.keyed import KeyedTable
 from cupel.storage.warehouse import Warehouse
@@ -21,25 +23,30 @@ _EXACT = "decimal(38, 17)"
 def load_running_counts(
     warehouse: Warehouse,
     name: TableName,
-    rows: DataFrame,
+    streams: Mapping[str, DataFrame],
     by: Sequence[str],
     id_column: str = "id",
     instant: str = "timestamp",
 ) -> KeyedTable:
-    """Keep ``table_rows``, ``filled_ids``, ``first_timestamp`` and ``last_timestamp`` per group.
+    """Keep ``table_rows``, ``filled_ids``, ``first_timestamp`` and ``last_timestamp`` up to date.
 
-    The counts live in the stream's state, one row per group, and the groups that a batch changed
-    are merged into the table. A count only grows, so it serves as the sequence column.
+    There is one row per ``source_name``, the key in ``streams``, and group. Each source has its own
+    progress, so one can be added later. The counts live in the stream's state, and the groups that
+    a batch changed are merged into the table. A count only grows, so it is the sequence column.
     """
-    counts = rows.groupBy(columns(by)).agg(
-        F.count("*").alias("table_rows"),
-        F.count(column(id_column)).alias("filled_ids"),
-        F.min(column(instant)).alias("first_timestamp"),
-        F.max(column(instant)).alias("last_timestamp"),
-    )
-    rule = MergeRule(by, "table_rows")
-    table = warehouse.keyed_table(name, counts.schema, rule, "running counts")
-    merge_stream(counts, table)
+    keys = ["source_name", *by]
+    counts = {
+        source: rows.groupBy(F.lit(source).alias("source_name"), *columns(by)).agg(
+            F.count("*").alias("table_rows"),
+            F.count(column(id_column)).alias("filled_ids"),
+            F.min(column(instant)).alias("first_timestamp"),
+            F.max(column(instant)).alias("last_timestamp"),
+        )
+        for source, rows in streams.items()
+    }
+    schema = stack(counts.values()).schema
+    table = warehouse.keyed_table(name, schema, MergeRule(keys, "table_rows"), "running counts")
+    run_each(warehouse.spark, lambda source: merge_stream(counts[source], table, source), counts)
     return table
 
 

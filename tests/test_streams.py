@@ -53,17 +53,19 @@ def test_copies_are_recognised_after_a_restart_and_after_a_failure(warehouse, in
     assert_rows(append_unseen(restarted(warehouse), TABLE, changes).read(), known + new)
 
 
-def test_running_counts_take_no_row_twice(warehouse, inbox):
-    def counts(rows):
-        return load_running_counts(restarted(warehouse), TABLE, rows, ["product"]).read()
+def test_running_counts_take_no_row_twice_and_a_new_source_in_full(warehouse, inbox):
+    def counts(**streams):
+        return load_running_counts(restarted(warehouse), TABLE, streams, ["product"]).read()
 
-    counts(inbox.deliver((1, at(5), "a", 0.0), (1, None, "b", 0.0)))
+    counts(old=inbox.deliver((1, at(5), "a", 0.0), (1, None, "b", 0.0)))
     rows = inbox.deliver((None, at(1), "a", 0.0))
 
     with failing_after(KeyedTable, "merge"), pytest.raises(StreamingQueryException):
-        counts(rows)
+        counts(old=rows)
 
-    assert_rows(counts(rows), [("a", 2, 1, at(1), at(5)), ("b", 1, 1, None, None)])
+    groups = [("a", 2, 1, at(1), at(5)), ("b", 1, 1, None, None)]
+    expected = [(source, *group) for source in ("old", "new") for group in groups]
+    assert_rows(counts(old=rows, new=rows), expected)
 
 
 def totals_after(warehouse, changes):
