@@ -28,9 +28,15 @@ class Files:
         return system.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         system, location = self._open(path)
         return system.exists(location)
 
+    def is_file(self, path: str) -> bool:
+        """Whether the path, which must exist, is a file and not a folder."""
+        system, location = self._open(path)
+        return system.getFileStatus(location).isFile()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is absent."""
         system, location = self._open(folder)
@@ -71,6 +77,7 @@ class Files:
             raise OSError(f"could not rename {source} to {target}")
 
     def ensure_folder(self, folder: str) -> None:
+        """Make the folder unless it exists."""
         system, location = self._open(folder)
         system.mkdirs(location)
 

@@ -88,7 +88,7 @@ def _of_column(per_column: Sequence[str]) -> Column:
 
 
 def _fitting_types(text: Column) -> Column:
-    # A range test, because a failed cast to int costs an exception for every large value.
+    # Fitting an int is a range test, since a failed cast costs an exception for every large value.
     whole = text.try_cast("bigint")
     of_whole_number = (
         F.when(F.octet_length(text) < 10, _INT | _BIGINT | _DOUBLE)

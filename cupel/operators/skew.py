@@ -43,9 +43,10 @@ class BusyKeys:
             .withColumn("_tasks", F.least("_tasks", F.lit(MAX_TASKS_PER_KEY)))
         )
 
-    def flag(self, rows: DataFrame, output: str) -> DataFrame:
-        """Add a boolean column that says whether the row's key is busy."""
-        return self._with_tasks(rows).withColumn(output, F.col("_tasks") > 1).drop("_tasks")
+    def as_filter(self) -> Column | None:
+        """Count now, and return the condition that a row's key is busy; None if no key is."""
+        hashes = [row["_key_hash"] for row in self._busiest.collect()]
+        return self._key_hash.isin(hashes) if hashes else None
 
     def deal(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Add ``SALT``, which sends each row to one of its key's tasks.
@@ -67,3 +68,11 @@ class BusyKeys:
             .withColumn("_tasks", F.coalesce("_tasks", F.lit(1)))
             .drop("_key_hash")
         )
+
+
+def split_off_busy_keys(
+    rows: DataFrame, keys: Sequence[str], rows_per_task: int = ROWS_PER_TASK
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the ordinary keys and, if there are any, those of the busy keys."""
+    is_busy = BusyKeys(rows, keys, rows_per_task).as_filter()
+    return (rows, None) if is_busy is None else (rows.where(~is_busy), rows.where(is_busy))

@@ -1,50 +1,60 @@
-"""Look back or ahead along each key's time line without sorting a whole key in one task.
+"""Look back or ahead along each key's time line without sorting a busy key in one task.
 
-A window partitioned by key alone would hand all versions of a busy record to one task. Here a
-key's time line is cut into slices that are sorted independently, and only one summary row per
-slice passes through a per-key window to carry values across the cuts.
+Ordinary keys take a plain window. A busy key is sorted within each second, the seconds' summaries
+within each day, and only the days' summaries as a whole. That bounds every window however its rows
+cluster, since a second holds at most a million distinct instants and a day 86,400 seconds.
 """
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.cluster.scratch import materialize
 from cupel.functions.names import all_present, column, columns
-from cupel.operators.skew import ROWS_PER_TASK, SALT, BusyKeys
-
-SLICE = timedelta(minutes=10)
+from cupel.operators.skew import ROWS_PER_TASK, SALT, BusyKeys, split_off_busy_keys
+from cupel.operators.summary import stack
 
 
 def earlier_ends(
-    periods: DataFrame, keys: Sequence[str], start: str, end: str, width: timedelta = SLICE
+    periods: DataFrame,
+    keys: Sequence[str],
+    start: str,
+    end: str,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """The periods that run past their key's next ``start``, with that start as their ``end``.
 
     A null end is open, and starts must not be null. Of periods with the same key and start, the
     shortest counts. Returns only keys, start and end.
     """
-    since, until, cell = column(start), column(end), columns([*keys, "_slice"])
-    points = (
-        periods.groupBy(*columns(keys), since)
-        .agg(F.min(until).alias(end))
-        .withColumn("_slice", _slice_of(since, width))
-        .repartition(*cell)
-    )
-    within = points.withColumn("_next", F.lead(since).over(Window.partitionBy(cell).orderBy(since)))
-
-    by_slice = Window.partitionBy(columns(keys)).orderBy("_slice")
-    last_of_slice = [F.max(since).alias(start), F.max_by(until, since).alias(end)]
-    across = (
-        points.groupBy(cell)
-        .agg(*last_of_slice, F.min(since).alias("_next"))
-        .withColumn("_next", F.lead("_next").over(by_slice))
-    )
-    following = F.col("_next")
+    since, until, following = column(start), column(end), F.col("_next")
+
+    # A span stands for consecutive periods: it holds the last of them, and when the first starts.
+    def as_spans(rows: DataFrame) -> DataFrame:
+        shortest = rows.groupBy(*columns(keys), since).agg(F.min(until).alias(end))
+        return shortest.withColumn("_first", since)
+
+    def linked(spans: DataFrame, within: Sequence[str]) -> DataFrame:
+        next_span = F.lead("_first").over(Window.partitionBy(columns(within)).orderBy(since))
+        return spans.select(*columns(keys), since, until, next_span.alias("_next"))
+
+    narrow = materialize(periods.select(*columns(keys), since, until))
+    ordinary, busy = split_off_busy_keys(narrow, keys, rows_per_task)
+    links = [linked(as_spans(ordinary.repartition(*columns(keys))), within=keys)]
+    if busy is not None:
+        spans, cell = as_spans(busy), [*keys, "_slice"]
+        for time_slice in (F.unix_seconds(since), _day_of(F.unix_seconds(since))):
+            sliced = spans.withColumn("_slice", time_slice).repartition(*columns(cell))
+            links.append(linked(sliced, within=cell))
+            spans = sliced.groupBy(columns(cell)).agg(
+                F.max(since).alias(start),
+                F.max_by(until, since).alias(end),
+                F.min("_first").alias("_first"),
+            )
+        links.append(linked(spans, within=keys))
     return (
-        within.unionByName(across)
+        stack(links)
         .where(following.isNotNull() & (until.isNull() | (following < until)))
         .select(*columns(keys), since, following.alias(end))
     )
@@ -56,66 +66,71 @@ def join_as_of(
     keys: Sequence[str],
     instant: str,
     spread_by: Sequence[str],
-    output: str = "version",
-    width: timedelta = SLICE,
     rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
-    """Give each event the version that its key had at the event's instant, as a struct.
+    """Give each event the struct ``version``: the one that its key had at the event's instant.
 
     That is the latest version at or before the instant; null if there is none. Both tables use
     the same names for keys and instant, and nulls in these match nothing. ``versions`` has at most
     one row per key and instant.
 
-    Events and versions are sorted into one time line, so they are never paired up. Only busy keys
-    are sliced. If a burst overfills a single slice, its events are dealt out further by the
-    ``spread_by`` columns, which should tell them apart.
+    Events and versions are sorted into one time line, so they are never paired up. If a burst
+    overfills even a single second, its events are dealt out by the ``spread_by`` columns, which
+    should tell them apart.
     """
-    moment, version, cell = column(instant), column(output), [*keys, "_slice"]
-    point = [*keys, instant]
+    moment, point = column(instant), [*keys, instant]
+    is_event = F.col("version").isNull()
+
+    def answered(time_line: DataFrame, within: Sequence[str]) -> DataFrame:
+        in_force = _version_before([moment.asc_nulls_first(), is_event], within)
+        return (
+            time_line.withColumn("_in_force", in_force)
+            .where(is_event)
+            .select(*columns(events.columns), F.col("_in_force").alias("version"))
+        )
+
     values = F.struct(moment, *columns(name for name in versions.columns if name not in point))
-    stated = versions.select(*columns(point), values.alias(output))
-    stored = materialize(events.unionByName(stated, allowMissingColumns=True))
-    mixed = stored.where(version.isNull() | all_present(point))
-
-    sliced = (
-        BusyKeys(mixed, keys, rows_per_task)
-        .flag(mixed, "_busy")
-        .withColumn("_slice", F.when(F.col("_busy"), _slice_of(moment, width)))
-    )
-    busy = sliced.where("_busy")
-    carried = _carried_into_slices(busy, keys, output).withColumn(instant, version[instant])
-    known = sliced.where(version.isNotNull()).unionByName(carried, allowMissingColumns=True)
-    bursts = BusyKeys(busy, cell, rows_per_task, to_copy=version.isNotNull())
-
-    so_far = (
-        Window.partitionBy(columns([*cell, SALT]))
-        .orderBy(moment.asc_nulls_first(), "_is_event")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stated = versions.select(*columns(point), values.alias("version"))
+    mixed = materialize(events.unionByName(stated, allowMissingColumns=True))
+    usable = mixed.where(is_event | all_present(point))
+    ordinary, busy = split_off_busy_keys(usable, keys, rows_per_task)
+    if busy is None:
+        return answered(ordinary, within=keys)
+
+    sliced, cell = busy.withColumn("_second", F.unix_seconds(moment)), [*keys, "_second"]
+    carried = _carried_into_seconds(sliced, keys).withColumn(instant, F.col("version")[instant])
+    known = sliced.where(~is_event).unionByName(carried, allowMissingColumns=True)
+    bursts = BusyKeys(sliced, cell, rows_per_task, to_copy=~is_event)
+    salted = bursts.deal(sliced.where(is_event), spread_by).unionByName(bursts.copy(known))
+    return answered(ordinary, within=keys).union(answered(salted, within=[*cell, SALT]))
+
+
+def _carried_into_seconds(sliced: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each key and ``_second`` that has rows, the version in force when that second begins."""
+    newest, day = F.max("version").alias("version"), [*keys, "_day"]
+    seconds = (
+        sliced.where(all_present([*keys, "_second"]))
+        .groupBy(*columns(keys), "_second")
+        .agg(newest)
+        .withColumn("_day", _day_of(F.col("_second")))
+        .repartition(*columns(day))
     )
+    days = seconds.groupBy(columns(day)).agg(newest)
+    overnight = days.select(*columns(day), _version_before(["_day"], keys).alias("_overnight"))
+    in_force = F.coalesce(_version_before(["_second"], day), "_overnight")
     return (
-        bursts.deal(sliced.where(version.isNull()), spread_by)
-        .unionByName(bursts.copy(known))
-        .withColumn("_is_event", version.isNull())
-        .withColumn(output, F.last(version, ignorenulls=True).over(so_far))
-        .where("_is_event")
-        .select(columns([*events.columns, output]))
+        seconds.join(overnight, day, "left")
+        .select(*columns(keys), "_second", in_force.alias("version"))
+        .where(F.col("version").isNotNull())
     )
 
 
-def _carried_into_slices(sliced: DataFrame, keys: Sequence[str], version: str) -> DataFrame:
-    """For each slice, the version that is in force when it begins."""
-    earlier = (
-        Window.partitionBy(columns(keys))
-        .orderBy("_slice")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        sliced.groupBy(*columns(keys), "_slice")
-        .agg(F.max(column(version)).alias(version))
-        .withColumn(version, F.last(column(version), ignorenulls=True).over(earlier))
-        .where(column(version).isNotNull())
-    )
+def _version_before(order: Sequence[Column | str], within: Sequence[str]) -> Column:
+    """The last version among the earlier rows of the same partition."""
+    in_order = Window.partitionBy(columns(within)).orderBy(*order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    return F.last("version", ignorenulls=True).over(earlier)
 
 
-def _slice_of(moment: Column, width: timedelta) -> Column:
-    return F.floor(F.unix_micros(moment) / (width / timedelta(microseconds=1)))
+def _day_of(second: Column) -> Column:
+    return F.floor(second / 86_400)

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from cupel.cluster.files import Files
+
 # By default Spark skips files dated a week before the newest one. No drop is too late here.
 _ANY_AGE = "36500d"
 
@@ -18,7 +20,9 @@ def file_stream(
 
 def stream_parquet(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Stream a Parquet table where it lies, be it a folder or a single file."""
-    parent, slash, name = path.rstrip("/").rpartition("/")
+    reader = file_stream(spark, spark.read.parquet(path).schema, files_per_batch)
+    if not Files(spark).is_file(path):
+        return reader.parquet(path)
     # A stream refuses the path of a file, but takes a pattern that matches only that file.
-    pattern = f"{parent}{slash}{{{name}}}"
-    return file_stream(spark, spark.read.parquet(path).schema, files_per_batch).parquet(pattern)
+    parent, slash, name = path.rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")

@@ -101,12 +101,14 @@ def test_job_matches_its_statement(results, data_dir, job):
 def test_tables_of_many_files_are_streamed_where_they_lie(spark, small_data_dir, tmp_path, job):
     for feed in FEEDS:
         rows = read_table(spark, small_data_dir, feed)
-        rows.repartition(5).write.parquet(str(tmp_path / f"{feed}.parquet"))
+        rows.write.partitionBy("drop_no").parquet(str(tmp_path / f"{feed}.parquet"))
 
     with mock.patch("cupel.shop.feeds.store_and_stream", side_effect=AssertionError):
         result = job(spark, str(tmp_path))
 
-    assert_matches_sql(result, small_data_dir, statement(STATEMENTS[job]))
+    # Spark takes a number in a folder name for an int.
+    widened = {name: result[name].cast("bigint") for name, kind in result.dtypes if kind == "int"}
+    assert_matches_sql(result.withColumns(widened), small_data_dir, statement(STATEMENTS[job]))
 
 
 def test_inferred_columns_give_the_same_gold_as_declared_ones(spark, data_dir):

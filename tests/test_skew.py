@@ -74,18 +74,25 @@ def test_a_lookup_is_broadcast_only_within_its_size_limit(orders, products, limi
     assert_rows(joined, rows_of(orders.join(products, "product")))
 
 
-@pytest.mark.parametrize("minutes", [1, 25, 10_000])
-def test_period_ends_do_not_depend_on_the_slices(spark, minutes):
-    rng = random.Random(minutes)
-    points = [(rng.choice([1, 1, 2, 3, 4, None]), at(rng.randint(-200, 200))) for _ in range(300)]
+def clustered_instant(rng):
+    """An instant near one of a few midnights, so that seconds and days are shared and crossed."""
+    days = rng.choice([-30_000, 0, 1, 2, 9])
+    return at(0) + timedelta(days, seconds=rng.randint(-2, 2), microseconds=rng.randint(-1, 2))
+
+
+@pytest.mark.parametrize(("count", "rows_per_task"), [(30, 1), (500, 120), (500, 10_000)])
+def test_period_ends_are_found_across_seconds_and_days(spark, count, rows_per_task):
+    rng = random.Random(count)
+    points = [(rng.choice([1, 1, 2, 3, 4, None]), clustered_instant(rng)) for _ in range(count)]
 
     def following(key, since):
         return min((then for other, then in points if other == key and then > since), default=None)
 
-    periods = [(*point, rng.choice([None, at(999), following(*point)])) for point in points]
+    after_all = max(since for _, since in points) + timedelta(1)
+    periods = [(*point, rng.choice([None, after_all, following(*point)])) for point in points]
     rows = frame(spark, "id BIGINT, since TIMESTAMP, until TIMESTAMP", periods)
 
-    found = earlier_ends(rows, ["id"], "since", "until", timedelta(minutes=minutes))
+    found = earlier_ends(rows, ["id"], "since", "until", rows_per_task)
 
     right = {(*point, following(*point)) for point in points if following(*point)}
     assert_rows(found, right - set(periods))
@@ -96,7 +103,7 @@ def test_as_of_join_equals_a_search_through_all_versions(spark, rows_per_task):
     rng = random.Random(rows_per_task)
 
     def point():
-        moment = rng.choice([None, at(7), at(7), *(at(rng.randint(-99, 99)) for _ in range(5))])
+        moment = rng.choice([None, at(0), at(0), *(clustered_instant(rng) for _ in range(5))])
         return rng.choice([None, *[1] * 5, *range(2, 10)]), moment
 
     events = [(number, *point()) for number in range(400)]
