@@ -12,11 +12,12 @@ from pyspark.sql.types import StringType
 
 from cupel.cluster.parallel import run_each
 from cupel.operators.cleaning import clean
+from cupel.operators.lineage import FILE_NAME, LOAD_TIMESTAMP
 from cupel.plans.settings import TableSettings, source_list
-from cupel.plans.source_schema import source_schema
+from cupel.plans.source_schema import declared_schema, source_schema
 from cupel.plans.summary import summarize_gold
 from cupel.sources.csv_lines import check_csv_lines
-from cupel.sources.drops import stream_drops
+from cupel.sources.drops import read_drops, stream_drops
 from cupel.sources.json_lines import check_json_lines
 from cupel.sources.lines import stream_text_files
 from cupel.storage.catalog import TableName
@@ -95,6 +96,8 @@ def reload_source(warehouse: Warehouse, source: TableSettings) -> KeyedTable:
     folder = warehouse.path(source.source_folder)
     if not warehouse.files.names(folder):
         raise FileNotFoundError(f"no files in {folder} to reload from")
+    delivered = read_drops(warehouse.spark, folder, source.drop_format, declared_schema(source))
+    source.merge_rule.check([*clean(delivered, source.cleaning).columns, FILE_NAME, LOAD_TIMESTAMP])
     layers = (source.gold_table, source.silver_table, source.quarantine_table, source.bronze_table)
     _start_over(warehouse, *layers, source.columns_table)
     return run_source(warehouse, source)

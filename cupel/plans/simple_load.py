@@ -2,10 +2,9 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql.types import StructType
-
 from cupel.cluster.parallel import run_each
 from cupel.plans.settings import TableSettings, source_list
+from cupel.plans.source_schema import declared_schema
 from cupel.sources.drops import as_text, read_drops
 from cupel.storage.plain import PlainTable
 from cupel.storage.warehouse import Warehouse
@@ -13,7 +12,7 @@ from cupel.storage.warehouse import Warehouse
 
 def load_simple_table(warehouse: Warehouse, source: TableSettings) -> PlainTable:
     """Replace ``<source>_simple_table`` with all of the source's files. CSV columns stay text."""
-    schema = StructType.fromDDL(source.columns) if source.columns else None
+    schema = declared_schema(source)
     if schema and source.file_format == "csv":
         schema = as_text(schema, schema.names)
     folder = warehouse.path(source.source_folder)

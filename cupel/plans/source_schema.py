@@ -9,6 +9,11 @@ from cupel.sources.inference import infer_drop_columns
 from cupel.storage.warehouse import Warehouse
 
 
+def declared_schema(source: TableSettings) -> StructType | None:
+    """The columns that the source's settings declare, if they do."""
+    return StructType.fromDDL(source.columns) if source.columns else None
+
+
 def saved_columns(warehouse: Warehouse, source: TableSettings) -> DataFrame:
     """The source's inferred columns. Only the first call reads the files; it stores its findings.
 
@@ -28,8 +33,8 @@ def source_schema(warehouse: Warehouse, source: TableSettings) -> StructType:
 
     An inferred int is widened to bigint, as ids that are small today need not stay so.
     """
-    if source.columns:
-        return StructType.fromDDL(source.columns)
+    if declared := declared_schema(source):
+        return declared
     saved = sorted(saved_columns(warehouse, source).collect(), key=lambda row: row.column_no)
     types = ["bigint" if row.inferred_type == "int" else row.inferred_type for row in saved]
     return StructType.fromDDL(

@@ -32,6 +32,17 @@ def test_a_source_from_samples_to_refresh(spark, cupel, tmp_path):
     assert "|gold|12|" in cupel("report", *place, "layers", "web_users").replace(" ", "")
 
 
+def test_a_refresh_from_files_needs_no_earlier_run(cupel, tmp_path):
+    settings = tmp_path / "sources.toml"
+    settings.write_text('[sources.web_orders]\nfile_format = "parquet"\n')
+    place = ("--root", tmp_path / "warehouse", "--settings", settings)
+    cupel("samples", *place, "--rows", 5)
+
+    summary = cupel("refresh", *place, "--from-files", "web_orders")
+
+    assert "|5|5|" in summary.replace(" ", "")
+
+
 def test_a_shop_job_can_write_its_result(spark, cupel, small_data_dir, tmp_path):
     cupel("shop", "hot_merge_keys", small_data_dir, "--output", tmp_path / "busiest")
 

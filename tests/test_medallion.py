@@ -141,12 +141,13 @@ def test_a_longer_sensitive_list_needs_a_refresh_which_hashes_old_rows(warehouse
     assert files_below(warehouse.find(USERS.bronze_table).data_folder) == bronze
 
 
-def test_a_refresh_with_unusable_settings_leaves_the_tables_alone(warehouse):
+@pytest.mark.parametrize("rebuild", [full_refresh, reload_source])
+def test_a_rebuild_with_unusable_settings_leaves_the_tables_alone(warehouse, rebuild):
     drop_file(warehouse, USERS, "1.csv", HEADER, user(1, "ada", 1))
     run_source(warehouse, USERS)
 
     with pytest.raises(ValueError, match="login"):
-        full_refresh(warehouse, replace(USERS, keys=("login",)))
+        rebuild(warehouse, replace(USERS, keys=("login",)))
 
     assert names(warehouse.read(USERS.gold_table)) == {1: "ada"}
 
