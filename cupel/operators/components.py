@@ -3,47 +3,37 @@
 The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis" (2020).
 In each pass every node takes the least hash found among itself and its neighbours as its new
 name, and nodes with the same new name become one. The graph shrinks by a constant factor per
-pass, so even a single long chain needs only a logarithmic number of ever cheaper passes. The last
-passes would be all overhead, so a remainder of a few megabytes is finished with numpy instead.
+pass, so even a single long chain needs only a logarithmic number of ever cheaper passes.
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.cluster.scratch import materialize
 from cupel.operators.lookup import salted_lookup
 
-# An edge takes 16 bytes.
-MAX_REMAINING_EDGES = 500_000
-
 
-def connected_components(links: DataFrame, max_remaining: int = MAX_REMAINING_EDGES) -> DataFrame:
-    """Label every linked node: ``node``, ``component``.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Label every node that is linked to another: ``node``, ``component``.
 
     ``links`` has the non-null bigint columns ``node`` and ``neighbour``; direction and repeats do
     not matter. Labels mean nothing beyond being equal within a component and only there.
     """
-    renamings = []
-    edges = _undirected(links)
-    while edges.count() > max_remaining:
-        # On one 64-bit value xxhash64 is a bijection, so unconnected nodes never get the same name.
-        least_hash = F.min(F.least(F.xxhash64("node"), F.xxhash64("neighbour")))
-        renaming = materialize(_both_ways(edges).groupBy("node").agg(least_hash.alias("renamed")))
-        renamings.append(renaming)
-        edges = _undirected(_rename_and_turn(_rename_and_turn(edges, renaming), renaming))
+    return _contract(_undirected(links), depth=0)
+
 
-    # A component's label is the pass in which it became a single node, and its name then.
-    labels = materialize(_finish(edges).select("node", _label(len(renamings))))
-    for depth, renaming in reversed(list(enumerate(renamings))):
-        later = labels.withColumnRenamed("node", "renamed")
-        traced = salted_lookup(renaming, later, ["renamed"], spread_by=["node"], how="left")
-        component = F.coalesce("component", _label(depth))
-        labels = materialize(traced.select("node", component.alias("component")))
-    return labels
+def _contract(edges: DataFrame, depth: int) -> DataFrame:
+    """A component's label is the pass in which it becomes a single node, and its name then."""
+    # On one 64-bit value xxhash64 is a bijection, so unconnected nodes never get the same name.
+    least_hash = F.min(F.least(F.xxhash64("node"), F.xxhash64("neighbour")))
+    renaming = materialize(_both_ways(edges).groupBy("node").agg(least_hash.alias("renamed")))
+    label = F.struct(F.lit(depth).alias("depth"), "renamed")
+    remaining = _undirected(_rename_and_turn(_rename_and_turn(edges, renaming), renaming))
+    if remaining.isEmpty():
+        return renaming.select("node", label.alias("component"))
+    later = _contract(remaining, depth + 1).withColumnRenamed("node", "renamed")
+    traced = salted_lookup(renaming, later, ["renamed"], spread_by=["node"], how="left")
+    return materialize(traced.select("node", F.coalesce("component", label).alias("component")))
 
 
 def _undirected(edges: DataFrame) -> DataFrame:
@@ -60,28 +50,3 @@ def _rename_and_turn(edges: DataFrame, renaming: DataFrame) -> DataFrame:
     """Rename one end of each edge and swap the ends, so that two calls rename both."""
     renamed = salted_lookup(edges, renaming, ["node"], spread_by=["neighbour"])
     return renamed.select(F.col("neighbour").alias("node"), F.col("renamed").alias("neighbour"))
-
-
-def _finish(remainder: DataFrame) -> DataFrame:
-    """Rename every node of a graph of bounded size to the least node of its component."""
-
-    # Nested, so that it is shipped with the task and executors need not have this package.
-    def least_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack(batch.columns) for batch in batches]
-        if not pairs:
-            return
-        nodes, ends = np.unique(np.concatenate(pairs), return_inverse=True)
-        left, right = ends.reshape(-1, 2).T
-        root = np.arange(len(nodes))
-        while (left != right).any():
-            np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
-            while (root[root] != root).any():
-                root = root[root]
-            left, right = root[left], root[right]
-        yield pa.record_batch({"node": nodes, "renamed": nodes[root]})
-
-    return remainder.coalesce(1).mapInArrow(least_nodes, "node BIGINT, renamed BIGINT")
-
-
-def _label(depth: int) -> Column:
-    return F.struct(F.lit(depth).alias("depth"), "renamed").alias("component")

@@ -128,16 +128,15 @@ def test_as_of_join_equals_a_search_through_all_versions(spark, rows_per_task):
     assert_rows(joined.select("id", "product", "moment", "version.*"), expected)
 
 
-@pytest.mark.parametrize("max_remaining", [0, 40, 10_000])
-def test_components_of_a_chain_a_star_and_pairs(spark, max_remaining):
-    rng = random.Random(max_remaining)
+def test_components_of_a_chain_a_star_and_pairs(spark):
+    rng = random.Random(0)
     chain = rng.sample(range(-100, 0), 100)
     star = list(range(1000, 1100))
     pairs = [[2**63 - 1, -(2**63)], [0, 5], [6, 7]]
     links = [*zip(chain, chain[1:]), *((node, star[50]) for node in star), *pairs, (7, 6)]
     graph = frame(spark, "node BIGINT, neighbour BIGINT", links)
 
-    labels = connected_components(graph, max_remaining)
+    labels = connected_components(graph)
 
     groups = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")))
     assert_rows(groups.drop("component"), [(sorted(nodes),) for nodes in (chain, star, *pairs)])
