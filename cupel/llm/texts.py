@@ -32,6 +32,23 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
 
 
+def row_key() -> Column:
+    """What stands for a row in joins, even if ids are null or shared. It sorts by id, null last."""
+    doc_id = F.col("doc_id").cast("bigint")
+    fields = {"no_id": doc_id.isNull(), "doc_id": doc_id, "text_hash": F.xxhash64("text")}
+    return F.struct([value.alias(name) for name, value in fields.items()])
+
+
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Just each row's ``key`` and a ``text`` that is never null."""
+    return docs.select(row_key().alias("key"), text_or_empty().alias("text"))
+
+
+def spare_name(rows: DataFrame) -> str:
+    """A column name that the rows do not use."""
+    return "_" * max(map(len, rows.columns)) + "key"
+
+
 def held_out() -> Column:
     """Whether a document is in the fifth that no model learns from. One without an id is."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))
