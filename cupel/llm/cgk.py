@@ -1,4 +1,4 @@
-"""Edit distance between sequences of symbols: a hash that tends to survive edits, and the exact value.
+"""Edit distance between sequences: a hash that tends to survive edits, and the exact value.
 
 The embedding is that of Chakraborty, Goldenberg and Koucký (2016). A pointer walks along the
 sequence; each step writes out the symbol under it, and moves on or stays by a random bit of the

@@ -68,7 +68,7 @@ def format_chats(messages: DataFrame, tools: DataFrame, turns_per_part: int = 25
         F.size(F.array_remove("entries.is_call", False)).alias("n_calls"),
         problems.alias("problems"),
         (F.size(problems) == 0).alias("valid"),
-        F.concat(F.lit('{"messages":['), F.array_join("entries.json", ","), F.lit("]}")).alias("json"),
+        F.format_string('{"messages":[%s]}', F.array_join("entries.json", ",")).alias("json"),
     )
 
 
@@ -158,7 +158,9 @@ def _checked(calls: DataFrame, tools: DataFrame) -> DataFrame:
         }
     )
     malformed, unknown = F.isnull("value"), F.isnull("schema")
-    faults = _named(dependency_cycle=F.col("in_cycle"), unknown_tool=unknown, malformed_arguments=malformed)
+    faults = _named(
+        dependency_cycle=F.col("in_cycle"), unknown_tool=unknown, malformed_arguments=malformed
+    )
     breaches = F.when(~malformed & ~unknown, violations(F.col("value"), F.col("schema")))
     text = _json(
         arguments=F.col("value"),

@@ -9,7 +9,8 @@ them down:
    repeated until edited copies of the items themselves are found at the target recall.
 3. Each item that a window collides with is confirmed or dismissed by its exact edit distance.
 
-The benchmark is indexed and broadcast in shards of a measured size, one scan of the corpus for each.
+The benchmark is indexed in shards of a measured size, which travel with the tasks. Each takes one
+scan of the corpus and no shuffle.
 """
 
 from collections import defaultdict
@@ -76,7 +77,7 @@ def find_benchmark_copies(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, ``n_items`` and the least ``edit_distance``, if any."""
+    """Per row: ``doc_id``, ``contaminated``, ``n_items`` and the least ``edit_distance``."""
     found = (
         _matches(docs, benchmark, matching)
         .distinct()
@@ -100,7 +101,8 @@ def drop_contaminated(
 def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     if not 0 <= matching.max_edit_share < 1 or matching.min_words < 1:
         raise ValueError("max_edit_share must be from 0 to below 1, and min_words at least 1")
-    items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text")).distinct()
+    items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"))
+    items = items.distinct()
     shards = group_count(items, matching.shard_bytes)
     shard_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
     indexes = (ItemIndex(items.where(shard_of == n).toArrow(), matching) for n in range(shards))
@@ -162,7 +164,7 @@ class ItemIndex:
                 yield text, item, distance, end - cgk.best_match(pattern[::-1], backwards)[1], end
 
     def _candidates(self, symbols: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], list]:
-        """For each text and item, the starts of the windows that share a signature with the item."""
+        """For each text and item, the starts of the windows that share a signature with it."""
         found, at_once = defaultdict(list), WALKS_PER_CALL // self.repetitions
         for size, all_starts in self._possible_windows(symbols, offsets):
             walks, known, owners = self._tables[size]
@@ -176,8 +178,8 @@ class ItemIndex:
                 low = np.searchsorted(known, signatures)
                 hits = np.flatnonzero(known.take(low, mode="clip") == signatures)
                 counts = np.searchsorted(known, signatures[hits], "right") - low[hits]
-                pairs = np.repeat(hits // self.repetitions, counts), owners[ranges(low[hits], counts)]
-                for window, item in set(zip(*(side.tolist() for side in pairs))):
+                colliding = np.repeat(hits // self.repetitions, counts).tolist()
+                for window, item in set(zip(colliding, owners[ranges(low[hits], counts)].tolist())):
                     found[int(texts[window]), item].append(starts[window])
         return found
 

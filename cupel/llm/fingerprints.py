@@ -48,14 +48,17 @@ class MinHash:
             shifted = (F.shiftrightunsigned(ours.bitwiseXOR(theirs), n) for n in range(self.bits))
             return F.bit_count(reduce(_either, shifted).bitwiseAND(lowest_bits))
 
-        differing = F.aggregate(F.zip_with(left, right, differing_bins), F.lit(0), lambda a, b: a + b)
+        per_word = F.zip_with(left, right, differing_bins)
+        differing = F.aggregate(per_word, F.lit(0), lambda total, count: total + count)
         estimate = 1 - differing / (self.bins * (1 - 0.5**self.bits))
         return let(estimate, lambda value: F.when(value < 0, 0.0).otherwise(value))
 
     def _shingle_hashes(self, words: Column) -> Column:
         last = F.greatest(F.size(words) - self.shingle_words + 1, F.lit(1))
         starts = F.sequence(F.lit(1), last)
-        return F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, self.shingle_words)))
+        return F.transform(
+            starts, lambda start: F.xxhash64(F.slice(words, start, self.shingle_words))
+        )
 
     def _bin(self, value: Column) -> Column:
         """From 0, and rising with the signed hash."""
@@ -89,14 +92,14 @@ class MinHash:
         )
 
     def _packed(self, values: Column) -> Column:
-        per_word = 64 // self.bits
+        per_word, empty = 64 // self.bits, F.lit(0).cast("bigint")
 
         def push(word: Column, value: Column) -> Column:
             return _either(F.shiftleft(word, self.bits), value.bitwiseAND(2**self.bits - 1))
 
         return F.transform(
             F.sequence(F.lit(1), F.lit(self.bins), F.lit(per_word)),
-            lambda start: F.aggregate(F.slice(values, start, per_word), F.lit(0).cast("bigint"), push),
+            lambda start: F.aggregate(F.slice(values, start, per_word), empty, push),
         )
 
 

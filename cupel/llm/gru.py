@@ -45,7 +45,7 @@ def probabilities(network: ByteNetwork, lanes: np.ndarray) -> np.ndarray:
 
 
 def gradients(network: ByteNetwork, lanes: np.ndarray, classes: np.ndarray) -> ByteNetwork:
-    """Backpropagate through time the mean cross-entropy of all positions with their lane's class."""
+    """Backpropagate through time the mean cross-entropy of the bytes with their lane's class."""
     symbols, trace = _both_ways(lanes), []
     states = _states(network, symbols, trace)
     error = _classify(network, states)

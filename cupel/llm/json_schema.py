@@ -25,7 +25,9 @@ def violations(value: Column, schema: Column) -> Column:
     """What is wrong with a variant by a variant schema, as texts like ``$.a[0]: wrong_type``."""
 
     def state(nodes: Column, found: Column) -> Column:
-        return F.struct(nodes.cast(_NODES).alias("nodes"), found.cast("array<string>").alias("found"))
+        return F.struct(
+            nodes.cast(_NODES).alias("nodes"), found.cast("array<string>").alias("found")
+        )
 
     def next_level(before: Column, _: Column) -> Column:
         found = F.concat(before["found"], F.flatten(F.transform(before["nodes"], _own_violations)))
@@ -33,9 +35,8 @@ def violations(value: Column, schema: Column) -> Column:
 
     # One level more than the schema has objects is enough to reach its innermost rule.
     levels = F.split(F.to_json(schema), r"\{")
-    return F.aggregate(levels, state(F.array(_node(F.lit("$"), value, schema)), F.array()), next_level)[
-        "found"
-    ]
+    start = state(F.array(_node(F.lit("$"), value, schema)), F.array())
+    return F.aggregate(levels, start, next_level)["found"]
 
 
 def _node(path: Column, value: Column, schema: Column) -> Column:
@@ -55,32 +56,42 @@ def _json(value: Column) -> Column:
 
 
 def _type(value: Column) -> Column:
-    types = F.create_map(*(F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair))
+    types = F.create_map(
+        *(F.lit(part) for pair in _TYPE_BY_FIRST_CHARACTER.items() for part in pair)
+    )
     return F.coalesce(F.try_element_at(types, F.left(_json(value), F.lit(1))), F.lit("number"))
 
 
 def _own_violations(node: Column) -> Column:
     number, length = _value(node, "double"), F.length(_value(node, "string"))
-    allowed = F.coalesce(_rule(node, "type", "array<string>"), F.array(_rule(node, "type", "string")))
+    allowed = F.coalesce(
+        _rule(node, "type", "array<string>"), F.array(_rule(node, "type", "string"))
+    )
     choices = F.transform(_rule(node, "enum", "array<variant>"), _json)
 
+    def outside(value: Column, least: str, most: str) -> Column:
+        return (value < _rule(node, least, "double")) | (value > _rule(node, most, "double"))
+
     def broken_rules(kind: Column) -> Column:
         whole = (kind == "number") & (number % 1 == 0) & F.array_contains(allowed, "integer")
-        outside = (number < _rule(node, "minimum", "double")) | (number > _rule(node, "maximum", "double"))
-        misfit = (length < _rule(node, "minLength", "int")) | (length > _rule(node, "maxLength", "int"))
         broken = {
             "not_allowed": _json(node["schema"]) == "false",
             "wrong_type": ~(F.array_contains(allowed, kind) | whole),
             "not_in_enum": ~F.array_contains(choices, _json(node["value"])),
-            "out_of_range": (kind == "number") & outside,
-            "wrong_length": (kind == "string") & misfit,
+            "out_of_range": (kind == "number") & outside(number, "minimum", "maximum"),
+            "wrong_length": (kind == "string") & outside(length, "minLength", "maxLength"),
         }
-        texts = (F.when(test, F.concat(node["path"], F.lit(f": {name}"))) for name, test in broken.items())
+        texts = (
+            F.when(test, F.concat(node["path"], F.lit(f": {name}")))
+            for name, test in broken.items()
+        )
         return F.array_compact(F.array(*texts))
 
     present = F.map_keys(_value(node, "map<string, variant>"))
     absent = F.array_except(_rule(node, "required", "array<string>"), present)
-    missing = F.transform(absent, lambda name: F.format_string("%s.%s: missing", node["path"], name))
+    missing = F.transform(
+        absent, lambda name: F.format_string("%s.%s: missing", node["path"], name)
+    )
     return F.concat(let(_type(node["value"]), broken_rules), F.coalesce(missing, F.array()))
 
 

@@ -1,4 +1,4 @@
-"""What the licence scan looks for by default, as (label, text). Case and punctuation do not count."""
+"""What the licence scan looks for, as (label, text). Case and punctuation do not count."""
 
 # Phrases that name a family of licences.
 NAMES = (

@@ -183,7 +183,9 @@ def _chains(matches: list[_Chain]) -> list[_Chain]:
         for chain in reversed(chains):
             if match.start - chain.end > MAX_GAP_WORDS:
                 break
-            gain = min(match.covered, match.end - chain.end, match.template_end - chain.template_end)
+            gain = min(
+                match.covered, match.end - chain.end, match.template_end - chain.template_end
+            )
             close = match.template_start - chain.template_end <= MAX_GAP_WORDS
             if close and gain > 0 and chain.covered + gain > best.covered:
                 best = chain._replace(

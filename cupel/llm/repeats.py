@@ -1,32 +1,31 @@
 """Exact removal of passages that an earlier document already holds, by sharded suffix arrays.
 
-One suffix array of a whole corpus fits no task. But equal windows of text have the same *anchor*,
-the least hash among the short strings inside them, so the windows can be sharded by anchor without
-losing a match. Documents are dealt to blocks of a few megabytes, and then:
+One suffix array of a whole corpus fits no task. But windows of text can be sharded by their anchor
+without losing a match (see ``cupel.llm.anchors``). Documents are dealt to blocks, and then:
 
 1. Each block counts its anchors, and the counts are summed by shard. Most anchors occur once, and
    their windows need no more work.
-2. Each block cuts out a *segment*, a run of windows, for every anchor that is shared.
+2. Each block cuts out the segments of the anchors that are shared.
 3. Each shard sorts the suffixes of its segments. Neighbours with a long enough common prefix are
    the same window, which only the least ``doc_id`` keeps.
 4. The spans to remove return to their blocks.
 
-Texts are shuffled once, and the other messages travel as one row of arrays per sender and
-receiver. A passage in very many documents leaves each block once, and the windows of a crowded
-anchor are sharded one by one, so neither makes a hot shard.
+The whole texts are shuffled once. A passage in very many documents leaves each block once, and the
+windows of a crowded anchor are sharded one by one, so neither makes a hot shard.
 """
 
-from functools import partial
+import math
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.names import column
+from cupel.llm.anchors import NO_ID, Block, Segments, key_of
 from cupel.llm.arrays import (
     binary_array,
     binary_parts,
@@ -37,19 +36,18 @@ from cupel.llm.arrays import (
     starts_run,
     true_runs,
 )
+from cupel.llm.parcels import ADDRESS, receive, receive_strings, receiver_of, send
 from cupel.llm.suffix_array import common_prefixes, suffix_array
-from cupel.llm.texts import arrow_schema, group_count, text_or_empty
+from cupel.llm.texts import arrow_schema, corpus_bytes, text_or_empty
 
-NO_ID = np.iinfo(np.int64).max
-HASH_BYTES = 1 << 15
+# Anchors are independent, so a shard sorts a few at a time, as many as fit the CPU's cache.
 SORT_BYTES = 1 << 18
-_MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-_COUNTS = "receiver INT, sender INT, anchor ARRAY<INT>, copies ARRAY<SMALLINT>"
-_SHARED = "receiver INT, sender INT, anchor ARRAY<INT>, crowded ARRAY<BOOLEAN>"
-_SEGMENTS = """receiver INT, sender INT, anchor ARRAY<SMALLINT>, doc_id ARRAY<BIGINT>,
-    start ARRAY<INT>, length ARRAY<INT>, settled ARRAY<BOOLEAN>, bytes BINARY"""
-_SPANS = "receiver INT, sender INT, start ARRAY<INT>, length ARRAY<INT>"
+_COUNTS = f"{ADDRESS}, anchor ARRAY<INT>, copies ARRAY<SMALLINT>"
+_SHARED = f"{ADDRESS}, anchor ARRAY<INT>, crowded ARRAY<BOOLEAN>"
+_SEGMENTS = f"""{ADDRESS}, anchor ARRAY<SMALLINT>, doc_id ARRAY<BIGINT>,
+    start ARRAY<INT>, length ARRAY<INT>, settled ARRAY<BOOLEAN>, text BINARY"""
+_SPANS = f"{ADDRESS}, start ARRAY<INT>, length ARRAY<INT>"
 _RESULT = "n_bytes BIGINT, spans ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY"
 
 
@@ -66,7 +64,8 @@ def find_repeats(
 
     A byte goes if it lies in a string of ``min_bytes`` that a document with a smaller id holds too.
     Strings are judged on the input, and spans are maximal, half-open and counted in UTF-8 bytes.
-    ``block_bytes`` and ``crowd``, the most segments of one anchor in a shard, only share out work.
+    ``block_bytes``, the least size of a block, and ``crowd``, the most segments of one anchor in a
+    shard, only share out the work.
 
     Null text is empty. Rows with the same id, repeated ones too, remove nothing from each other,
     and a null id comes after all others. A very long text makes its block that much larger. An
@@ -88,13 +87,13 @@ def remove_repeats(
     found = _with_repeats(docs, min_bytes, block_bytes, crowd, whole_characters=True)
     was_cut, text = F.size("spans") > 0, F.col("kept").cast("string")
 
-    def restored(place: int, name: str):
+    def restored(place: int, name: str) -> Column:
         before = F.col("others")[f"c{place}"]
-        changed = {
-            "text": F.when(before.isNotNull(), text),
-            "n_chars": F.when(was_cut, F.length(text).cast(docs.dtypes[place][1])),
-        }
-        return F.coalesce(changed[name], before) if name in changed else before
+        if name == "text":
+            return F.when(before.isNotNull(), text)
+        if name == "n_chars":
+            return F.when(was_cut, F.length(text).cast(docs.dtypes[place][1])).otherwise(before)
+        return before
 
     columns = [restored(place, name.lower()).alias(name) for place, name in enumerate(docs.columns)]
     return found.where(~was_cut | (F.length("kept") > 0)).select(columns)
@@ -103,177 +102,129 @@ def remove_repeats(
 def _with_repeats(
     docs: DataFrame, window: int, block_bytes: int, crowd: int, whole_characters: bool = False
 ) -> DataFrame:
-    if window < 8 or not 0 < crowd < 2**15 - 1:
-        raise ValueError("min_bytes must be at least 8, and crowd between 1 and 32766")
-    layout = _Layout(window, group_count(docs, block_bytes), crowd)
-    # The other columns ride along under neutral names; of the text, only whether it was null.
-    others = [
-        (F.left("text", F.lit(0)) if name.lower() == "text" else column(name)).alias(f"c{place}")
-        for place, name in enumerate(docs.columns)
-    ]
-    dealt = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(layout.shards)).cast("int").alias("block"),
-        F.col("doc_id").cast("bigint"),
-        text_or_empty().alias("text"),
-        F.struct(others).alias("others"),
-    )
-
-    def blocks():
+    if not (8 <= window < 2**15 and 0 < crowd < 2**15 - 1):
+        raise ValueError("min_bytes must be between 8 and 32767, and crowd between 1 and 32766")
+    # A shard may hear from every block, so from some size on both grow as a square root.
+    size = corpus_bytes(docs)
+    layout = _Layout(window, max(1, math.ceil(min(size / block_bytes, size**0.5 / 8))), crowd)
+    dealt = _dealt(docs, layout.shards)
+
+    def blocks() -> GroupedData:
         # Every use asks for the same columns, so Spark reuses one shuffle for all three.
         return dealt.toDF(*dealt.columns).groupBy("block")
 
-    def step(grouped, work, columns: str):
-        task = partial(work, layout, arrow_schema(columns))
-        return grouped.applyInArrow(lambda rows: task(rows), columns).groupBy("receiver")
-
-    shared = step(step(blocks(), _count_anchors, _COUNTS), _find_shared, _SHARED)
-    cut = partial(_cut_segments, layout, arrow_schema(_SEGMENTS))
-    segments = blocks().cogroup(shared).applyInArrow(lambda rows, mail: cut(rows, mail), _SEGMENTS)
-    spans = step(segments.groupBy("receiver"), _match_segments, _SPANS)
+    def step(work, columns: str, groups: GroupedData, mail: GroupedData | None = None):
+        schema = arrow_schema(columns)
+        if mail is None:
+            sent = groups.applyInArrow(lambda rows: send(schema, *work(layout, rows)), columns)
+        else:
+            both = groups.cogroup(mail)
+            sent = both.applyInArrow(lambda a, b: send(schema, *work(layout, a, b)), columns)
+        return sent.groupBy("receiver")
+
+    def finish(rows: pa.Table, mail: pa.Table) -> pa.Table:
+        return _apply_spans(Block(rows, window, layout.shards), mail, whole_characters)
+
+    counts = step(_count_anchors, _COUNTS, blocks())
+    shared = step(_find_shared, _SHARED, counts)
+    segments = step(_cut_segments, _SEGMENTS, blocks(), shared)
+    spans = step(_match_segments, _SPANS, segments)
     result = StructType([*dealt.select("doc_id", "others").schema, *StructType.fromDDL(_RESULT)])
-    return (
-        blocks()
-        .cogroup(spans)
-        .applyInArrow(lambda rows, mail: _apply_spans(rows, mail, whole_characters), result)
-    )
+    return blocks().cogroup(spans).applyInArrow(finish, result)
 
 
-class _Block:
-    """A block's texts end to end, in an order that every pass and every retry finds again."""
-
-    def __init__(self, rows: pa.Table):
-        self.number = rows["block"][0].as_py()
-        self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.doc_ids = self.rows["doc_id"].fill_null(NO_ID).to_numpy()
-        self.data, self.offsets = binary_parts(self.rows["text"].combine_chunks())
-        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
-        self._words = np.ndarray(len(self.data), "<u8", padded, strides=1)
-
-    def row_of(self, places: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.offsets, places, side="right") - 1
-
-    def keys(self, places: np.ndarray, length: int, shards: int) -> np.ndarray:
-        """For the strings at these places, a shard in the high half and a hash in the low half."""
-        hashes = np.zeros(len(places), np.uint64)
-        for skip in (*range(0, length - 8, 8), length - 8):
-            hashes = (hashes ^ self._words[places + skip]) * _MIXER
-            hashes ^= hashes >> np.uint64(29)
-        shard = (hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-        return _key(shard, hashes)
-
-    def segments(self, layout: _Layout) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Start, number of windows and anchor key of each run of windows with one anchor."""
-        anchor_bytes = max(8, layout.window // 16 * 8)
-        count = len(self.data) - layout.window + 1
-        starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
-        for first in range(0, count, HASH_BYTES):
-            last = min(first + HASH_BYTES, count)
-            least = _least_hashes(self._words[first : last + layout.window - 8], anchor_bytes, layout)
-            opens = starts_run(least)
-            low, high = np.searchsorted(self.offsets, [first, last])
-            opens[self.offsets[low:high] - first] = True
-            places = np.flatnonzero(opens)
-            starts.append(first + places)
-            anchors.append(first + least[places].astype(np.uint16).astype(np.int64))
-        starts, anchors = np.concatenate(starts), np.concatenate(anchors)
-        in_text = self.offsets[self.row_of(starts) + 1] - layout.window + 1 - starts
-        windows = np.minimum(np.diff(starts, append=count), in_text)
-        whole = windows > 0
-        return starts[whole], windows[whole], self.keys(anchors[whole], anchor_bytes, layout.shards)
-
-
-def _least_hashes(words: np.ndarray, anchor_bytes: int, layout: _Layout) -> np.ndarray:
-    """For each window, the least hash of its short strings, with its place in the low 16 bits."""
-    words = words.copy()
-    count = len(words) - anchor_bytes + 8
-    least = np.zeros(count, np.uint64)
-    for skip in range(0, anchor_bytes, 8):
-        least ^= words[skip : skip + count]
-        least *= _MIXER
-    least &= ~np.uint64(0xFFFF)
-    least |= np.arange(count, dtype=np.uint64)
-    covered, wanted = 1, layout.window - anchor_bytes + 1
-    while covered < wanted:
-        shift = min(covered, wanted - covered)
-        least, covered = np.minimum(least[:-shift], least[shift:]), covered + shift
-    return least
+def _dealt(docs: DataFrame, blocks: int) -> DataFrame:
+    """The ``others`` ride along under neutral names; of the text, only whether it was null."""
+    stub = F.left("text", F.lit(0))
+    others = [stub if name.lower() == "text" else column(name) for name in docs.columns]
+    return docs.select(
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
+        F.col("doc_id").cast("bigint"),
+        text_or_empty().alias("text"),
+        F.struct([value.alias(f"c{place}") for place, value in enumerate(others)]).alias("others"),
+    )
 
 
-def _count_anchors(layout: _Layout, schema: pa.Schema, rows: pa.Table) -> pa.Table:
-    block = _Block(rows)
-    keys, copies = np.unique(block.segments(layout)[2], return_counts=True)
+def _count_anchors(layout: _Layout, rows: pa.Table) -> tuple:
+    block = Block(rows, layout.window, layout.shards)
+    keys, copies = np.unique(block.segments().keys, return_counts=True)
     copies = np.minimum(copies, layout.crowd + 1)
-    return _send(schema, block.number, keys >> 32, keys.astype(np.int32), copies.astype(np.int16))
+    return block.number, keys >> 32, keys.astype(np.int32), copies.astype(np.int16)
 
 
-def _find_shared(layout: _Layout, schema: pa.Schema, mail: pa.Table) -> pa.Table:
-    blocks, anchors, copies = _receive(mail, "anchor", "copies")
+def _find_shared(layout: _Layout, mail: pa.Table) -> tuple:
+    blocks, anchors, copies = receive(mail, "anchor", "copies")
     numbers = np.unique(anchors, return_inverse=True)[1]
     totals = np.bincount(numbers, copies)[numbers]
-    shared, shard = totals > 1, mail["receiver"][0].as_py()
-    return _send(schema, shard, blocks[shared], anchors[shared], totals[shared] > layout.crowd)
-
-
-def _cut_segments(layout: _Layout, schema: pa.Schema, rows: pa.Table, mail: pa.Table) -> pa.Table:
-    if not len(mail):
-        return schema.empty_table()
-    block = _Block(rows)
-    starts, windows, keys = block.segments(layout)
-    shards, anchors, crowded = _receive(mail, "anchor", "crowded")
-    known = pc.index_in(keys, value_set=pa.array(_key(shards, anchors))).fill_null(-1).to_numpy()
-
-    split = crowded[known]
-    parts = np.where(split, windows, 1) * (known >= 0)
-    starts, keys, split = ranges(starts, parts), np.repeat(keys, parts), np.repeat(split, parts)
-    lengths = np.where(split, 1, np.repeat(windows, parts)) + layout.window - 1
-    keys[split] = block.keys(starts[split], layout.window, layout.shards)
-    doc_ids = block.doc_ids[block.row_of(starts)]
-
-    # A block sends a segment only for its first holder; for the others, just the span to remove.
-    segments = _substrings(block.data, starts, lengths)
-    numbers = segments.dictionary_encode().indices.to_numpy()
-    later = doc_ids > _least_per_number(numbers, doc_ids)[numbers]
-    gap = block.row_of(starts[later])
-    low, high = merge_spans(starts[later] + gap, starts[later] + lengths[later] + gap)
-    spans = low - gap[np.searchsorted(starts[later] + gap, low)]
-
-    sent = np.flatnonzero(~later)
-    keys = np.concatenate([keys[sent], _key((spans + block.number) % layout.shards, spans)])
-    return _send(
-        schema,
+    shared = totals > 1
+    return receiver_of(mail), blocks[shared], anchors[shared], totals[shared] > layout.crowd
+
+
+def _cut_segments(layout: _Layout, rows: pa.Table, mail: pa.Table) -> tuple:
+    """Only a segment's first holder in the block sends its text.
+
+    For later holders the matter is *settled*, and just the span makes the round trip.
+    """
+    block = Block(rows, layout.window, layout.shards)
+    shards, anchors, crowded = receive(mail, "anchor", "crowded")
+    keys, segments = key_of(shards, anchors), block.segments()
+
+    firsts, later = _split_off_later_holders(block, segments.where(_among(segments.keys, keys)))
+    is_crowded = _among(firsts.keys, keys[crowded])
+    windows = block.single_windows(firsts.where(is_crowded))
+    first_windows, later_windows = _split_off_later_holders(block, windows)
+
+    unsettled = firsts.where(~is_crowded).followed_by(first_windows)
+    settled = _joined_spans(block, later.followed_by(later_windows), layout.shards)
+    starts, lengths, keys = unsettled.followed_by(settled)
+    no_texts = pa.array([b""] * len(settled.starts), pa.large_binary())
+    return (
         block.number,
         keys >> 32,
         keys.astype(np.int16),
-        np.concatenate([doc_ids[sent], np.zeros_like(spans)]),
-        np.concatenate([starts[sent], spans]).astype(np.int32),
-        np.concatenate([lengths[sent], high - low]).astype(np.int32),
-        np.arange(len(keys)) >= len(sent),
-        pa.concat_arrays([segments.take(sent), pa.array([b""] * len(spans), segments.type)]),
+        block.doc_ids[block.row_of(starts)],
+        starts.astype(np.int32),
+        lengths.astype(np.int32),
+        np.arange(len(keys)) >= len(unsettled.keys),
+        pa.concat_arrays([block.texts(unsettled), no_texts]),
     )
 
 
-def _match_segments(layout: _Layout, schema: pa.Schema, mail: pa.Table) -> pa.Table:
-    columns = _receive(mail, "anchor", "doc_id", "start", "length", "settled")
+def _split_off_later_holders(block: Block, segments: Segments) -> tuple[Segments, Segments]:
+    numbers = block.texts(segments).dictionary_encode().indices.to_numpy()
+    doc_ids = block.doc_ids[block.row_of(segments.starts)]
+    later = doc_ids > _least_per_number(numbers, doc_ids)[numbers]
+    return segments.where(~later), segments.where(later)
+
+
+def _joined_spans(block: Block, segments: Segments, shards: int) -> Segments:
+    """The union of the segments within each text, spread over all shards."""
+    # One place between the texts keeps the spans of neighbours apart.
+    spaced = segments.starts + block.row_of(segments.starts)
+    low, high = merge_spans(spaced, spaced + segments.lengths)
+    starts = low - np.searchsorted(block.offsets + np.arange(len(block.offsets)), low, "right") + 1
+    return Segments(starts, high - low, key_of((starts + block.number) % shards, starts))
+
+
+def _match_segments(layout: _Layout, mail: pa.Table) -> tuple:
+    columns = receive(mail, "anchor", "doc_id", "start", "length", "settled")
     blocks, anchors, doc_ids, starts, lengths, settled = columns
-    data, _ = binary_parts(mail["bytes"].combine_chunks())
-    segments = binary_array(data, offsets_of(lengths * ~settled))
+    texts = receive_strings(mail, "text", lengths * ~settled)
     found = [(blocks[settled], starts[settled], lengths[settled])]
 
-    # Anchors are independent, so a few at a time make a suffix array that fits the CPU's cache.
     order = np.flatnonzero(~settled)
     order = order[np.argsort(anchors[order], kind="stable")]
     bounds = np.append(np.flatnonzero(starts_run(anchors[order])), len(order))
     for some in slices_by_weight(np.diff(offsets_of(lengths[order])[bounds]), SORT_BYTES):
         rows = order[bounds[some.start] : bounds[some.stop]]
-        hit, skip, length = _repeated_spans(segments.take(rows), doc_ids[rows], layout.window)
+        hit, skip, length = _repeated_spans(texts.take(rows), doc_ids[rows], layout.window)
         found.append((blocks[rows[hit]], starts[rows[hit]] + skip, length))
-    columns = (np.concatenate(parts).astype(np.int32) for parts in zip(*found))
-    return _send(schema, mail["receiver"][0].as_py(), *columns)
+    return receiver_of(mail), *(np.concatenate(parts).astype(np.int32) for parts in zip(*found))
 
 
-def _repeated_spans(segments: pa.Array, doc_ids: np.ndarray, window: int):
+def _repeated_spans(texts: pa.Array, doc_ids: np.ndarray, window: int) -> tuple:
     """Segment, offset and length of each run of windows that a smaller id holds as well."""
-    encoded = segments.dictionary_encode()
+    encoded = texts.dictionary_encode()
     numbers = encoded.indices.to_numpy()
     data, offsets = binary_parts(encoded.dictionary)
     # UTF-8 has no byte 255, so adding one frees the zero that ends a string.
@@ -297,26 +248,19 @@ def _repeated_spans(segments: pa.Array, doc_ids: np.ndarray, window: int):
     return segment, low - bounds[segment], high - low + window - 1
 
 
-def _apply_spans(rows: pa.Table, mail: pa.Table, whole_characters: bool) -> pa.Table:
-    block = _Block(rows)
-    _, starts, lengths = _receive(mail, "start", "length")
-    owner = block.row_of(starts)
-    # One byte between the texts keeps the spans of neighbours from merging.
-    spaced = np.insert(block.data, block.offsets[1:], 0)
-    offsets = block.offsets + np.arange(len(block.offsets))
-    low, high = starts + owner, starts + lengths + owner
-    for _ in range(3 if whole_characters else 0):
-        low -= (spaced[low] >> 6 == 2) & (low > offsets[owner])
-        high += spaced[high] >> 6 == 2
-    low, high = merge_spans(low, high)
-
-    bounds = np.searchsorted(low, offsets)
-    owner = np.repeat(np.arange(len(rows)), np.diff(bounds))
-    spans = pa.StructArray.from_arrays([low - offsets[owner], high - offsets[owner]], ["start", "end"])
-    pieces = np.diff(np.column_stack([low - owner, high - owner]).ravel(), prepend=0)
-    pieces = np.append(pieces, len(block.data) - pieces.sum())
+def _apply_spans(block: Block, mail: pa.Table, whole_characters: bool) -> pa.Table:
+    _, starts, lengths = receive(mail, "start", "length")
+    if whole_characters:
+        starts, lengths = _widened_to_characters(block, starts, lengths)
+    starts, lengths, _ = _joined_spans(block, Segments(starts, lengths, starts), shards=1)
+
+    in_text = starts - block.offsets[block.row_of(starts)]
+    spans = pa.StructArray.from_arrays([in_text, in_text + lengths], ["start", "end"])
+    bounds = np.searchsorted(starts, block.offsets)
+    cuts = np.column_stack([starts, starts + lengths]).ravel()
+    pieces = np.diff(cuts, prepend=0, append=len(block.data))
     kept = block.data[np.repeat(np.arange(len(pieces)) % 2 == 0, pieces)]
-    kept = binary_array(kept, block.offsets - offsets_of(high - low)[bounds])
+    kept = binary_array(kept, block.offsets - offsets_of(lengths)[bounds])
     return pa.table(
         {
             "doc_id": block.rows["doc_id"],
@@ -328,42 +272,20 @@ def _apply_spans(rows: pa.Table, mail: pa.Table, whole_characters: bool) -> pa.T
     )
 
 
-def _key(shards: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    return shards.astype(np.int64) << 32 | hashes.astype(np.uint32)
+def _widened_to_characters(block: Block, starts: np.ndarray, lengths: np.ndarray) -> tuple:
+    inside_character = np.append(block.data >> 6 == 0b10, False)
+    inside_character[block.offsets] = False
+    ends = starts + lengths
+    for _ in range(3):
+        starts, ends = starts - inside_character[starts], ends + inside_character[ends]
+    return starts, ends - starts
 
 
-def _substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    longest = int(lengths.max())
-    padded = np.concatenate([data, np.zeros(longest, np.uint8)])
-    rows = np.lib.stride_tricks.sliding_window_view(padded, longest)[starts]
-    # Every second piece is the surplus between one string's end and the next one's start.
-    cuts = offsets_of(np.column_stack([lengths, longest - lengths]).ravel())
-    return binary_array(rows.ravel(), cuts).take(np.arange(0, 2 * len(starts), 2))
+def _among(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return np.asarray(pc.is_in(keys, value_set=pa.array(wanted)))
 
 
 def _least_per_number(numbers: np.ndarray, values: np.ndarray) -> np.ndarray:
-    least = np.full(numbers.max() + 1, NO_ID)
+    least = np.full(numbers.max(initial=-1) + 1, NO_ID)
     np.minimum.at(least, numbers, values)
     return least
-
-
-def _send(schema: pa.Schema, sender: int, receivers: np.ndarray, *columns) -> pa.Table:
-    """One row per receiver, with its share of each column as an array, or of strings as bytes."""
-    order = np.argsort(receivers, kind="stable")
-    bounds = np.append(np.flatnonzero(starts_run(receivers[order])), len(order))
-    receivers = receivers[order[bounds[:-1]]].astype(np.int32)
-
-    def share(values):
-        if isinstance(values, np.ndarray):
-            return pa.ListArray.from_arrays(bounds.astype(np.int32), values[order])
-        data, offsets = binary_parts(values.take(order))
-        return binary_array(data, offsets[bounds])
-
-    return pa.table([receivers, np.full_like(receivers, sender), *map(share, columns)], schema=schema)
-
-
-def _receive(mail: pa.Table, *names: str) -> list[np.ndarray]:
-    """The sender of each value, then the named arrays of all rows end to end."""
-    counts = pc.list_value_length(mail[names[0]]).to_numpy()
-    values = (pc.list_flatten(mail[name]).to_numpy() for name in names)
-    return [np.repeat(mail["sender"].to_numpy(), counts), *values]

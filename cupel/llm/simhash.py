@@ -42,7 +42,8 @@ def simhash(text: bytes, shingle_words: int = 3) -> int:
     shingle is one shingle, and a text without words has the fingerprint zero.
     """
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
+    shifted = [words[skip:] for skip in range(min(shingle_words, len(words)))]
+    shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), "<u8")
     votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, bk_tree.BITS).sum(0, dtype=np.uint32)
     return int.from_bytes(np.packbits(votes > len(hashes) // 2), "little", signed=True)
@@ -115,7 +116,9 @@ def _groups(prints: DataFrame, radius: int, max_tree: int) -> DataFrame:
     """Per fingerprint, the least key of its own rows and of its whole group."""
     distinct = prints.groupBy("fingerprint").agg(F.min("key").alias("own_first"))
     labels = connected_components(near_links(distinct, radius, max_tree))
-    labelled = materialize(distinct.join(labels.toDF("fingerprint", "component"), "fingerprint", "left"))
+    labelled = materialize(
+        distinct.join(labels.toDF("fingerprint", "component"), "fingerprint", "left")
+    )
     linked, alone = (labelled.where(F.isnull("component") == flag) for flag in (False, True))
     firsts = linked.groupBy("component").agg(F.min("own_first").alias("first"))
     grouped = salted_lookup(linked, firsts, ["component"], ["fingerprint"])
@@ -163,10 +166,12 @@ def _build_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _probe_trees(radius: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        links = []
-        for some in slices_by_weight(_sizes(batch["nodes"]) * _sizes(batch["probes"]), VISITS_PER_SEARCH):
+        links, most_visits = [], _sizes(batch["nodes"]) * _sizes(batch["probes"])
+        for some in slices_by_weight(most_visits, VISITS_PER_SEARCH):
             rows = batch[some]
-            nodes, parents, distances = (_values(rows[c]) for c in ("nodes", "parents", "distances"))
+            nodes, parents, distances = (
+                _values(rows[c]) for c in ("nodes", "parents", "distances")
+            )
             forest = bk_tree.Forest(nodes, offsets_of(_sizes(rows["nodes"])), parents, distances)
             trees = np.repeat(np.arange(len(rows)), _sizes(rows["probes"]))
             links.append(_stars(*bk_tree.search(forest, _values(rows["probes"]), trees, radius)))

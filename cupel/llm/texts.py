@@ -15,11 +15,12 @@ from pyspark.sql.types import StructType
 from cupel.llm.arrays import binary_array, binary_parts, offsets_of, slices_by_weight, true_runs
 
 BLOCK_BYTES = 1 << 20
+BYTES_PER_ROW = 64
 FOLDS = 5
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII; A-Z count as a-z.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-WORD_BYTES = b"".join(b if WORD.match(b) else b" " for b in (bytes([n]).lower() for n in range(256)))
+WORD_BYTES = re.sub(rb"(?s)(?!%s)." % WORD.pattern, b" ", bytes(range(256)).lower())
 
 
 def text_or_empty() -> Column:
@@ -54,10 +55,15 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0, F.lit(True))
 
 
-def group_count(docs: DataFrame, bytes_per_group: int, bytes_per_row: int = 64) -> int:
-    """Measure the corpus, and return how many groups of about this size it makes."""
-    size = docs.agg(F.sum(F.octet_length(text_or_empty()).cast("bigint") + bytes_per_row))
-    return max(1, math.ceil((size.first()[0] or 0) / bytes_per_group))
+def corpus_bytes(docs: DataFrame) -> int:
+    """Measure the texts, with an allowance for each row so that empty ones count too."""
+    size = F.octet_length(text_or_empty()).cast("bigint") + BYTES_PER_ROW
+    return docs.agg(F.sum(size)).first()[0] or 0
+
+
+def group_count(docs: DataFrame, bytes_per_group: int) -> int:
+    """How many groups of about this size the corpus makes."""
+    return max(1, math.ceil(corpus_bytes(docs) / bytes_per_group))
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

@@ -56,7 +56,9 @@ def features(
     """Each feature's value for every text, over the whole text."""
     words = undisguised_words(texts)
     lists = {name: list(_spellings(listed)) for name, listed in LEXICONS.items()}
-    places = _places(words, lists | {"learned": learned_words, "you": SECOND_PERSON.encode().split()})
+    places = _places(
+        words, lists | {"learned": learned_words, "you": SECOND_PERSON.encode().split()}
+    )
     has_stem = pc.is_in(stems(words), value_set=pa.array(learned_stems, pa.large_binary()))
     places["learned"] = np.union1d(places["learned"], np.flatnonzero(has_stem))
     you = places.pop("you")
@@ -73,7 +75,6 @@ def features(
 
     closeness = _closeness(hits, you, words)
     passage_ends = np.minimum(hits + PASSAGE_WORDS, words.first[owners + 1])
-    single = words.lengths == 1
     return {
         "words": np.diff(words.first),
         **{f"{name}_density": count(found) / sizes for name, found in places.items()},
@@ -83,7 +84,7 @@ def features(
         "second_person_density": count(you) / sizes,
         "second_person_closeness": greatest(closeness),
         "addressed_hits": count(hits[closeness >= 1 / NEAR_WORDS]),
-        "spaced_letter_rate": count(np.flatnonzero(single[2:] & single[1:-1] & single[:-2] & _inner(words))) / sizes,
+        "spaced_letter_rate": count(_spaced_letters(words)) / sizes,
         **_byte_rates(words),
     }
 
@@ -115,11 +116,11 @@ def _closeness(hits: np.ndarray, you: np.ndarray, words: Words) -> np.ndarray:
     return (same_text / np.maximum(abs(around - hits), 1)).max(0)
 
 
-def _inner(words: Words) -> np.ndarray:
-    """Whether each word but the block's last two is followed by two more of the same text."""
-    inner = np.ones(len(words) + 2, bool)
-    inner[words.first] = inner[words.first + 1] = False
-    return inner[2 : len(words)]
+def _spaced_letters(words: Words) -> np.ndarray:
+    """The words of one letter that two more follow in the same text."""
+    single = words.lengths == 1
+    starts = np.flatnonzero(single[:-2] & single[1:-1] & single[2:])
+    return starts[words.text_of(starts) == words.text_of(starts + 2)]
 
 
 def _byte_rates(words: Words) -> dict[str, np.ndarray]:

@@ -77,7 +77,9 @@ def fit_toxicity_model(
         def describe(block: pa.RecordBatch):
             return block["example"], block["toxic"], list(model.feature_rows(block["text"]))
 
-        described = map_blocks(examples, describe, "example BIGINT, toxic BOOLEAN, row ARRAY<DOUBLE>")
+        described = map_blocks(
+            examples, describe, "example BIGINT, toxic BOOLEAN, row ARRAY<DOUBLE>"
+        )
         sample = described.orderBy("example").limit(max_training_rows).toArrow()
 
     rows = sample["row"].combine_chunks().flatten().to_numpy().reshape(len(sample), -1)

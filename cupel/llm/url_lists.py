@@ -3,7 +3,7 @@
 Domains change hands, so today's list is wrong about old captures. The list is therefore a log of
 dated *entries* with the columns:
 
-* ``pattern``: a host, which covers its subdomains, and optionally a path, which covers all below it;
+* ``pattern``: a host, which covers its subdomains, and optionally a path, with all below it;
 * ``action``: ``block``, ``allow``, or ``remove`` to take the pattern off the list;
 * ``category``: the reason, such as ``gambling``;
 * ``listed_on``: the date, in UTC, from whose start the entry holds until the pattern's next one.
@@ -20,7 +20,7 @@ ACTIONS = ("remove", "allow", "block")
 SECONDS_PER_DAY = 24 * 60 * 60
 
 # Scheme, user and port are optional, and are skipped; the groups are host and path.
-_URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
+_URL = r"^\s*(?:(?:\w[\w+.-]*+:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:\s]*)[^/?#]*([^?#]*)"
 _ADDRESS = ["labels", "segments", "day"]
 
 
@@ -87,14 +87,16 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _verdicts(addresses: DataFrame, intervals: DataFrame) -> DataFrame:
-    """The as-of join. A pattern's intervals travel as one row, so its history multiplies no rows."""
+    """The as-of join. A pattern's intervals travel as one row, so they multiply no rows."""
     timelines = intervals.groupBy("pattern").agg(F.collect_list(F.struct("*")).alias("timeline"))
     patterns = (
         addresses.where(F.size("labels") > 0)
         .withColumn("host_depth", F.explode(F.sequence(F.lit(1), F.size("labels"))))
         .withColumn("path_depth", F.explode(F.sequence(F.lit(0), F.size("segments"))))
         .withColumn(
-            "pattern", _pattern(F.slice("labels", 1, "host_depth"), F.slice("segments", 1, "path_depth"))
+            "pattern", _pattern(
+                F.slice("labels", 1, "host_depth"), F.slice("segments", 1, "path_depth")
+            )
         )
     )
 

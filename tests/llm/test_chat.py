@@ -13,7 +13,8 @@ from cupel.llm.json_schema import violations
 from tests.llm.corpus import with_clashing_columns
 from tests.support import assert_rows, frame, physical_plan, rows_of
 
-LOG = f"conv_id BIGINT, turn BIGINT, role STRING, text STRING, tool_calls {TOOL_CALLS}, tool_call_id STRING"
+LOG = f"""conv_id BIGINT, turn BIGINT, role STRING, text STRING,
+    tool_calls {TOOL_CALLS}, tool_call_id STRING"""
 SCHEMA = {
     "type": "object",
     "required": ["n"],
@@ -53,8 +54,12 @@ def test_arguments_are_checked_at_every_depth(spark):
         '{"other": null}': ["$.n: missing", "$.other: not_allowed"],
         '{"n": "10", "note": true}': ["$.n: wrong_type", "$.note: wrong_type"],
         '{"n": null}': ["$.n: wrong_type"],
-        '{"n": 9.5, "note": "long"}': ["$.n: wrong_type", "$.n: out_of_range", "$.note: wrong_length"],
-        '{"n": 0, "deep": [{}, {"unit": "1"}]}': ["$.deep[0].unit: missing", "$.deep[1].unit: not_in_enum"],
+        '{"n": 9.5, "note": "long"}': [
+            "$.n: wrong_type", "$.n: out_of_range", "$.note: wrong_length"
+        ],
+        '{"n": 0, "deep": [{}, {"unit": "1"}]}': [
+            "$.deep[0].unit: missing", "$.deep[1].unit: not_in_enum"
+        ],
     }
     found = violations(F.parse_json("value"), F.parse_json(F.lit(json.dumps(SCHEMA))))
 
@@ -67,7 +72,9 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark, tools, n
         graph = {f"c{n}": [f"c{m}" for m in range(n) if rng.random() < 0.3] for n in range(7)}
         listed, arrivals = rng.sample(list(graph), 7), dict(zip(graph, rng.sample(range(3, 20), 7)))
         arguments = ' {"n": 1, "any": {"z": [1.50, "é\\n"], "a": null}} '
-        log += [(conv_id, 0, "user", 'Say "hi"', None, None), (conv_id, 2, "user", None, None, None)]
+        log += [
+            (conv_id, 0, "user", 'Say "hi"', None, None), (conv_id, 2, "user", None, None, None)
+        ]
         log += [calling(conv_id, 1, *(call(c, *graph[c], arguments=arguments) for c in listed))]
         log += [result(conv_id, turn, c) for c, turn in arrivals.items()]
 
@@ -76,7 +83,12 @@ def test_calls_follow_their_dependencies_and_results_their_calls(spark, tools, n
         while ready := sorted(sorter.get_ready(), key=listed.index):
             sorter.done(*ready)
             for c in ready:
-                made = {"role": "tool_call", "id": c, "name": "count", "arguments": json.loads(arguments)}
+                made = {
+                    "role": "tool_call",
+                    "id": c,
+                    "name": "count",
+                    "arguments": json.loads(arguments),
+                }
                 entries.append(made | ({"depends_on": graph[c]} if graph[c] else {}))
                 entries.append({"role": "tool", "tool_call_id": c, "content": f"at {arrivals[c]}"})
         transcript = {"messages": [*entries, {"role": "user", "content": ""}]}
@@ -97,13 +109,33 @@ def test_every_fault_is_named_and_nothing_is_dropped(spark, tools):
         "a malformed_arguments": call("a", arguments='{"n": '),
         "a $.n: missing": call("a", arguments=None),
     }
-    log = [row for n, made in enumerate(answered.values()) for row in (calling(n, 0, made), result(n, 1, "a"))]
-    log += [calling(10, 0, call("a")), result(11, 0, "a"), result(12, 0, "a"), calling(12, 1, call("a"))]
-    log += [calling(13, 0, call("a")), calling(13, 1, call("a")), result(13, 2, "a"), result(13, 3, "a")]
-    log += [calling(14, 0, call("a", "b")), calling(14, 1, call("b", "a")), result(14, 2, "a"), result(14, 3, "b")]
-    log += [calling(None, 0, call("a")), result(None, 1, "a"), (None,) * 6, (15, 0, None, "x" * 10**6, [], None)]
+    log = [
+        row
+        for n, made in enumerate(answered.values())
+        for row in (calling(n, 0, made), result(n, 1, "a"))
+    ]
+    log += [
+        calling(10, 0, call("a")), result(11, 0, "a"), result(12, 0, "a"), calling(12, 1, call("a"))
+    ]
+    log += [
+        calling(13, 0, call("a")), calling(13, 1, call("a")), result(13, 2, "a"), result(13, 3, "a")
+    ]
+    log += [
+        calling(14, 0, call("a", "b")),
+        calling(14, 1, call("b", "a")),
+        result(14, 2, "a"),
+        result(14, 3, "b"),
+    ]
+    log += [
+        calling(None, 0, call("a")),
+        result(None, 1, "a"),
+        (None,) * 6,
+        (15, 0, None, "x" * 10**6, [], None),
+    ]
     log += [calling(16, 0, None), result(16, 1, None)]
-    messages = with_clashing_columns(frame(spark, LOG, log)).selectExpr("*", "1 AS place", "1 AS json")
+    messages = with_clashing_columns(frame(spark, LOG, log)).selectExpr(
+        "*", "1 AS place", "1 AS json"
+    )
 
     chats = format_chats(messages, tools).select("conv_id", "n_entries", "problems")
 

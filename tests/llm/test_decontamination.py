@@ -42,7 +42,9 @@ def brute_force(rows, items):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.integers(0, 2), min_size=1, max_size=12), st.lists(st.integers(0, 2), max_size=20))
+@given(
+    st.lists(st.integers(0, 2), min_size=1, max_size=12), st.lists(st.integers(0, 2), max_size=20)
+)
 def test_the_bit_parallel_distance_equals_the_table(pattern, text):
     row = [0] * (len(text) + 1)
     for done, wanted in enumerate(pattern, 1):
@@ -67,11 +69,14 @@ def test_edited_copies_are_found_at_the_target_recall_and_nothing_else(spark, be
 
     def edited(words, share):
         for _ in range(int(len(words) * share)):
-            place, (removed, added) = rng.randrange(len(words)), rng.choice([(1, 0), (1, 1), (0, 1)])
+            place = rng.randrange(len(words))
+            removed, added = rng.choice([(1, 0), (1, 1), (0, 1)])
             words[place : place + removed] = prose(rng.random(), added).split()
         return " ".join([prose(rng.random(), rng.choice([0, 15])), *words, prose(rng.random(), 5)])
 
-    rows = [(n, edited(rng.choice(ITEMS)[1].split(), rng.choice([0.2, 0.2, 0.4]))) for n in range(300)]
+    rows = [
+        (n, edited(rng.choice(ITEMS)[1].split(), rng.choice([0.2, 0.2, 0.4]))) for n in range(300)
+    ]
 
     found = find_benchmark_copies(documents(spark, rows), benchmark, Matching(shard_bytes=4000))
 

@@ -33,7 +33,9 @@ def plain_fingerprint(text):
         probes += sorted(range(128), key=lambda other: spark_hash(own, as_int(other)))
         return spark_hash(as_long(next(minima[probe] for probe in probes if probe in minima)), own)
 
-    return "".join(f"{(minima[n] if n in minima else borrowed(as_int(n))) & 15:x}" for n in range(128))
+    return "".join(
+        f"{(minima[n] if n in minima else borrowed(as_int(n))) & 15:x}" for n in range(128)
+    )
 
 
 def test_fingerprints_of_odd_rows_equal_a_plain_version(spark):
@@ -52,7 +54,9 @@ def test_similarity_estimates_jaccard_without_bias_for_short_and_long_texts(spar
     ]
     texts = frame(spark, "left STRING, right STRING", [*pairs, ("Same  text", "same\ntext")])
 
-    found = texts.select(form.similarity(*(form.fingerprint(texts[name]) for name in texts.columns)))
+    found = texts.select(
+        form.similarity(*(form.fingerprint(texts[name]) for name in texts.columns))
+    )
 
     *estimates, equal = (value for (value,) in rows_of(found))
     exact = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
@@ -64,9 +68,9 @@ def test_unrelated_short_texts_are_never_alike(spark):
     form = MinHash()
     prints = (form.fingerprint(F.concat(F.lit(side), "id")) for side in "ab")
 
-    least, most = spark.range(200).select(form.similarity(*prints).alias("s")).selectExpr("min(s)", "max(s)").first()
+    found = rows_of(spark.range(200).select(form.similarity(*prints)))
 
-    assert least == 0 and most < 0.15
+    assert np.min(found) == 0 and np.max(found) < 0.15
 
 
 def test_an_empty_table_gives_no_rows_and_a_wrong_form_is_refused(spark):

@@ -61,7 +61,9 @@ def test_the_whole_text_counts(spark, model, small_data_dir):
     rows = given_rows(small_data_dir, "documents", "lang", "text")
     text = {lang: " ".join(text for own, text in rows if own == lang) for lang in ("en", "de")}
 
-    found = identify_languages(documents(spark, [(1, text["en"][:9000] + text["de"][:27000])]), model)
+    found = identify_languages(
+        documents(spark, [(1, text["en"][:9000] + text["de"][:27000])]), model
+    )
 
     [(_, _, lang, score)] = rows_of(found)
     assert lang == "de" and 0.6 < score < 0.8
@@ -82,5 +84,7 @@ def test_odd_rows_each_get_an_answer(spark, model):
 def test_without_labels_everything_is_undetermined(docs):
     nothing = fit_language_model(docs.limit(0))
 
-    assert_rows(identify_languages(docs, nothing).select("lang_pred", "score").distinct(), [("und", 0)])
+    assert_rows(
+        identify_languages(docs, nothing).select("lang_pred", "score").distinct(), [("und", 0)]
+    )
     assert identify_languages(docs.limit(0), nothing).count() == 0

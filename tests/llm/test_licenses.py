@@ -19,7 +19,9 @@ def plain_words(text):
 def plain_mentions(words):
     names = [(label, plain_words(name)) for label, name in NAMES]
     places = range(len(words))
-    return [(at, label) for at in places for label, name in names if words[at : at + len(name)] == name]
+    return [
+        (at, label) for at in places for label, name in names if words[at : at + len(name)] == name
+    ]
 
 
 @settings(deadline=None, database=None, max_examples=300)
@@ -39,7 +41,9 @@ def test_the_given_documents_are_reported_as_by_brute_force(spark, small_data_di
     for doc_id, text in given_rows(small_data_dir, "documents", "doc_id", "text"):
         found = dict(plain_mentions(words := plain_words(text)))
         ends = min(found, default=None), max(found, default=None)
-        expected.append((doc_id, len(words), len(found), *ends, ",".join(sorted({*found.values()}))))
+        expected.append(
+            (doc_id, len(words), len(found), *ends, ",".join(sorted({*found.values()})))
+        )
 
     findings = license_findings(spark, small_data_dir)
 
@@ -71,7 +75,9 @@ def test_each_template_is_told_from_those_like_it(spark):
     found = scan_licenses(documents(spark, rows)).selectExpr("doc_id", "inline(notices)")
 
     sizes = [(label, len(plain_words(text))) for label, text in TEMPLATES]
-    assert_rows(found, [(n, 7, 7 + size, label, 0, size, 1) for n, (label, size) in enumerate(sizes)])
+    assert_rows(
+        found, [(n, 7, 7 + size, label, 0, size, 1) for n, (label, size) in enumerate(sizes)]
+    )
 
 
 def test_matches_are_chained_across_changes_but_not_out_of_order(spark):

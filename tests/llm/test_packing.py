@@ -32,7 +32,9 @@ def expected_pieces(tokenizer, rows, capacity):
 
 def sequence_lengths(packed):
     sequences = defaultdict(list)
-    for sequence, offset, length in sorted(rows_of(packed.select("sequence_id", "offset", "length"))):
+    for sequence, offset, length in sorted(
+        rows_of(packed.select("sequence_id", "offset", "length"))
+    ):
         sequences[sequence].append((offset, length))
     for pieces in sequences.values():
         offsets, lengths = zip(*pieces)
@@ -75,7 +77,9 @@ def test_the_given_documents_are_packed_whole_with_little_padding(spark, small_d
 def test_odd_rows_are_packed_alike_under_any_partitioning(spark, tokenizer):
     docs = with_clashing_columns(documents(spark, odd_rows()))
 
-    packed, again = (pack_documents(rows, 64, group_bytes=9000) for rows in (docs, docs.repartition(2)))
+    packed, again = (
+        pack_documents(rows, 64, group_bytes=9000) for rows in (docs, docs.repartition(2))
+    )
 
     assert_rows(packed.drop("sequence_id", "offset"), expected_pieces(tokenizer, odd_rows(), 64))
     assert max(sequence_lengths(packed)) <= 64

@@ -17,14 +17,18 @@ def test_each_stage_removes_what_it_is_for_and_keeps_the_rest(spark, small_data_
     # Made up for the test: junk, a copy, a quoted passage, a leak and a clean document.
     planted = ["12 34", " ".join(words), f"{fresh[0]} {passage}", f"{fresh[1]} {item}", fresh[2]]
     added = documents(spark, [*enumerate(planted, 500), (499, passage), *odd_rows()])
-    docs = read_table(spark, small_data_dir, "documents").unionByName(added, allowMissingColumns=True)
+    docs = read_table(spark, small_data_dir, "documents").unionByName(
+        added, allowMissingColumns=True
+    )
     given = docs = with_clashing_columns(docs)
 
     left = []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = materialize(stage(spark, docs, small_data_dir))
         assert docs.dtypes == given.dtypes
-        left.append(dict(rows_of(docs.where(F.col("doc_id").between(500, 504)).select("doc_id", "text"))))
+        left.append(
+            dict(rows_of(docs.where(F.col("doc_id").between(500, 504)).select("doc_id", "text")))
+        )
     pieces = corpus_pipeline.pack(spark, docs, small_data_dir)
 
     assert list(map(sorted, left)) == [[501, 502, 503, 504], *[[502, 503, 504]] * 2, [502, 504]]

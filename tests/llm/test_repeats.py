@@ -40,7 +40,9 @@ def brute_force(rows, window=50):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.lists(st.sampled_from([1, 2, 2, 2, 3, 255]), max_size=40), min_size=1, max_size=8))
+@given(
+    st.lists(st.lists(st.sampled_from([1, 2, 2, 2, 3, 255]), max_size=40), min_size=1, max_size=8)
+)
 def test_suffix_array_and_common_prefixes_equal_plain_sorting(strings):
     data = b"".join(bytes([*string, 0]) for string in strings * 2)
     text = np.frombuffer(data, np.uint8)
@@ -84,7 +86,9 @@ def test_the_digests_of_the_given_documents_equal_brute_force(spark, small_data_
 
 def test_removal_keeps_columns_and_whole_characters(spark):
     shared = "x" * 25 + "y" * 25
-    rows = [(1, f"ũ{shared}é"), (2, f"<é{shared}è>"), (3, shared), (4, None), (5, ""), (6, shared[1:])]
+    rows = [
+        (1, f"ũ{shared}é"), (2, f"<é{shared}è>"), (3, shared), (4, None), (5, ""), (6, shared[1:])
+    ]
     docs = with_clashing_columns(documents(spark, rows).withColumn("n_chars", F.lit(-1)))
 
     cleaned = remove_repeats(docs)

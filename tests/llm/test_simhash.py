@@ -63,7 +63,9 @@ def test_each_tree_finds_exactly_its_values_within_the_radius():
     assert sorted(zip(*found)) == sorted((values[a], values[b]) for a, b in np.argwhere(close))
 
 
-def test_no_link_is_lost_when_shards_are_split_and_trees_are_joined(spark, no_broadcast, monkeypatch):
+def test_no_link_is_lost_when_shards_are_split_and_trees_are_joined(
+    spark, no_broadcast, monkeypatch
+):
     monkeypatch.setattr(simhash, "MAX_BROADCAST_BYTES", 0)
     values = clustered_values(2, 500)
 

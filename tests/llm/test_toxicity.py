@@ -29,7 +29,13 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
 
     assert together["hits"].tolist() == [0, 1, 1, 0, 1]
     assert together["second_person_closeness"].tolist() == [0, 0, 0.5, 0, 0]
-    rates = {"emphasis": 1, "shouting": 1, "disguised_letter": 2, "stretched_letter": 4, "spaced_letter": 4}
+    rates = {
+        "emphasis": 1,
+        "shouting": 1,
+        "disguised_letter": 2,
+        "stretched_letter": 4,
+        "spaced_letter": 4,
+    }
     for name, only in rates.items():
         assert np.flatnonzero(together[f"{name}_rate"]).tolist() == [only]
     for place, text in enumerate(texts):
@@ -55,7 +61,9 @@ def test_calibration_pools_what_is_out_of_order():
 def test_listed_disguised_and_unlisted_abuse_is_learned_without_held_out_labels(spark):
     rng = random.Random(0)
     toxic = {number: number % 3 == 0 for number in range(900)}
-    rows = [(n, f"{prose(n, 20)} {rng.choice(ABUSE) * bad} {prose(-n, 9)}") for n, bad in toxic.items()]
+    rows = [
+        (n, f"{prose(n, 20)} {rng.choice(ABUSE) * bad} {prose(-n, 9)}") for n, bad in toxic.items()
+    ]
     # The held-out labels are the opposite of the truth, and a word of their own goes with them.
     labels = [(n, int(bad != is_held_out(n))) for n, bad in toxic.items()]
     rows = [(n, text + " quux" * (is_held_out(n) and not toxic[n])) for n, text in rows]

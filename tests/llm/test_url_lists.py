@@ -54,10 +54,18 @@ def test_verdicts_equal_a_replay_of_the_list(spark, no_broadcast):
     hosts = ["example", "a.example", "a.example", "ba.example", "x.a.example", "y.x.a.example"]
     paths = ["", "", "/p", "/pq", "/p/q", "/p/q/r"]
     entries = [
-        (rng.choice(hosts[:5]) + rng.choice(paths[:5]), rng.choice(ACTIONS), "c", day(rng.randrange(9)))
+        (
+            rng.choice(hosts[:5]) + rng.choice(paths[:5]),
+            rng.choice(ACTIONS),
+            "c",
+            day(rng.randrange(9)),
+        )
         for _ in range(50)
     ]
-    visits = [(rng.choice(hosts), rng.choice(paths), moment(rng.randrange(-8, 80) / 8)) for _ in range(400)]
+    visits = [
+        (rng.choice(hosts), rng.choice(paths), moment(rng.randrange(-8, 80) / 8))
+        for _ in range(400)
+    ]
     captures = [(n, f"https://{host}{path}?q=/p", at) for n, (host, path, at) in enumerate(visits)]
 
     judged = judge_captures(frame(spark, CAPTURES, captures), frame(spark, ENTRIES, entries))
@@ -69,10 +77,16 @@ def test_verdicts_equal_a_replay_of_the_list(spark, no_broadcast):
 
 def test_odd_captures_each_get_a_verdict(spark):
     entries = frame(spark, ENTRIES, [("bad.example/a b", "block", None, day(0))])
-    blocked = ["HTTP://me:pw@WWW.Bad.Example.:80//A%20b/", "bad.example/a%20b#x", "//bad.example/a b" + "/c" * 9000]
+    blocked = [
+        "HTTP://me:pw@WWW.Bad.Example.:80//A%20b/",
+        "bad.example/a%20b#x",
+        "//bad.example/a b" + "/c" * 9000,
+    ]
     passed = [None, "", "%%%", "http://", "http://[::1]/a b", "http://bad.example@good.example/a b"]
     captures = [(None, url, moment(1)) for url in blocked * 2 + passed] + [(7, blocked[0], None)]
-    rows = with_clashing_columns(frame(spark, CAPTURES, captures)).selectExpr("*", "1 AS day", "1 AS pattern")
+    rows = with_clashing_columns(frame(spark, CAPTURES, captures)).selectExpr(
+        "*", "1 AS day", "1 AS pattern"
+    )
 
     judged = judge_captures(rows, entries).select("page_id", "url", "blocked")
 
