@@ -4,7 +4,7 @@ The table is turned into (column, value) pairs. All columns then share one scan
 piece of generated code, however wide the table is.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +17,6 @@ _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|[+-]?Inf(?:inity)?
 # One bit per candidate type, narrowest first.
 _INT, _BIGINT, _DOUBLE, _TIMESTAMP = 1, 2, 4, 8
 _TYPE_NAMES = {_INT: "int", _BIGINT: "bigint", _DOUBLE: "double", _TIMESTAMP: "timestamp"}
-_GLANCE_VALUES = 10_000
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
@@ -44,14 +43,9 @@ def infer_text_types(rows: DataFrame) -> DataFrame:
     The candidates for ``inferred_type`` are int, bigint, double, timestamp (ISO-8601 with offset)
     and string. Unlike Spark's own inference this is exactly as strict as the ingest that follows.
     A column without values is a string.
-
-    One value that fits no other type settles a column as string. A glance at the first rows finds
-    most such columns, and only the others have to be checked in all rows.
     """
     fitting = _fitting_types(F.col("text"))
-    glance = _cells(rows).select("position", fitting).take(_GLANCE_VALUES)
-    settled = {position for position, types in glance if types == 0}
-    common = _cells(rows, settled).groupBy("position").agg(F.bit_and(fitting).alias("types"))
+    common = _cells(rows).groupBy("position").agg(F.bit_and(fitting).alias("types"))
     narrowest = F.coalesce(
         *(F.when(F.col("types").bitwiseAND(bit) != 0, name) for bit, name in _TYPE_NAMES.items()),
         F.lit("string"),
@@ -59,11 +53,10 @@ def infer_text_types(rows: DataFrame) -> DataFrame:
     return common.select(*_name_and_number(rows), narrowest.alias("inferred_type"))
 
 
-def _cells(rows: DataFrame, skipped: Collection[int] = ()) -> DataFrame:
+def _cells(rows: DataFrame) -> DataFrame:
     """``position``, ``text`` and ``rows``, which is 1 for every real value.
 
-    One row of nulls that counts as 0 rows is added, so that no position is ever missing, even if
-    it is ``skipped`` or the table is empty.
+    One row of nulls that counts as 0 rows is added, so that an empty table has all positions too.
     """
     cells = rows.sparkSession.range(0, len(rows.columns), numPartitions=1).select(
         F.col("id").cast("int"), F.lit(None).cast("string"), F.lit(0)
@@ -71,11 +64,8 @@ def _cells(rows: DataFrame, skipped: Collection[int] = ()) -> DataFrame:
     values = [
         F.struct(F.lit(position), value.cast("string").alias("text"), F.lit(1))
         for position, value in enumerate(columns(rows.columns))
-        if position not in skipped
     ]
-    if values:
-        cells = rows.select(F.inline(F.array(*values))).union(cells)
-    return cells.toDF("position", "text", "rows")
+    return rows.select(F.inline(F.array(*values))).union(cells).toDF("position", "text", "rows")
 
 
 def _name_and_number(rows: DataFrame) -> list[Column]:
