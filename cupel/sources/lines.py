@@ -5,13 +5,17 @@ nothing a sender delivered is lost before it has been looked at.
 """
 
 import uuid
-from urllib.parse import unquote
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+from urllib.parse import quote
 
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.cluster.files import Files
-from cupel.cluster.parallel import run_each
 from cupel.cluster.scratch import materialize
 from cupel.operators.lineage import with_file_metadata
 from cupel.operators.lookup import measured_lookup
@@ -74,31 +78,36 @@ def restore_files(lines: DataFrame, folder: str, lines_per_block: int = 1024) ->
     """Write a line table back as UTF-8 files of the original names, each line ended by a line feed.
 
     Lines are put in order and joined into blocks all over the cluster. A single file has one
-    writer by nature, but that only has to stream the finished blocks to storage.
+    writer by nature, but that only has to stream the finished blocks to storage. Spark's writers
+    cannot name their files, so the task uses Arrow's file systems. It gives a file its name once
+    it is complete, which makes a retry harmless.
     """
+    names = lines.select("file_name")
+    if unusable := names.where(F.col("file_name").rlike("^[._]|^$|[/:]")).first():
+        raise ValueError(f"Spark could not read back a file named {unusable.file_name!r}")
+    files = Files(lines.sparkSession)
+    files.ensure_folder(folder)
+    uri = quote(files.qualified(folder), safe=":/@")
+
+    # Nested, so that it is shipped with the task and executors need not have this package.
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = FileSystem.from_uri(uri)
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for name, own in groupby(rows, key=itemgetter("file_name")):
+            draft = f"{root}/_draft-{uuid.uuid4().hex}"
+            with system.open_output_stream(draft) as stream:
+                stream.writelines(f"{row['text']}\n".encode() for row in own)
+            system.move(draft, f"{root}/{name}")
+            yield pa.record_batch({"file_name": [name]})
+
     in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     blocks = (
         lines.groupBy("file_name", _block_of_line(lines_per_block))
         .agg(F.array_join(in_order["line"], "\n").alias("text"))
-        .repartition(lines.sparkSession.sparkContext.defaultParallelism, "file_name")
+        .repartition("file_name")
         .sortWithinPartitions("file_name", "block")
     )
-    files = Files(lines.sparkSession)
-    draft = f"{folder}/_draft-{uuid.uuid4().hex}"
-
-    def move_into_place(partition: str) -> None:
-        name = _usable_file_name(unquote(partition.removeprefix("file_name=")))
-        (written,) = (file for file in files.names(f"{draft}/{partition}") if file[0] not in "._")
-        files.rename(f"{draft}/{partition}/{written}", f"{folder}/{name}")
-
-    files.make_own_folder(draft)
-    try:
-        writer = blocks.select("file_name", "text").write.partitionBy("file_name")
-        writer.options(maxRecordsPerFile=0, compression="none").mode("append").text(draft)
-        partitions = [name for name in files.names(draft) if name.startswith("file_name=")]
-        run_each(lines.sparkSession, move_into_place, partitions, at_once=8)
-    finally:
-        files.remove_if_own(draft)
+    blocks.mapInArrow(write, "file_name STRING").write.format("noop").mode("append").save()
 
 
 def checked_lines(lines: DataFrame, status: Column, record: Column) -> DataFrame:
@@ -135,9 +144,3 @@ def _block_of_line(lines_per_block: int) -> Column:
 
 def _lines_in_earlier_blocks() -> Column:
     return F.sum("lines").over(Window.partitionBy("file_name").orderBy("block")) - F.col("lines")
-
-
-def _usable_file_name(name: str) -> str:
-    if name[0] in "._" or "/" in name or ":" in name:
-        raise ValueError(f"Spark could not read back a file named {name!r}")
-    return name

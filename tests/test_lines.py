@@ -32,7 +32,7 @@ def test_a_file_name_that_could_not_be_read_back_is_refused(spark, tmp_path, nam
     with pytest.raises(ValueError, match="could not read back"):
         restore_files(line_table(spark, {name: ["a"]}), str(tmp_path / "files"))
 
-    assert list(tmp_path.rglob("*")) == [tmp_path / "files"]
+    assert list(tmp_path.rglob("*")) == []
 
 
 def test_gaps_in_line_numbers_are_closed_across_blocks(spark):
