@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.cluster.session import build_session
-from cupel.plans.medallion import full_refresh, reload_source, run_sources
+from cupel.plans.medallion import full_refresh, leftovers, reload_source, run_sources
 from cupel.plans.reports import REPORTS
 from cupel.plans.sample_drops import SAMPLE_SOURCES, deliver_samples
 from cupel.plans.settings import TableSettings, parse_settings, source_list
@@ -36,33 +36,36 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _samples(spark: SparkSession, args: argparse.Namespace) -> None:
     rows = {} if args.rows is None else {source.name: args.rows for source in args.sources}
-    deliver_samples(Warehouse(spark, args.root), args.sources, rows, args.locale, args.seed)
+    deliver_samples(_warehouse(spark, args), args.sources, rows, args.locale, args.seed)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    for table in load_simple_tables(Warehouse(spark, args.root), args.sources):
+    for table in load_simple_tables(_warehouse(spark, args), args.sources):
         print(table.name)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
-    run_sources(Warehouse(spark, args.root), args.sources).show(truncate=False)
+    warehouse = _warehouse(spark, args)
+    run_sources(warehouse, args.sources).show(truncate=False)
+    _insist_on_purge(warehouse, [source for source in args.sources if source.erased_mailboxes])
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, args.root)
+    warehouse = _warehouse(spark, args)
     rebuild = reload_source if args.from_files else full_refresh
-    for source in args.sources:
-        if source.name in args.names:
-            rebuild(warehouse, source)
+    chosen = [source for source in args.sources if source.name in args.names]
+    for source in chosen:
+        rebuild(warehouse, source)
     summarize_gold(warehouse, args.sources).show(truncate=False)
+    _insist_on_purge(warehouse, chosen)
 
 
 def _summary(spark: SparkSession, args: argparse.Namespace) -> None:
-    summarize_gold(Warehouse(spark, args.root), args.sources).show(truncate=False)
+    summarize_gold(_warehouse(spark, args), args.sources).show(truncate=False)
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    warehouse = Warehouse(spark, args.root)
+    warehouse = _warehouse(spark, args)
     for catalog in sorted({source.catalog for source in args.sources}):
         for name in warehouse.table_names(catalog):
             for folder in warehouse.unused_folders(name):
@@ -71,13 +74,23 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     (source,) = (source for source in args.sources if source.name in args.names)
-    _deliver(REPORTS[args.report](Warehouse(spark, args.root), source), args.output)
+    _deliver(REPORTS[args.report](_warehouse(spark, args), source), args.output)
 
 
 def _shop(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(jobs()[args.job](spark, args.data_dir), args.output)
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.root, args.take_over_names)
+
+
+def _insist_on_purge(warehouse: Warehouse, sources: list[TableSettings]) -> None:
+    """Fail while old rows, which may show what is now hashed or erased, are still on disk."""
+    if folders := [folder for source in sources for folder in leftovers(warehouse, source)]:
+        raise SystemExit("\n".join(["purge these folders, which still hold old rows:", *folders]))
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
@@ -101,6 +114,9 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.add_argument("--root", required=True, help="the warehouse folder")
         added.add_argument("--settings", type=Path, help="a TOML file that lists the sources")
+        added.add_argument(
+            "--take-over-names", action="store_true", help="repoint SQL names of another root"
+        )
         added.set_defaults(command=command)
         return added
 

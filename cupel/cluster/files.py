@@ -13,6 +13,7 @@ class Files:
 
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._utilities = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         self._hadoop_conf = spark._jsparkSession.sessionState().newHadoopConf()
         self._made: set[str] = set()
 
@@ -44,6 +45,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(location))
 
+    def is_empty(self, folder: str) -> bool:
+        """Whether the folder is absent or holds nothing. Only one entry is fetched."""
+        system, location = self._open(folder)
+        return not (system.exists(location) and system.listStatusIterator(location).hasNext())
+
     def size(self, folder: str) -> int:
         """The bytes in all files below a folder."""
         system, location = self._open(folder)
@@ -76,6 +82,13 @@ class Files:
         if not system.rename(self._path_class(source), location):
             raise OSError(f"could not rename {source} to {target}")
 
+    def copy(self, source: str, target: str) -> None:
+        """Copy a small folder within its file system."""
+        system, location = self._open(source)
+        self._utilities.copy(
+            system, location, system, self._path_class(target), False, self._hadoop_conf
+        )
+
     def ensure_folder(self, folder: str) -> None:
         """Make the folder unless it exists."""
         system, location = self._open(folder)

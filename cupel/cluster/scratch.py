@@ -1,5 +1,6 @@
 """Working space that every executor can reach and that outlives the loss of any of them."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -31,6 +32,11 @@ def scratch_path(spark: SparkSession) -> str:
     return f"{shared.rstrip('/')}/cupel-{uuid.uuid4().hex}"
 
 
+def is_scratch(path: str) -> bool:
+    """Whether the path is one that ``scratch_path`` gave, or lies below one."""
+    return re.search(r"/cupel-[0-9a-f]{32}(/|$)", path) is not None
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows to shared scratch space and read them back.
 

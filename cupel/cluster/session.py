@@ -17,3 +17,8 @@ def build_session(name: str = "cupel", settings: Mapping[str, str] | None = None
     """Get or create a session. Master, memory and parallelism are left to ``spark-submit``."""
     configuration = {**RECOMMENDED_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName(name).config(map=configuration).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session shuffles."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

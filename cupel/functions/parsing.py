@@ -53,3 +53,10 @@ def parse_as(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, FractionalType):
         return F.when(matches(text, DECIMAL), text.try_cast(data_type))
     return text.try_cast(data_type)
+
+
+def cast_as(text: Column, data_type: DataType) -> Column:
+    """Like ``parse_as``, but numbers may have any form that Spark writes, such as ``1.0E10``."""
+    if isinstance(data_type, TimestampType):
+        return parse_instant(text)
+    return text.try_cast(data_type)

@@ -25,12 +25,16 @@ class MergeRule:
 
     The columns in ``keep_least`` stand outside this ranking: ``latest_per_key`` and a merge give
     them the least non-null value of any version, as for a date of first contact.
+
+    ``delete_when`` is a SQL condition that marks a version as a delete. It competes like any other
+    version, and a stored table hides the keys whose winner it is.
     """
 
     keys: Sequence[str] = ("id",)
     sequence_column: str = "timestamp"
     tie_breakers: Sequence[str] = ()
     keep_least: Sequence[str] = ()
+    delete_when: str = ""
 
     def __post_init__(self) -> None:
         for setting in ("keys", "tie_breakers", "keep_least"):
@@ -42,6 +46,11 @@ class MergeRule:
         if self.sequence_column in self.keys:
             raise ValueError(f"the sequence column {self.sequence_column!r} cannot also be a key")
 
+    @property
+    def is_live_sql(self) -> str:
+        """The condition that a version is no delete, which holds if ``delete_when`` gives null."""
+        return f"({self.delete_when or 'false'}) IS NOT TRUE"
+
     def check(self, names: Sequence[str]) -> None:
         """Refuse a table that lacks one of the rule's columns."""
         needed = (*self.keys, self.sequence_column, *self.tie_breakers, *self.keep_least)

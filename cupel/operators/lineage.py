@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 FILE_NAME = "file_name"
 LOAD_TIMESTAMP = "load_timestamp"
@@ -23,6 +24,11 @@ def with_load_time(rows: DataFrame, output: str = LOAD_TIMESTAMP) -> DataFrame:
     return rows.withColumn(output, F.current_timestamp())
 
 
+def with_lineage_columns(schema: StructType) -> StructType:
+    """The schema, followed by ``file_name`` and ``load_timestamp``."""
+    return StructType(list(schema)).add(FILE_NAME, "string").add(LOAD_TIMESTAMP, "timestamp")
+
+
 def place_in_file() -> Column:
     """A row's position in the Parquet file it was read from, which is the same on every retry."""
     return F.col("_metadata.row_index")

@@ -4,30 +4,37 @@ Each layer is a stream of its own with its own saved progress. The job can there
 anywhere and run again, and a run without new files changes nothing.
 """
 
-import logging
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructType
 
 from cupel.cluster.parallel import run_each
 from cupel.operators.cleaning import clean
 from cupel.operators.lineage import FILE_NAME, LOAD_TIMESTAMP
+from cupel.plans.erasure import erase
+from cupel.plans.ingest import ingest
 from cupel.plans.settings import TableSettings, source_list
-from cupel.plans.source_schema import declared_schema, source_schema
+from cupel.plans.source_schema import declared_schema
 from cupel.plans.summary import summarize_gold
-from cupel.sources.csv_lines import check_csv_lines
-from cupel.sources.drops import read_drops, stream_drops
-from cupel.sources.json_lines import check_json_lines
-from cupel.sources.lines import stream_text_files
-from cupel.storage.catalog import TableName
+from cupel.sources.drops import read_drops
+from cupel.sources.rescue import fit_for_silver
 from cupel.storage.keyed import KeyedTable
 from cupel.storage.plain import PlainTable
 from cupel.storage.warehouse import Warehouse
-from cupel.streaming.layers import load_bronze, load_gold, load_silver
-from cupel.streaming.raw_files import load_any_layout, load_with_quarantine
+from cupel.streaming.layers import load_gold, load_silver
 
-logger = logging.getLogger(__name__)
+
+class Rebuilt(NamedTuple):
+    """A rebuilt gold table, and the folders of earlier runs that still hold the old rows.
+
+    A run removes only what it wrote itself. Until someone purges these ``leftovers``, they may show
+    in clear what is now hashed.
+    """
+
+    gold: KeyedTable
+    leftovers: list[str]
 
 
 def run_sources(warehouse: Warehouse, sources: Iterable[TableSettings | str]) -> DataFrame:
@@ -38,75 +45,64 @@ def run_sources(warehouse: Warehouse, sources: Iterable[TableSettings | str]) ->
 
 
 def run_source(warehouse: Warehouse, source: TableSettings) -> KeyedTable:
-    """Take one source's new files all the way to gold."""
+    """Carry out any new erasure request, then take the source's new files all the way to gold."""
+    erase(warehouse, source)
     ingest(warehouse, source)
     return refine(warehouse, source)
 
 
-def ingest(warehouse: Warehouse, source: TableSettings) -> PlainTable:
-    """Append the source's new files to its bronze table, as its ``ingest_mode`` says."""
-    folder, schema = warehouse.path(source.source_folder), source_schema(warehouse, source)
-    if source.ingest_mode == "typed":
-        files = stream_drops(
-            warehouse.spark, folder, schema, source.drop_format, source.files_per_batch
-        )
-        return load_bronze(warehouse, source.bronze_table, files)
-
-    lines = stream_text_files(warehouse.spark, folder, source.files_per_batch)
-    if source.ingest_mode == "any_layout":
-        return load_any_layout(warehouse, source.bronze_table, lines, schema, required=source.keys)
-    check = check_csv_lines if source.file_format == "csv" else check_json_lines
-    tables = (source.bronze_table, source.quarantine_table)
-    return load_with_quarantine(warehouse, *tables, lines, schema, check).bronze
-
-
 def refine(warehouse: Warehouse, source: TableSettings) -> KeyedTable:
     """Take the source's new bronze rows through silver into gold."""
-    bronze_rows = _bronze(warehouse, source).read_stream(source.files_per_batch)
-    silver = load_silver(warehouse, source.silver_table, bronze_rows, source.cleaning)
+    rows = fit_for_silver(_bronze(warehouse, source).read_stream(source.files_per_batch))
+    _check_mergeable(source, clean(rows, source.cleaning).schema)
+    silver = load_silver(warehouse, source.silver_table, rows, source.cleaning)
     changes = silver.read_stream(source.files_per_batch)
-    gold = load_gold(
-        warehouse, source.gold_table, changes, source.merge_rule, min_buckets=source.gold_buckets
+    return load_gold(
+        warehouse, source.gold_table, changes, source.merge_rule, buckets=source.gold_buckets
     )
-    if isinstance(changes.schema[source.sequence_column].dataType, StringType):
-        logger.warning("%s is sequenced by text; is instant_columns missing?", source.gold_table)
-    return gold
 
 
-def full_refresh(warehouse: Warehouse, source: TableSettings) -> KeyedTable:
+def full_refresh(warehouse: Warehouse, source: TableSettings) -> Rebuilt:
     """Rebuild silver and gold from bronze, which is left as it is.
 
     Use this after changing how a source is cleaned or merged, so that its old rows follow the new
     settings too. Once the settings are found to fit bronze, the old tables leave the catalog.
-    Their files stay if an earlier run wrote them, and are then named in a warning, since they may
-    hold what is now to be hashed.
     """
-    silver_rows = clean(_bronze(warehouse, source).read(), source.cleaning)
-    source.merge_rule.check(silver_rows.columns)
-    _start_over(warehouse, source.gold_table, source.silver_table)
-    return refine(warehouse, source)
+    rows = fit_for_silver(_bronze(warehouse, source).read())
+    _check_mergeable(source, clean(rows, source.cleaning).schema)
+    warehouse.start_over(source.gold_table)
+    warehouse.start_over(source.silver_table)
+    return Rebuilt(refine(warehouse, source), leftovers(warehouse, source))
 
 
-def reload_source(warehouse: Warehouse, source: TableSettings) -> KeyedTable:
+def reload_source(warehouse: Warehouse, source: TableSettings) -> Rebuilt:
     """Rebuild all layers from the files that are in the source's folder now.
 
     Use this after changing how the files are read, such as their columns. Rows whose files have
     since been taken away are no longer in any table afterwards.
     """
     folder = warehouse.path(source.source_folder)
-    if not warehouse.files.names(folder):
+    if warehouse.files.is_empty(folder):
         raise FileNotFoundError(f"no files in {folder} to reload from")
     delivered = read_drops(warehouse.spark, folder, source.drop_format, declared_schema(source))
     source.merge_rule.check([*clean(delivered, source.cleaning).columns, FILE_NAME, LOAD_TIMESTAMP])
-    layers = (source.gold_table, source.silver_table, source.quarantine_table, source.bronze_table)
-    _start_over(warehouse, *layers, source.columns_table)
-    return run_source(warehouse, source)
+    for name in (*source.row_tables, source.columns_table):
+        warehouse.start_over(name)
+    return Rebuilt(run_source(warehouse, source), leftovers(warehouse, source))
 
 
-def _start_over(warehouse: Warehouse, *names: TableName) -> None:
-    for name in names:
-        if left := warehouse.start_over(name):
-            logger.warning("purge these folders to be rid of the old %s: %s", name, left)
+def leftovers(warehouse: Warehouse, source: TableSettings) -> list[str]:
+    """The folders of the source's tables that were given up but could not be removed."""
+    return [folder for name in source.row_tables for folder in warehouse.given_up_folders(name)]
+
+
+def _check_mergeable(source: TableSettings, silver: StructType) -> None:
+    source.merge_rule.check(silver.names)
+    if isinstance(silver[source.sequence_column].dataType, StringType) and not source.text_sequence:
+        raise ValueError(
+            f"{source.name} would be sequenced by the text of {source.sequence_column!r}, in which "
+            "9 beats 10; list it in instant_columns, declare its type, or set text_sequence"
+        )
 
 
 def _bronze(warehouse: Warehouse, source: TableSettings) -> PlainTable:

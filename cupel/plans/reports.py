@@ -3,7 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from cupel.functions.names import column, columns
 from cupel.operators.cleaning import lower_column_names, parse_instants
 from cupel.operators.lineage import FILE_NAME, LOAD_TIMESTAMP, place_in_file
 from cupel.operators.merge_audit import busiest_keys, late_rows, merge_outcomes, sequence_ties
@@ -11,6 +13,7 @@ from cupel.operators.summary import control_totals, stack_labelled
 from cupel.plans.settings import TableSettings
 from cupel.plans.source_schema import source_schema
 from cupel.sources.file_audit import file_copies, header_verdicts
+from cupel.sources.rescue import rescued_values
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.raw_files import archive_files
 
@@ -19,18 +22,25 @@ Report = Callable[[Warehouse, TableSettings], DataFrame]
 
 def layer_report(warehouse: Warehouse, source: TableSettings) -> DataFrame:
     """Control totals of stored bronze, silver and gold, to show that nothing was lost."""
-    layers = {
-        "bronze": source.bronze_table,
-        "silver": source.silver_table,
-        "gold": source.gold_table,
+    measured = {
+        layer: control_totals(rows, source.keys[0], source.sequence_column)
+        for layer, rows in _layers(warehouse, source).items()
     }
+    return stack_labelled(measured, "layer")
 
-    def totals(rows: DataFrame) -> DataFrame:
-        comparable = parse_instants(lower_column_names(rows), source.instant_columns)
-        return control_totals(comparable, source.keys[0], source.sequence_column)
 
-    measured = {layer: totals(warehouse.read(name)) for layer, name in layers.items()}
-    return stack_labelled(measured, "layer")
+def key_report(warehouse: Warehouse, source: TableSettings) -> DataFrame:
+    """Each key's rows in bronze, silver and gold, to trace a record or to confirm an erasure."""
+    layers, sequence = _layers(warehouse, source), column(source.sequence_column)
+    narrow = {layer: rows.select(*columns(source.keys), sequence) for layer, rows in layers.items()}
+    counts = [F.count_if(F.col("_layer") == layer).alias(f"{layer}_rows") for layer in layers]
+    in_gold = F.max(F.when(F.col("_layer") == "gold", sequence)).alias(source.sequence_column)
+    return stack_labelled(narrow, "_layer").groupBy(columns(source.keys)).agg(*counts, in_gold)
+
+
+def rescue_report(warehouse: Warehouse, source: TableSettings) -> DataFrame:
+    """The values and records that did not fit the source's columns, as they were delivered."""
+    return rescued_values(warehouse.read(source.bronze_table), source.keys)
 
 
 def merge_report(warehouse: Warehouse, source: TableSettings) -> DataFrame:
@@ -68,6 +78,8 @@ def resent_file_report(warehouse: Warehouse, source: TableSettings) -> DataFrame
 
 REPORTS: dict[str, Report] = {
     "layers": layer_report,
+    "keys": key_report,
+    "rescued": rescue_report,
     "merges": merge_report,
     "late-rows": late_row_report,
     "ties": tie_report,
@@ -77,5 +89,16 @@ REPORTS: dict[str, Report] = {
 }
 
 
+def _layers(warehouse: Warehouse, source: TableSettings) -> dict[str, DataFrame]:
+    """The three stored tables, with names and instants that can be compared."""
+    names = {
+        "bronze": source.bronze_table, "silver": source.silver_table, "gold": source.gold_table
+    }
+    return {
+        layer: parse_instants(lower_column_names(warehouse.read(name)), source.instant_columns)
+        for layer, name in names.items()
+    }
+
+
 def _lines(warehouse: Warehouse, source: TableSettings) -> DataFrame:
     return archive_files(warehouse, source.lines_table, warehouse.path(source.source_folder)).read()

@@ -10,10 +10,10 @@ from typing import Any
 from cupel.operators.cleaning import DIGEST_BITS, DROPPED_COLUMNS, SENSITIVE_COLUMNS, Cleaning
 from cupel.operators.latest import MergeRule
 from cupel.sources.drops import FILE_FORMATS, DropFormat
-from cupel.storage.catalog import TableName, check_identifier
+from cupel.storage.catalog import DEFAULT_CATALOG, TableName, check_identifier
 
 # Default names of the catalog, the schemas and the summary, and the name endings of each layer.
-CATALOG = "test_catalog"
+CATALOG = DEFAULT_CATALOG
 LANDING_SCHEMA = "test_schema"
 BRONZE_SCHEMA = "test_bronze_schema"
 SILVER_SCHEMA = "test_silver_schema"
@@ -25,7 +25,13 @@ SILVER_ENDING = "_staging"
 GOLD_ENDING = "_clean"
 
 # The ways of taking files into bronze, each with the file formats that it can read.
-INGEST_MODES = {"typed": FILE_FORMATS, "quarantine": ("csv", "json"), "any_layout": ("csv",)}
+INGEST_MODES = {
+    "typed": FILE_FORMATS,
+    "new_columns": ("csv",),
+    "rescue": ("csv",),
+    "quarantine": ("csv", "json"),
+    "any_layout": ("csv",),
+}
 
 
 @dataclass(frozen=True)
@@ -34,15 +40,19 @@ class TableSettings:
 
     ``source_root`` holds one folder per source; a relative one lies under the warehouse root.
     ``columns`` declares the files' columns as DDL. Left empty, they are inferred on the first run
-    and kept. The settings from ``sensitive_columns`` to ``tie_breakers`` use silver's lower-cased
-    names; see ``Cleaning`` and ``MergeRule``. ``files_per_batch`` splits a large backlog into
-    batches; 0 takes it all at once. ``gold_buckets`` is worth setting before a very large first
-    load, to about one per 128 MB of gold; otherwise buckets are added as the table grows.
-
-    ``ingest_mode`` says what becomes of faulty files. With ``typed`` an unfitting value is null and
-    a changed header stops the load. ``quarantine`` sets every faulty line aside with the reason.
-    ``any_layout`` matches fields by each file's own header. The last two need declared columns and
-    standard files with one record per line.
+    and kept. The settings from ``sensitive_columns`` to ``delete_when`` use silver's lower-cased
+    names; see ``Cleaning`` and ``MergeRule``. A sequence column of text is refused without
+    ``text_sequence``. ``erased_mailboxes`` are values of ``mailbox_column`` whose rows and accounts
+    must go; see ``cupel.plans.erasure``. ``files_per_batch`` splits a backlog by files instead of
+    by bytes. ``gold_buckets`` is fixed by the first load, by default to the shuffle partitions, and
+    should be about one per 128 MB that gold will reach.
+
+    ``ingest_mode`` says what becomes of faulty files. ``typed`` keeps unfitting values and records
+    in bronze as text, and a changed header stops the load. ``new_columns`` adds the columns that
+    headers gain to all layers. The others need one record per line and never stop: ``rescue`` keeps
+    files with another header as text too, ``quarantine`` sets every faulty line aside with the
+    reason, and ``any_layout`` matches fields by each file's own header. The last two need declared
+    columns.
     """
 
     name: str
@@ -65,6 +75,10 @@ class TableSettings:
     keys: tuple[str, ...] = ("id",)
     sequence_column: str = "timestamp"
     tie_breakers: tuple[str, ...] = ()
+    delete_when: str = ""
+    text_sequence: bool = False
+    mailbox_column: str = "personal_email"
+    erased_mailboxes: tuple[str, ...] = field(default=(), repr=False)
     files_per_batch: int = 0
     gold_buckets: int = 0
 
@@ -89,7 +103,9 @@ class TableSettings:
             "cleaning": Cleaning(
                 self.dropped_columns, self.sensitive_columns, self.digest_bits, self.instant_columns
             ),
-            "merge_rule": MergeRule(self.keys, self.sequence_column, self.tie_breakers),
+            "merge_rule": MergeRule(
+                self.keys, self.sequence_column, self.tie_breakers, delete_when=self.delete_when
+            ),
         }
         for name, value in derived.items():
             object.__setattr__(self, name, value)
@@ -107,6 +123,10 @@ class TableSettings:
     def columns_table(self) -> TableName:
         return self._table(self.landing_schema, "_columns")
 
+    @property
+    def barred_table(self) -> TableName:
+        return self._table(self.landing_schema, "_barred")
+
     @property
     def lines_table(self) -> TableName:
         return self._table(self.landing_schema, "_lines")
@@ -131,6 +151,11 @@ class TableSettings:
     def gold_table(self) -> TableName:
         return self._table(self.gold_schema, GOLD_ENDING)
 
+    @property
+    def row_tables(self) -> list[TableName]:
+        """The tables that hold the source's rows, each before the one that feeds it."""
+        return [self.gold_table, self.silver_table, self.quarantine_table, self.bronze_table]
+
     def _table(self, schema: str, ending: str) -> TableName:
         return TableName(self.catalog, schema, self.name + ending)
 
@@ -140,8 +165,10 @@ class TableSettings:
             raise ValueError(f"unknown ingest_mode {mode!r}; choose from {list(INGEST_MODES)}")
         if self.file_format not in INGEST_MODES[mode]:
             raise ValueError(f"ingest_mode {mode!r} cannot read {self.file_format} files")
-        if mode != "typed" and (not self.columns or not self.header or self.format_options):
-            raise ValueError(f"ingest_mode {mode!r} needs columns, a header and no format_options")
+        if mode != "typed" and (not self.header or self.format_options):
+            raise ValueError(f"ingest_mode {mode!r} needs a header and no format_options")
+        if mode in ("quarantine", "any_layout") and not self.columns:
+            raise ValueError(f"ingest_mode {mode!r} needs declared columns")
 
 
 @dataclass(frozen=True)

@@ -5,38 +5,69 @@ from pyspark.sql.types import StructType
 
 from cupel.functions.names import quoted
 from cupel.plans.settings import TableSettings
-from cupel.sources.inference import infer_drop_columns
+from cupel.sources.inference import column_list, has_records, infer_drop_columns
 from cupel.storage.warehouse import Warehouse
 
 
+class NothingToInferFrom(FileNotFoundError):
+    """A source without declared columns has not delivered a record yet."""
+
+
 def declared_schema(source: TableSettings) -> StructType | None:
     """The columns that the source's settings declare, if they do."""
     return StructType.fromDDL(source.columns) if source.columns else None
 
 
 def saved_columns(warehouse: Warehouse, source: TableSettings) -> DataFrame:
-    """The source's inferred columns. Only the first call reads the files; it stores its findings.
+    """The source's inferred columns. They are stored once the files hold a record, and then kept.
 
-    A stream needs the same schema on every restart, whatever later drops look like.
+    A stream needs the same schema on every restart, whatever later drops look like. A header alone
+    would fix every column as text.
     """
     if saved := warehouse.find(source.columns_table):
         return saved.read()
-    folder = warehouse.path(source.source_folder)
-    if not warehouse.files.names(folder):
-        raise FileNotFoundError(f"no files in {folder} to infer from; declare the columns instead")
-    found = infer_drop_columns(warehouse.spark, folder, source.drop_format, source.infer_types)
+    spark, folder = warehouse.spark, warehouse.path(source.source_folder)
+    if warehouse.files.is_empty(folder):
+        raise NothingToInferFrom(f"no files in {folder} to infer from; declare the columns instead")
+    found = infer_drop_columns(spark, folder, source.drop_format, source.infer_types)
+    if found.isEmpty() or not has_records(spark, folder, source.drop_format):
+        return found
     return warehouse.replace_table(source.columns_table, found).read()
 
 
+def save_columns(warehouse: Warehouse, source: TableSettings, schema: StructType) -> None:
+    """Make this the saved schema of a source that has gained columns."""
+    warehouse.replace_table(source.columns_table, column_list(warehouse.spark, schema))
+
+
 def source_schema(warehouse: Warehouse, source: TableSettings) -> StructType:
-    """The declared columns, or else the saved ones.
+    """The declared columns and those that the source has gained, or else the saved ones.
 
-    An inferred int is widened to bigint, as ids that are small today need not stay so.
+    An inferred int is widened to bigint, as ids that are small today need not stay so, and an
+    instant column is a timestamp even if junk made it look like text. Once bronze has a column, its
+    type there holds.
     """
-    if declared := declared_schema(source):
+    declared = declared_schema(source) or StructType()
+    if not declared:
+        saved_columns(warehouse, source)
+    elif source.ingest_mode != "new_columns":
         return declared
-    saved = sorted(saved_columns(warehouse, source).collect(), key=lambda row: row.column_no)
-    types = ["bigint" if row.inferred_type == "int" else row.inferred_type for row in saved]
-    return StructType.fromDDL(
-        ", ".join(f"{quoted(row.column_name)} {kind}" for row, kind in zip(saved, types))
-    )
+    if not (table := warehouse.find(source.columns_table)):
+        if declared:
+            return declared
+        raise NothingToInferFrom(f"{source.name} has no record yet; declare the columns instead")
+
+    bronze = warehouse.find(source.bronze_table)
+    stored = {item.name: item.dataType for item in StructType.fromDDL(bronze.ddl)} if bronze else {}
+
+    def definition(name: str, kind: str) -> str:
+        if name in stored:
+            kind = stored[name].simpleString()
+        elif kind == "string" and source.infer_types and name.lower() in source.instant_columns:
+            kind = "timestamp"
+        widen = kind == "int" and not source.drop_format.is_typed
+        return f"{quoted(name)} {'bigint' if widen else kind}"
+
+    rows = sorted(table.read().collect(), key=lambda row: row.column_no)
+    saved = StructType.fromDDL(", ".join(definition(r.column_name, r.inferred_type) for r in rows))
+    return StructType([*declared, *(item for item in saved if item.name not in declared.names)])

@@ -21,7 +21,7 @@ from cupel.operators.cleaning import drop_columns, parse_instants
 from cupel.operators.latest import MergeRule
 from cupel.plans.settings import TableSettings
 from cupel.sources.drops import ROWS_PER_FILE, append_drop
-from cupel.sources.file_stream import stream_parquet
+from cupel.sources.file_stream import files_per_batch_for, stream_parquet
 from cupel.storage.catalog import TableName
 from cupel.storage.warehouse import Warehouse
 
@@ -71,8 +71,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, batches: int = 1) -> DataFrame:
     """A table exactly as delivered, as a stream of up to ``batches`` batches of whole files."""
-    files = len(read_table(spark, data_dir, name).inputFiles()) if batches > 1 else 0
-    return stream_parquet(spark, f"{data_dir}/{name}.parquet", math.ceil(files / batches))
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", batches)
 
 
 def with_instants(rows: DataFrame) -> DataFrame:
@@ -114,21 +113,15 @@ def stream_backlog(
     name: str,
     to_silver: Callable[[DataFrame], DataFrame] = as_changes,
 ) -> DataFrame:
-    """A table, transformed by ``to_silver``, as a stream of several batches.
-
-    A batch is made of whole files. A table that has enough of them is streamed where it lies; any
-    other is first stored as a silver table with more files.
-    """
+    """A table stored as bronze, and streamed through ``to_silver`` in several batches."""
     rows = read_table(warehouse.spark, data_dir, name)
-    if len(rows.inputFiles()) >= BACKLOG_BATCHES:
-        return to_silver(stream_table(warehouse.spark, data_dir, name, BACKLOG_BATCHES))
-    return store_and_stream(warehouse, TableSettings(name).silver_table, to_silver(rows))
+    return to_silver(store_and_stream(warehouse, TableSettings(name).bronze_table, rows))
 
 
 def store_and_stream(warehouse: Warehouse, name: TableName, rows: DataFrame) -> DataFrame:
     """Store the rows as a table and read that as a stream of several batches."""
     table = warehouse.replace_table(name, rows, _rows_per_file(rows))
-    return table.read_stream(math.ceil(len(table.read().inputFiles()) / BACKLOG_BATCHES))
+    return table.read_stream(files_per_batch_for(table.read(), BACKLOG_BATCHES))
 
 
 def _rows_per_file(rows: DataFrame) -> int:

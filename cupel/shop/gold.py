@@ -78,9 +78,8 @@ def gold_backfill_then_stream(
 
 
 def gold_bucketed_patches(spark: SparkSession, data_dir: str, stream_from: int = 11) -> DataFrame:
-    """Gold orders kept like a very large table: a bucketed backfill that the stream patches."""
-    buckets = spark.sparkContext.defaultParallelism
-    return _backfilled(spark, data_dir, ORDERS, stream_from - 1, stream_from, buckets)
+    """Gold orders after a small delivery into a large table, whose files it leaves untouched."""
+    return _backfilled(spark, data_dir, ORDERS, stream_from - 1, stream_from)
 
 
 def gold_two_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,18 +139,13 @@ def _merged(
 
 
 def _backfilled(
-    spark: SparkSession,
-    data_dir: str,
-    feed: str,
-    backfill_up_to: int,
-    stream_from: int,
-    min_buckets: int = 0,
+    spark: SparkSession, data_dir: str, feed: str, backfill_up_to: int, stream_from: int
 ) -> DataFrame:
     if stream_from > backfill_up_to + 1:
         raise ValueError(f"the drops between {backfill_up_to} and {stream_from} would be lost")
     warehouse, name = Warehouse.scratch(spark), TableSettings(feed).gold_table
     history = read_changes(spark, data_dir, feed).where(F.col("drop_no") <= backfill_up_to)
-    gold = warehouse.keyed_table(name, history.schema, LATEST, min_buckets=min_buckets)
+    gold = warehouse.keyed_table(name, history.schema, LATEST)
     gold.merge(history)
     changes = as_changes(stream_table(spark, data_dir, feed))
     merge_stream(changes.where(F.col("drop_no") >= stream_from), gold)

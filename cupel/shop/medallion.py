@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.cluster.parallel import run_each
-from cupel.operators.lineage import FILE_NAME, LOAD_TIMESTAMP
+from cupel.operators.lineage import FILE_NAME, LOAD_TIMESTAMP, with_file_metadata
 from cupel.operators.summary import stack, stack_labelled
-from cupel.plans.medallion import full_refresh, ingest, refine, run_source, run_sources
+from cupel.plans.ingest import ingest
+from cupel.plans.medallion import full_refresh, refine, run_source, run_sources
 from cupel.plans.reports import layer_report
 from cupel.plans.settings import TableSettings
 from cupel.shop.feeds import (
@@ -22,6 +23,7 @@ from cupel.shop.feeds import (
     stream_table,
     with_instants,
 )
+from cupel.sources.rescue import HELD_BACK, RESCUED
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.layers import load_bronze
 
@@ -29,7 +31,7 @@ from cupel.streaming.layers import load_bronze
 def bronze_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered order row, typed, with the file that held it and the time it was loaded."""
     source = feed_settings(ORDERS)
-    return ingest(land_feeds(spark, data_dir, [source]), source).read()
+    return ingest(land_feeds(spark, data_dir, [source]), source).read().drop(RESCUED, HELD_BACK)
 
 
 def medallion_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,14 +49,6 @@ def medallion_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _gold_records(spark, data_dir, feed_settings(USERS))
 
 
-def medallion_inferred_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each order's latest version when nobody has declared the columns.
-
-    They are inferred from the files. Junk keeps ``timestamp`` as text in bronze; silver parses it.
-    """
-    return _gold_records(spark, data_dir, feed_settings(ORDERS, columns=""))
-
-
 def medallion_json_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current catalogue from JSON drops, in which empty text survives, unlike in CSV."""
     return _gold_records(spark, data_dir, feed_settings(PRODUCTS, file_format="json"))
@@ -107,7 +101,7 @@ def medallion_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.replace_table(source.bronze_table, read_table(spark, data_dir, USERS))
     refine(warehouse, source)
     stricter = replace(source, sensitive_columns=(*source.sensitive_columns, "person_name"))
-    return full_refresh(warehouse, stricter).read()
+    return full_refresh(warehouse, stricter).gold.read()
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +110,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def load_and_measure(feed: str) -> DataFrame:
         source = feed_settings(feed)
-        delivered = with_instants(stream_table(spark, data_dir, feed))
+        delivered = with_instants(with_file_metadata(stream_table(spark, data_dir, feed)))
         load_bronze(warehouse, source.bronze_table, delivered)
         refine(warehouse, source)
         return layer_report(warehouse, source)

@@ -19,11 +19,12 @@ from cupel.shop.feeds import (
     record_schema,
     stream_table,
 )
-from cupel.sources.csv_lines import EXTRA_FIELDS, check_csv_lines, scan_as_text
+from cupel.sources.csv_lines import check_csv_lines, scan_as_text
 from cupel.sources.drops import DropFormat, read_drops
 from cupel.sources.file_audit import file_copies, header_verdicts, ingest_ledger
 from cupel.sources.json_lines import check_json_lines
 from cupel.sources.lines import OK, restore_files
+from cupel.sources.rescue import EXTRA_FIELDS
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.raw_files import (
     CheckedLoad,

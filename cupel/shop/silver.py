@@ -10,7 +10,7 @@ from cupel.shop.feeds import ORDERS, USERS, read_table, stream_backlog
 from cupel.storage.catalog import TableName
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.layers import load_silver
-from cupel.streaming.redelivery import append_unseen
+from cupel.streaming.redelivery import ROW_DIGEST, append_unseen
 
 DISTINCT_ORDERS = TableName(CATALOG, SILVER_SCHEMA, "fake_orders_distinct")
 
@@ -54,7 +54,7 @@ def silver_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version of an order once, however many drops later it is delivered again."""
     warehouse = Warehouse.scratch(spark)
     orders = stream_backlog(warehouse, data_dir, ORDERS).drop("drop_no")
-    return append_unseen(warehouse, DISTINCT_ORDERS, orders).read()
+    return append_unseen(warehouse, DISTINCT_ORDERS, orders).read_unreconciled().drop(ROW_DIGEST)
 
 
 def silver_reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:

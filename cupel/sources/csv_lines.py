@@ -17,8 +17,7 @@ from cupel.functions.csv_fields import split_fields
 from cupel.functions.parsing import empty_to_null, is_blank, parse_as
 from cupel.operators.lookup import measured_lookup
 from cupel.sources.lines import BLANK, HEADER, OK, checked_lines
-
-EXTRA_FIELDS = "extra_fields"
+from cupel.sources.rescue import EXTRA_FIELDS, UNREADABLE, typed_with_rescue
 
 
 class TextScan(NamedTuple):
@@ -64,15 +63,9 @@ def check_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     A line is rejected as ``bad_header`` if its file's header is not the schema's names in order,
     as ``bad_field_count``, or as ``bad_value`` if a non-empty field does not fit its column.
     """
-    header_ok = (F.col("header") == header_of(schema.names)).alias("header_ok")
-    files = file_headers(lines).select("file_name", "header_line_no", header_ok)
     texts = {item.name: F.get("fields", place) for place, item in enumerate(schema)}
     values = [parse_as(texts[item.name], item.dataType).alias(item.name) for item in schema]
-    parsed = (
-        measured_lookup(lines, files, ["file_name"], spread_by=["line_no"])
-        .withColumn("fields", F.when(F.col("header_ok"), split_fields(F.col("line"))))
-        .withColumn("values", F.struct(*values))
-    )
+    parsed = _split_under_header(lines, schema).withColumn("values", F.struct(*values))
     misfits = [(text != "") & F.col("values")[name].isNull() for name, text in texts.items()]
     status = (
         F.when(is_blank(F.col("line")), BLANK)
@@ -85,6 +78,26 @@ def check_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     return checked_lines(parsed, status, F.col("values"))
 
 
+def rescue_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """One typed row per record, with its misfits rescued; see ``typed_with_rescue``.
+
+    A line with another number of fields is rescued whole. So is every line, header included, of a
+    file whose header is not the schema's names in order. Blank lines are skipped.
+    """
+    is_header = F.col("header_ok") & (F.col("line_no") == F.col("header_line_no"))
+    broken = ~F.col("header_ok") | (F.size("fields") != len(schema))
+    records = (
+        _split_under_header(lines.where(~is_blank(F.col("line"))), schema)
+        .where(~is_header)
+        .select(
+            *(F.get("fields", place).alias(name) for place, name in enumerate(schema.names)),
+            F.when(broken, F.col("line")).alias(UNREADABLE),
+            "file_name",
+        )
+    )
+    return typed_with_rescue(records, schema, parse_as)
+
+
 def match_by_header(lines: DataFrame, schema: StructType, required: Sequence[str]) -> DataFrame:
     """Fill the schema's columns by each file's own header, whatever its layout.
 
@@ -128,6 +141,14 @@ def match_by_header(lines: DataFrame, schema: StructType, required: Sequence[str
     )
 
 
+def _split_under_header(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The lines with ``header_line_no``, ``header_ok`` and, if it is, their ``fields``."""
+    header_ok = (F.col("header") == header_of(schema.names)).alias("header_ok")
+    files = file_headers(lines).select("file_name", "header_line_no", header_ok)
+    found = measured_lookup(lines, files, ["file_name"], spread_by=["line_no"])
+    return found.withColumn("fields", F.when(F.col("header_ok"), split_fields(F.col("line"))))
+
+
 def _records(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The non-blank lines after the header of the given files, split into ``fields``."""
     return (

@@ -6,16 +6,18 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from cupel.functions.parsing import INSTANT_FORMAT
+from cupel.functions.parsing import INSTANT_FORMAT, cast_as
 from cupel.operators.cleaning import parse_instants
+from cupel.operators.lineage import with_file_metadata
 from cupel.sources.file_stream import file_stream
+from cupel.sources.rescue import UNREADABLE, typed_with_rescue
 
 FILE_FORMATS = ("csv", "json", "parquet", "orc", "text")
 
 # A CSV file with line breaks in its values is read by one task, so files are kept moderate.
 ROWS_PER_FILE = 2_000_000
 
-_FULL_PRECISION = {
+FULL_PRECISION = {
     "timestampFormat": INSTANT_FORMAT,
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -46,8 +48,13 @@ class DropFormat:
         """Whether the files themselves say which columns are timestamps."""
         return self.name in ("parquet", "orc")
 
+    @property
+    def can_misfit(self) -> bool:
+        """Whether a record can hold what does not fit the source's columns."""
+        return self.name in ("csv", "json")
+
     def write_options(self) -> dict[str, str | bool]:
-        options: dict[str, str | bool] = {} if self.is_typed else dict(_FULL_PRECISION)
+        options: dict[str, str | bool] = {} if self.is_typed else dict(FULL_PRECISION)
         if self.name == "csv":
             options.update(
                 header=self.header,
@@ -61,6 +68,8 @@ class DropFormat:
 
     def read_options(self) -> dict[str, str | bool]:
         options: dict[str, str | bool] = {}
+        if self.can_misfit:
+            options.update(columnNameOfCorruptRecord=UNREADABLE)
         if self.name == "csv":
             options.update(
                 header=self.header,
@@ -105,11 +114,20 @@ def stream_drops(
     drop_format: DropFormat = CSV,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """The folder as a typed stream. A value that does not fit its type is null; its row stays."""
+    """The folder as a typed stream, with each row's ``file_name``.
+
+    CSV and JSON rows also get the columns of ``cupel.sources.rescue``, so nothing in them is lost.
+    """
+
+    def load(as_read: StructType) -> DataFrame:
+        reader = file_stream(spark, as_read, files_per_batch).format(drop_format.name)
+        return with_file_metadata(reader.options(**drop_format.read_options()).load(folder))
+
+    if not drop_format.can_misfit:
+        return load(schema)
     instants = _instants_held_as_text(schema, drop_format)
-    reader = file_stream(spark, as_text(schema, instants), files_per_batch)
-    rows = reader.format(drop_format.name).options(**drop_format.read_options()).load(folder)
-    return parse_instants(rows, instants)
+    as_read = as_text(schema, schema.names if drop_format.name == "csv" else instants)
+    return typed_with_rescue(load(as_read.add(UNREADABLE, "string")), schema, cast_as)
 
 
 def as_text(schema: StructType, names: list[str]) -> StructType:

@@ -1,5 +1,7 @@
 """Folders as streams, in which every file is read exactly once."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -8,19 +10,29 @@ from cupel.cluster.files import Files
 
 # By default Spark skips files dated a week before the newest one. No drop is too late here.
 _ANY_AGE = "36500d"
+# A failure then costs at most this much of a large backlog.
+BYTES_PER_BATCH = 256 * 1024**3
 
 
 def file_stream(
     spark: SparkSession, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataStreamReader:
-    """A stream reader that takes all new files at once, or ``files_per_batch`` at a time."""
+    """A stream reader that takes ``files_per_batch`` at a time, or else ``BYTES_PER_BATCH``."""
     reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_AGE)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
+def files_per_batch_for(rows: DataFrame, batches: int) -> int:
+    """How many of a table's files make one of so many batches. The names stay in the JVM."""
+    return math.ceil(len(rows._jdf.inputFiles()) / batches)
 
 
-def stream_parquet(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream a Parquet table where it lies, be it a folder or a single file."""
-    reader = file_stream(spark, spark.read.parquet(path).schema, files_per_batch)
+def stream_parquet(spark: SparkSession, path: str, batches: int = 1) -> DataFrame:
+    """Stream a Parquet folder or single file where it lies, in up to so many batches."""
+    rows = spark.read.parquet(path)
+    reader = file_stream(spark, rows.schema, files_per_batch_for(rows, batches))
     if not Files(spark).is_file(path):
         return reader.parquet(path)
     # A stream refuses the path of a file, but takes a pattern that matches only that file.

@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cupel.operators.profile import infer_text_types
 from cupel.sources.drops import CSV, DropFormat, read_drops
+from cupel.sources.rescue import UNREADABLE
 
 
 def infer_drop_columns(
@@ -13,12 +15,23 @@ def infer_drop_columns(
     """One row per column of the folder's files: ``column_name``, ``column_no``, ``inferred_type``.
 
     CSV types come from the text of all records, or are all ``string`` without ``infer_types``.
-    The other formats describe themselves.
+    The other formats describe themselves. The raw text of broken JSON is no column.
     """
-    rows = read_drops(spark, folder, drop_format)
+    rows = read_drops(spark, folder, drop_format).drop(UNREADABLE)
     if drop_format.name == "csv" and infer_types:
         return infer_text_types(rows)
-    return spark.tvf.posexplode(F.lit([list(entry) for entry in rows.dtypes])).select(
+    return column_list(spark, rows.schema)
+
+
+def has_records(spark: SparkSession, folder: str, drop_format: DropFormat = CSV) -> bool:
+    """Whether there is more to infer from than CSV headers."""
+    return drop_format.name != "csv" or bool(read_drops(spark, folder, drop_format).take(1))
+
+
+def column_list(spark: SparkSession, schema: StructType) -> DataFrame:
+    """A schema in the form of ``infer_drop_columns``."""
+    entries = F.lit([[item.name, item.dataType.simpleString()] for item in schema])
+    return spark.tvf.posexplode(entries.cast("array<array<string>>")).select(
         F.col("col")[0].alias("column_name"),
         (F.col("pos") + 1).alias("column_no"),
         F.col("col")[1].alias("inferred_type"),

@@ -9,10 +9,15 @@ from typing import Any
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from cupel.cluster.files import Files
+from cupel.cluster.scratch import is_scratch
 from cupel.functions.names import quoted
 
+DEFAULT_CATALOG = "test_catalog"
+
 _ONE_CHANGE_AT_A_TIME = threading.Lock()
 _COLUMNS_PROPERTY = "cupel.columns"
+_HOME_PROPERTY = "cupel.home"
 
 
 def check_identifier(what: str, value: str) -> None:
@@ -21,12 +26,17 @@ def check_identifier(what: str, value: str) -> None:
         raise ValueError(f"{what} must consist of letters, digits and underscores, got {value!r}")
 
 
+def sql_schema(catalog: str, schema: str) -> str:
+    """Spark's built-in catalog stands for the default one; any other prefixes its schemas."""
+    return quoted(schema if catalog == DEFAULT_CATALOG else f"{catalog}__{schema}")
+
+
 @dataclass(frozen=True)
 class TableName:
     """``catalog.schema.table``.
 
-    Spark's built-in catalog has no level above the schema. The catalog part picks the top folder
-    and shows in reports, while SQL sees ``schema.table``.
+    Spark's built-in catalog has no level above the schema, so SQL sees ``catalog__schema.table``,
+    or just ``schema.table`` for the default catalog.
     """
 
     catalog: str
@@ -42,7 +52,7 @@ class TableName:
 
     @property
     def sql(self) -> str:
-        return f"{quoted(self.schema)}.{quoted(self.table)}"
+        return f"{sql_schema(self.catalog, self.schema)}.{quoted(self.table)}"
 
 
 def text_literal(text: str) -> str:
@@ -55,85 +65,111 @@ def column_ddl(schema: StructType) -> str:
     return schema.toNullable().toDDL()
 
 
-def register_schema(spark: SparkSession, schema: str, folder: str) -> None:
-    """List the schema in the catalog, if absent."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(schema)} LOCATION {text_literal(folder)}")
-
-
-def check_available(spark: SparkSession, name: TableName) -> None:
-    """Refuse a name under which the catalog lists somebody else's table."""
-    with _ONE_CHANGE_AT_A_TIME:
-        _own_entry(spark, name)
+class SqlNames:
+    """The entries of the tables under one root. Each records the root and catalog it belongs to.
 
+    A name that leads to a table under another root is only repointed with ``take_over``, or if
+    that root is scratch space or gone. A scratch root simply goes without such a name.
+    """
 
-def register_table(spark: SparkSession, name: TableName, ddl: str, folder: str) -> None:
-    """Point the name at a Parquet folder, as an external table."""
-    with _ONE_CHANGE_AT_A_TIME:
-        entry = _own_entry(spark, name)
-        if _is_alike(entry, "EXTERNAL", ddl):
-            spark.sql(f"ALTER TABLE {name.sql} SET LOCATION {text_literal(folder)}")
-            return
-        _drop(spark, name, entry)
-        spark.sql(
-            f"CREATE TABLE {name.sql} ({ddl}) USING parquet OPTIONS (recursiveFileLookup true) "
-            f"LOCATION {text_literal(folder)} {_ownership(ddl)}"
+    def __init__(self, spark: SparkSession, files: Files, root: str, take_over: bool = False):
+        self._spark = spark
+        self._files = files
+        self._root = root
+        self._take_over = take_over
+
+    def register_schema(self, catalog: str, schema: str) -> None:
+        """List the schema, if absent."""
+        name, folder = sql_schema(catalog, schema), f"{self._root}/{catalog}/{schema}"
+        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {text_literal(folder)}")
+
+    def check_available(self, name: TableName) -> None:
+        """Refuse a name under which somebody else's table is listed."""
+        with _ONE_CHANGE_AT_A_TIME:
+            self._claim(name)
+
+    def register_table(self, name: TableName, ddl: str, folder: str) -> None:
+        """Point the name at a Parquet folder, as an external table."""
+        location = f"LOCATION {text_literal(folder)}"
+        self._point(
+            name,
+            "EXTERNAL",
+            ddl,
+            alter=f"ALTER TABLE {name.sql} SET {location}",
+            create=f"CREATE TABLE {name.sql} ({ddl}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) {location} {self._marked(name, ddl)}",
         )
 
-
-def register_partitioned_table(
-    spark: SparkSession, name: TableName, ddl: str, folder: str, layout: str
-) -> None:
-    """List an external table with the given PARTITIONED BY and CLUSTERED BY clauses, if absent."""
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {name.sql} ({ddl}) USING parquet {layout} "
-        f"LOCATION {text_literal(folder)} {_ownership(ddl)}"
-    )
-
-
-def register_view(spark: SparkSession, name: TableName, ddl: str, query: str, comment: str) -> None:
-    """Point the name at a query. Readers see either the old query or the new one."""
-    with _ONE_CHANGE_AT_A_TIME:
-        entry = _own_entry(spark, name)
-        if _is_alike(entry, "VIEW", ddl) and entry.get("comment") == comment:
-            spark.sql(f"ALTER VIEW {name.sql} AS {query}")
-            return
-        _drop(spark, name, entry)
-        spark.sql(
-            f"CREATE VIEW {name.sql} COMMENT {text_literal(comment)} {_ownership(ddl)} AS {query}"
+    def register_view(self, name: TableName, ddl: str, query: str, comment: str) -> None:
+        """Point the name at a query. Readers see either the old query or the new one."""
+        self._point(
+            name,
+            "VIEW",
+            ddl,
+            alter=f"ALTER VIEW {name.sql} AS {query}",
+            create=f"CREATE VIEW {name.sql} COMMENT {text_literal(comment)} "
+            f"{self._marked(name, ddl)} AS {query}",
         )
 
+    def register_partitioned(self, name: TableName, ddl: str, folder: str, layout: str) -> None:
+        """List an external table with these PARTITIONED BY and CLUSTERED BY clauses, if absent."""
+        self._spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name.sql} ({ddl}) USING parquet {layout} "
+            f"LOCATION {text_literal(folder)} {self._marked(name, ddl)}"
+        )
 
-def refresh_entry(spark: SparkSession, name: TableName) -> None:
-    """Let SQL readers in this session see the files that were added to the table."""
-    with _ONE_CHANGE_AT_A_TIME:
-        if spark.catalog.tableExists(name.sql):
-            spark.catalog.refreshTable(name.sql)
-
-
-def unregister(spark: SparkSession, name: TableName) -> None:
-    """Take the name out of the catalog. No file is touched."""
-    with _ONE_CHANGE_AT_A_TIME:
-        _drop(spark, name, _own_entry(spark, name))
-
-
-def _ownership(ddl: str) -> str:
-    return f"TBLPROPERTIES ('{_COLUMNS_PROPERTY}' = {text_literal(ddl)})"
-
-
-def _own_entry(spark: SparkSession, name: TableName) -> dict[str, Any]:
-    """The catalog's description of the name, empty if it is free. Foreign tables are refused."""
-    if not spark.catalog.tableExists(name.sql):
-        return {}
-    entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {name.sql} AS JSON").first()[0])
-    if _COLUMNS_PROPERTY not in entry.get("table_properties", {}):
-        raise ValueError(f"{name.sql} is taken by a table that this library did not create")
-    return entry
-
-
-def _is_alike(entry: dict[str, Any], kind: str, ddl: str) -> bool:
-    return entry.get("type") == kind and entry["table_properties"][_COLUMNS_PROPERTY] == ddl
-
-
-def _drop(spark: SparkSession, name: TableName, entry: dict[str, Any]) -> None:
-    if entry:
-        spark.sql(f"DROP {'VIEW' if entry['type'] == 'VIEW' else 'TABLE'} {name.sql}")
+    def refresh(self, name: TableName) -> None:
+        """Let SQL readers in this session see the files that were added to the table."""
+        with _ONE_CHANGE_AT_A_TIME:
+            if self._spark.catalog.tableExists(name.sql):
+                self._spark.catalog.refreshTable(name.sql)
+
+    def unregister(self, name: TableName) -> None:
+        """Take the name out of the catalog. No file is touched."""
+        with _ONE_CHANGE_AT_A_TIME:
+            self._drop(name, self._claim(name))
+
+    def _point(self, name: TableName, kind: str, ddl: str, alter: str, create: str) -> None:
+        with _ONE_CHANGE_AT_A_TIME:
+            if (entry := self._claim(name)) is None:
+                return
+            same = self._marks(name, ddl).items() <= entry.get("table_properties", {}).items()
+            if same and entry["type"] == kind:
+                self._spark.sql(alter)
+            else:
+                self._drop(name, entry)
+                self._spark.sql(create)
+
+    def _claim(self, name: TableName) -> dict[str, Any] | None:
+        """The entry that may be replaced: empty if the name is free, None if it is to be left."""
+        if not self._spark.catalog.tableExists(name.sql):
+            return {}
+        entry = json.loads(self._spark.sql(f"DESCRIBE EXTENDED {name.sql} AS JSON").first()[0])
+        marks = entry.get("table_properties", {})
+        home = marks.get(_HOME_PROPERTY)
+        if _COLUMNS_PROPERTY not in marks:
+            problem = "is taken by a table that this library did not create"
+        elif home in (None, self._home(name)) or self._take_over or self._is_abandoned(home):
+            return entry
+        else:
+            problem = f"leads to a table in {home}; use another catalog, or take over its names"
+        if is_scratch(self._root):
+            return None
+        raise ValueError(f"{name.sql} {problem}")
+
+    def _is_abandoned(self, home: str) -> bool:
+        return is_scratch(home) or not self._files.exists(home)
+
+    def _home(self, name: TableName) -> str:
+        return f"{self._root}/{name.catalog}"
+
+    def _marks(self, name: TableName, ddl: str) -> dict[str, str]:
+        return {_COLUMNS_PROPERTY: ddl, _HOME_PROPERTY: self._home(name)}
+
+    def _marked(self, name: TableName, ddl: str) -> str:
+        marks = (f"'{key}' = {text_literal(text)}" for key, text in self._marks(name, ddl).items())
+        return f"TBLPROPERTIES ({', '.join(marks)})"
+
+    def _drop(self, name: TableName, entry: dict[str, Any] | None) -> None:
+        if entry:
+            self._spark.sql(f"DROP {'VIEW' if entry['type'] == 'VIEW' else 'TABLE'} {name.sql}")

@@ -1,20 +1,17 @@
-"""Upserts on plain Parquet: a bucketed snapshot, small patches and a view that reconciles them.
+"""Upserts on plain Parquet: a bucketed snapshot, patches and a view that reconciles them.
 
 Spark cannot ``MERGE INTO`` Parquet, and rewriting a large table for every batch is out of the
-question. So each merge inserts one new partition, a *part*, into a backing table:
+question. So each merge inserts just the batch's latest row per key into a backing table, as one new
+partition, a *part*. The first part is the *snapshot* and the others are *patches*, which are folded
+together once there are too many. The table's name is a view over the current parts, and is only
+moved on after a part is complete.
 
-* usually a *patch* with just the batch's latest row per key, bucketed like the snapshot;
-* now and then, once the patches have grown, a new *snapshot* that folds them in.
-
-The table's name is a view of the latest row per key over the current parts, and is only moved on
-after a part is complete. Equal bucketing lets reading and folding run without shuffling the stored
-rows. A table too small for buckets gets a new snapshot every time, which is cheaper at that size.
+All parts have the same buckets, fixed with the table, so they are joined without a shuffle.
 """
 
-import math
 import threading
 import zlib
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,99 +19,58 @@ from pyspark.sql.types import StructType
 
 from cupel.cluster.files import Files
 from cupel.cluster.parquet import timestamps_as_micros
+from cupel.cluster.session import shuffle_partitions
 from cupel.functions.names import columns, quoted, quoted_list
 from cupel.operators.latest import MergeRule, latest_per_key, latest_per_key_sql, replacements
-from cupel.storage.catalog import (
-    TableName,
-    register_partitioned_table,
-    register_view,
-    text_literal,
-    unregister,
-)
+from cupel.storage.catalog import SqlNames, TableName, sql_schema, text_literal
 from cupel.storage.versions import Version, Versions
 
-_PART = "_part"
-_MAX_BUCKETS = 65536
-
-
-@dataclass(frozen=True)
-class Layout:
-    """The current parts, snapshot first, and their bucket count (0 for none)."""
-
-    buckets: int = 0
-    parts: list[int] = field(default_factory=list)
-    part_bytes: list[int] = field(default_factory=list)
-
-
-@dataclass(frozen=True)
-class Compaction:
-    """When stored parts are folded together, and how many buckets a new snapshot gets.
-
-    The snapshot is only rewritten once the patches have reached ``patch_share`` of its size. Until
-    then, patches that have become too many are folded into one and the snapshot is left alone.
-    """
-
-    bucket_bytes: int = 128 * 1024 * 1024
-    patch_share: float = 0.25
-    max_patches: int = 32
-    min_buckets: int = 0
-
-    def untouched(self, layout: Layout, cores: int) -> Layout:
-        """The parts that the next merge leaves as they are, and the bucket count it writes."""
-        snapshot, *patches = layout.part_bytes or [0]
-        if not layout.buckets or sum(patches) >= self.patch_share * snapshot:
-            return Layout(self._buckets_for(layout, cores))
-        if len(patches) >= self.max_patches:
-            return Layout(layout.buckets, layout.parts[:1], [snapshot])
-        return layout
+MAX_PATCHES = 32
+# Patches are folded into the snapshot from this share of its size on, and else into one another.
+SNAPSHOT_SHARE = 0.25
 
-    def _buckets_for(self, layout: Layout, cores: int) -> int:
-        """A power of two that never shrinks, so stored rows are reshuffled only on doubling."""
-        filled = sum(layout.part_bytes) // self.bucket_bytes
-        wanted = max(filled, cores if filled else 0, layout.buckets, self.min_buckets)
-        return min(2 ** math.ceil(math.log2(wanted)), _MAX_BUCKETS) if wanted else 0
+_PART = "_part"
 
 
 class KeyedTable:
     """A stored table with one row per key: the latest by the table's merge rule.
 
     Merging is idempotent and independent of order, so replayed and late batches need no special
-    care. Several feeds may merge through one instance; two processes must not write at once.
+    care. A delete is stored like any other version and only hidden from readers, so that an older
+    version cannot bring its key back. Several feeds may merge through one instance; two processes
+    must not write at once.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        files: Files,
-        name: TableName,
-        version: Version,
-        compaction: Compaction,
+        self, spark: SparkSession, files: Files, names: SqlNames, name: TableName, version: Version
     ):
         self.name = name
         self.ddl: str = version.note["columns"]
         self.comment: str = version.note["comment"]
+        self.buckets: int = version.note["buckets"]
         self.rule = MergeRule(**version.note["merge_rule"])
         self.folder = version.folder
         self._spark = spark
         self._files = files
-        self._compaction = compaction
+        self._names = names
         self._schema = StructType.fromDDL(self.ddl)
         self._data_folder = f"{version.folder}/data"
-        # A catalog table has one location and one bucket count, so its name carries both.
-        self._backing_prefix = f"{name.table}__parts_{zlib.crc32(version.folder.encode()):08x}_"
+        # A catalog table has one location and one set of columns, so its name carries both.
+        self._backing_prefix = f"{name.table}__parts_{_checksum(version.folder)}_"
+        self._backing = replace(name, table=self._backing_prefix + _checksum(self.ddl))
         self._parts = Versions(files, self._data_folder, prefix=f"{_PART}=")
         self._one_merge_at_a_time = threading.Lock()
 
     @property
-    def layout(self) -> Layout:
-        """The parts as of the last completed merge."""
+    def parts(self) -> list[int]:
+        """The parts as of the last completed merge, snapshot first."""
         latest = self._parts.latest()
-        return Layout(**latest.note) if latest else Layout()
+        return latest.note["parts"] if latest else []
 
     @property
     def revision(self) -> int:
         """A number that rises with every completed merge; 0 before the first."""
-        return max(self.layout.parts, default=0)
+        return max(self.parts, default=0)
 
     def progress_folder(self, feed: str) -> str:
         """Where the named feed saves its progress. A new name starts from the beginning."""
@@ -122,108 +78,137 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last completed merge. The result outlasts one further merge."""
-        layout = self.layout
-        self._register_parts(layout)
-        return self._spark.sql(self._current_rows_sql(layout))
+        parts = self.parts
+        return self._query(parts, self._current_sql(parts))
+
+    def read_unreconciled(self) -> DataFrame:
+        """All stored rows, also outdated ones, for a reader that narrows them down first."""
+        parts = self.parts
+        return self._query(parts, self._stored_sql(parts))
 
     def merge(self, changes: DataFrame) -> None:
         """Insert the new keys of ``changes`` and replace the stored rows that they outdate."""
-        with self._one_merge_at_a_time:
-            before = self.layout
-            cores = self._spark.sparkContext.defaultParallelism
-            kept = self._compaction.untouched(before, cores)
-            absorbed = Layout(before.buckets, before.parts[len(kept.parts) :])
-            rows = self._folded(absorbed, changes, kept.buckets)
-
-            part = self._parts.begin()
-            self.write_part(rows, part, kept.buckets)
-            size = self._files.size(self._parts.folder(part))
-            after = Layout(kept.buckets, [*kept.parts, part], [*kept.part_bytes, size])
-            if self.layout != before:
-                raise RuntimeError(f"another process merged into {self.name} at the same time")
-            self._parts.commit(part, asdict(after))
-            self._register_view(after)
-            # The previous parts stay for queries that started before this merge ended.
-            self._parts.retire(keep={*before.parts, *after.parts})
-
-    def preview(self, changes: DataFrame) -> DataFrame:
-        """What merging ``changes`` would do: the affected keys with ``old`` and ``new`` structs."""
-        layout = self.layout
-        stored = self._stored_rows(layout).withColumn("_stored", F.lit(True))
-        incoming = self._bucketed(changes, layout.buckets).withColumn("_stored", F.lit(False))
-        return replacements(incoming.unionByName(stored), self.rule, stored_flag="_stored")
-
-    def write_part(self, rows: DataFrame, part: int, buckets: int) -> None:
+        self._add(self._reduced(changes))
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Merge only ``new_rows``, so that nothing is stored twice."""
+        self._add(self.new_rows(rows))
+
+    def new_rows(self, rows: DataFrame) -> DataFrame:
+        """One row for each key that the table does not hold yet. Keys must not be null."""
+        new = self._reduced(rows).join(self.read_unreconciled(), list(self.rule.keys), "left_anti")
+        return new.select(columns(self._schema.names))
+
+    def last_effect(self) -> DataFrame:
+        """What the last merge did: its keys, with the ``old`` and the ``new`` row as structs."""
+        parts = self.parts
+        old = self._query(parts, self._contested_sql(parts[:-1], parts[-1:]))
+        incoming = self._spark.sql(self._stored_sql(parts[-1:])).withColumn("_stored", F.lit(False))
+        both = old.withColumn("_stored", F.lit(True)).union(incoming)
+        return replacements(both, self.rule, stored_flag="_stored")
+
+    def write_part(self, rows: DataFrame, part: int) -> None:
         """Write the files of one part. Nobody reads them until the merge commits the part."""
-        self._register_parts(Layout(buckets))
-        target = f"{self._backing_table(buckets).sql} PARTITION ({_PART} = {part})"
+        self._register_parts([])
+        target = f"{self._backing.sql} PARTITION ({_PART} = {part})"
         with timestamps_as_micros(rows.sparkSession):
             rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=rows)
 
     def register(self) -> None:
         """List the table in the Spark catalog."""
-        layout = self.layout
         self._files.ensure_folder(self._data_folder)
-        self._register_parts(layout)
-        self._register_view(layout)
+        self._publish(self.parts)
 
     def unregister(self) -> None:
         """Take the table out of the Spark catalog. No file is touched."""
-        unregister(self._spark, self.name)
-        schema, pattern = quoted(self.name.schema), text_literal(f"{self._backing_prefix}*")
+        self._names.unregister(self.name)
+        schema = sql_schema(self.name.catalog, self.name.schema)
+        pattern = text_literal(f"{self._backing_prefix}*")
         for listed in self._spark.sql(f"SHOW TABLES IN {schema} LIKE {pattern}").collect():
-            unregister(self._spark, replace(self.name, table=listed.tableName))
+            self._names.unregister(replace(self.name, table=listed.tableName))
 
     def unused_folders(self) -> list[str]:
-        """Parts that were folded into a later snapshot, or that a failed merge began to write."""
-        return self._parts.other_than(self.layout.parts)
-
-    def _bucketed(self, changes: DataFrame, buckets: int) -> DataFrame:
-        """The changes in table order, split like the stored rows. Busy keys are collapsed first."""
-        changes = changes.select(columns(self._schema.names))
-        if not buckets:
-            return changes
-        return latest_per_key(changes, self.rule).repartition(buckets, *columns(self.rule.keys))
-
-    def _folded(self, absorbed: Layout, changes: DataFrame, buckets: int) -> DataFrame:
-        """The latest row per key among the changes and the absorbed parts."""
-        rows = self._bucketed(changes, buckets)
-        if absorbed.parts:
-            stored = self._stored_rows(absorbed)
-            if buckets != absorbed.buckets:
-                stored = stored.repartition(buckets, *columns(self.rule.keys))
-            rows = rows.unionByName(stored)
-        return latest_per_key(rows, self.rule)
-
-    def _stored_rows(self, layout: Layout) -> DataFrame:
-        self._register_parts(layout)
-        return self._spark.sql(self._stored_rows_sql(layout))
-
-    def _stored_rows_sql(self, layout: Layout) -> str:
-        current = " OR ".join(f"{_PART} = {part}" for part in layout.parts) or "false"
-        backing = self._backing_table(layout.buckets)
-        return f"SELECT {quoted_list(self._schema.names)} FROM {backing.sql} WHERE {current}"
-
-    def _current_rows_sql(self, layout: Layout) -> str:
-        stored = self._stored_rows_sql(layout)
-        if len(layout.parts) > 1:
-            return latest_per_key_sql(stored, self._schema, self.rule)
-        return stored
-
-    def _backing_table(self, buckets: int) -> TableName:
-        return replace(self.name, table=f"{self._backing_prefix}{buckets}")
-
-    def _register_parts(self, layout: Layout) -> None:
-        backing = self._backing_table(layout.buckets)
-        clauses = f"PARTITIONED BY ({_PART} INT)"
-        if layout.buckets:
-            keys = quoted_list(self.rule.keys)
-            clauses += f" CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {layout.buckets} BUCKETS"
-        register_partitioned_table(self._spark, backing, self.ddl, self._data_folder, clauses)
-        if layout.parts:
-            partitions = " ".join(f"PARTITION ({_PART} = {part})" for part in layout.parts)
-            self._spark.sql(f"ALTER TABLE {backing.sql} ADD IF NOT EXISTS {partitions}")
-
-    def _register_view(self, layout: Layout) -> None:
-        query = self._current_rows_sql(layout)
-        register_view(self._spark, self.name, self.ddl, query, self.comment)
+        """Parts that were folded into a later one, or that a failed merge began to write."""
+        return self._parts.other_than(self.parts)
+
+    def _reduced(self, changes: DataFrame) -> DataFrame:
+        """The latest change of each key, in table order and split like the stored rows."""
+        latest = latest_per_key(changes.select(columns(self._schema.names)), self.rule)
+        if self.buckets == shuffle_partitions(changes.sparkSession):
+            return latest
+        return latest.repartition(self.buckets, *columns(self.rule.keys))
+
+    def _add(self, rows: DataFrame) -> None:
+        with self._one_merge_at_a_time:
+            before = self.parts
+            kept = self._fold(before) if len(before) > MAX_PATCHES else before
+            after = self._commit(rows, kept, expected=kept)
+            self._publish(after)
+            # The previous parts stay for queries that started before this merge ended.
+            self._parts.retire(keep={*before, *after})
+
+    def _fold(self, parts: list[int]) -> list[int]:
+        snapshot, *patches = (self._files.size(self._parts.folder(part)) for part in parts)
+        kept = [] if sum(patches) >= SNAPSHOT_SHARE * snapshot else parts[:1]
+        absorbed = self._query(parts, self._stored_sql(parts[len(kept) :]))
+        return self._commit(latest_per_key(absorbed, self.rule), kept, expected=parts)
+
+    def _commit(self, rows: DataFrame, kept: list[int], expected: list[int]) -> list[int]:
+        part = self._parts.begin()
+        self.write_part(rows, part)
+        if self.parts != expected:
+            raise RuntimeError(f"another process merged into {self.name} at the same time")
+        return self._parts.commit(part, {"parts": [*kept, part]}).note["parts"]
+
+    def _stored_sql(self, parts: list[int], condition: str = "true") -> str:
+        chosen = " OR ".join(f"{_PART} = {part}" for part in parts) or "false"
+        names = quoted_list(self._schema.names)
+        return f"SELECT {names} FROM {self._backing.sql} WHERE ({chosen}) AND ({condition})"
+
+    def _matched_sql(self, parts: list[int], join: str, patches: list[int]) -> str:
+        # A null-safe join could not use the buckets, so rows with a null key are taken separately.
+        keys = list(map(quoted, self.rule.keys))
+        complete = self._stored_sql(parts, " AND ".join(f"{key} IS NOT NULL" for key in keys))
+        equal = " AND ".join(f"stored.{key} = patch.{key}" for key in keys)
+        patched = self._stored_sql(patches)
+        return f"SELECT * FROM ({complete}) stored {join} JOIN ({patched}) patch ON {equal}"
+
+    def _contested_sql(self, parts: list[int], patches: list[int]) -> str:
+        """The rows of the parts that one of the patches may outdate."""
+        null_key = " OR ".join(f"{quoted(key)} IS NULL" for key in self.rule.keys)
+        matched = self._matched_sql(parts, "SEMI", patches)
+        return f"{matched} UNION ALL {self._stored_sql(parts, null_key)}"
+
+    def _current_sql(self, parts: list[int]) -> str:
+        """Only patched keys are reconciled; the others keep filter pushdown and column pruning."""
+        snapshot, patches = parts[:1], parts[1:]
+        rows = self._stored_sql(snapshot)
+        if patches:
+            contested = self._contested_sql(snapshot, patches)
+            rivals = f"{contested} UNION ALL {self._stored_sql(patches)}"
+            winners = latest_per_key_sql(rivals, self._schema, self.rule)
+            rows = f"{self._matched_sql(snapshot, 'ANTI', patches)} UNION ALL {winners}"
+        return f"SELECT * FROM ({rows}) WHERE {self.rule.is_live_sql}"
+
+    def _query(self, parts: list[int], sql: str) -> DataFrame:
+        self._register_parts(parts)
+        return self._spark.sql(sql)
+
+    def _register_parts(self, parts: list[int]) -> None:
+        keys = quoted_list(self.rule.keys)
+        layout = (
+            f"PARTITIONED BY ({_PART} INT) "
+            f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self.buckets} BUCKETS"
+        )
+        self._names.register_partitioned(self._backing, self.ddl, self._data_folder, layout)
+        if parts:
+            partitions = " ".join(f"PARTITION ({_PART} = {part})" for part in parts)
+            self._spark.sql(f"ALTER TABLE {self._backing.sql} ADD IF NOT EXISTS {partitions}")
+
+    def _publish(self, parts: list[int]) -> None:
+        self._register_parts(parts)
+        self._names.register_view(self.name, self.ddl, self._current_sql(parts), self.comment)
+
+
+def _checksum(text: str) -> str:
+    return f"{zlib.crc32(text.encode()):08x}"

@@ -7,26 +7,32 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.cluster.files import Files
 from cupel.sources.file_stream import file_stream
-from cupel.storage.catalog import TableName, refresh_entry, register_table, unregister
+from cupel.storage.catalog import SqlNames, TableName
 from cupel.storage.versions import Version
 
+_BATCH = "batch-"
+
 
 class PlainTable:
     """A folder of Parquet files, with the progress of the stream that feeds it next to it."""
 
-    def __init__(self, spark: SparkSession, files: Files, name: TableName, version: Version):
+    def __init__(
+        self, spark: SparkSession, files: Files, names: SqlNames, name: TableName, version: Version
+    ):
         self.name = name
         self.ddl: str = version.note["columns"]
         self.built_with: dict[str, Any] = version.note["built_with"]
         self.data_folder = f"{version.folder}/data"
         self._spark = spark
         self._files = files
+        self._names = names
         self._folder = version.folder
 
     def read(self) -> DataFrame:
         """The rows stored at this moment."""
         reader = self._spark.read.schema(self.ddl).option("recursiveFileLookup", True)
-        return reader.parquet(self.data_folder)
+        # Spark takes equal reads of a folder for one, even if files were added between them.
+        return reader.option("cupel.read", uuid.uuid4().hex).parquet(self.data_folder)
 
     def read_stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The stored rows and all later ones, as a stream."""
@@ -40,31 +46,42 @@ class PlainTable:
         skip them as already written.
         """
         folder = f"{self._folder}/progress"
-        if not self._files.exists(folder) and self._files.names(self.data_folder):
+        if not self._files.exists(folder) and not self._files.is_empty(self.data_folder):
             raise RuntimeError(f"{self.name} holds rows but no stream progress; rebuild it")
         return folder
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch as a whole. A batch that is replayed after a restart adds nothing."""
-        target = f"{self.data_folder}/batch-{batch_id}"
+        target = f"{self.data_folder}/{_BATCH}{batch_id}"
         if not self._files.exists(target):
             draft = f"{self._folder}/drafts/{uuid.uuid4().hex}"
             rows.write.parquet(draft)
             self._files.rename(draft, target)
         self.refresh()
 
+    def write_successor(self, rows: DataFrame, folder: str) -> None:
+        """Fill a new version with the rows, such that the feeding stream can go on with it.
+
+        They take the name of the last batch, which is the only one that can be replayed.
+        """
+        batches = [name for name in self._files.names(self.data_folder) if name.startswith(_BATCH)]
+        last = max((int(name.removeprefix(_BATCH)) for name in batches), default=-1)
+        rows.write.parquet(f"{folder}/data/{_BATCH}{last}")
+        if self._files.exists(f"{self._folder}/progress"):
+            self._files.copy(f"{self._folder}/progress", f"{folder}/progress")
+
     def refresh(self) -> None:
         """Let SQL readers in this session see newly appended files."""
-        refresh_entry(self._spark, self.name)
+        self._names.refresh(self.name)
 
     def register(self) -> None:
         """List the table in the Spark catalog."""
         self._files.ensure_folder(self.data_folder)
-        register_table(self._spark, self.name, self.ddl, self.data_folder)
+        self._names.register_table(self.name, self.ddl, self.data_folder)
 
     def unregister(self) -> None:
         """Take the table out of the Spark catalog. No file is touched."""
-        unregister(self._spark, self.name)
+        self._names.unregister(self.name)
 
     def unused_folders(self) -> list[str]:
         """Batches that a failed run began to write."""

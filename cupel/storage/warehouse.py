@@ -1,7 +1,7 @@
 """The entry point to stored tables."""
 
 import json
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +10,10 @@ from pyspark.sql.types import StructType
 from cupel.cluster.files import Files
 from cupel.cluster.parquet import timestamps_as_micros
 from cupel.cluster.scratch import scratch_path
+from cupel.cluster.session import shuffle_partitions
 from cupel.operators.latest import MergeRule
-from cupel.storage.catalog import TableName, check_available, column_ddl, register_schema
-from cupel.storage.keyed import Compaction, KeyedTable
+from cupel.storage.catalog import SqlNames, TableName, column_ddl
+from cupel.storage.keyed import KeyedTable
 from cupel.storage.plain import PlainTable
 from cupel.storage.versions import Version, Versions
 
@@ -27,13 +28,15 @@ class Warehouse:
     Everything needed to reopen a table lies in its folder, so a restart works with or without a
     persistent metastore. Replacing or rebuilding a table writes a new numbered folder. A run
     removes outdated folders only if it made them itself; ``unused_folders`` lists the others.
+
+    A SQL name that leads to a table under another root is refused without ``take_over_names``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compaction: Compaction = Compaction()):
+    def __init__(self, spark: SparkSession, root: str, take_over_names: bool = False):
         self.spark = spark
         self.files = Files(spark)
         self.root = self.files.qualified(root)
-        self._compaction = compaction
+        self._names = SqlNames(spark, self.files, self.root, take_over_names)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -46,7 +49,7 @@ class Warehouse:
 
     def create_schema(self, catalog: str, schema: str) -> None:
         """Create the schema unless it exists."""
-        register_schema(self.spark, schema, f"{self.root}/{catalog}/{schema}")
+        self._names.register_schema(catalog, schema)
 
     def table_names(self, catalog: str) -> list[TableName]:
         """The names of all tables that have a folder in the catalog."""
@@ -64,13 +67,8 @@ class Warehouse:
 
     def find(self, name: TableName) -> PlainTable | KeyedTable | None:
         """The table stored under this name, if there is one."""
-        version = self._versions(name).latest()
-        if not (version and version.note):
-            return None
-        self.create_schema(name.catalog, name.schema)
-        if "merge_rule" in version.note:
-            return KeyedTable(self.spark, self.files, name, version, self._compaction)
-        return PlainTable(self.spark, self.files, name, version)
+        version = self._current(name)
+        return self._open(name, version) if version else None
 
     def read(self, name: TableName) -> DataFrame:
         """The rows of a table of this warehouse or, failing that, of the Spark catalog."""
@@ -85,7 +83,7 @@ class Warehouse:
         built_with: dict[str, Any] | None = None,
     ) -> PlainTable:
         """Store the rows under the name. Until they are all written, readers get the old ones."""
-        check_available(self.spark, name)
+        self._names.check_available(name)
         versions = self._versions(name)
         previous = versions.latest()
         number = versions.begin()
@@ -93,23 +91,31 @@ class Warehouse:
         with timestamps_as_micros(rows.sparkSession):
             writer.parquet(f"{versions.folder(number)}/data")
         note = {"columns": column_ddl(rows.schema), "built_with": built_with or {}}
-        table = PlainTable(self.spark, self.files, name, versions.commit(number, note))
-        self._register(table)
+        table = self._registered(name, versions.commit(number, note))
         versions.retire(keep={number, previous.number if previous else number})
         return table
 
+    def rewrite_table(self, table: PlainTable, rows: DataFrame) -> PlainTable:
+        """Replace the rows of a table that is fed batch by batch, keeping the stream's progress."""
+        versions, note = self._versions(table.name), self._current(table.name).note
+        number = versions.begin()
+        with timestamps_as_micros(rows.sparkSession):
+            table.write_successor(rows, versions.folder(number))
+        successor = self._registered(table.name, versions.commit(number, note))
+        versions.retire(keep={number})
+        return successor
+
     def append_table(
         self, name: TableName, schema: StructType, built_with: dict[str, Any] | None = None
     ) -> PlainTable:
         """Open an append-only table, creating it empty if absent.
 
         ``built_with`` holds the settings that shape its rows. They must not change between runs,
-        or one table would mix, say, hashed and clear values.
+        or one table would mix, say, hashed and clear values. It may gain columns, though, which are
+        null in the earlier rows.
         """
         note = {"columns": column_ddl(schema), "built_with": built_with or {}}
-        table = PlainTable(self.spark, self.files, name, self._defined_as(name, note))
-        self._register(table)
-        return table
+        return self._registered(name, self._defined_as(name, note))
 
     def keyed_table(
         self,
@@ -117,59 +123,87 @@ class Warehouse:
         schema: StructType,
         rule: MergeRule,
         comment: str = "gold table",
-        min_buckets: int = 0,
+        buckets: int = 0,
     ) -> KeyedTable:
         """Open a table that keeps the latest row per key, creating it empty if absent.
 
-        Buckets are added as the table grows. Give ``min_buckets`` if its very first merge is
-        large, so that the second does not have to redistribute it.
+        A new table gets ``buckets``, or else one per shuffle partition, and keeps them. Like an
+        append-only table it may gain columns.
         """
         rule.check(schema.names)
+        if not buckets:
+            current = self._current(name)
+            buckets = current and current.note.get("buckets") or shuffle_partitions(self.spark)
         note = {"columns": column_ddl(schema), "merge_rule": asdict(rule), "comment": comment}
-        compaction = self._compaction
-        if min_buckets:
-            compaction = replace(compaction, min_buckets=min_buckets)
-        table = KeyedTable(self.spark, self.files, name, self._defined_as(name, note), compaction)
-        self._register(table)
-        return table
-
-    def start_over(self, name: TableName) -> list[str]:
-        """Give up a table and its progress, so that it is next opened empty.
+        return self._registered(name, self._defined_as(name, note | {"buckets": buckets}))
 
-        Returns the folders of earlier runs that still hold its old rows.
-        """
+    def start_over(self, name: TableName) -> None:
+        """Give up a table and its progress, so that it is next opened empty."""
         if table := self.find(name):
             table.unregister()
             versions = self._versions(name)
             blank = versions.commit(versions.begin(), {})
             versions.retire(keep={blank.number})
-        return self.unused_folders(name)
+
+    def given_up_folders(self, name: TableName) -> list[str]:
+        """The table's outdated versions that still hold rows."""
+        return [folder for folder in self._outdated(name) if self.files.exists(f"{folder}/data")]
 
     def unused_folders(self, name: TableName) -> list[str]:
         """The table's folders that can be purged whenever no job or query is running on it."""
+        table = self.find(name)
+        return self._outdated(name) + (table.unused_folders() if table else [])
+
+    def _outdated(self, name: TableName) -> list[str]:
         versions = self._versions(name)
-        latest, table = versions.latest(), self.find(name)
-        outdated = versions.other_than({latest.number}) if latest else []
-        return outdated + (table.unused_folders() if table else [])
+        latest = versions.latest()
+        return versions.other_than({latest.number}) if latest else []
+
+    def _current(self, name: TableName) -> Version | None:
+        """The table's version, with the columns that it has gained since it was made."""
+        version = self._versions(name).latest()
+        if not (version and version.note):
+            return None
+        amendment = self._amendments(version).latest()
+        return version._replace(note=version.note | amendment.note) if amendment else version
 
     def _defined_as(self, name: TableName, definition: dict[str, Any]) -> Version:
         """The table's current version, which is created if absent and must fit the definition."""
-        versions = self._versions(name)
-        version = versions.latest()
-        if not (version and version.note):
-            check_available(self.spark, name)
-            version = versions.commit(versions.begin(), definition)
+        if not (version := self._current(name)):
+            self._names.check_available(name)
+            versions = self._versions(name)
+            return versions.commit(versions.begin(), definition)
         for aspect, wanted in json.loads(json.dumps(definition)).items():
-            if version.note.get(aspect) != wanted:
+            stored = version.note.get(aspect)
+            if stored != wanted and not (aspect == "columns" and _only_adds(stored, wanted)):
                 raise DefinitionChanged(
-                    f"{name} has {aspect} {version.note.get(aspect)}, not {wanted}; "
+                    f"{name} has {aspect} {stored}, not {wanted}; "
                     "rebuild silver and gold with a full refresh, or bronze with a reload"
                 )
-        return version
+        if version.note["columns"] == definition["columns"]:
+            return version
+        amendments = self._amendments(version)
+        amendments.commit(amendments.begin(), {"columns": definition["columns"]})
+        return self._current(name)
+
+    def _open(self, name: TableName, version: Version) -> PlainTable | KeyedTable:
+        self.create_schema(name.catalog, name.schema)
+        kind = KeyedTable if "merge_rule" in version.note else PlainTable
+        return kind(self.spark, self.files, self._names, name, version)
 
-    def _register(self, table: PlainTable | KeyedTable) -> None:
-        self.create_schema(table.name.catalog, table.name.schema)
+    def _registered(self, name: TableName, version: Version) -> PlainTable | KeyedTable:
+        table = self._open(name, version)
         table.register()
+        return table
+
+    def _amendments(self, version: Version) -> Versions:
+        return Versions(self.files, f"{version.folder}/columns")
 
     def _versions(self, name: TableName) -> Versions:
         return Versions(self.files, f"{self.root}/{name.catalog}/{name.schema}/{name.table}")
+
+
+def _only_adds(stored_ddl: str, wanted_ddl: str) -> bool:
+    """Whether all stored columns are still there, with their types and in their order."""
+    stored, wanted = (list(StructType.fromDDL(ddl)) for ddl in (stored_ddl, wanted_ddl))
+    return stored == [item for item in wanted if item in stored]

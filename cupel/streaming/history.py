@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.names import all_present, column, columns
 from cupel.operators.latest import MergeRule
-from cupel.operators.lookup import salted_lookup
+from cupel.operators.lookup import measured_lookup
 from cupel.operators.timeline import earlier_ends
 from cupel.storage.catalog import TableName
 from cupel.storage.keyed import KeyedTable
@@ -51,18 +51,31 @@ def load_history(
 
     def with_period_ends(batch: DataFrame) -> DataFrame:
         arrived = batch.where(all_present(per_version.keys))
-        ends = _period_ends(history.read(), arrived, rule.keys)
+        ends = _period_ends(history.read_unreconciled(), arrived, rule.keys)
         return arrived.unionByName(ends, allowMissingColumns=True)
 
     merge_stream(versions, history, prepare=with_period_ends)
     return history
 
 
+def exposed_periods(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored periods that an arrived version may cut short.
+
+    ``stored`` may be unreconciled; it is narrowed to the records that arrived before anything else.
+    """
+    earliest = arrived.groupBy(columns(keys)).agg(F.min("valid_from").alias("_earliest"))
+    return (
+        measured_lookup(stored, earliest, keys, ["valid_from"])
+        .groupBy(*columns(keys), "valid_from", "_earliest")
+        .agg(F.min("valid_to").alias("valid_to"))
+        .where(F.isnull("valid_to") | (F.col("valid_to") > F.col("_earliest")))
+        .drop("_earliest")
+    )
+
+
 def _period_ends(stored: DataFrame, arrived: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Where the arrived versions end, and the stored ones whose period they cut short."""
-    earliest = arrived.groupBy(columns(keys)).agg(F.min("valid_from").alias("_earliest"))
-    reaches_arrivals = F.col("is_current") | (F.col("valid_to") > F.col("_earliest"))
-    exposed = salted_lookup(stored, earliest, keys, ["valid_from"]).where(reaches_arrivals)
-    periods = arrived.unionByName(exposed.drop("_earliest"))
+    exposed = exposed_periods(stored, arrived, keys)
+    periods = arrived.select(columns(exposed.columns)).union(exposed)
     ends = earlier_ends(periods, keys, "valid_from", "valid_to")
     return ends.withColumn("is_current", F.lit(False))

@@ -6,22 +6,28 @@ from pyspark.sql import DataFrame
 
 from cupel.operators.cleaning import Cleaning, clean
 from cupel.operators.latest import MergeRule
-from cupel.operators.lineage import with_file_metadata, with_load_time
+from cupel.operators.lineage import with_load_time
 from cupel.storage.catalog import TableName
 from cupel.storage.keyed import KeyedTable
 from cupel.storage.plain import PlainTable
 from cupel.storage.warehouse import Warehouse
-from cupel.streaming.sinks import append_stream, merge_stream
+from cupel.streaming.sinks import Filter, append_stream, for_each_batch, merge_stream, unfiltered
 
 
-def load_bronze(warehouse: Warehouse, name: TableName, files: DataFrame) -> PlainTable:
-    """Append a file stream to a bronze table, with each row's ``file_name`` and ``load_timestamp``.
+def load_bronze(
+    warehouse: Warehouse, name: TableName, delivered: DataFrame, admit: Filter = unfiltered
+) -> PlainTable:
+    """Append the rows of a stream that ``admit`` leaves to bronze, with their ``load_timestamp``.
 
     Bronze is the record of what was delivered, so it holds personal data in clear.
     """
-    rows = files.transform(with_file_metadata).transform(with_load_time)
+    rows = with_load_time(delivered)
     bronze = warehouse.append_table(name, rows.schema)
-    append_stream(rows, bronze)
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        bronze.append_batch(admit(batch), batch_id)
+
+    for_each_batch(rows, bronze.progress_folder(), append)
     return bronze
 
 
@@ -41,9 +47,9 @@ def load_gold(
     changes: DataFrame,
     rule: MergeRule = MergeRule(),
     feed: str = "main",
-    min_buckets: int = 0,
+    buckets: int = 0,
 ) -> KeyedTable:
     """Merge a change stream into a gold table that holds the latest version of each key."""
-    gold = warehouse.keyed_table(name, changes.schema, rule, min_buckets=min_buckets)
+    gold = warehouse.keyed_table(name, changes.schema, rule, buckets=buckets)
     merge_stream(changes, gold, feed)
     return gold

@@ -10,13 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from cupel.operators.lineage import FILE_NAME, LOAD_TIMESTAMP, with_load_time
-from cupel.sources.csv_lines import EXTRA_FIELDS, match_by_header
+from cupel.cluster.scratch import materialize
+from cupel.operators.lineage import with_lineage_columns, with_load_time
+from cupel.sources.csv_lines import match_by_header, rescue_csv_lines
 from cupel.sources.lines import LINE_COLUMNS, accepted, number_lines, rejected, stream_text_files
+from cupel.sources.rescue import EXTRA_FIELDS, with_rescue_columns
 from cupel.storage.catalog import TableName
 from cupel.storage.plain import PlainTable
 from cupel.storage.warehouse import Warehouse
-from cupel.streaming.sinks import for_each_batch
+from cupel.streaming.sinks import Filter, for_each_batch, unfiltered
 
 LineCheck = Callable[[DataFrame, StructType], DataFrame]
 
@@ -50,41 +52,63 @@ def load_with_quarantine(
     lines: DataFrame,
     schema: StructType,
     check: LineCheck,
+    admit: Filter = unfiltered,
 ) -> CheckedLoad:
     """Append the lines that pass ``check`` to bronze, typed, and all others to quarantine.
 
     Each table records which batches it holds, so a failure between the two appends is mended by
     the restart and no line is added twice.
     """
-    bronze = warehouse.append_table(bronze_name, _with_lineage(schema))
+    bronze = warehouse.append_table(bronze_name, with_lineage_columns(schema))
     quarantine = warehouse.append_table(quarantine_name, StructType.fromDDL(_QUARANTINE_COLUMNS))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        checked = check(_as_line_table(batch), schema).persist()
-        try:
-            bronze.append_batch(with_load_time(accepted(checked)), batch_id)
-            quarantine.append_batch(with_load_time(rejected(checked)).hint("rebalance"), batch_id)
-        finally:
-            checked.unpersist()
+        checked = materialize(check(_as_line_table(batch), schema))
+        bronze.append_batch(admit(with_load_time(accepted(checked))), batch_id)
+        quarantine.append_batch(with_load_time(rejected(checked)).hint("rebalance"), batch_id)
 
     for_each_batch(lines, bronze.progress_folder(), append)
     return CheckedLoad(bronze, quarantine)
 
 
+def load_with_rescue(
+    warehouse: Warehouse,
+    name: TableName,
+    lines: DataFrame,
+    schema: StructType,
+    admit: Filter = unfiltered,
+) -> PlainTable:
+    """Append CSV lines to bronze, keeping every unfitting value, line and file there as text."""
+    columns = with_rescue_columns(schema)
+    return _load(
+        warehouse, name, lines, columns, lambda rows: admit(rescue_csv_lines(rows, schema))
+    )
+
+
 def load_any_layout(
     warehouse: Warehouse,
     name: TableName,
     lines: DataFrame,
     schema: StructType,
     required: Sequence[str] = ("id",),
+    admit: Filter = unfiltered,
 ) -> PlainTable:
     """Append CSV files to one bronze table even if they reorder, drop or add columns."""
-    columns = _with_lineage(StructType(list(schema)).add(EXTRA_FIELDS, "string"))
-    bronze = warehouse.append_table(name, columns)
+
+    def matched(rows: DataFrame) -> DataFrame:
+        return admit(match_by_header(rows, schema, required))
+
+    columns = StructType(list(schema)).add(EXTRA_FIELDS, "string")
+    return _load(warehouse, name, lines, columns, matched)
+
+
+def _load(
+    warehouse: Warehouse, name: TableName, lines: DataFrame, columns: StructType, parse: Filter
+) -> PlainTable:
+    bronze = warehouse.append_table(name, with_lineage_columns(columns))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = match_by_header(_as_line_table(batch), schema, required)
-        bronze.append_batch(with_load_time(rows), batch_id)
+        bronze.append_batch(with_load_time(parse(_as_line_table(batch))), batch_id)
 
     for_each_batch(lines, bronze.progress_folder(), append)
     return bronze
@@ -92,7 +116,3 @@ def load_any_layout(
 
 def _as_line_table(batch: DataFrame) -> DataFrame:
     return batch if "line_no" in batch.columns else number_lines(batch)
-
-
-def _with_lineage(schema: StructType) -> StructType:
-    return StructType(list(schema)).add(FILE_NAME, "string").add(LOAD_TIMESTAMP, "timestamp")

@@ -1,51 +1,43 @@
 """Keep redelivered changes out of an append-only table."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.names import column, columns
+from cupel.functions.names import column
+from cupel.operators.latest import MergeRule
+from cupel.sources.drops import FULL_PRECISION
 from cupel.storage.catalog import TableName
-from cupel.storage.plain import PlainTable
+from cupel.storage.keyed import KeyedTable
 from cupel.storage.warehouse import Warehouse
 from cupel.streaming.sinks import for_each_batch
 
+ROW_DIGEST = "row_digest"
+_DIGEST_BYTES = 16
 
-def append_unseen(
-    warehouse: Warehouse, name: TableName, changes: DataFrame, instant: str = "timestamp"
-) -> PlainTable:
+
+def append_unseen(warehouse: Warehouse, name: TableName, changes: DataFrame) -> KeyedTable:
     """Append each distinct row of the stream once, however late its copies arrive.
 
     The table itself is the memory of what has been seen. ``dropDuplicates`` without a watermark
     would keep a second copy of it in the state store, and would send all copies of a row to one
-    task. A copy has its original's instant, so a batch is only compared with its own period.
+    task. The table is bucketed by ``row_digest``, so a batch is compared with that one column where
+    it lies, and only the batch is shuffled.
     """
-    table = warehouse.append_table(name, changes.schema)
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        seen = table.read().where(_within_period_of(batch, instant))
-        table.append_batch(_distinct_without(batch, seen), batch_id)
-
-    for_each_batch(changes, table.progress_folder(), append)
+    rows = with_row_digest(changes)
+    rule = MergeRule([ROW_DIGEST], sequence_column=changes.columns[0])
+    table = warehouse.keyed_table(name, rows.schema, rule, "each distinct row once")
+    for_each_batch(rows, table.progress_folder("main"), lambda batch, _: table.insert_new(batch))
     return table
 
 
-def _distinct_without(arrived: DataFrame, seen: DataFrame) -> DataFrame:
-    """SQL's ``EXCEPT`` as one aggregate, which collapses copies before its only shuffle."""
-    return (
-        arrived.withColumn("_new", F.lit(True))
-        .unionByName(seen.withColumn("_new", F.lit(False)))
-        .groupBy(columns(arrived.columns))
-        .agg(F.bool_and("_new").alias("_new"))
-        .where("_new")
-        .drop("_new")
+def with_row_digest(rows: DataFrame) -> DataFrame:
+    """Add ``row_digest``, 128 bits of SHA-256 that are equal for rows that SQL groups together."""
+    # Adding zero turns -0.0 into 0.0.
+    values = [
+        (column(name) + 0.0).alias(name) if kind in ("double", "float") else column(name)
+        for name, kind in rows.dtypes
+    ]
+    text = F.to_json(
+        F.struct(values), {**FULL_PRECISION, "timeZone": "UTC", "ignoreNullFields": "true"}
     )
-
-
-def _within_period_of(batch: DataFrame, instant: str) -> Column:
-    """A filter on constants, which Parquet can use to skip the files of other periods."""
-    moment = column(instant)
-    first, last, has_undated = batch.agg(
-        F.unix_micros(F.min(moment)), F.unix_micros(F.max(moment)), F.bool_or(moment.isNull())
-    ).first()
-    dated = moment.between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))
-    return dated | moment.isNull() if has_undated else dated
+    return rows.withColumn(ROW_DIGEST, F.substring(F.unhex(F.sha2(text, 256)), 1, _DIGEST_BYTES))

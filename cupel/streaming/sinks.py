@@ -13,6 +13,13 @@ from cupel.storage.plain import PlainTable
 
 logger = logging.getLogger(__name__)
 
+Filter = Callable[[DataFrame], DataFrame]
+
+
+def unfiltered(rows: DataFrame) -> DataFrame:
+    """The filter that lets every row through."""
+    return rows
+
 
 def append_stream(stream: DataFrame, table: PlainTable) -> None:
     """Append the stream's new rows to the table, exactly once."""
@@ -25,7 +32,7 @@ def merge_stream(
     stream: DataFrame,
     table: KeyedTable,
     feed: str = "main",
-    prepare: Callable[[DataFrame], DataFrame] | None = None,
+    prepare: Filter = unfiltered,
 ) -> None:
     """Merge the stream's new rows into the table, batch by batch.
 
@@ -35,7 +42,7 @@ def merge_stream(
     """
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(prepare(batch) if prepare else batch)
+        table.merge(prepare(batch))
 
     for_each_batch(stream, table.progress_folder(feed), merge_batch)
 

@@ -81,12 +81,13 @@ def merge_with_totals(
         store(_entries(gold.read().withColumn("_sign", F.lit(1)), group, amount))
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        totals, effect = current_totals(), gold.preview(batch)
+        totals = current_totals()
         gold.merge(batch)
         if totals is None:
             count_afresh()
         else:
-            store(_entries(_signed(effect, gold.rule.keys), group, amount).unionByName(totals))
+            signed = _signed(gold.last_effect(), gold.rule.keys).where(gold.rule.is_live_sql)
+            store(_entries(signed, group, amount).unionByName(totals))
 
     for_each_batch(changes, gold.progress_folder(totals_name.table), apply)
     if current_totals() is None:

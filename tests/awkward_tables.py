@@ -104,6 +104,7 @@ def write_awkward_tables(folder, seed=7):
     few = TEXTS[:3]
     accounts = [*IDS, *range(100, 250)]
     mailboxes = [None, "", *(f"box{number}@example.org" for number in range(500)), *TEXTS]
+    mailboxes += ["nobody@mail.invalid"] * 25 + ["Nobody@mail.invalid", " nobody@mail.invalid"] * 5
     moments = [None, *(datetime(2024, 3, 10, 2, 30) + timedelta(microseconds=n) for n in range(3))]
     pools = {
         "fake_orders": [[*IDS, *range(100, 200)], IDS, PRICES, TEXTS, *tail],

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -40,8 +41,8 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture
-def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+def warehouse(spark):
+    return Warehouse.scratch(spark)
 
 
 @pytest.fixture
@@ -53,6 +54,8 @@ def no_broadcast(spark):
 
 @pytest.fixture(scope="session")
 def small_data_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -65,3 +68,13 @@ def data_dir(request, tmp_path_factory):
     write = write_awkward_tables if request.param == "awkward" else write_empty_tables
     write(folder)
     return str(folder)
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The module's selected jobs, started side by side in one session as a scheduler would."""
+    cases = [case for case in request.session.items if case.module is request.module]
+    jobs = [case.callspec.params["job"] for case in cases if "results" in case.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {job: pool.submit(job, spark, data_dir) for job in dict.fromkeys(jobs)}
+        pool.shutdown(cancel_futures=True)

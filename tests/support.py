@@ -13,6 +13,7 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -79,6 +80,13 @@ def files_below(uri):
     return {path: path.read_bytes() for path in local_path(uri).rglob("*") if path.is_file()}
 
 
+def stored_text(warehouse, *names):
+    """Every value in any file of the tables, also in outdated ones, as one text."""
+    folders = (local_path(warehouse.path(str(name).replace(".", "/"))) for name in names)
+    files = (file for folder in folders for file in folder.rglob("*.parquet"))
+    return str([pq.ParquetFile(file).read().to_pylist() for file in files])
+
+
 def frame(spark, ddl, rows):
     schema = StructType.fromDDL(ddl)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
@@ -166,3 +174,14 @@ def physical_plan(rows):
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()
+
+
+def operators_above(plan, leaf):
+    """For each line of the plan that holds ``leaf``, the lines on its way up, nearest first."""
+    above = []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [(level, text) for level, text in above if level < depth]
+        if leaf in line:
+            yield [text for _, text in reversed(above)]
+        above.append((depth, line[depth:]))

@@ -15,10 +15,10 @@ def cupel(spark, capsys):
     return run
 
 
-def test_a_source_from_samples_to_refresh(spark, cupel, tmp_path):
+def test_a_source_from_samples_to_refresh(spark, cupel, warehouse, tmp_path):
     settings = tmp_path / "sources.toml"
     settings.write_text('[sources.web_users]\ngold_schema = "cli_gold"\n')
-    place = ("--root", tmp_path / "warehouse", "--settings", settings)
+    place = ("--root", warehouse.root, "--settings", settings)
 
     cupel("samples", *place, "--rows", 12, "--locale", "fr")
     assert "web_users_simple_table" in cupel("load", *place)
@@ -26,16 +26,18 @@ def test_a_source_from_samples_to_refresh(spark, cupel, tmp_path):
     assert "|12|12|test_catalog.cli_gold.web_users_clean|" in summary.replace(" ", "")
 
     settings.write_text(settings.read_text() + 'dropped_columns = ["city"]\n')
-    assert cupel("refresh", *place, "web_users") == cupel("summary", *place) == summary
+    with pytest.raises(SystemExit, match="(?s)purge.*web_users_clean/v1.*web_users_staging/v1"):
+        cupel("refresh", *place, "web_users")
+    assert cupel("summary", *place) == summary * 2
     assert "city" not in spark.table("cli_gold.web_users_clean").columns
     assert "web_users_staging/v1\n" in cupel("unused", *place)
     assert "|gold|12|" in cupel("report", *place, "layers", "web_users").replace(" ", "")
 
 
-def test_a_refresh_from_files_needs_no_earlier_run(cupel, tmp_path):
+def test_a_refresh_from_files_needs_no_earlier_run(cupel, warehouse, tmp_path):
     settings = tmp_path / "sources.toml"
     settings.write_text('[sources.web_orders]\nfile_format = "parquet"\n')
-    place = ("--root", tmp_path / "warehouse", "--settings", settings)
+    place = ("--root", warehouse.root, "--settings", settings)
     cupel("samples", *place, "--rows", 5)
 
     summary = cupel("refresh", *place, "--from-files", "web_orders")

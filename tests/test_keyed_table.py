@@ -1,13 +1,15 @@
-"""Upserts into stored tables, both small ones and those kept as snapshot and patches."""
+"""Upserts into stored tables, which are kept as a snapshot and patches."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
-from cupel import MergeRule, Warehouse
-from cupel.storage.keyed import Compaction, KeyedTable, Layout
+from cupel import MergeRule
+from cupel.storage import keyed
+from cupel.storage.keyed import KeyedTable
 from cupel.storage.warehouse import DefinitionChanged
 from cupel.streaming.sinks import merge_stream
 from tests.support import (
@@ -17,48 +19,57 @@ from tests.support import (
     files_below,
     frame,
     latest_by_first_column,
+    operators_above,
     physical_plan,
+    restarted,
+    session_settings,
     table_name,
 )
 
 COLUMNS = "id BIGINT, seq INT, name STRING"
 RULE = MergeRule(sequence_column="seq")
 NAME = table_name("keyed")
-MB = 1024 * 1024
-PATCHING = Compaction(min_buckets=4, patch_share=100)
-LAYOUTS = {
-    "small": Compaction(),
-    "growing": Compaction(bucket_bytes=700, patch_share=0.5),
-    "folding-patches": Compaction(min_buckets=2, patch_share=100, max_patches=2),
-}
+WHOLE_SNAPSHOT = "= 1)], PushedFilters: [IsNotNull(id)]"
 
 
 @pytest.fixture
-def open_table(spark, tmp_path):
+def open_table(warehouse):
     """Open the table as a new run of a job would."""
 
-    def opened(compaction=Compaction(), rule=RULE):
-        warehouse = Warehouse(spark, str(tmp_path / "warehouse"), compaction)
-        return warehouse.keyed_table(NAME, StructType.fromDDL(COLUMNS), rule)
+    def opened(rule=RULE, buckets=4, columns=COLUMNS):
+        schema = StructType.fromDDL(columns)
+        return restarted(warehouse).keyed_table(NAME, schema, rule, buckets=buckets)
 
     return opened
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_any_sequence_of_batches_leaves_the_latest_row_per_key(spark, open_table, layout):
-    rng = random.Random(layout)
-    pools = [[None, *range(30)], [None, *range(5)], [None, "", "a", "b"]]
+@pytest.mark.parametrize(
+    ("buckets", "max_patches", "share", "broadcast", "parts"),
+    [
+        pytest.param(0, 9, 0, "10m", [1, 2, 3, 4, 5], id="patches"),
+        pytest.param(3, 2, 100, "-1", [1, 6, 7], id="folded-patches"),
+        pytest.param(2, 2, 0, "10m", [4, 5, 6], id="new-snapshot"),
+    ],
+)
+def test_any_sequence_of_batches_leaves_the_latest_row_per_key(
+    spark, open_table, monkeypatch, buckets, max_patches, share, broadcast, parts
+):
+    monkeypatch.setattr(keyed, "MAX_PATCHES", max_patches)
+    monkeypatch.setattr(keyed, "SNAPSHOT_SHARE", share)
+    rng = random.Random(buckets)
+    pools = [[None, None, *range(30)], [None, *range(5)], [None, "", "a", "b"]]
     batches = [[tuple(map(rng.choice, pools)) for _ in range(25)] for _ in range(3)]
     delivered = []
 
-    for batch in [*batches, [], batches[0]]:
-        table = open_table(LAYOUTS[layout])
-        table.merge(frame(spark, COLUMNS, batch))
-        delivered += batch
-        assert_rows(table.read(), latest_by_first_column(delivered))
-        assert_rows(spark.table(NAME.sql), latest_by_first_column(delivered))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast}):
+        for batch in [*batches, [], batches[0]]:
+            table = open_table(buckets=buckets)
+            table.merge(frame(spark, COLUMNS, batch))
+            delivered += batch
+            assert_rows(table.read(), latest_by_first_column(delivered))
+            assert_rows(spark.table(NAME.sql), latest_by_first_column(delivered))
 
-    assert (table.layout.buckets == 0) == (layout == "small")
+    assert (table.buckets, table.parts) == (buckets or 8, parts)
 
 
 def test_a_new_table_is_empty_and_carries_its_comment(spark, open_table):
@@ -66,59 +77,73 @@ def test_a_new_table_is_empty_and_carries_its_comment(spark, open_table):
     assert spark.catalog.getTable(NAME.sql).description == "gold table"
 
 
-def test_patches_leave_the_snapshot_alone_and_are_read_without_a_shuffle(spark, open_table):
-    table = open_table(PATCHING)
+def test_a_small_batch_leaves_stored_files_alone_and_shuffles_no_stored_row(
+    spark, open_table, no_broadcast
+):
+    table = open_table(buckets=0)
     table.merge(frame(spark, COLUMNS, [(key, 1, "old") for key in range(50)]))
     snapshot = files_below(table.folder)
-    changes = frame(spark, COLUMNS, [(7, 2, "new")])
 
-    table.merge(changes)
+    table.merge(frame(spark, COLUMNS, [(7, 2, "new")]))
 
     assert snapshot.items() < files_below(table.folder).items()
     assert "Exchange" not in physical_plan(table.read())
-    assert "SelectedBucketsCount: 1 out of 4" in physical_plan(table.read().where("id = 7"))
-    above_the_union, _ = physical_plan(table.preview(changes)).split("Union")
-    assert "Exchange" not in above_the_union
+    (path,) = operators_above(physical_plan(table.last_effect()), WHOLE_SNAPSHOT)
+    assert "LeftSemi" in next(step for step in path if re.search("Join|Exchange", step))
+    assert "SelectedBucketsCount: 1 out of 8" in physical_plan(table.read().where("id = 7"))
 
 
-@pytest.mark.parametrize(
-    ("layout", "untouched"),
-    [
-        pytest.param(Layout(), Layout(), id="new"),
-        pytest.param(Layout(0, [1], [100 * MB]), Layout(), id="too-small-for-buckets"),
-        pytest.param(Layout(0, [1], [200 * MB]), Layout(8), id="one-bucket-per-core"),
-        pytest.param(Layout(8, [1, 2], [900, 100]), Layout(8, [1, 2], [900, 100]), id="patch"),
-        pytest.param(Layout(8, [1, 2, 3], [900, 1, 1]), Layout(8, [1], [900]), id="fold-patches"),
-        pytest.param(Layout(8, [1, 2], [2000 * MB, 600 * MB]), Layout(32), id="new-snapshot"),
-    ],
-)
-def test_what_the_next_merge_rewrites(layout, untouched):
-    assert Compaction(max_patches=2).untouched(layout, cores=6) == untouched
+def test_only_patched_keys_are_reconciled_and_filters_reach_the_other_rows(spark, open_table):
+    table = open_table()
+    table.merge(frame(spark, COLUMNS, [(key, 1, "a") for key in (None, 1, 2)] + [(3, 1, "b")]))
+    table.merge(frame(spark, COLUMNS, [(None, 2, "b"), (1, 2, "b"), (3, 2, "a")]))
+    wanted = table.read().where("name = 'a'")
+
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
+        plans = physical_plan(wanted), physical_plan(table.last_effect())
 
+    assert_rows(wanted, [(2, 1, "a"), (3, 2, "a")])
+    assert re.search(r"= 1\)\], PushedFilters: [^\]]*EqualTo\(name,a\)", plans[0])
+    for plan in plans:
+        (path,) = operators_above(plan, WHOLE_SNAPSHOT)
+        assert "LeftSemi" in next(step for step in path if re.search("Join|Aggregate", step))
 
-def test_a_preview_shows_old_and_new_without_merging(spark, open_table):
+
+def test_the_effect_of_a_merge_shows_old_and_new(spark, open_table):
     table = open_table()
-    stored = [(1, 5, "kept"), (2, 5, "replaced"), (3, 5, "untouched")]
+    stored = [(1, 5, "kept"), (2, 5, "replaced"), (3, 5, "untouched"), (None, 5, "no key")]
     table.merge(frame(spark, COLUMNS, stored))
+    assert table.last_effect().where("old IS NULL").count() == 4
 
-    preview = table.preview(frame(spark, COLUMNS, [(1, 4, "late"), (2, 6, "new"), (4, 1, "added")]))
+    table.merge(frame(spark, COLUMNS, [(1, 4, "late"), (2, 6, "new"), (4, 1, "added")]))
 
     expected = [(1, "kept", "kept"), (2, "replaced", "new"), (4, None, "added")]
-    assert_rows(preview.select("id", "old.name", "new.name"), expected)
-    assert_rows(table.read(), stored)
+    assert_rows(table.last_effect().select("id", "old.name", "new.name"), expected)
+
 
+def test_a_delete_is_remembered_until_a_later_version_beats_it(spark, open_table):
+    rule = MergeRule(sequence_column="seq", delete_when="name = 'gone'")
+    steps = [
+        ([(1, 1, "a"), (2, 9, None), (3, 5, "gone")], [(1, 1, "a"), (2, 9, None)]),
+        ([(1, 5, "gone"), (2, 5, "gone"), (3, 4, "late")], [(2, 9, None)]),
+        ([(1, 4, "late"), (3, 6, "back")], [(2, 9, None), (3, 6, "back")]),
+    ]
 
-@pytest.mark.parametrize("compaction", [Compaction(), PATCHING], ids=["snapshot", "patch"])
-def test_a_merge_that_dies_is_invisible_and_redone(spark, tmp_path, open_table, compaction):
+    for batch, visible in steps:
+        open_table(rule).merge(frame(spark, COLUMNS, batch))
+        assert_rows(spark.table(NAME.sql), visible)
+
+
+def test_a_merge_that_dies_is_invisible_and_redone(spark, tmp_path, open_table):
     inbox = Inbox(spark, tmp_path / "inbox", COLUMNS)
-    merge_stream(inbox.deliver((1, 1, "old")), open_table(compaction))
+    merge_stream(inbox.deliver((1, 1, "old")), open_table())
     changes = inbox.deliver((1, 2, "new"), (2, 1, "added"))
 
     with failing_after(KeyedTable, "write_part"), pytest.raises(StreamingQueryException):
-        merge_stream(changes, open_table(compaction))
+        merge_stream(changes, open_table())
 
     assert_rows(spark.table(NAME.sql), [(1, 1, "old")])
-    table = open_table(compaction)
+    table = open_table()
     assert_rows(table.read(), [(1, 1, "old")])
     assert len(table.unused_folders()) == 1
     merge_stream(changes, table)
@@ -160,8 +185,12 @@ def test_a_second_writer_is_noticed_instead_of_overwritten(spark, open_table, mo
     assert_rows(open_table().read(), [(2, 1, "fast")])
 
 
-def test_a_table_cannot_be_reopened_with_another_rule(open_table):
+def test_a_table_cannot_be_reopened_with_another_definition(open_table):
     open_table()
 
     with pytest.raises(DefinitionChanged, match="merge_rule"):
         open_table(rule=MergeRule(["name"], "seq"))
+    with pytest.raises(DefinitionChanged, match="buckets"):
+        open_table(buckets=5)
+    with pytest.raises(DefinitionChanged, match="columns"):
+        open_table(columns="id BIGINT, name STRING, seq INT, more INT")

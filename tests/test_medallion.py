@@ -19,8 +19,10 @@ from cupel import (
     run_sources,
     run_summary,
 )
-from cupel.plans.medallion import ingest
+from cupel.plans.ingest import ingest
+from cupel.plans.reports import rescue_report
 from cupel.plans.sample_drops import SAMPLE_SOURCES, set_up
+from cupel.plans.source_schema import NothingToInferFrom
 from cupel.sources.samples import sample_products
 from cupel.storage.plain import PlainTable
 from cupel.storage.warehouse import DefinitionChanged
@@ -34,6 +36,7 @@ from tests.support import (
     restarted,
     rows_of,
     sha256,
+    stored_text,
 )
 
 HEADER = "id,Person_Name,Personal_Email,timestamp,nonsense_column"
@@ -105,8 +108,12 @@ def test_each_layer_repeats_a_batch_that_it_had_not_ticked_off_without_doubling(
 
 def test_files_left_by_a_lost_task_are_not_part_of_a_table(spark, warehouse):
     drop_file(warehouse, USERS, "1.csv", HEADER, user(1, "ada", 1))
-    (written,) = local_path(ingest(warehouse, USERS).data_folder).glob("*.parquet")
-    written.with_name("part-of-a-lost-task.parquet").write_bytes(written.read_bytes())
+    run_source(warehouse, USERS)
+    # A stream's task writes next to the other files, and a batch's task into a folder of its own.
+    for table, place in ((USERS.bronze_table, "_temporary"), (USERS.silver_table, ".")):
+        (written,) = local_path(warehouse.find(table).data_folder).rglob("*.parquet")
+        (written.parent / place).mkdir(exist_ok=True)
+        (written.parent / place / "part-of-a-lost-task.parquet").write_bytes(written.read_bytes())
 
     run_source(restarted(warehouse), USERS)
 
@@ -121,10 +128,10 @@ def test_a_backlog_can_be_taken_file_by_file_into_buckets(warehouse):
 
     gold = run_source(warehouse, source)
 
-    assert (names(gold.read()), gold.revision, gold.layout.buckets) == ({1: "v2"}, 2, 4)
+    assert (names(gold.read()), gold.revision, gold.buckets) == ({1: "v2"}, 2, 3)
 
 
-def test_a_longer_sensitive_list_needs_a_refresh_which_hashes_old_rows(warehouse, caplog):
+def test_a_longer_sensitive_list_needs_a_refresh_which_hashes_old_rows(warehouse):
     drop_file(warehouse, USERS, "1.csv", HEADER, user(1, "ada", 1))
     run_source(warehouse, USERS)
     bronze = files_below(warehouse.find(USERS.bronze_table).data_folder)
@@ -132,15 +139,26 @@ def test_a_longer_sensitive_list_needs_a_refresh_which_hashes_old_rows(warehouse
 
     with pytest.raises(DefinitionChanged, match="full refresh"):
         run_source(restarted(warehouse), stricter)
-    full_refresh(restarted(warehouse), stricter)
+    leftovers = full_refresh(restarted(warehouse), stricter).leftovers
 
     for table in (USERS.silver_table, USERS.gold_table):
         hashed = warehouse.spark.table(table.sql).select("person_name", "personal_email")
         assert_rows(hashed, [(sha256("ada"), sha256("ada@example.org"))])
-        assert f"{table.table}/v1" in caplog.text
+        assert any(folder.endswith(f"{table.table}/v1") for folder in leftovers)
     assert files_below(warehouse.find(USERS.bronze_table).data_folder) == bronze
 
 
+def test_a_refresh_in_the_same_run_leaves_no_clear_name_in_any_file(warehouse):
+    drop_file(warehouse, USERS, "1.csv", HEADER, user(1, "zoe", 1))
+    run_source(warehouse, USERS)
+    assert "zoe" in stored_text(warehouse, USERS.gold_table)
+    stricter = replace(USERS, sensitive_columns=("personal_email", "person_name"))
+
+    assert full_refresh(warehouse, stricter).leftovers == []
+
+    assert "zoe" not in stored_text(warehouse, USERS.silver_table, USERS.gold_table)
+
+
 @pytest.mark.parametrize("rebuild", [full_refresh, reload_source])
 def test_a_rebuild_with_unusable_settings_leaves_the_tables_alone(warehouse, rebuild):
     drop_file(warehouse, USERS, "1.csv", HEADER, user(1, "ada", 1))
@@ -160,7 +178,7 @@ def test_other_columns_need_a_reload_which_doubles_nothing(warehouse):
 
     with pytest.raises(DefinitionChanged, match="reload"):
         run_source(restarted(warehouse), text_ids)
-    gold = reload_source(restarted(warehouse), text_ids)
+    gold = reload_source(restarted(warehouse), text_ids).gold
 
     assert names(gold.read()) == {"1": "ada", "b-2": "bo"}
     assert warehouse.read(USERS.silver_table).count() == 2
@@ -247,12 +265,111 @@ def test_a_new_layout_flows_into_the_same_tables(warehouse):
     source = replace(USERS, ingest_mode="any_layout", columns=COLUMNS)
     drop_file(warehouse, source, "1.csv", HEADER, user(1, "ada", 1))
     run_source(warehouse, source)
-    drop_file(warehouse, source, "2.csv", "Origin,PERSON_NAME,id", "web,bo,2")
+    drop_file(warehouse, source, "2.csv", "Backup,PERSON_NAME,id", "secret@example.org,bo,2")
 
     gold = run_source(restarted(warehouse), source).read()
 
-    expected = [(1, "ada", None), (2, "bo", "origin=web")]
-    assert_rows(gold.select("id", "person_name", "extra_fields"), expected)
+    assert names(gold) == {1: "ada", 2: "bo"}
+    assert "backup=secret@example.org" in stored_text(warehouse, source.bronze_table)
+    assert "secret" not in stored_text(warehouse, source.silver_table, source.gold_table)
+
+
+def rescued(warehouse, source):
+    return rescue_report(warehouse, source).select("id", "column_name", "raw_text", "file_name")
+
+
+def test_a_cut_off_json_line_is_kept_in_bronze_and_nowhere_else(warehouse):
+    source = replace(USERS, file_format="json")
+    cut_off = '{"id":2,"personal_email":"secret@example.org","timest'
+    whole = '{"id":1,"personal_email":"ada@example.org","timestamp":"2025-01-01T00:00:00Z"}'
+    drop_file(warehouse, source, "1.json", whole, cut_off)
+
+    gold = run_source(warehouse, source).read()
+
+    assert_rows(gold.drop("load_timestamp"), [(1, sha256("ada@example.org"), at(0), "1.json")])
+    assert_rows(rescued(warehouse, source), [(None, None, cut_off, "1.json")])
+    assert "@" not in stored_text(warehouse, source.silver_table, source.gold_table)
+
+
+def test_what_does_not_fit_the_inferred_types_is_kept_once_and_spoils_nothing(warehouse):
+    source, header = TableSettings("prices"), "id,Price,timestamp"
+    early, late = at(1).isoformat(), at(2).isoformat()
+    drop_file(warehouse, source, "1.csv", header, f"1,10,{early}")
+    run_source(warehouse, source)
+    lines = [f"1,19.99,{late}", f"A7,5,{late}", f"B8,6,{late}", "2,7,n/a", f"3,8,{late},more"]
+    drop_file(warehouse, source, "2.csv", header, *lines)
+
+    with failing_after(PlainTable, "append_batch"), pytest.raises(StreamingQueryException):
+        run_source(restarted(warehouse), source)
+    gold = run_source(restarted(warehouse), source).read()
+
+    assert_rows(gold.select("id", "price", "timestamp"), [(1, 10, at(1)), (2, 7, None)])
+    misfits = [(1, "price", "19.99"), (None, "id", "A7"), (None, "id", "B8")]
+    misfits += [(2, "timestamp", "n/a"), (None, None, lines[-1])]
+    assert_rows(rescued(warehouse, source), [(*misfit, "2.csv") for misfit in misfits])
+
+
+def test_a_header_alone_fixes_no_types(warehouse):
+    source = TableSettings("steps", sequence_column="step")
+    drop_file(warehouse, source, "1.csv", "id,step")
+    with pytest.raises(NothingToInferFrom):
+        run_source(warehouse, source)
+    drop_file(warehouse, source, "2.csv", "id,step", "1,9", "1,10")
+
+    assert_rows(run_source(restarted(warehouse), source).read().select("id", "step"), [(1, 10)])
+
+
+def test_a_sequence_of_text_is_refused_before_any_merge(warehouse):
+    source = TableSettings("changes", sequence_column="changed_at")
+    lines = ["1,later,2025-01-01T09:00:00-05:00", "1,earlier,2025-01-01T12:00:00Z", "1,junk,n/a"]
+    drop_file(warehouse, source, "1.csv", "id,person_name,changed_at", *lines)
+
+    with pytest.raises(ValueError, match="instant_columns"):
+        run_source(warehouse, source)
+
+    assert warehouse.find(source.silver_table) is warehouse.find(source.gold_table) is None
+    as_instants = run_source(warehouse, replace(source, instant_columns=("changed_at",)))
+    assert names(as_instants.read()) == {1: "later"}
+    as_text = full_refresh(warehouse, replace(source, text_sequence=True)).gold
+    assert names(as_text.read()) == {1: "junk"}
+
+
+def test_new_columns_reach_all_layers_without_a_reload(spark, warehouse):
+    source, moment = replace(USERS, ingest_mode="new_columns"), at(1).isoformat()
+    drop_file(warehouse, source, "1.csv", "id,timestamp", f"1,{moment}")
+    run_source(warehouse, source)
+    first_load = rows_of(warehouse.read(source.gold_table))
+    drop_file(warehouse, source, "2.csv", "Personal_Email,ID,timestamp", f'"b@\no",2,{moment}')
+    drop_file(warehouse, source, "3.csv", "timestamp,id", f"{moment},3", f"{moment},4,surplus")
+    drop_file(warehouse, source, "4.csv", "5,headless@example.org")
+
+    with failing_after(Warehouse, "replace_table"), pytest.raises(StreamingQueryException):
+        run_source(restarted(warehouse), source)
+    gold = run_source(restarted(warehouse), source).read()
+
+    for table in (source.silver_table, source.gold_table):
+        emails = spark.table(table.sql).select("id", "personal_email")
+        assert_rows(emails, [(1, None), (2, sha256("b@\no")), (3, None)])
+    assert_rows(gold.where("id = 1").drop("personal_email"), first_load)
+    assert_rows(rescued(warehouse, source).select("file_name"), [("3.csv",), ("4.csv",)])
+
+
+def test_an_interrupted_erasure_is_finished_and_holds_for_later_files(warehouse):
+    erasing = replace(USERS, erased_mailboxes=("zoe@example.org",))
+    lines = [user(1, "zoe", 1), user(1, "zoe2", 2), user(2, "bo", 1), user("", "zoe", 9)]
+    drop_file(warehouse, USERS, "1.csv", HEADER, *lines, user("", "guest", 1))
+    run_source(warehouse, USERS)
+    with failing_after(Warehouse, "rewrite_table"), pytest.raises(OSError, match="made up"):
+        run_source(warehouse, erasing)
+    run_source(warehouse, erasing)
+    lines = [user(1, "zoe3", 3), user(2, "zoe", 3), user(2, "bo2", 2)]
+    drop_file(warehouse, USERS, "2.csv", HEADER, *lines)
+
+    gold = run_source(restarted(warehouse), USERS).read()
+
+    assert names(gold) == {2: "bo2", None: "guest"}
+    assert [warehouse.read(t).count() for t in (USERS.bronze_table, USERS.silver_table)] == [3, 3]
+    assert "zoe" not in stored_text(warehouse, *USERS.row_tables, USERS.barred_table)
 
 
 def test_the_batch_load_recomputes_its_table_and_any_layer_can_be_summarised(spark, warehouse):

@@ -27,10 +27,11 @@ def report(spark, tmp_path_factory):
     return lambda name: REPORTS[name](warehouse, ORDERS).drop("load_timestamp")
 
 
-def test_layers_agree_although_bronze_holds_its_timestamps_as_text(report):
+def test_layers_agree_although_a_timestamp_was_junk(report):
     expected = [(layer, 6, 1, 3, 1, at(5)) for layer in ("bronze", "silver")]
 
     assert_rows(report("layers"), [*expected, ("gold", 4, 1, 3, 1, at(5))])
+    assert_rows(report("rescued"), [(None, "timestamp", "n/a", False, "1.csv")])
 
 
 def test_each_load_is_split_into_inserted_updated_and_ignored_keys(report):

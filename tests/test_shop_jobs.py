@@ -3,12 +3,12 @@
 import hashlib
 import math
 from collections import defaultdict
-from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime
-from unittest import mock
 
 import pytest
 
+from cupel import run_source
+from cupel.plans.source_schema import NothingToInferFrom
 from cupel.shop import (
     batch_loads,
     feed_health,
@@ -19,7 +19,7 @@ from cupel.shop import (
     sender_files,
     silver,
 )
-from cupel.shop.feeds import FEEDS, read_table
+from cupel.shop.feeds import FEEDS, ORDERS, feed_settings, land_feeds, read_table
 from cupel.shop.sql import statement
 from cupel.sources.vocabulary import load_vocabulary
 from tests.support import assert_matches_sql, assert_rows, rows_of, run_sql
@@ -78,16 +78,6 @@ STATEMENTS = {
 }
 
 
-@pytest.fixture(scope="module")
-def results(request, spark, data_dir):
-    """The selected jobs, started side by side in one session as a scheduler would start them."""
-    cases = [case for case in request.session.items if "results" in case.fixturenames]
-    selected = dict.fromkeys(case.callspec.params["job"] for case in cases)
-    with ThreadPoolExecutor(4) as pool:
-        yield {job: pool.submit(job, spark, data_dir) for job in selected}
-        pool.shutdown(cancel_futures=True)
-
-
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 def test_job_matches_its_statement(results, data_dir, job):
     assert_matches_sql(results[job].result(), data_dir, statement(STATEMENTS[job]))
@@ -98,13 +88,12 @@ def test_job_matches_its_statement(results, data_dir, job):
     [gold.gold_keyed_by_digest, gold.gold_revenue_stream, feed_health.stream_summary_by_drop],
     ids=lambda job: job.__name__,
 )
-def test_tables_of_many_files_are_streamed_where_they_lie(spark, small_data_dir, tmp_path, job):
+def test_tables_of_many_files_give_the_same_rows(spark, small_data_dir, tmp_path, job):
     for feed in FEEDS:
         rows = read_table(spark, small_data_dir, feed)
         rows.write.partitionBy("drop_no").parquet(str(tmp_path / f"{feed}.parquet"))
 
-    with mock.patch("cupel.shop.feeds.store_and_stream", side_effect=AssertionError):
-        result = job(spark, str(tmp_path))
+    result = job(spark, str(tmp_path))
 
     # Spark takes a number in a folder name for an int.
     widened = {name: result[name].cast("bigint") for name, kind in result.dtypes if kind == "int"}
@@ -112,15 +101,15 @@ def test_tables_of_many_files_are_streamed_where_they_lie(spark, small_data_dir,
 
 
 def test_inferred_columns_give_the_same_gold_as_declared_ones(spark, data_dir):
-    orders = medallion.medallion_inferred_schema(spark, data_dir)
+    source, sql = feed_settings(ORDERS, columns=""), statement("current_landed_orders")
+    warehouse = land_feeds(spark, data_dir, [source])
 
-    sql = statement("current_landed_orders")
     if run_sql(data_dir, sql).num_rows:
+        orders = run_source(warehouse, source).read().drop("file_name", "load_timestamp")
         assert_matches_sql(orders, data_dir, sql)
     else:
-        # Without any value there is nothing to infer from, and every column is text.
-        assert orders.isEmpty()
-        assert {kind for _, kind in orders.drop("timestamp").dtypes} == {"string"}
+        with pytest.raises(NothingToInferFrom):
+            run_source(warehouse, source)
 
 
 def test_bronze_orders_know_their_file_and_load_time(spark, data_dir):

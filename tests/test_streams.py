@@ -1,17 +1,27 @@
 """History, totals and deduplication across batches, restarts and failures."""
 
 import math
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cupel import MergeRule, Warehouse
-from cupel.storage.keyed import Compaction, KeyedTable
-from cupel.storage.plain import PlainTable
-from cupel.streaming.history import load_history
-from cupel.streaming.redelivery import append_unseen
+from cupel.storage.keyed import KeyedTable
+from cupel.streaming.history import exposed_periods, load_history
+from cupel.streaming.redelivery import ROW_DIGEST, append_unseen, with_row_digest
 from cupel.streaming.totals import load_running_counts, merge_with_totals, read_totals
-from tests.support import Inbox, assert_rows, at, failing_after, restarted, table_name
+from tests.support import (
+    Inbox,
+    assert_rows,
+    at,
+    failing_after,
+    frame,
+    operators_above,
+    physical_plan,
+    restarted,
+    table_name,
+)
 
 COLUMNS = "id BIGINT, timestamp TIMESTAMP, product STRING, price DOUBLE"
 TABLE, TOTALS = table_name("streamed"), table_name("totals")
@@ -22,14 +32,11 @@ def inbox(spark, tmp_path):
     return Inbox(spark, tmp_path / "inbox", COLUMNS)
 
 
-@pytest.mark.parametrize(
-    "compaction", [Compaction(), Compaction(min_buckets=2, patch_share=100)], ids=["small", "large"]
-)
-def test_a_late_version_splits_the_period_it_falls_into(spark, tmp_path, inbox, compaction):
+def test_a_late_version_splits_the_period_it_falls_into(warehouse, inbox):
     def history(*versions):
         changes = inbox.deliver(*((1, moment, name, None) for moment, name in versions))
-        warehouse = Warehouse(spark, str(tmp_path / "warehouse"), compaction)
-        return load_history(warehouse, TABLE, changes, MergeRule()).read().drop("id", "price")
+        table = load_history(restarted(warehouse), TABLE, changes, MergeRule())
+        return table.read().drop("id", "price")
 
     assert_rows(
         history((at(10), "b"), (at(90), "d"), (None, "undated")),
@@ -41,16 +48,43 @@ def test_a_late_version_splits_the_period_it_falls_into(spark, tmp_path, inbox,
 
 
 def test_copies_are_recognised_after_a_restart_and_after_a_failure(warehouse, inbox):
-    known = [(1, at(1), "a", math.nan), (None, None, None, None), (2, at(500), "", 1.0)]
+    known = [(1, at(1), "a", math.nan), (None, None, None, None), (2, at(500), "", 0.0)]
     append_unseen(warehouse, TABLE, inbox.deliver(*known, *known))
     inbox.deliver(known[1])
-    new = [(1, at(1), "A", math.nan), (2, at(500), None, 1.0)]
-    changes = inbox.deliver(*known, *new)
+    new = [(1, at(1), "A", math.nan), (2, at(500), None, 0.0), (2, at(500.000001), "", 0.0)]
+    changes = inbox.deliver(*known, *new, (2, at(500), "", -0.0))
 
-    with failing_after(PlainTable, "append_batch", calls=2), pytest.raises(StreamingQueryException):
+    with failing_after(KeyedTable, "insert_new", calls=2), pytest.raises(StreamingQueryException):
         append_unseen(restarted(warehouse), TABLE, changes)
 
-    assert_rows(append_unseen(restarted(warehouse), TABLE, changes).read(), known + new)
+    table = append_unseen(restarted(warehouse), TABLE, changes)
+    assert_rows(table.read_unreconciled().drop(ROW_DIGEST), known + new)
+
+
+def test_late_copies_are_found_without_shuffling_stored_rows(spark, warehouse, inbox, no_broadcast):
+    stored = [(key, at(key), "a", 1.0) for key in range(50)]
+    table = append_unseen(warehouse, TABLE, inbox.deliver(*stored))
+    batch = frame(spark, COLUMNS, [stored[0], stored[-1], (0, at(-1), "late", 1.0)])
+
+    unseen = table.new_rows(with_row_digest(batch))
+
+    (path,) = operators_above(physical_plan(unseen), "FileScan")
+    assert not any("Exchange" in step for step in path)
+    assert_rows(unseen.select("product"), [("late",)])
+
+
+def test_history_reconciles_only_the_records_of_the_batch(warehouse, inbox, no_broadcast):
+    changes = inbox.deliver(
+        *((key, at(minute), "a", 1.0) for key in (1, 2) for minute in (1, 3, 5))
+    )
+    history = load_history(warehouse, TABLE, changes, MergeRule())
+    arrived = frame(warehouse.spark, "id BIGINT, valid_from TIMESTAMP", [(1, at(4))])
+
+    exposed = exposed_periods(history.read_unreconciled(), arrived, ["id"])
+
+    (path,) = operators_above(physical_plan(exposed), "__parts_")
+    assert "Join" in next(step for step in path if re.search("Join|Exchange|Sort|Aggregate", step))
+    assert_rows(exposed, [(1, at(3), at(5)), (1, at(5), None)])
 
 
 def test_running_counts_take_no_row_twice_and_a_new_source_in_full(warehouse, inbox):

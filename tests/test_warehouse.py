@@ -26,6 +26,15 @@ def test_a_replaced_table_shows_only_its_new_rows_also_in_sql(spark, warehouse):
     assert_rows(restarted(warehouse).read(NAME), [("a",)])
 
 
+def test_reads_before_and_after_an_append_can_be_compared(spark, warehouse):
+    table, reads = warehouse.append_table(NAME, spark.range(1).schema), []
+    for batch_id in range(2):
+        table.append_batch(spark.range(3), batch_id)
+        reads.append(table.read().groupBy().count())
+
+    assert_rows(reads[0].union(reads[1]), [(3,), (6,)])
+
+
 def test_a_failed_replacement_leaves_the_old_rows(spark, warehouse):
     warehouse.replace_table(NAME, spark.range(1))
 
@@ -56,8 +65,9 @@ def test_a_folder_that_was_there_before_is_never_removed(spark, tmp_path):
     assert tmp_path.exists()
 
 
-def test_a_foreign_table_is_read_but_not_taken_over(spark, warehouse):
-    name = TableName("lab", "default", "made_by_hand")
+def test_a_foreign_table_is_read_but_not_taken_over(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path))
+    name = TableName("test_catalog", "default", "made_by_hand")
     spark.range(2).write.saveAsTable(name.sql)
 
     with pytest.raises(ValueError, match="did not create"):
@@ -73,7 +83,7 @@ def test_stored_tables_can_be_attached_to_a_catalog_that_does_not_know_them(spar
     warehouse.keyed_table(keyed, rows.schema, MergeRule()).merge(rows)
     for name in (plain, keyed):
         warehouse.find(name).unregister()
-    assert spark.catalog.listTables("forgotten") == []
+    assert spark.catalog.listTables("lab__forgotten") == []
 
     restarted(warehouse).attach("lab")
 
@@ -83,9 +93,32 @@ def test_stored_tables_can_be_attached_to_a_catalog_that_does_not_know_them(spar
 def test_a_root_may_hold_spaces_and_quotes(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "the shop's tables"))
 
-    warehouse.replace_table(NAME, spark.range(2))
+    name = warehouse.replace_table(table_name("quoted"), spark.range(2)).name
+
+    assert warehouse.read(name).count() == spark.table(name.sql).count() == 2
+
+
+def test_catalogs_with_the_same_schemas_have_their_own_names(spark, warehouse):
+    prod, dev = (TableName(catalog, "shared", "orders") for catalog in ("prod", "dev"))
+
+    warehouse.replace_table(prod, spark.range(1))
+    warehouse.replace_table(dev, spark.range(2))
+
+    assert [spark.table(name.sql).count() for name in (prod, dev)] == [1, 2]
+
+
+def test_another_root_repoints_a_name_only_when_asked(spark, warehouse, tmp_path):
+    name, other = table_name("contested"), str(tmp_path / "other")
+    Warehouse(spark, str(tmp_path / "owner")).replace_table(name, spark.range(1))
+
+    with pytest.raises(ValueError, match="owner"):
+        Warehouse(spark, other).replace_table(name, spark.range(2))
+    assert warehouse.replace_table(name, spark.range(3)).read().count() == 3
+    warehouse.start_over(name)
 
-    assert warehouse.read(NAME).count() == spark.table(NAME.sql).count() == 2
+    assert spark.table(name.sql).count() == 1
+    Warehouse(spark, other, take_over_names=True).replace_table(name, spark.range(2))
+    assert spark.table(name.sql).count() == 2
 
 
 @pytest.mark.parametrize("table", ["", "a.b", "../a", "a b", "_hidden"])
