@@ -1,8 +1,11 @@
 """Shuffle many tiny records cheaply, as one row of arrays per sender and receiver."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 from cupel.llm.arrays import binary_array, binary_parts, offsets_of, starts_run
 
@@ -10,7 +13,10 @@ ADDRESS = "receiver INT, sender INT"
 
 
 def send(schema: pa.Schema, sender: int, receivers: np.ndarray, *columns) -> pa.Table:
-    """One row per receiver with its share of each column: numbers as an array, strings as bytes."""
+    """One row per receiver with its share of each column: numbers as an array, strings as bytes.
+
+    Strings go through Zstandard, since Spark's default shuffle codec does little for text.
+    """
     order = np.argsort(receivers, kind="stable")
     bounds = np.append(np.flatnonzero(starts_run(receivers[order])), len(order))
     receivers = receivers[order[bounds[:-1]]].astype(np.int32)
@@ -19,7 +25,8 @@ def send(schema: pa.Schema, sender: int, receivers: np.ndarray, *columns) -> pa.
         if isinstance(values, np.ndarray):
             return pa.ListArray.from_arrays(bounds.astype(np.int32), values[order])
         data, offsets = binary_parts(values.take(order))
-        return binary_array(data, offsets[bounds])
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return [compress(data[start:end]) for start, end in pairwise(offsets[bounds].tolist())]
 
     senders = np.full_like(receivers, sender)
     return pa.table([receivers, senders, *map(shares, columns)], schema=schema)
@@ -39,5 +46,5 @@ def receive(mail: pa.Table, *names: str) -> list[np.ndarray]:
 
 def receive_strings(mail: pa.Table, name: str, lengths: np.ndarray) -> pa.Array:
     """The named strings of all records, given their lengths."""
-    data = b"".join(mail[name].to_pylist())
+    data = b"".join(map(zstandard.ZstdDecompressor().decompress, mail[name].to_pylist()))
     return binary_array(np.frombuffer(data, np.uint8), offsets_of(lengths))
