@@ -1,27 +1,36 @@
 """Byte-level BPE ids for whole blocks of texts, merging each distinct word only once."""
 
+import codecs
 import os
+import re
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, pre_tokenizers
 
 from cupel.llm.arrays import binary_array, binary_parts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 TOKEN = np.dtype("<u4")
-MAX_REMEMBERED_BYTES = 96 << 20
-BYTES_PER_ENTRY = 140
-WORDS_PER_CALL = 128
+MAX_REMEMBERED_BYTES = 32 << 20
+
+# Latin, Greek or Cyrillic letters after at most one space, which the tokenizer never splits.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+$"
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
     """Read a byte-level BPE tokenizer, by default the one in the folder ``TOKENIZER_DIR``."""
-    tokenizer = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    tokenizer = Tokenizer.from_file(path)
     splitter = tokenizer.pre_tokenizer
     byte_level = isinstance(splitter, pre_tokenizers.ByteLevel) and splitter.use_regex
     if not byte_level or splitter.add_prefix_space or tokenizer.normalizer is not None:
         raise ValueError("only byte-level tokenizers that leave the text as it is are supported")
+    for added in tokenizer.get_added_tokens_decoder().values():
+        if added.lstrip or added.rstrip or re.search(rf"[\s.,]|{_PLAIN_WORD}", added.content):
+            raise ValueError(f"the added token {added.content!r} could be taken for words")
     return tokenizer
 
 
@@ -33,38 +42,61 @@ class WordEncoder:
     """
 
     def __init__(self):
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
+        self._words = self._ids = pa.array([], pa.large_binary())
 
     def encode(self, tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, and the offsets between which each text's lie."""
         data, offsets = binary_parts(texts)
         cuts = _safe_cuts(data, offsets)
         words = binary_array(data, cuts).dictionary_encode()
-        ids = pa.array(self._look_up(tokenizer, words.dictionary), pa.large_binary())
-        ids, ends = binary_parts(ids.take(words.indices))
+        ids, ends = binary_parts(self._look_up(tokenizer, words.dictionary).take(words.indices))
         return ids.view(TOKEN), ends[np.searchsorted(cuts, offsets)] // TOKEN.itemsize
 
-    def _look_up(self, tokenizer: Tokenizer, distinct: pa.Array) -> list[bytes]:
-        if self._size > MAX_REMEMBERED_BYTES:
-            self._known, self._size = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), WORDS_PER_CALL):
-            places = missing[first : first + WORDS_PER_CALL]
-            new = [words[place].decode(errors="replace") for place in places]
-            encoded = tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoded.ids, TOKEN).tobytes()
-            ends = (np.searchsorted(encoded.word_ids, range(len(new) + 1)) * TOKEN.itemsize).tolist()
-            for place, start, end in zip(places, ends, ends[1:]):
-                found[place] = self._known[words[place]] = ids[start:end]
-            self._size += BYTES_PER_ENTRY * len(new) + 2 * len(ids)
-        return found
+    def _look_up(self, tokenizer: Tokenizer, distinct: pa.Array) -> pa.Array:
+        if self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
+            # The words that came first are mostly the frequent ones.
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        wanted = pc.index_in(self._words, value_set=distinct)
+        entries = np.full(len(distinct), -1)
+        entries[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
+        missing = np.flatnonzero(entries < 0)
+        entries[missing] = len(self._words) + np.arange(len(missing))
+        new = distinct.take(missing)
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, _merged(tokenizer, new)])
+        return self._ids.take(entries)
+
+
+def _merged(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
+    """Each word's ids as bytes. A plain word goes straight to the merges, which is much faster."""
+    merge, alphabet = tokenizer.model.tokenize, _byte_alphabet()
+    plain = pc.match_substring_regex(words.view(pa.large_string()), _PLAIN_WORD)
+    ids, ends = [], [0]
+    for word, is_plain in zip(np.asarray(words).tolist(), np.asarray(plain).tolist()):
+        if is_plain:
+            ids += [token.id for token in merge(codecs.charmap_decode(word, None, alphabet)[0])]
+        else:
+            ids += tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
+        ends.append(len(ids))
+    return binary_array(np.array(ids, TOKEN).view(np.uint8), np.array(ends) * TOKEN.itemsize)
+
+
+def _byte_alphabet() -> str:
+    """The character that stands for each byte: itself if visible, or else the next from U+0100."""
+    spare = count(0x100)
+    return "".join(
+        chr(byte if chr(byte).isprintable() and byte != ord(" ") else next(spare))
+        for byte in range(256)
+    )
 
 
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Around texts, before white space that follows none, and between a letter and ``.`` or ``,``."""
+    """Places that are token bounds whatever surrounds them.
+
+    They lie around each text, before white space that follows none, behind a lone line feed, and
+    between a letter and a full stop or comma.
+    """
     before, after = data[:-1], data[1:]
     visible = (before > ord(" ")) & (before < 0x7F)
     # No two-byte character from U+00C0 on is white space.
@@ -73,5 +105,6 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cuts = np.zeros(len(data) + 1, bool)
     cuts[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
     cuts[1:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
+    cuts[2:-2] |= visible[:-2] & (after[:-2] == ord("\n")) & visible[2:]
     cuts[offsets] = True
     return np.flatnonzero(cuts)
