@@ -8,12 +8,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm import gru
 from cupel.llm.arrays import binary_parts, ranges
 from cupel.llm.texts import held_out, text_or_empty
+from cupel.operators.lookup import measured_lookup
 
 UNDETERMINED = "und"
 EXCERPT_CHARS = 400
@@ -38,23 +39,26 @@ def fit_language_model(
     steps: int = 160,
     seed: int = 0,
 ) -> LanguageModel:
-    """Learn ``lang`` from ``text``, using no document that is held out, has no ``lang`` or no letter.
+    """Learn ``lang`` from ``text``, using no row that is held out or has no ``lang`` or letter.
 
-    The sample is one excerpt of ``EXCERPT_CHARS`` characters from each of at most
-    ``rows_per_language`` documents per language and ``max_training_rows`` in all. It is chosen by
-    a hash of the text, so the model does not depend on partitioning or row order. Raise ``units``
+    The sample is one excerpt of ``EXCERPT_CHARS`` characters from each of about
+    ``rows_per_language`` documents per language, and at most ``max_training_rows`` in all. It is
+    chosen by a hash, so the model does not depend on partitioning or row order. Raise ``units``
     and ``steps`` for more than a handful of languages.
     """
-    text = text_or_empty()
-    draw = F.xxhash64(text, F.lit(seed))
-    start = 1 + F.pmod(draw, F.greatest(F.length(text) - EXCERPT_CHARS + 1, F.lit(1)))
-    excerpt = text.substr(start.cast("int"), F.lit(EXCERPT_CHARS))
-    # Spark applies a limit on a row number in each task first, so no language is a hot key.
+    labelled = docs.where(~held_out() & F.col("lang").isNotNull()).select(
+        "doc_id", "text", F.col("lang").cast("string")
+    )
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id", "text", F.lit(seed)), 1)
+    start = 1 + draw % F.greatest(F.length("text") - EXCERPT_CHARS + 1, F.lit(1))
+    excerpt = F.substring("text", start.cast("int"), EXCERPT_CHARS)
+    # About where a row would come if its language were shuffled, found without gathering it.
+    place = draw / 2.0**63 * F.col("count")
     sample = (
-        docs.where(~held_out() & F.col("lang").isNotNull() & _has_letter())
-        .select(F.col("lang").cast("string"), draw.alias("draw"), excerpt.alias("excerpt"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("place") <= rows_per_language)
+        measured_lookup(labelled, labelled.groupBy("lang").count(), ["lang"], ["doc_id"])
+        .withColumn("place", place)
+        .where((F.col("place") <= rows_per_language) & _has_letter())
+        .select("place", "lang", excerpt.alias("excerpt"))
         .orderBy("place", "lang")
         .limit(max_training_rows)
         .collect()
