@@ -1,6 +1,7 @@
 """The dense features by which a text's toxicity is judged."""
 
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,15 +14,16 @@ LEXICONS = {
     "insult": """
         clown coward creep disgusting dumb fool freak idiot idiots imbecile jerk loser losers moron
         morons pathetic scum stupid trash ugly useless worthless""",
-    "profanity": "asshole bastard bitch bullshit crap damn dick fuck fucked fucking piss shit",
-    "threat": "choke destroy die hurt kill murder punch shoot stab strangle",
+    "profanity": "asshole bastard bitch bullshit crap damn fuck fucked fucking piss shit",
+    "threat": "choke destroy hurt kill murder punch shoot stab strangle",
 }
 # The second person in English, German, French and Spanish.
 SECOND_PERSON = "you your yours yourself u ur du dich dir dein deine tu toi vous votre tú usted"
 
 # Symbols that are written for letters to get past filters. An asterisk hides any one letter.
 LOOKALIKES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s"}
-STEM_BYTES = 6
+MIN_TOXIC_EXAMPLES = 2
+MIN_TOXIC_SHARE = 0.7
 NEAR_WORDS = 5
 PASSAGE_WORDS = 50
 
@@ -40,27 +42,35 @@ _KINDS = bytes(
 )
 
 
+class LearnedWords(NamedTuple):
+    """Words seen mostly in toxic examples, with the number of toxic and of clean ones for each.
+
+    The ``proven`` ones count as a lexicon. The others are suspects that may be there by chance.
+    """
+
+    words: Sequence[bytes] = ()
+    toxic: Sequence[int] = ()
+    clean: Sequence[int] = ()
+    proven: Sequence[bytes] = ()
+
+
 def undisguised_words(texts: pa.Array) -> Words:
     """The words of the texts, with look-alike symbols read as the letters they stand for."""
     return Words(texts, _UNDISGUISED)
 
 
-def stems(words: Words) -> pa.Array:
-    """The start of each word, which its inflected forms share."""
-    return pc.binary_slice(words.values, 0, STEM_BYTES)
-
-
 def features(
-    texts: pa.Array, learned_words: Sequence[bytes], learned_stems: Sequence[bytes]
+    texts: pa.Array, learned: LearnedWords, own_labels: np.ndarray | None = None
 ) -> dict[str, np.ndarray]:
-    """Each feature's value for every text, over the whole text."""
+    """Each feature's value for every text, over the whole text.
+
+    Give ``own_labels`` for the examples that the words were learned from. Each is then left out of
+    the counts, so that the suspects look no more reliable than they are on new texts.
+    """
     words = undisguised_words(texts)
     lists = {name: list(_spellings(listed)) for name, listed in LEXICONS.items()}
-    places = _places(
-        words, lists | {"learned": learned_words, "you": SECOND_PERSON.encode().split()}
-    )
-    has_stem = pc.is_in(stems(words), value_set=pa.array(learned_stems, pa.large_binary()))
-    places["learned"] = np.union1d(places["learned"], np.flatnonzero(has_stem))
+    lists |= {"learned": learned.proven, "you": SECOND_PERSON.encode().split()}
+    places, suspects = _places(words, lists), _suspects(words, learned, own_labels)
     you = places.pop("you")
     hits = np.unique(np.concatenate(list(places.values())))
     owners, sizes = words.text_of(hits), np.maximum(np.diff(words.first), 1)
@@ -78,6 +88,8 @@ def features(
     return {
         "words": np.diff(words.first),
         **{f"{name}_density": count(found) / sizes for name, found in places.items()},
+        "suspects": count(suspects),
+        "suspect_density": count(suspects) / sizes,
         "hits": count(hits),
         "hit_density": count(hits) / sizes,
         "hits_in_one_passage": greatest(np.searchsorted(hits, passage_ends) - np.arange(len(hits))),
@@ -107,6 +119,16 @@ def _places(words: Words, lists: dict[str, Sequence[bytes]]) -> dict[str, np.nda
     }
 
 
+def _suspects(words: Words, learned: LearnedWords, own_labels: np.ndarray | None) -> np.ndarray:
+    numbers = words.numbers_in(pa.array(learned.words, pa.large_binary()))
+    places = np.flatnonzero(numbers >= 0)
+    toxic, clean = (np.array(seen, int)[numbers[places]] for seen in (learned.toxic, learned.clean))
+    if own_labels is not None:
+        own = own_labels[words.text_of(places)]
+        toxic, clean = toxic - own, clean - ~own
+    return places[(toxic >= MIN_TOXIC_EXAMPLES) & (toxic > MIN_TOXIC_SHARE * (toxic + clean))]
+
+
 def _closeness(hits: np.ndarray, you: np.ndarray, words: Words) -> np.ndarray:
     """One over each hit's distance from the nearest second person in its text; zero without one."""
     if not len(you):

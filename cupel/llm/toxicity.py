@@ -14,27 +14,31 @@ from pyspark.sql import functions as F
 from cupel.cluster.scratch import materialize, short_lived_scratch
 from cupel.llm.boosting import Calibration, Trees, fit_isotonic, fit_trees
 from cupel.llm.texts import held_out, ids_and_texts, map_blocks
-from cupel.llm.toxic_features import features, stems, undisguised_words
+from cupel.llm.toxic_features import (
+    MIN_TOXIC_EXAMPLES,
+    MIN_TOXIC_SHARE,
+    LearnedWords,
+    features,
+    undisguised_words,
+)
 
 CALIBRATION_FOLDS = 3
-MAX_LEARNED_TERMS = 5000
-MIN_TOXIC_SHARE = 0.7
-# The log-likelihood ratio that a term needs against the share of toxic documents overall.
+MAX_LEARNED_WORDS = 10_000
+# The log-likelihood ratio that proves a word, against the share of toxic documents overall.
 MIN_EVIDENCE = 10.0
-TERMS_PER_DOCUMENT = 3
+WORDS_PER_EXAMPLE = 3
 
 
 class ToxicityModel(NamedTuple):
     """The learned lexicon, the trees and their calibration. Without labels there are no trees."""
 
-    words: tuple[bytes, ...] = ()
-    stems: tuple[bytes, ...] = ()
+    learned: LearnedWords = LearnedWords()
     trees: Trees | None = None
     calibration: Calibration | None = None
 
-    def feature_rows(self, texts: pa.Array) -> np.ndarray:
+    def feature_rows(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> np.ndarray:
         """The features by (text, feature)."""
-        return np.column_stack(list(features(texts, self.words, self.stems).values()))
+        return np.column_stack(list(features(texts, self.learned, own_labels).values()))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         """The probability that each text would be labelled toxic."""
@@ -72,10 +76,12 @@ def fit_toxicity_model(
         base_rate = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
         if base_rate is None:
             return ToxicityModel()
-        model = _learn_lexicon(examples, base_rate) if 0 < base_rate < 1 else ToxicityModel()
+        learned = _learn_words(examples, base_rate) if 0 < base_rate < 1 else LearnedWords()
+        model = ToxicityModel(learned)
 
         def describe(block: pa.RecordBatch):
-            return block["example"], block["toxic"], list(model.feature_rows(block["text"]))
+            rows = model.feature_rows(block["text"], np.asarray(block["toxic"]))
+            return block["example"], block["toxic"], list(rows)
 
         described = map_blocks(
             examples, describe, "example BIGINT, toxic BOOLEAN, row ARRAY<DOUBLE>"
@@ -107,53 +113,43 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)
 
 
-def _learn_lexicon(examples: DataFrame, base_rate: float) -> ToxicityModel:
-    """The words and stems that mark toxic examples beyond what chance would explain.
+def _learn_words(examples: DataFrame, base_rate: float) -> LearnedWords:
+    """The words that mark toxic examples, or would do so without one of the clean examples.
 
-    A term must also be among the strongest of some toxic example. Otherwise a group of toxic near
-    copies would taint every rare word that it happens to hold.
+    A word is proven if chance cannot explain it and it is among the strongest of some toxic
+    example. Otherwise a group of toxic near copies would taint every rare word that it holds.
     """
-    columns = "example BIGINT, toxic BOOLEAN, term BINARY, is_stem BOOLEAN"
-    toxic, clean = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    columns = "example BIGINT, toxic BOOLEAN, word BINARY"
+    toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
-    evidence = toxic * F.log(share / base_rate) + F.coalesce(
-        clean * F.log((1 - share) / (1 - base_rate)), F.lit(0)
+    against = F.coalesce(clean * F.log((1 - share) / (1 - base_rate)), F.lit(0))
+    candidates = materialize(
+        map_blocks(examples, _distinct_words, columns)
+        .groupBy("word")
+        .agg(F.count_if(toxic).alias("toxic"), F.count_if(~toxic).alias("clean"))
+        .where((toxic >= MIN_TOXIC_EXAMPLES) & (toxic > MIN_TOXIC_SHARE * (toxic + clean - 1)))
+        .where(share > base_rate)
+        .withColumn("evidence", toxic * F.log(share / base_rate) + against)
+        .orderBy(F.desc("evidence"), "word")
+        .limit(MAX_LEARNED_WORDS)
     )
-    candidates = (
-        map_blocks(examples, _distinct_terms, columns)
-        .groupBy("term", "is_stem")
-        .agg(share.alias("share"), evidence.alias("evidence"))
-        .where(F.col("share") > max(MIN_TOXIC_SHARE, base_rate))
-        .where(F.col("evidence") >= MIN_EVIDENCE)
-        .orderBy(F.desc("evidence"), "term", "is_stem")
-        .limit(MAX_LEARNED_TERMS)
-    )
-    strongest = Window.partitionBy("example").orderBy(F.desc("evidence"), "term")
-    terms = (
-        map_blocks(examples.where("toxic"), _distinct_terms, columns)
-        .join(F.broadcast(candidates), ["term", "is_stem"])
-        .withColumn("place", F.dense_rank().over(strongest))
-        .where(F.col("place") <= TERMS_PER_DOCUMENT)
-        .select("term", "is_stem")
+    strongest = Window.partitionBy("example").orderBy(F.desc("evidence"), "word")
+    proven = (
+        map_blocks(examples.where(toxic), _distinct_words, columns)
+        .join(F.broadcast(candidates.where(F.col("evidence") >= MIN_EVIDENCE)), "word")
+        .withColumn("place", F.row_number().over(strongest))
+        .where(F.col("place") <= WORDS_PER_EXAMPLE)
+        .select("word")
         .distinct()
-        .collect()
-    )
-    return ToxicityModel(
-        words=tuple(sorted(bytes(term) for term, is_stem in terms if not is_stem)),
-        stems=tuple(sorted(bytes(term) for term, is_stem in terms if is_stem)),
     )
+    counts = zip(*sorted(candidates.select("word", toxic, clean).collect()))
+    return LearnedWords(*counts, proven=sorted(row.word for row in proven.collect()))
 
 
-def _distinct_terms(block: pa.RecordBatch):
+def _distinct_words(block: pa.RecordBatch):
     words = undisguised_words(block["text"])
     rows = np.repeat(np.arange(len(block)), np.diff(words.first))
-    terms = pa.table(
-        {
-            "row": np.tile(rows, 2),
-            "term": pa.concat_arrays([words.values, stems(words)]),
-            "is_stem": np.repeat([False, True], len(words)),
-        }
-    )
-    distinct = terms.group_by(terms.column_names, use_threads=False).aggregate([])
-    row, term, is_stem = (column.combine_chunks() for column in distinct.columns)
-    return block["example"].take(row), block["toxic"].take(row), term, is_stem
+    pairs = pa.table({"row": rows, "word": words.values})
+    distinct = pairs.group_by(pairs.column_names, use_threads=False).aggregate([])
+    row, word = (column.combine_chunks() for column in distinct.columns)
+    return block["example"].take(row), block["toxic"].take(row), word

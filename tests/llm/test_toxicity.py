@@ -9,7 +9,7 @@ import pytest
 
 from cupel.llm.boosting import fit_isotonic, fit_trees
 from cupel.llm.queries import toxicity_scores
-from cupel.llm.toxic_features import features
+from cupel.llm.toxic_features import LearnedWords, features
 from cupel.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.corpus import documents, given_rows, odd_rows, prose, with_clashing_columns
 from tests.support import assert_rows, frame, physical_plan, rows_of
@@ -23,9 +23,10 @@ def is_held_out(doc_id):
 
 
 def test_features_of_a_text_do_not_depend_on_its_neighbours():
-    texts = ["so you", "IDIOT!! a b", "c you big 1d10t", "", "sooo f o o l zorblatish"]
+    texts = ["so you", "IDIOT!! a b", "c you big 1d10t", "", "sooo f o o l zorblat"]
+    learned = LearnedWords(proven=[b"zorblat"])
 
-    together = features(pa.array(texts), [], [b"zorbla"])
+    together = features(pa.array(texts), learned)
 
     assert together["hits"].tolist() == [0, 1, 1, 0, 1]
     assert together["second_person_closeness"].tolist() == [0, 0, 0.5, 0, 0]
@@ -39,10 +40,18 @@ def test_features_of_a_text_do_not_depend_on_its_neighbours():
     for name, only in rates.items():
         assert np.flatnonzero(together[f"{name}_rate"]).tolist() == [only]
     for place, text in enumerate(texts):
-        alone = features(pa.array([text]), [], [b"zorbla"])
+        alone = features(pa.array([text]), learned)
         assert [values[0] for values in alone.values()] == [v[place] for v in together.values()]
 
 
+def test_an_example_is_no_evidence_for_or_against_its_own_words():
+    learned = LearnedWords([b"twice", b"disputed"], toxic=[2, 2], clean=[0, 1])
+    texts = pa.array(["twice", "disputed"])
+
+    assert features(texts, learned)["suspects"].tolist() == [1, 0]
+    assert features(texts, learned, np.array([True, False]))["suspects"].tolist() == [0, 1]
+
+
 def test_trees_learn_a_rule_that_needs_two_features():
     rows = np.random.default_rng(0).random((3000, 4))
     labels = ((rows[:, 1] > 0.3) ^ (rows[:, 3] > 0.7)).astype(float)
@@ -74,7 +83,7 @@ def test_listed_disguised_and_unlisted_abuse_is_learned_without_held_out_labels(
     scored = score_toxicity(docs, model)
 
     found = rows_of(scored)
-    assert b"zorbla" in model.stems and b"quux" not in model.words + model.stems
+    assert b"zorblat" in model.learned.proven and b"quux" not in model.learned.words
     assert np.mean([guess == toxic[n] for n, held, _, guess in found if held and n in toxic]) > 0.97
     assert all(0 <= score <= 1 and guess == (score >= 0.5) for _, _, score, guess in found)
     expected = [(n, n is None or is_held_out(n)) for n, _ in rows + odd_rows()]
