@@ -52,6 +52,8 @@ class PlainTable:
 
     def append_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Add a micro-batch as a whole. A batch that is replayed after a restart adds nothing."""
+        if self._files.exists(f"{self.data_folder}/_spark_metadata"):
+            raise RuntimeError(f"readers of {self.name} see only its file sink's log; rebuild it")
         target = f"{self.data_folder}/{_BATCH}{batch_id}"
         if not self._files.exists(target):
             draft = f"{self._folder}/drafts/{uuid.uuid4().hex}"
