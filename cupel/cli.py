@@ -74,11 +74,11 @@ def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     (source,) = (source for source in args.sources if source.name in args.names)
-    _deliver(REPORTS[args.report](_warehouse(spark, args), source), args.output)
+    deliver(REPORTS[args.report](_warehouse(spark, args), source), args.output)
 
 
 def _shop(spark: SparkSession, args: argparse.Namespace) -> None:
-    _deliver(jobs()[args.job](spark, args.data_dir), args.output)
+    deliver(jobs()[args.job](spark, args.data_dir), args.output)
 
 
 def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
@@ -91,7 +91,8 @@ def _insist_on_purge(warehouse: Warehouse, sources: list[TableSettings]) -> None
         raise SystemExit("\n".join(["purge these folders, which still hold old rows:", *folders]))
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def deliver(result: DataFrame, output: str | None) -> None:
+    """Write the result as Parquet or, without a place for it, show its first rows."""
     if output:
         result.write.parquet(output)
     else:
@@ -100,14 +101,7 @@ def _deliver(result: DataFrame, output: str | None) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("cupel", description="Refine file drops into tables.")
-    parser.add_argument(
-        "--conf",
-        action="append",
-        default=[],
-        type=_key_and_value,
-        metavar="KEY=VALUE",
-        help="a Spark setting; may be repeated",
-    )
+    add_spark_settings(parser)
     commands = parser.add_subparsers(required=True)
 
     def add(name: str, command: Callable, summary: str) -> argparse.ArgumentParser:
@@ -133,17 +127,29 @@ def _parser() -> argparse.ArgumentParser:
     add("unused", _unused, "list the outdated folders that can be purged")
 
     report = add("report", _report, "report on the files, layers or merges of one source")
-    _offer(report, "report", REPORTS)
+    offer(report, "report", REPORTS)
     report.add_argument("names", nargs=1, metavar="source", help="the source to report on")
 
     shop = commands.add_parser("shop", help="run one of the shop's jobs")
-    _offer(shop, "job", jobs())
+    offer(shop, "job", jobs())
     shop.add_argument("data_dir", help="the folder with the shop's Parquet tables")
     shop.set_defaults(command=_shop)
     return parser
 
 
-def _offer(parser: argparse.ArgumentParser, name: str, choices: Mapping[str, Callable]) -> None:
+def add_spark_settings(parser: argparse.ArgumentParser) -> None:
+    """Add ``--conf``, whose values are pairs of key and value."""
+    parser.add_argument(
+        "--conf",
+        action="append",
+        default=[],
+        type=_key_and_value,
+        metavar="KEY=VALUE",
+        help="a Spark setting; may be repeated",
+    )
+
+
+def offer(parser: argparse.ArgumentParser, name: str, choices: Mapping[str, Callable]) -> None:
     """Add a choice among functions that return a table, each explained by its docstring."""
     parser.add_argument(name, choices=choices, metavar=name, help="one of those listed below")
     parser.add_argument("--output", help="write the result here as Parquet instead of showing it")

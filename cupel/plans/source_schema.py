@@ -41,33 +41,39 @@ def save_columns(warehouse: Warehouse, source: TableSettings, schema: StructType
 
 
 def source_schema(warehouse: Warehouse, source: TableSettings) -> StructType:
-    """The declared columns and those that the source has gained, or else the saved ones.
-
-    An inferred int is widened to bigint, as ids that are small today need not stay so, and an
-    instant column is a timestamp even if junk made it look like text. Once bronze has a column, its
-    type there holds.
-    """
-    declared = declared_schema(source) or StructType()
+    """The declared columns and those that the source has gained, or else the inferred ones."""
+    declared = declared_schema(source)
     if not declared:
         saved_columns(warehouse, source)
-    elif source.ingest_mode != "new_columns":
-        return declared
-    if not (table := warehouse.find(source.columns_table)):
-        if declared:
-            return declared
+        if inferred := _saved_schema(warehouse, source):
+            return inferred
         raise NothingToInferFrom(f"{source.name} has no record yet; declare the columns instead")
+    gained = _saved_schema(warehouse, source) if source.ingest_mode == "new_columns" else []
+    return StructType([*declared, *(item for item in gained if item.name not in declared.names)])
 
-    bronze = warehouse.find(source.bronze_table)
-    stored = {item.name: item.dataType for item in StructType.fromDDL(bronze.ddl)} if bronze else {}
 
-    def definition(name: str, kind: str) -> str:
-        if name in stored:
-            kind = stored[name].simpleString()
-        elif kind == "string" and source.infer_types and name.lower() in source.instant_columns:
-            kind = "timestamp"
-        widen = kind == "int" and not source.drop_format.is_typed
-        return f"{quoted(name)} {'bigint' if widen else kind}"
+def _saved_schema(warehouse: Warehouse, source: TableSettings) -> StructType:
+    """The saved columns, if any, with the types by which they are read.
 
-    rows = sorted(table.read().collect(), key=lambda row: row.column_no)
-    saved = StructType.fromDDL(", ".join(definition(r.column_name, r.inferred_type) for r in rows))
-    return StructType([*declared, *(item for item in saved if item.name not in declared.names)])
+    An int inferred from text is widened to bigint, as ids that are small today need not stay so,
+    and an instant column is a timestamp even if junk made it look like text. Once bronze has a
+    column, its type there holds.
+    """
+    saved, bronze = map(warehouse.find, (source.columns_table, source.bronze_table))
+    if not saved:
+        return StructType()
+    stored = StructType.fromDDL(bronze.ddl) if bronze else StructType()
+
+    def read_as(name: str, inferred: str) -> str:
+        if name in stored.names:
+            return stored[name].dataType.simpleString()
+        if not (source.infer_types and source.drop_format.can_misfit):
+            return inferred
+        if inferred == "string" and name.lower() in source.instant_columns:
+            return "timestamp"
+        return "bigint" if inferred == "int" else inferred
+
+    rows = sorted(saved.read().select("column_no", "column_name", "inferred_type").collect())
+    return StructType.fromDDL(
+        ", ".join(f"{quoted(name)} {read_as(name, inferred)}" for _, name, inferred in rows)
+    )

@@ -208,7 +208,7 @@ def test_without_inference_bronze_is_all_text(warehouse):
     source = replace(USERS, infer_types=False)
     drop_file(warehouse, source, "1.csv", HEADER, user(1, "ada", 1))
 
-    bronze = ingest(warehouse, source).read().drop("load_timestamp")
+    bronze = ingest(warehouse, source).read().select(HEADER.split(","))
 
     assert {kind for _, kind in bronze.dtypes} == {"string"}
 
