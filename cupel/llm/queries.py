@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.llm.decontamination import flag_contaminated
+from cupel.llm.fingerprints import as_hex, fingerprint_documents
 from cupel.llm.language import fit_language_model, identify_languages
 from cupel.llm.licenses import scan_licenses
 from cupel.llm.packing import pack_documents
@@ -77,3 +78,24 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a model fitted on the labels that are not held out."""
     docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
     return score_toxicity(docs, fit_toxicity_model(docs, labels))
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's MinHash fingerprint in hexadecimal."""
+    printed = fingerprint_documents(read_table(spark, data_dir, "documents"))
+    return printed.withColumn("fingerprint", as_hex(F.col("fingerprint")))
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        near_duplicates,
+        license_findings,
+        contaminated_documents,
+        packed_sequences,
+        document_languages,
+        repeated_passages,
+        toxicity_scores,
+        document_fingerprints,
+    )
+}
