@@ -1,22 +1,10 @@
 """Find benchmark items in documents, also where some of their words were changed.
 
-Every window of a document that is as long as some item is a possible copy. Three steps narrow
-them down:
-
-1. A window that shares too few word n-grams with the items of its length cannot be a copy, and is
-   skipped. This loses nothing and spares the embedding of ordinary text.
-2. The others are embedded by CGK walks and looked up by their sampled signatures. The walk is
-   repeated until edited copies of the items themselves are found at the target recall.
-3. Each item that a window collides with is confirmed or dismissed by its exact edit distance.
-
 The benchmark is indexed in shards of a measured size, which travel with the tasks. Each takes one
-scan of the corpus and no shuffle.
+scan of the corpus and no shuffle. ``cupel.llm.item_index`` explains the search by CGK embedding.
 """
 
-from collections import defaultdict
-from collections.abc import Iterator
 from functools import reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.cluster.scratch import materialize
-from cupel.llm import cgk
-from cupel.llm.arrays import merge_spans, offsets_of, ranges
+from cupel.llm.item_index import ItemIndex, Matching
 from cupel.llm.texts import (
     Words,
     group_count,
@@ -36,30 +23,9 @@ from cupel.llm.texts import (
     text_or_empty,
 )
 
-UNKNOWN = -1
-SAMPLED_COORDINATES = 4
-RECALL_TRIALS = 300
-MAX_REPETITIONS = 1024
-WALKS_PER_CALL = 1 << 16
 _MATCH = "item_id BIGINT, edit_distance BIGINT, start_word BIGINT, end_word BIGINT"
 
 
-class Matching(NamedTuple):
-    """What counts as a copy of an item, and how surely it is to be found.
-
-    A copy may differ by insertions, deletions and replacements of up to ``max_edit_share`` of the
-    item's words; case and punctuation never count. Verbatim copies are always found, and those with
-    the most edits at about ``target_recall``. Items of under ``min_words`` words would occur by
-    chance and are not looked for.
-    """
-
-    max_edit_share: float = 0.2
-    target_recall: float = 0.97
-    min_words: int = 8
-    shard_bytes: int = 4 << 20
-    seed: int = 0
-
-
 def find_benchmark_copies(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
@@ -109,7 +75,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataF
     return reduce(DataFrame.union, (_scan(keyed_texts(docs), index) for index in indexes))
 
 
-def _scan(texts: DataFrame, index: "ItemIndex") -> DataFrame:
+def _scan(texts: DataFrame, index: ItemIndex) -> DataFrame:
     def work(block: pa.RecordBatch):
         words = Words(block["text"])
         found = list(index.copies(words.numbers_in(index.vocabulary), words.first))
@@ -117,142 +83,3 @@ def _scan(texts: DataFrame, index: "ItemIndex") -> DataFrame:
         return block["key"].take(rows), index.item_ids.take(items), *figures
 
     return materialize(map_blocks(texts, work, f"key {texts.dtypes[0][1]}, {_MATCH}"))
-
-
-class ItemIndex:
-    """The signatures of one shard of the benchmark, by item length.
-
-    Words are numbered by ``vocabulary``. Texts to search are given as these numbers, with
-    ``UNKNOWN`` for any other word, and the offsets between which each text lies.
-    """
-
-    def __init__(self, items: pa.Table, matching: Matching):
-        items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        words = Words(items["text"].combine_chunks())
-        self.item_ids = items["item_id"].combine_chunks()
-        self.vocabulary = words.values.unique()
-        self._matching = matching
-        self._symbols, self._offsets = words.numbers_in(self.vocabulary), words.first
-        self._lengths = np.diff(words.first)
-        self._searched = np.flatnonzero(self._lengths >= matching.min_words)
-        self._sizes = np.unique(self._lengths[self._searched]).tolist()
-        self._gram = next(n for n in (3, 2, 1) if all(self._intact(s, n) > 0 for s in self._sizes))
-        self._index_grams()
-
-        self.repetitions = 16
-        self._index_signatures()
-        while self._sizes and self._measure_recall() < matching.target_recall:
-            if self.repetitions == MAX_REPETITIONS:
-                raise ValueError("target_recall cannot be reached at this max_edit_share")
-            self.repetitions *= 2
-            self._index_signatures()
-
-    def copies(self, symbols: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """Text, item, edit distance, start and end of the best copy of each item in each text."""
-        for (text, item), starts in self._candidates(symbols, offsets).items():
-            pattern, own = self._words(item), symbols[offsets[text] : offsets[text + 1]]
-            size, starts = len(pattern), np.array(starts) - offsets[text]
-            # A window that collides overlaps the copy, but need not start where it does.
-            regions = zip(*merge_spans(np.maximum(starts - size, 0), starts + 2 * size))
-            distance, end = min(
-                (distance, low + end)
-                for low, high in regions
-                for distance, end in [cgk.best_match(pattern, own[low:high].tolist())]
-            )
-            if distance <= self._edits(size):
-                backwards = own[max(end - size - distance, 0) : end][::-1].tolist()
-                yield text, item, distance, end - cgk.best_match(pattern[::-1], backwards)[1], end
-
-    def _candidates(self, symbols: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], list]:
-        """For each text and item, the starts of the windows that share a signature with it."""
-        found, at_once = defaultdict(list), WALKS_PER_CALL // self.repetitions
-        for size, all_starts in self._possible_windows(symbols, offsets):
-            walks, known, owners = self._tables[size]
-            for first in range(0, len(all_starts), at_once):
-                starts = all_starts[first : first + at_once]
-                texts = np.searchsorted(offsets, starts, "right") - 1
-                places = starts[:, None] + np.arange(size)
-                inside = places < offsets[texts + 1, None]
-                windows = np.where(inside, symbols.take(places, mode="clip"), UNKNOWN)
-                signatures = cgk.signatures(walks, windows).ravel()
-                low = np.searchsorted(known, signatures)
-                hits = np.flatnonzero(known.take(low, mode="clip") == signatures)
-                counts = np.searchsorted(known, signatures[hits], "right") - low[hits]
-                colliding = np.repeat(hits // self.repetitions, counts).tolist()
-                for window, item in set(zip(colliding, owners[ranges(low[hits], counts)].tolist())):
-                    found[int(texts[window]), item].append(starts[window])
-        return found
-
-    def _possible_windows(self, symbols: np.ndarray, offsets: np.ndarray):
-        """For each item length, the starts of the windows with enough n-grams of such items."""
-        places, hashes, texts = self._grams(symbols, offsets)
-        entries = np.searchsorted(self._gram_hashes, hashes)
-        hits = np.flatnonzero(self._gram_hashes[entries] == hashes)
-        marks = self._gram_marks[entries[hits]]
-        for size in self._sizes:
-            own = hits[marks & _mark(size) != 0]
-            last = own[self._intact(size, self._gram) - 1 :]
-            first = own[: len(last)]
-            earliest = np.maximum(places[last] + self._gram - size, offsets[texts[last]])
-            dense = earliest <= places[first]
-            if dense.any():
-                low, high = merge_spans(earliest[dense], places[first][dense] + 1)
-                yield size, ranges(low, high - low)
-
-    def _grams(self, symbols: np.ndarray, offsets: np.ndarray):
-        """Place, hash and text of each n-gram of known words that lies within one text."""
-        count = max(len(symbols) - self._gram + 1, 0)
-        shifted = [symbols[skip : skip + count] for skip in range(self._gram)]
-        places = np.flatnonzero(reduce(np.minimum, shifted) != UNKNOWN)
-        texts = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(places, offsets)))
-        within = places + self._gram <= offsets[texts + 1]
-        places, hashes = places[within], np.zeros(within.sum(), np.int64)
-        for column in shifted:
-            hashes = hashes * len(self.vocabulary) + column[places]
-        return places, hashes, texts[within]
-
-    def _index_grams(self) -> None:
-        _, hashes, items = self._grams(self._symbols, self._offsets)
-        distinct, entries = np.unique(hashes, return_inverse=True)
-        # A last entry above all others gives every search a place to end.
-        self._gram_hashes = np.append(distinct, np.iinfo(np.int64).max)
-        self._gram_marks = np.zeros(len(self._gram_hashes), np.int64)
-        np.bitwise_or.at(self._gram_marks, entries, _mark(self._lengths[items]))
-
-    def _index_signatures(self) -> None:
-        self._tables = {}
-        for size in self._sizes:
-            items = np.flatnonzero(self._lengths == size)
-            walks = cgk.draw_walks(size, self.repetitions, SAMPLED_COORDINATES, self._matching.seed)
-            windows = self._symbols[self._offsets[items, None] + np.arange(size)]
-            signatures = cgk.signatures(walks, windows).ravel()
-            order = np.argsort(signatures)
-            owners = items[order // self.repetitions].astype(np.int32)
-            self._tables[size] = walks, signatures[order], owners
-
-    def _measure_recall(self) -> float:
-        """The share of items, each given its most edits at random, that become candidates."""
-        rng = np.random.default_rng(self._matching.seed)
-        items = rng.choice(self._searched, RECALL_TRIALS).tolist()
-        copies = [self._words(item) for item in items]
-        for copy in copies:
-            for removed, added in rng.choice([(1, 0), (1, 1), (0, 1)], self._edits(len(copy))):
-                place = rng.integers(len(copy))
-                copy[place : place + removed] = [UNKNOWN] * added
-        found = self._candidates(np.concatenate(copies), offsets_of(list(map(len, copies))))
-        return sum(trial in found for trial in enumerate(items)) / RECALL_TRIALS
-
-    def _words(self, item: int) -> list[int]:
-        return self._symbols[self._offsets[item] : self._offsets[item + 1]].tolist()
-
-    def _edits(self, size: int) -> int:
-        return int(size * self._matching.max_edit_share)
-
-    def _intact(self, size: int, gram: int) -> int:
-        """How many of an item's n-grams any copy keeps, since an edit spoils at most n of them."""
-        return size - gram + 1 - gram * self._edits(size)
-
-
-def _mark(sizes):
-    """One bit for an item length. Lengths that share a bit only let more windows through."""
-    return 1 << sizes % 63

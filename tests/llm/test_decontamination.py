@@ -108,6 +108,15 @@ def test_odd_rows_pass_and_copies_never_span_documents(spark, benchmark):
     assert_rows(flag_contaminated(docs, benchmark), expected)
 
 
+def test_a_very_long_item_is_found_with_many_edits_but_not_from_a_part(spark):
+    words = prose("essay", 3000).split()
+    thinned = [word for place, word in enumerate(words) if place % 6 != 3]
+    docs = documents(spark, [(1, " ".join(["so", *thinned])), (2, " ".join(words[:2000]))])
+    essay = frame(spark, "item_id BIGINT, text STRING", [(7, " ".join(words))])
+
+    assert_rows(find_benchmark_copies(docs, essay), [(1, 7, 500, 1, 2501)])
+
+
 def test_empty_tables_give_no_copies(spark, benchmark):
     assert find_benchmark_copies(documents(spark, []), benchmark).count() == 0
     assert drop_contaminated(documents(spark, ITEMS), benchmark.limit(0)).count() == len(ITEMS)
