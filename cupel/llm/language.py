@@ -19,7 +19,8 @@ from cupel.operators.lookup import measured_lookup
 UNDETERMINED = "und"
 EXCERPT_CHARS = 400
 TRAINING_SHAPE = (40, 96)
-# Texts are read as lanes of this many bytes, so many lanes at a time that they fit the CPU's cache.
+# Texts are cut into lanes of this many bytes, which bounds the context of a byte, and so many lanes
+# are read side by side that they fit the CPU's cache.
 LANE_BYTES = 96
 LANES = 768
 
@@ -96,8 +97,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows, with all their columns, whose text is in a learned language.
 
-    ``und`` is always rejected. The default score lets a text in two languages pass.
+    ``und`` is always rejected. The default score lets a text in two languages pass. A model that
+    learned nothing cannot judge, and rejects only the texts without a letter.
     """
+    if not model.languages:
+        return docs.where(_has_letter())
     return docs.where(_language(model)["score"] >= max(min_score, np.finfo(float).tiny))
 
 

@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cupel.functions.names import column
@@ -108,6 +109,7 @@ def _with_repeats(
     size = corpus_bytes(docs)
     layout = _Layout(window, max(1, math.ceil(min(size / block_bytes, size**0.5 / 8))), crowd)
     dealt = _dealt(docs, layout.shards)
+    result = StructType([*dealt.select("doc_id", "others").schema, *StructType.fromDDL(_RESULT)])
 
     def blocks() -> GroupedData:
         # Every use asks for the same columns, so Spark reuses one shuffle for all three.
@@ -123,13 +125,13 @@ def _with_repeats(
         return sent.groupBy("receiver")
 
     def finish(rows: pa.Table, mail: pa.Table) -> pa.Table:
-        return _apply_spans(Block(rows, window, layout.shards), mail, whole_characters)
+        found = _apply_spans(Block(rows, window, layout.shards), mail, whole_characters)
+        return found.cast(to_arrow_schema(result))
 
     counts = step(_count_anchors, _COUNTS, blocks())
     shared = step(_find_shared, _SHARED, counts)
     segments = step(_cut_segments, _SEGMENTS, blocks(), shared)
     spans = step(_match_segments, _SPANS, segments)
-    result = StructType([*dealt.select("doc_id", "others").schema, *StructType.fromDDL(_RESULT)])
     return blocks().cogroup(spans).applyInArrow(finish, result)
 
 
@@ -267,7 +269,7 @@ def _apply_spans(block: Block, mail: pa.Table, whole_characters: bool) -> pa.Tab
             "others": block.rows["others"],
             "n_bytes": np.diff(block.offsets),
             "spans": pa.ListArray.from_arrays(bounds.astype(np.int32), spans),
-            "kept": kept.cast(pa.binary()),
+            "kept": kept,
         }
     )
 

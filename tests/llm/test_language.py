@@ -88,3 +88,4 @@ def test_without_labels_everything_is_undetermined(docs):
         identify_languages(docs, nothing).select("lang_pred", "score").distinct(), [("und", 0)]
     )
     assert identify_languages(docs.limit(0), nothing).count() == 0
+    assert keep_identified(docs, nothing).count() == docs.count()

@@ -98,6 +98,16 @@ def test_removal_keeps_columns_and_whole_characters(spark):
     assert_rows(cleaned, [(*row, *CLASHING_NAMES) for row in expected])
 
 
+def test_other_columns_of_any_type_come_through_unchanged(spark):
+    others = (
+        "timestamp'2025-03-09 02:30:00.000001Z', timestamp_ntz'2025-03-09 02:30', date'1999'",
+        "1.50, map('a', array(1)), named_struct('t', timestamp'2020-01-01'), x'00ff', null",
+    )
+    docs = spark.sql(f"SELECT 1 AS doc_id, 'a' AS text, {', '.join(others)}")
+
+    assert remove_repeats(docs).collect() == docs.collect()
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert find_repeats(documents(spark, [])).count() == 0
     assert remove_repeats(documents(spark, [])).count() == 0
