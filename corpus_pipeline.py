@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-``sf_dir`` is the folder with the Parquet tables ``documents`` and ``benchmark``. Every stage
-but the last returns documents with the columns it was given. What becomes of nulls, empty and very
-long texts, repeated rows and empty tables is stated by the operator that the stage calls.
+``sf_dir`` is the folder with the Parquet tables ``documents`` and ``benchmark``. Every stage but
+the last returns documents with the columns it was given. What becomes of nulls, empty and very long
+texts, repeated rows and empty tables is stated by the operator that the stage calls.
 """
 
 from pyspark.sql import DataFrame, SparkSession
