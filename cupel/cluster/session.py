@@ -11,6 +11,7 @@ RECOMMENDED_SETTINGS = {
     # A scheduled run is over before anyone would look; the event log keeps the same figures.
     "spark.ui.enabled": "false",
 }
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 def build_session(name: str = "cupel", settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -21,4 +22,9 @@ def build_session(name: str = "cupel", settings: Mapping[str, str] | None = None
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many parts the session shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+def chosen_parallelism(spark: SparkSession) -> int:
+    """The shuffle partitions if someone has set them for the data, or else the cluster's cores."""
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)

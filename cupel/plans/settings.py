@@ -44,8 +44,8 @@ class TableSettings:
     names; see ``Cleaning`` and ``MergeRule``. A sequence column of text is refused without
     ``text_sequence``. ``erased_mailboxes`` are values of ``mailbox_column`` whose rows and accounts
     must go; see ``cupel.plans.erasure``. ``files_per_batch`` splits a backlog by files instead of
-    by bytes. ``gold_buckets`` is fixed by the first load, by default to the shuffle partitions, and
-    should be about one per 128 MB that gold will reach.
+    by bytes. ``gold_buckets`` is fixed by the first load, by default to the session's parallelism,
+    and should be about one per 128 MB that gold will reach.
 
     ``ingest_mode`` says what becomes of faulty files. ``typed`` keeps unfitting values and records
     in bronze as text, and a changed header stops the load. ``new_columns`` adds the columns that

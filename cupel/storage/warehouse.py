@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from cupel.cluster.files import Files
 from cupel.cluster.parquet import timestamps_as_micros
 from cupel.cluster.scratch import scratch_path
-from cupel.cluster.session import shuffle_partitions
+from cupel.cluster.session import chosen_parallelism
 from cupel.operators.latest import MergeRule
 from cupel.storage.catalog import SqlNames, TableName, column_ddl
 from cupel.storage.keyed import KeyedTable
@@ -127,13 +127,13 @@ class Warehouse:
     ) -> KeyedTable:
         """Open a table that keeps the latest row per key, creating it empty if absent.
 
-        A new table gets ``buckets``, or else one per shuffle partition, and keeps them. Like an
-        append-only table it may gain columns.
+        A new table gets ``buckets``, or else the session's ``chosen_parallelism``, and keeps them.
+        Like an append-only table it may gain columns.
         """
         rule.check(schema.names)
         if not buckets:
             current = self._current(name)
-            buckets = current and current.note.get("buckets") or shuffle_partitions(self.spark)
+            buckets = current.note.get("buckets") if current else chosen_parallelism(self.spark)
         note = {"columns": column_ddl(schema), "merge_rule": asdict(rule), "comment": comment}
         return self._registered(name, self._defined_as(name, note | {"buckets": buckets}))
 
