@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cupel.cluster.scratch import materialize
 from cupel.llm.item_index import ItemIndex, Matching
 from cupel.llm.texts import (
+    ROW_KEY,
     Words,
     group_count,
     keyed_texts,
@@ -82,4 +83,4 @@ def _scan(texts: DataFrame, index: ItemIndex) -> DataFrame:
         rows, items, *figures = np.array(found, np.int64).reshape(-1, 5).T
         return block["key"].take(rows), index.item_ids.take(items), *figures
 
-    return materialize(map_blocks(texts, work, f"key {texts.dtypes[0][1]}, {_MATCH}"))
+    return materialize(map_blocks(texts, work, f"key {ROW_KEY}, {_MATCH}"))

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from cupel.cluster.scratch import materialize
 from cupel.llm import bk_tree
 from cupel.llm.arrays import offsets_of, slices_by_weight
-from cupel.llm.texts import keyed_texts, map_blocks, row_key, spare_name
+from cupel.llm.texts import ROW_KEY, keyed_texts, map_blocks, row_key, spare_name
 from cupel.operators.components import connected_components
 from cupel.operators.lookup import measured_lookup, salted_lookup
 
@@ -108,8 +108,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
         texts = block["text"].cast(pa.large_binary()).to_pylist()
         return block["key"], [simhash(text, shingle_words) for text in texts]
 
-    texts = keyed_texts(docs)
-    return materialize(map_blocks(texts, work, f"key {texts.dtypes[0][1]}, fingerprint BIGINT"))
+    return materialize(map_blocks(keyed_texts(docs), work, f"key {ROW_KEY}, fingerprint BIGINT"))
 
 
 def _groups(prints: DataFrame, radius: int, max_tree: int) -> DataFrame:

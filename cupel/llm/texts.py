@@ -17,6 +17,7 @@ from cupel.llm.arrays import binary_array, binary_parts, offsets_of, slices_by_w
 BLOCK_BYTES = 1 << 20
 BYTES_PER_ROW = 64
 FOLDS = 5
+ROW_KEY = "STRUCT<no_id: BOOLEAN, doc_id: BIGINT, text_hash: BIGINT>"
 
 # A word is a run of ASCII letters, digits and characters beyond ASCII; A-Z count as a-z.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -35,9 +36,8 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def row_key() -> Column:
     """What stands for a row in joins, even if ids are null or shared. It sorts by id, null last."""
-    doc_id = F.col("doc_id").cast("bigint")
-    fields = {"no_id": doc_id.isNull(), "doc_id": doc_id, "text_hash": F.xxhash64("text")}
-    return F.struct([value.alias(name) for name, value in fields.items()])
+    # With the very type of a stored key, a join needs no cast and can reuse a partitioning.
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text")).cast(ROW_KEY)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from cupel.llm import bk_tree, simhash
 from cupel.llm.queries import near_duplicates
 from cupel.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_links
 from tests.llm.corpus import documents, given_rows, odd_rows, prose, with_clashing_columns
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, operators_above, physical_plan, rows_of
 
 
 def plain_fingerprint(text):
@@ -81,7 +81,7 @@ def test_the_given_documents_are_grouped_as_by_brute_force(spark, small_data_dir
     assert_rows(near_duplicates(spark, small_data_dir), expected)
 
 
-def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
+def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark, no_broadcast):
     rows = odd_rows() + [(number, f"{prose(0, 900)} {number}") for number in range(12)]
     docs = with_clashing_columns(documents(spark, rows))
     expected = [(doc_id, signed(value), first) for doc_id, value, first in brute_force(rows)]
@@ -90,6 +90,8 @@ def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
 
     assert_rows(near_duplicate_groups(docs), expected)
     assert kept.dtypes == docs.dtypes
+    (path,) = operators_above(physical_plan(kept), "LocalTableScan")
+    assert sum("Exchange" in step for step in path) == 1
     assert_rows(kept.select("doc_id"), zip([*{first for _, _, first in expected}, 1008]))
 
 
