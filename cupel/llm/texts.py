@@ -88,6 +88,7 @@ def map_blocks(
         for batch in batches:
             for rows in slices_by_weight(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
                 yield pa.record_batch(list(work(batch[rows])), schema=schema)
+            pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(each_block, columns)
 
