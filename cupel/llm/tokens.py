@@ -18,6 +18,7 @@ MAX_REMEMBERED_BYTES = 32 << 20
 
 # Latin, Greek or Cyrillic letters after at most one space, which the tokenizer never splits.
 _PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏΑ-ΡΣ-ωЀ-џ]+$"
+_MARKS = '!"#$%&()*+,.:;=?@'
 
 
 def load_tokenizer(path: str | None = None) -> Tokenizer:
@@ -29,7 +30,8 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     if not byte_level or splitter.add_prefix_space or tokenizer.normalizer is not None:
         raise ValueError("only byte-level tokenizers that leave the text as it is are supported")
     for added in tokenizer.get_added_tokens_decoder().values():
-        if added.lstrip or added.rstrip or re.search(rf"[\s.,]|{_PLAIN_WORD}", added.content):
+        like_words = re.search(rf"[\s{_MARKS}]|{_PLAIN_WORD}", added.content)
+        if like_words or added.lstrip or added.rstrip:
             raise ValueError(f"the added token {added.content!r} could be taken for words")
     return tokenizer
 
@@ -95,16 +97,22 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places that are token bounds whatever surrounds them.
 
     They lie around each text, before white space that follows none, behind a lone line feed, and
-    between a letter and a full stop or comma.
+    between a Latin letter and one of the ``_MARKS``.
     """
-    before, after = data[:-1], data[1:]
-    visible = (before > ord(" ")) & (before < 0x7F)
+    is_ascii, is_newline = (data > ord(" ")) & (data < 0x7F), data == ord("\n")
     # No two-byte character from U+00C0 on is white space.
-    visible[1:] |= (data[:-2] >= 0xC3) & (data[:-2] <= 0xDF)
-    letter = (before >= ord("a")) & (before <= ord("z"))
+    starts_pair = (data >= 0xC3) & (data <= 0xDF)
+    ends_visible = is_ascii | np.roll(starts_pair, 1)
+    # Setting one bit folds the case, and turns the multiplication sign into the division sign.
+    folded = data | 0x20
+    ends_letter = (folded >= ord("a")) & (folded <= ord("z"))
+    ends_letter |= np.roll(data == 0xC3, 1) & (folded != 0xB7)
+    marks = bytes(byte in _MARKS.encode() for byte in range(256))
+    is_mark = np.frombuffer(data.tobytes().translate(marks), bool)
+
     cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = visible & ((after == ord(" ")) | (after == ord("\n")))
-    cuts[1:-1] |= letter & ((after == ord(".")) | (after == ord(",")))
-    cuts[2:-2] |= visible[:-2] & (after[:-2] == ord("\n")) & visible[2:]
+    cuts[1:-1] = ends_visible[:-1] & ((data == ord(" ")) | is_newline)[1:]
+    cuts[1:-1] |= ends_letter[:-1] & is_mark[1:]
+    cuts[2:-1] |= ends_visible[:-2] & is_newline[1:-1] & (is_ascii | starts_pair)[2:]
     cuts[offsets] = True
     return np.flatnonzero(cuts)

@@ -14,7 +14,7 @@ from cupel.llm.tokens import WordEncoder, load_tokenizer
 from tests.llm.corpus import documents, given_rows, odd_rows, with_clashing_columns
 from tests.support import assert_rows, rows_of
 
-FRAGMENTS = [*" \n\t\r.,'!sAé×ß7語🙂 \u0085 \x1c\x00", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'!#@`sAÉé×÷ßж7語🙂 \u0085 \x1c\x00", "'ll", "the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
