@@ -20,7 +20,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def brute_force(rows, window=50):
@@ -81,7 +81,10 @@ def test_the_digests_of_the_given_documents_equal_brute_force(spark, small_data_
         for doc_id, size, spans, kept in brute_force(rows)
     ]
 
-    assert_rows(repeated_passages(spark, small_data_dir), expected)
+    found = repeated_passages(spark, small_data_dir)
+
+    assert_rows(found, expected)
+    assert physical_plan(found).count("ReusedExchange") == 2
 
 
 def test_removal_keeps_columns_and_whole_characters(spark):
