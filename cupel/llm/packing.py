@@ -6,17 +6,19 @@ groups of a few thousand, which are packed independently, so one shuffle does it
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cupel.llm.arrays import binary_array, offsets_of, ranges
-from cupel.llm.texts import group_count, ids_and_texts, map_blocks
+from cupel.llm.arrays import binary_array, binary_parts, offsets_of, ranges, starts_run
+from cupel.llm.texts import arrow_schema, group_count, ids_and_texts, map_blocks
 from cupel.llm.tokens import TOKEN, WordEncoder, load_tokenizer
 
 SEQUENCE_BITS = 32
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
 _PLACES = "sequence_id BIGINT, offset BIGINT"
+_SEQUENCES = """sequence_id BIGINT, input_ids ARRAY<INT>, n_tokens BIGINT,
+    pieces ARRAY<STRUCT<doc_id: BIGINT, start: BIGINT, offset: BIGINT, length: BIGINT>>"""
 
 
 def pack_documents(
@@ -40,36 +42,38 @@ def pack_documents(
     groups. Repeated rows and null ids are packed like any other row. Pieces of equal length are
     placed in order of ``doc_id`` and ``start``. An empty table gives no rows.
     """
-    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
-    encoder = WordEncoder()
+    pieces = _pieces(docs, capacity, tokenizer_path, end_id)
+    if not with_ids:
+        pieces = pieces.drop("ids")
+    return _dealt(pieces, group_count(docs, group_bytes), seed).applyInArrow(
+        lambda group: _pack_group(group, capacity),
+        StructType([*pieces.schema, *StructType.fromDDL(_PLACES)]),
+    )
 
-    def cut(block: pa.RecordBatch):
-        ids, offsets = encoder.encode(tokenizer.value, block["text"])
-        ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
-        counts = -(-totals // capacity)
-        owner = np.repeat(np.arange(len(block)), counts)
-        starts = ranges(np.zeros_like(counts), counts) * capacity
-        lengths = np.minimum(totals[owner] - starts, capacity)
-        payload = binary_array(ids.view(np.uint8), offsets_of(lengths) * TOKEN.itemsize)
-        return block["doc_id"].take(owner), starts, lengths, totals[owner], payload
 
-    pieces = map_blocks(ids_and_texts(docs), cut, _PIECES, block_bytes=2 << 20).select(
-        "doc_id",
-        "start",
-        "length",
-        F.crc32("ids").alias("ids_crc32"),
-        "doc_tokens",
-        *(["ids"] if with_ids else []),
-    )
-    draw = F.xxhash64("doc_id", "start", "ids_crc32", F.lit(seed))
-    return (
-        pieces.withColumn("group", F.pmod(draw, F.lit(group_count(docs, group_bytes))))
-        .groupBy("group")
-        .applyInArrow(
-            lambda group: _pack_group(group, capacity),
-            StructType([*pieces.schema, *StructType.fromDDL(_PLACES)]),
-        )
-    )
+def training_sequences(
+    docs: DataFrame,
+    capacity: int = 1024,
+    tokenizer_path: str | None = None,
+    end_id: int = 0,
+    pad_id: int = 0,
+    group_bytes: int = 4 << 20,
+    seed: int = 0,
+) -> DataFrame:
+    """The sequences of ``pack_documents`` as a trainer reads them, by the same single shuffle.
+
+    A row has ``sequence_id``, exactly ``capacity`` ``input_ids`` of which all after the first
+    ``n_tokens`` are ``pad_id``, and its ``pieces`` in order, each with ``doc_id``, ``start``,
+    ``offset`` and ``length``. The offsets are the bounds for an attention mask. Nulls, empty and
+    very long texts, ties, repeated rows and empty tables are treated as by ``pack_documents``.
+    """
+    schema = arrow_schema(_SEQUENCES)
+
+    def sequences(group: pa.Table) -> pa.Table:
+        return pa.table(_assembled(_pack_group(group, capacity), capacity, pad_id), schema=schema)
+
+    pieces = _pieces(docs, capacity, tokenizer_path, end_id)
+    return _dealt(pieces, group_count(docs, group_bytes), seed).applyInArrow(sequences, _SEQUENCES)
 
 
 def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
@@ -94,6 +98,32 @@ def first_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:
     return bins, offsets
 
 
+def _pieces(docs: DataFrame, capacity: int, tokenizer_path: str | None, end_id: int) -> DataFrame:
+    if capacity < 1:
+        raise ValueError("capacity must be at least 1")
+    tokenizer = docs.sparkSession.sparkContext.broadcast(load_tokenizer(tokenizer_path))
+    encoder = WordEncoder()
+
+    def cut(block: pa.RecordBatch):
+        ids, offsets = encoder.encode(tokenizer.value, block["text"])
+        ids, totals = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+        counts = -(-totals // capacity)
+        owner = np.repeat(np.arange(len(block)), counts)
+        starts = ranges(np.zeros_like(counts), counts) * capacity
+        lengths = np.minimum(totals[owner] - starts, capacity)
+        payload = binary_array(ids.view(np.uint8), offsets_of(lengths) * TOKEN.itemsize)
+        return block["doc_id"].take(owner), starts, lengths, totals[owner], payload
+
+    return map_blocks(ids_and_texts(docs), cut, _PIECES, block_bytes=2 << 20).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
+    )
+
+
+def _dealt(pieces: DataFrame, groups: int, seed: int) -> GroupedData:
+    draw = F.xxhash64("doc_id", "start", "ids_crc32", F.lit(seed))
+    return pieces.withColumn("group", F.pmod(draw, F.lit(groups))).groupBy("group")
+
+
 def _pack_group(pieces: pa.Table, capacity: int) -> pa.Table:
     ties = [(name, "ascending") for name in ("doc_id", "start", "ids_crc32", "doc_tokens")]
     pieces = pieces.sort_by([("length", "descending"), *ties])
@@ -101,3 +131,19 @@ def _pack_group(pieces: pa.Table, capacity: int) -> pa.Table:
     sequence_ids = (pieces["group"].to_numpy() << SEQUENCE_BITS) + bins
     placed = pieces.drop_columns("group").append_column("sequence_id", pa.array(sequence_ids))
     return placed.append_column("offset", pa.array(offsets, pa.int64()))
+
+
+def _assembled(placed: pa.Table, capacity: int, pad_id: int) -> list:
+    placed = placed.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
+    firsts = np.flatnonzero(starts_run(placed["sequence_id"].to_numpy()))
+    n_tokens = np.add.reduceat(placed["length"].to_numpy(), firsts)
+    ids = np.full((len(firsts), capacity), pad_id, np.int32)
+    payload, _ = binary_parts(placed["ids"].combine_chunks())
+    ids[np.arange(capacity) < n_tokens[:, None]] = payload.view(TOKEN)
+    pieces = placed.select(["doc_id", "start", "offset", "length"]).to_struct_array()
+    return [
+        placed["sequence_id"].take(firsts),
+        pa.ListArray.from_arrays(np.arange(len(firsts) + 1) * capacity, ids.ravel()),
+        n_tokens,
+        pa.ListArray.from_arrays(np.append(firsts, len(placed)), pieces.combine_chunks()),
+    ]

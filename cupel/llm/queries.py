@@ -11,7 +11,7 @@ from cupel.llm.decontamination import flag_contaminated
 from cupel.llm.fingerprints import as_hex, fingerprint_documents
 from cupel.llm.language import fit_language_model, identify_languages
 from cupel.llm.licenses import scan_licenses
-from cupel.llm.packing import pack_documents
+from cupel.llm.packing import pack_documents, training_sequences
 from cupel.llm.repeats import find_repeats
 from cupel.llm.simhash import near_duplicate_groups
 from cupel.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -57,6 +57,11 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_documents(read_table(spark, data_dir, "documents"), with_ids=False)
 
 
+def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training sequences themselves: 1024 token ids each, and the bounds of their documents."""
+    return training_sequences(read_table(spark, data_dir, "documents"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a network fitted on the documents that are not held out."""
     docs = read_table(spark, data_dir, "documents")
@@ -93,6 +98,7 @@ JOBS = {
         license_findings,
         contaminated_documents,
         packed_sequences,
+        padded_sequences,
         document_languages,
         repeated_passages,
         toxicity_scores,

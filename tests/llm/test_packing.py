@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cupel.llm.packing import first_fit, pack_documents
+from cupel.llm.packing import first_fit, pack_documents, training_sequences
 from cupel.llm.queries import packed_sequences
 from cupel.llm.tokens import WordEncoder, load_tokenizer
 from tests.llm.corpus import documents, given_rows, odd_rows, with_clashing_columns
@@ -86,5 +86,22 @@ def test_odd_rows_are_packed_alike_under_any_partitioning(spark, tokenizer):
     assert_rows(again, rows_of(packed))
 
 
+def test_padded_sequences_hold_each_piece_at_its_place(spark):
+    docs = with_clashing_columns(documents(spark, odd_rows()))
+
+    sequences = training_sequences(docs, 64, pad_id=-1, group_bytes=9000).collect()
+
+    found = []
+    for sequence_id, ids, n_tokens, pieces in sequences:
+        assert len(ids) == 64 and ids[n_tokens:] == [-1] * (64 - n_tokens)
+        assert [*(p.offset for p in pieces), n_tokens] == [0, *accumulate(p.length for p in pieces)]
+        for doc_id, start, offset, length in pieces:
+            own = np.array(ids[offset : offset + length], "<u4").tobytes()
+            found.append((doc_id, start, sequence_id, offset, own))
+    packed = pack_documents(docs, 64, group_bytes=9000)
+    assert_rows(packed.select("doc_id", "start", "sequence_id", "offset", "ids"), found)
+
+
 def test_an_empty_table_gives_no_rows(spark):
+    assert training_sequences(documents(spark, [])).count() == 0
     assert pack_documents(documents(spark, [])).count() == 0
