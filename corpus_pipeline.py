@@ -7,13 +7,13 @@ texts, repeated rows and empty tables is stated by the operator that the stage c
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.cluster.scratch import materialize
 from cupel.llm.decontamination import drop_contaminated
 from cupel.llm.language import fit_language_model, keep_identified
 from cupel.llm.packing import pack_documents
 from cupel.llm.queries import read_table
 from cupel.llm.repeats import remove_repeats
 from cupel.llm.simhash import drop_near_duplicates
+from cupel.llm.stages import run_stages
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,9 +50,10 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages in order; each result is stored in the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages in order; each result is stored and read again.
+
+    Results go to the cluster's shared folder, or to ``work_dir``, where a run that was interrupted
+    goes on after its last finished stage.
+    """
+    return run_stages(spark, sf_dir, STAGES, work_dir)
