@@ -1,30 +1,24 @@
 """Find benchmark items in documents, also where some of their words were changed.
 
-The benchmark is indexed in shards of a measured size, which travel with the tasks. Each takes one
-scan of the corpus and no shuffle. ``cupel.llm.item_index`` explains the search by CGK embedding.
+The benchmark is indexed in shards of a measured size, and a task holds one index at a time. The
+last shard is searched while the documents stream past, so a benchmark of one shard costs one scan
+and no shuffle, however many documents are contaminated. Each further shard takes a scan of its own,
+whose finds are joined back. ``cupel.llm.item_index`` explains the search by CGK embedding.
 """
 
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.cluster.scratch import materialize
 from cupel.llm.item_index import ItemIndex, Matching
-from cupel.llm.texts import (
-    ROW_KEY,
-    Words,
-    group_count,
-    keyed_texts,
-    map_blocks,
-    row_key,
-    spare_name,
-    text_or_empty,
-)
+from cupel.llm.texts import Words, group_count, per_text, row_key, spare_name, text_or_empty
 
-_MATCH = "item_id BIGINT, edit_distance BIGINT, start_word BIGINT, end_word BIGINT"
+_FIELDS = ("item_id", "edit_distance", "start_word", "end_word")
+_COPIES = "ARRAY<STRUCT<" + ", ".join(f"{name}: BIGINT" for name in _FIELDS) + ">>"
 
 
 def find_benchmark_copies(
@@ -37,50 +31,83 @@ def find_benchmark_copies(
     Null ids are carried along, repeated items count once, and repeated documents get repeated rows.
     If either table is empty there are no rows.
     """
-    found = _matches(docs, benchmark, matching)
-    return found.select("key.doc_id", *found.columns[1:])
+    return _one_by_one(_copies_per_row(docs, benchmark, matching)).select("doc_id", "copy.*")
 
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Per row: ``doc_id``, ``contaminated``, ``n_items`` and the least ``edit_distance``."""
-    found = (
-        _matches(docs, benchmark, matching)
-        .distinct()
-        .groupBy("key")
-        .agg(F.count("*").alias("n_items"), F.min("edit_distance").alias("edit_distance"))
+    """Per row: ``doc_id``, ``contaminated``, ``n_items`` and the least ``edit_distance``.
+
+    A row in which ``find_benchmark_copies`` finds nothing has no items and a null distance.
+    """
+    return _copies_per_row(docs, benchmark, matching).select(
+        "doc_id",
+        (F.size("copies") > 0).alias("contaminated"),
+        F.size(F.array_distinct("copies")).cast("bigint").alias("n_items"),
+        F.array_min("copies.edit_distance").alias("edit_distance"),
     )
-    flagged = docs.select(row_key().alias("key")).join(found, "key", "left").fillna({"n_items": 0})
-    contaminated = (F.col("n_items") > 0).alias("contaminated")
-    return flagged.select("key.doc_id", contaminated, "n_items", "edit_distance")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows, with all their columns, in which ``find_benchmark_copies`` finds nothing."""
+    copies, earlier = _search(docs, benchmark, matching)
+    clean = docs.where(F.size(copies) == 0)
+    if earlier is None:
+        return clean
     key = spare_name(docs)
-    found = _matches(docs, benchmark, matching).select(F.col("key").alias(key))
-    return docs.withColumn(key, row_key()).join(found, key, "left_anti").drop(key)
+    found = earlier.select(F.col("key").alias(key))
+    return clean.withColumn(key, row_key()).join(found, key, "left_anti").drop(key)
+
 
+def _copies_per_row(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    copies, earlier = _search(docs, benchmark, matching)
+    rows = docs.select(row_key().alias("key"), copies.alias("copies"))
+    if earlier is not None:
+        rows = rows.join(earlier, "key", "left")
+        rows = rows.withColumn("copies", F.concat("copies", F.coalesce("earlier", F.array())))
+    return rows.select("key.doc_id", "copies")
 
-def _matches(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+
+def _search(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching
+) -> tuple[Column, DataFrame | None]:
+    """A text's copies of the last shard's items, and by ``key`` those of any ``earlier`` shards."""
     if not 0 <= matching.max_edit_share < 1 or matching.min_words < 1:
         raise ValueError("max_edit_share must be from 0 to below 1, and min_words at least 1")
     items = benchmark.select(F.col("item_id").cast("bigint"), text_or_empty().alias("text"))
     items = items.distinct()
     shards = group_count(items, matching.shard_bytes)
     shard_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(shards))
-    indexes = (ItemIndex(items.where(shard_of == n).toArrow(), matching) for n in range(shards))
-    return reduce(DataFrame.union, (_scan(keyed_texts(docs), index) for index in indexes))
+
+    def copies_of(shard: int) -> Column:
+        return _copies(ItemIndex(items.where(shard_of == shard).toArrow(), matching))
+
+    def scan(shard: int) -> DataFrame:
+        rows = docs.select(row_key().alias("key"), copies_of(shard).alias("copies"))
+        return materialize(_one_by_one(rows))
+
+    if shards == 1:
+        return copies_of(0), None
+    found = reduce(DataFrame.union, map(scan, range(shards - 1)))
+    return copies_of(shards - 1), found.groupBy("key").agg(F.collect_set("copy").alias("earlier"))
+
+
+def _one_by_one(rows: DataFrame) -> DataFrame:
+    # Below a plain explode Spark puts a filter for empty arrays, which would search a second time.
+    exploded = rows.withColumn("copy", F.explode_outer("copies")).drop("copies")
+    return exploded.where(F.isnotnull("copy"))
 
 
-def _scan(texts: DataFrame, index: ItemIndex) -> DataFrame:
-    def work(block: pa.RecordBatch):
-        words = Words(block["text"])
-        found = list(index.copies(words.numbers_in(index.vocabulary), words.first))
+def _copies(index: ItemIndex) -> Column:
+    def work(texts: pa.Array) -> pa.Array:
+        words = Words(texts)
+        found = sorted(index.copies(words.numbers_in(index.vocabulary), words.first))
         rows, items, *figures = np.array(found, np.int64).reshape(-1, 5).T
-        return block["key"].take(rows), index.item_ids.take(items), *figures
+        copies = pa.StructArray.from_arrays([index.item_ids.take(items), *figures], _FIELDS)
+        bounds = np.searchsorted(rows, np.arange(len(texts) + 1))
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), copies)
 
-    return materialize(map_blocks(texts, work, f"key {ROW_KEY}, {_MATCH}"))
+    return per_text(work, _COPIES)

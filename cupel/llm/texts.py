@@ -93,6 +93,22 @@ def map_blocks(
     return docs.mapInArrow(each_block, columns)
 
 
+def per_text(work: Callable[[pa.Array], pa.Array], kind: str) -> Column:
+    """The value of type ``kind`` that ``work`` gives for each ``text``, null being read as empty.
+
+    ``work`` gets blocks as in ``map_blocks``. The rows' other columns never leave the JVM.
+    """
+
+    @F.arrow_udf(kind)
+    def each_block(texts: pa.Array) -> pa.Array:
+        blocks = slices_by_weight(pc.binary_length(texts).to_numpy(), BLOCK_BYTES)
+        values = pa.concat_arrays([work(texts[rows]) for rows in blocks] or [work(texts)])
+        pa.default_memory_pool().release_unused()
+        return values
+
+    return each_block(text_or_empty())
+
+
 def words_of(text: str) -> list[bytes]:
     """The words of one short text."""
     return WORD.findall(text.encode().lower())

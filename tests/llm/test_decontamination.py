@@ -12,7 +12,7 @@ from cupel.llm.decontamination import (
     find_benchmark_copies,
     flag_contaminated,
 )
-from cupel.llm.queries import contaminated_documents
+from cupel.llm.queries import contaminated_documents, read_table
 from cupel.llm.texts import words_of
 from tests.llm.corpus import (
     CLASHING_NAMES,
@@ -22,7 +22,7 @@ from tests.llm.corpus import (
     prose,
     with_clashing_columns,
 )
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, physical_plan, rows_of
 
 ITEMS = [(number, prose(f"item {number}", 10 + 3 * number)) for number in range(20)]
 
@@ -95,17 +95,37 @@ def test_the_given_documents_are_flagged_as_by_brute_force(spark, small_data_dir
     assert_rows(flagged, [(doc_id, doc_id in leaks) for doc_id, _ in rows])
 
 
-def test_odd_rows_pass_and_copies_never_span_documents(spark, benchmark):
+@pytest.mark.parametrize("matching", [Matching(), Matching(shard_bytes=2000)], ids=["one", "many"])
+def test_odd_rows_pass_and_copies_never_span_documents(spark, benchmark, matching):
     words = ITEMS[3][1].split()
     clean = [(1, " ".join(words[:10])), (2, " ".join(words[10:])), *odd_rows()]
     leaks = [(None, f"{prose('long', 9000)} {', '.join(words)}!"), *[(3, prose("unnamed", 12))] * 2]
     docs = with_clashing_columns(documents(spark, clean + leaks)).coalesce(1)
 
     expected = [(None, 3, 0, 9000, 9019), *[(3, None, 0, 0, 12)] * 2]
-    assert_rows(find_benchmark_copies(docs, benchmark), expected)
-    assert_rows(drop_contaminated(docs, benchmark), [(*row, *CLASHING_NAMES) for row in clean])
+    assert_rows(find_benchmark_copies(docs, benchmark, matching), expected)
+    expected = [(*row, *CLASHING_NAMES) for row in clean]
+    assert_rows(drop_contaminated(docs, benchmark, matching), expected)
     expected = [(row[0], False, 0, None) for row in clean] + [(row[0], True, 1, 0) for row in leaks]
-    assert_rows(flag_contaminated(docs, benchmark), expected)
+    assert_rows(flag_contaminated(docs, benchmark, matching), expected)
+
+
+def test_a_document_is_credited_with_the_items_of_all_shards(spark, benchmark):
+    docs = documents(spark, [(1, " ".join(text for _, text in ITEMS)), *ITEMS[2:]])
+    matching = Matching(shard_bytes=3000)
+
+    expected = [(1, True, len(ITEMS), 0), *((doc_id, True, 1, 0) for doc_id, _ in ITEMS[2:])]
+    assert_rows(flag_contaminated(docs, benchmark, matching), expected)
+    assert drop_contaminated(docs, benchmark, matching).count() == 0
+
+
+@pytest.mark.parametrize("search", [find_benchmark_copies, flag_contaminated, drop_contaminated])
+def test_the_corpus_is_searched_once_and_not_shuffled(
+    spark, small_data_dir, benchmark, no_broadcast, search
+):
+    plan = physical_plan(search(read_table(spark, small_data_dir, "documents"), benchmark))
+
+    assert plan.count("FileScan") == plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 
 
 def test_a_very_long_item_is_found_with_many_edits_but_not_from_a_part(spark):
