@@ -64,7 +64,7 @@ def format_chats(messages: DataFrame, tools: DataFrame, turns_per_part: int = 25
         "stretch.conv_id",
         F.col("entries")[0]["place"]["turn"].alias("first_turn"),
         "part",
-        F.size("entries").alias("n_entries"),
+        F.size(F.array_compact("entries.json")).alias("n_entries"),
         F.size(F.array_remove("entries.is_call", False)).alias("n_calls"),
         problems.alias("problems"),
         (F.size(problems) == 0).alias("valid"),
@@ -101,16 +101,21 @@ def _entries(log: DataFrame, tools: DataFrame) -> DataFrame:
     results = log.where(is_result).select("*", _key("tool_call_id"))
 
     # Both sides have one row per id, however often an id is reused.
-    first_calls, first_results = (
-        rows.where(F.col("key.id").isNotNull()).groupBy("key").agg(F.min("place").alias(name))
-        for rows, name in ((calls, "call"), (results, "result"))
-    )
+    named_calls, named_results = (rows.where(F.isnotnull("key.id")) for rows in (calls, results))
+    reused = (F.min("place") != F.max("place")).alias("reused")
+    first_calls = named_calls.groupBy("key").agg(F.min("place").alias("call"), reused)
+    first_results = named_results.groupBy("key").agg(F.min("place").alias("result"))
     links = materialize(first_calls.join(first_results.hint("shuffle_hash"), "key", "left"))
 
     said = _json(content=F.col("text"), role=F.col("role"))
-    plain = log.where(~is_result).select(_entry(F.col("place"), said, F.array()))
-    linked = [_call_entries(calls, links), _result_entries(results, links)]
-    return reduce(DataFrame.union, linked, plain)
+    entries = [
+        log.where(~is_result).select(_entry(F.col("place"), said, F.array())),
+        calls.select(_entry(F.col("place"), F.col("json"), _with_id("faults"), is_call=True)),
+        _result_entries(results, links),
+        _link_remarks(calls, links),
+        _dependency_remarks(calls, links),
+    ]
+    return reduce(DataFrame.union, entries)
 
 
 def _ordered_calls(log: DataFrame) -> DataFrame:
@@ -131,6 +136,7 @@ def _ordered_calls(log: DataFrame) -> DataFrame:
 
         return F.aggregate(numbers, F.array().cast("array<int>"), add_ready)
 
+    needs = F.sort_array(F.array_distinct(F.array_compact("call.depends_on")))
     return (
         log.where(F.size(calls) > 0)
         .withColumn("ordered", let(F.transform(calls, siblings_needed), in_order))
@@ -142,7 +148,8 @@ def _ordered_calls(log: DataFrame) -> DataFrame:
             _after(F.col("place"), 2 * F.col("rank") + 1).alias("place"),
             "call.name",
             "call.arguments",
-            F.sort_array(F.array_distinct(F.array_compact("call.depends_on"))).alias("needs"),
+            needs.alias("needs"),
+            F.array_except(needs, calls["id"]).alias("needs_elsewhere"),
             (F.col("rank") >= F.size("ordered")).alias("in_cycle"),
         )
     )
@@ -171,28 +178,30 @@ def _checked(calls: DataFrame, tools: DataFrame) -> DataFrame:
         role=F.lit("tool_call"),
     )
     faults = F.concat(faults, F.coalesce(breaches, F.array())).alias("faults")
-    return parsed.select("conv_id", "key", "place", "needs", text.alias("json"), faults)
+    return parsed.select("conv_id", "key", "place", "needs_elsewhere", text.alias("json"), faults)
+
 
+def _link_remarks(calls: DataFrame, links: DataFrame) -> DataFrame:
+    faulty = materialize(links.where(F.col("reused") | F.isnull("result")))
+    linked = salted_lookup(calls.select("key", "place"), faulty, ["key"], ["place"], how="left")
+    faults = _named(duplicate_id=F.col("call") != F.col("place"), no_result=F.isnull("result"))
+    return _remarks(linked.where(F.isnotnull("call") | F.isnull("key.id")), faults)
 
-def _call_entries(calls: DataFrame, links: DataFrame) -> DataFrame:
-    needs = calls.select("conv_id", "place", F.explode("needs").alias("needed"))
+
+def _dependency_remarks(calls: DataFrame, links: DataFrame) -> DataFrame:
     # Within one message the calls are in order already, or else marked as a cycle.
-    later = F.struct("call.turn", "call.tie") > F.struct("place.turn", "place.tie")
-    unmet = (
-        salted_lookup(needs.select("*", _key("needed")), links, ["key"], ["place"], how="left")
-        .where(F.isnull("call") | later)
-        .select(F.struct("conv_id", "place").alias("own"), F.lit(True).alias("unmet"))
-        .distinct()
-    )
-    linked = salted_lookup(calls, links, ["key"], ["place"], how="left")
-    judged = linked.withColumn("own", F.struct("conv_id", "place")).join(unmet, "own", "left")
-    faults = _named(
-        duplicate_id=F.col("call") != F.col("place"),
-        no_result=F.isnull("result"),
-        unmet_dependency=F.col("unmet"),
-    )
-    problems = _with_id(F.concat(faults, "faults"))
-    return judged.select(_entry(F.col("place"), F.col("json"), problems, is_call=True))
+    needs = calls.withColumn("needed", F.explode("needs_elsewhere"))
+    needs = materialize(needs.select(_key("needed"), F.col("key").alias("own"), "place"))
+    wanted = links.join(needs.select("key").distinct(), "key", "left_semi")
+    linked = salted_lookup(needs, wanted, ["key"], ["place"], how="left")
+    unmet = linked.where(F.isnull("call") | (F.col("call") > F.col("place")))
+    return _remarks(unmet.withColumn("key", F.col("own")), F.lit(["unmet_dependency"]))
+
+
+def _remarks(calls: DataFrame, faults: Column) -> DataFrame:
+    """Entries without JSON, which sort just before their calls. So no join moves a call's text."""
+    remark = _entry(F.col("place"), F.lit(None).cast("string"), _with_id(faults))
+    return calls.withColumn("conv_id", F.col("key.conv_id")).select(remark)
 
 
 def _result_entries(results: DataFrame, links: DataFrame) -> DataFrame:
@@ -225,5 +234,5 @@ def _named(**conditions: Column) -> Column:
     return F.array_compact(F.array([F.when(holds, name) for name, holds in conditions.items()]))
 
 
-def _with_id(faults: Column) -> Column:
+def _with_id(faults: Column | str) -> Column:
     return F.transform(faults, lambda fault: F.concat_ws(" ", "key.id", fault))
