@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.llm import gru
-from cupel.llm.arrays import binary_parts, ranges
+from cupel.llm.arrays import binary_parts, offsets_of, ranges
 from cupel.llm.texts import held_out, text_or_empty
 from cupel.operators.lookup import measured_lookup
 
@@ -23,13 +23,19 @@ TRAINING_SHAPE = (40, 96)
 # are read side by side that they fit the CPU's cache.
 LANE_BYTES = 96
 LANES = 768
+# A script that makes up less of the training sample than this counts as never seen.
+MIN_SCRIPT_SHARE = 1e-4
 
 
 class LanguageModel(NamedTuple):
-    """A network and the names of its classes; no network if there was nothing to learn from."""
+    """A network and the names of its classes; no network if there was nothing to learn from.
+
+    ``scripts`` are the bytes with which the sample's characters beyond ASCII begin in UTF-8.
+    """
 
     languages: tuple[str, ...]
     network: gru.ByteNetwork | None
+    scripts: bytes = b""
 
 
 def fit_language_model(
@@ -79,16 +85,19 @@ def fit_language_model(
         return data[offsets[rows] + places], classes[rows]
 
     network = gru.train(gru.initial_network(units, len(languages), rng), next_batch, steps)
-    return LanguageModel(tuple(languages.tolist()), network)
+    seen = np.flatnonzero(np.bincount(data) >= MIN_SCRIPT_SHARE * len(data))
+    return LanguageModel(tuple(languages.tolist()), network, bytes(seen[seen >= 0xC0].tolist()))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Per row: ``doc_id``, ``held_out``, ``lang_pred`` and ``score``, judged by the text alone.
 
     The score is the language's probability averaged over all bytes, so a mixed text scores lower.
-    A tie goes to the first language in alphabetical order. A text that is null, empty or without a
-    letter is ``und`` with score 0, as is every text if the model learned nothing. Repeated rows and
-    null ids each get their own row, and an empty table gives none.
+    On a script that it never saw the network only guesses, so the score shrinks by the share of
+    such bytes. A tie goes to the first language in alphabetical order. A text that is null, empty
+    or without a letter is ``und`` with score 0, as is every text if the model learned nothing. Very
+    long texts count in full, repeated rows and null ids each get their own row, and an empty table
+    gives none.
     """
     labelled = docs.select("doc_id", held_out().alias("held_out"), _language(model).alias("found"))
     return labelled.select("doc_id", "held_out", "found.*")
@@ -97,8 +106,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.4) -> DataFrame:
     """The rows, with all their columns, whose text is in a learned language.
 
-    ``und`` is always rejected. The default score lets a text in two languages pass. A model that
-    learned nothing cannot judge, and rejects only the texts without a letter.
+    ``und`` is always rejected. The default score rejects other scripts and lets a text in two
+    learned languages pass. An unlearned language in a learned script may pass for its nearest
+    neighbour. A model that learned nothing cannot judge, and rejects only texts without a letter.
     """
     if not model.languages:
         return docs.where(_has_letter())
@@ -125,6 +135,16 @@ def pooled_probabilities(network: gru.ByteNetwork, texts: pa.Array) -> np.ndarra
     return sums / np.maximum(lengths, 1)[:, None]
 
 
+def _familiar_share(texts: pa.Array, scripts: bytes) -> np.ndarray:
+    """Per text, the share of its bytes that are ASCII or belong to a character of these scripts."""
+    data, offsets = binary_parts(texts)
+    starts = np.flatnonzero(data >= 0xC0)
+    starts = starts[~np.isin(data[starts], list(scripts))]
+    widths = 2 + np.digitize(data[starts], [0xE0, 0xF0])
+    foreign = np.diff(offsets_of(widths)[np.searchsorted(starts, offsets)])
+    return 1 - foreign / np.maximum(np.diff(offsets), 1)
+
+
 def _has_letter() -> Column:
     return text_or_empty().rlike(r"\p{L}")
 
@@ -136,6 +156,7 @@ def _language(model: LanguageModel) -> Column:
         if model.languages:
             shares[:, 1:] = pooled_probabilities(model.network, texts)
         names = pa.array([UNDETERMINED, *model.languages]).take(shares.argmax(1))
-        return pa.StructArray.from_arrays([names, shares.max(1).clip(0, 1)], ["lang_pred", "score"])
+        scores = shares.max(1) * _familiar_share(texts, model.scripts)
+        return pa.StructArray.from_arrays([names, scores.clip(0, 1)], ["lang_pred", "score"])
 
     return label(F.when(_has_letter(), text_or_empty()).otherwise(""))

@@ -69,6 +69,17 @@ def test_the_whole_text_counts(spark, model, small_data_dir):
     assert lang == "de" and 0.6 < score < 0.8
 
 
+def test_scripts_that_were_not_learned_are_rejected(spark, model, small_data_dir):
+    (_, learned), *_ = sorted(
+        given_rows(small_data_dir, "documents", "n_chars", "text"), reverse=True
+    )
+    foreign = ["Сегодня хорошая погода. ", "今天天气很好。", "Ο καιρός είναι καλός. ", "आज मौसम अच्छा है "]
+    docs = documents(spark, enumerate([f"{learned} 🙂 “да”", *(20 * text for text in foreign)]))
+
+    assert_rows(keep_identified(docs, model).select("doc_id"), [(0,)])
+    assert {row[2] for row in rows_of(identify_languages(docs, model))} <= set(model.languages)
+
+
 def test_odd_rows_each_get_an_answer(spark, model):
     rows = odd_rows()
     docs = with_clashing_columns(documents(spark, rows))
