@@ -1,8 +1,17 @@
 """Check JSON against a JSON Schema that may differ from row to row, in Spark's own functions.
 
-The keywords are ``type``, ``enum``, ``minimum``, ``maximum``, ``minLength``, ``maxLength``,
-``required``, ``properties``, ``additionalProperties`` and ``items``, at any depth. As in the
-standard, other keywords are ignored.
+These keywords are checked, at any depth. Others, such as ``pattern`` and ``format``, are not.
+
+* any value: ``type``, ``enum``, ``const``, ``allOf``, ``anyOf``, ``oneOf``, ``not``, and ``$ref``
+  to a member of the same schema, where a reference that leads nowhere allows nothing;
+* numbers: ``minimum``, ``maximum``, ``exclusiveMinimum``, ``exclusiveMaximum``;
+* strings: ``minLength``, ``maxLength``;
+* arrays: ``items``, ``minItems``, ``maxItems``, ``uniqueItems``;
+* objects: ``required``, ``properties``, ``additionalProperties``.
+
+Spark's expressions cannot recurse, so value and schema are walked level by level. A keyword with
+alternatives is a *choice*. What is found below one of its options only counts against that option,
+and the choices are decided afterwards, from the innermost outwards.
 """
 
 from pyspark.sql import Column
@@ -10,7 +19,10 @@ from pyspark.sql import functions as F
 
 from cupel.llm.expressions import let
 
-_NODES = "array<struct<path: string, value: variant, schema: variant>>"
+_UNDER = "struct<choice: bigint, option: int>"
+_NODES = f"array<struct<path: string, value: variant, schema: variant, under: {_UNDER}>>"
+_CHOICE = "struct<id: bigint, options: array<variant>, least: int, most: int>"
+_FINDINGS = f"array<struct<text: string, under: {_UNDER}, unless: {_CHOICE}>>"
 _TYPE_BY_FIRST_CHARACTER = {
     "{": "object",
     "[": "array",
@@ -25,26 +37,49 @@ def violations(value: Column, schema: Column) -> Column:
     """What is wrong with a variant by a variant schema, as texts like ``$.a[0]: wrong_type``."""
 
     def state(nodes: Column, found: Column) -> Column:
-        return F.struct(
-            nodes.cast(_NODES).alias("nodes"), found.cast("array<string>").alias("found")
-        )
+        return F.struct(nodes.cast(_NODES).alias("nodes"), found.cast(_FINDINGS).alias("found"))
+
+    def visit(before: Column, node: Column) -> Column:
+        def with_choices(choices: Column) -> Column:
+            below = (_children(node), _further_schemas(node, schema), _options(node, choices))
+            found = F.concat(before["found"], _own_violations(node), choices)
+            return state(F.concat(before["nodes"], *below), found)
+
+        return let(_choices(node), with_choices)
 
     def next_level(before: Column, _: Column) -> Column:
-        found = F.concat(before["found"], F.flatten(F.transform(before["nodes"], _own_violations)))
-        return state(F.flatten(F.transform(before["nodes"], _children)), found)
+        visited = F.aggregate(before["nodes"], state(F.array(), before["found"]), visit)
+        return F.when(F.size(before["nodes"]) > 0, visited).otherwise(before)
+
+    root = _node(F.lit("$"), value, schema, F.lit(None).cast(_UNDER))
+    levels = F.sequence(F.lit(0), _depth_bound(value, schema))
+    return _decided(F.aggregate(levels, state(F.array(root), F.array()), next_level)["found"])
+
+
+def _depth_bound(value: Column, schema: Column) -> Column:
+    """A step leads into one of the schema's objects, by references once per level of the value."""
+
+    def bound(text: Column) -> Column:
+        nesting = F.regexp_count(_json(value), F.lit(r"[\[{]")) + 1
+        rounds = F.when(text.contains('"$ref"'), nesting).otherwise(1)
+        return (F.length(text) - F.length(F.replace(text, F.lit("{")))) * rounds
+
+    return let(F.to_json(schema), bound)
+
 
-    # One level more than the schema has objects is enough to reach its innermost rule.
-    levels = F.split(F.to_json(schema), r"\{")
-    start = state(F.array(_node(F.lit("$"), value, schema)), F.array())
-    return F.aggregate(levels, start, next_level)["found"]
+def _node(path: Column, value: Column, schema: Column, under: Column) -> Column:
+    fields = {"path": path, "value": value, "schema": schema, "under": under}
+    return F.struct([field.alias(name) for name, field in fields.items()])
 
 
-def _node(path: Column, value: Column, schema: Column) -> Column:
-    return F.struct(path.alias("path"), value.alias("value"), schema.alias("schema"))
+def _finding(node: Column, text: Column, unless: Column | None = None) -> Column:
+    """A fault of the node, which does not count if the choice ``unless`` turns out to be met."""
+    text, unless = F.concat(node["path"], text), F.lit(unless).cast(_CHOICE)
+    return F.struct(text.alias("text"), node["under"].alias("under"), unless.alias("unless"))
 
 
 def _rule(node: Column, keyword: str, kind: str) -> Column:
-    return F.try_variant_get(node["schema"], f"$.{keyword}", kind)
+    return F.try_variant_get(node["schema"], f"$['{keyword}']", kind)
 
 
 def _value(node: Column, kind: str) -> Column:
@@ -64,35 +99,43 @@ def _type(value: Column) -> Column:
 
 def _own_violations(node: Column) -> Column:
     number, length = _value(node, "double"), F.length(_value(node, "string"))
+    items, constant = _value(node, "array<variant>"), _rule(node, "const", "variant")
     allowed = F.coalesce(
         _rule(node, "type", "array<string>"), F.array(_rule(node, "type", "string"))
     )
-    choices = F.transform(_rule(node, "enum", "array<variant>"), _json)
+    listed = F.transform(_rule(node, "enum", "array<variant>"), _json)
+    unique = _rule(node, "uniqueItems", "boolean")
+    repeats = F.size(F.array_distinct(F.transform(items, _json))) < F.size(items)
 
     def outside(value: Column, least: str, most: str) -> Column:
-        return (value < _rule(node, least, "double")) | (value > _rule(node, most, "double"))
+        return (_rule(node, least, "double") > value) | (_rule(node, most, "double") < value)
+
+    out_of_range = (
+        outside(number, "minimum", "maximum")
+        | (_rule(node, "exclusiveMinimum", "double") >= number)
+        | (_rule(node, "exclusiveMaximum", "double") <= number)
+    )
 
     def broken_rules(kind: Column) -> Column:
         whole = (kind == "number") & (number % 1 == 0) & F.array_contains(allowed, "integer")
         broken = {
-            "not_allowed": _json(node["schema"]) == "false",
+            "not_allowed": ~F.try_variant_get(node["schema"], "$", "boolean"),
             "wrong_type": ~(F.array_contains(allowed, kind) | whole),
-            "not_in_enum": ~F.array_contains(choices, _json(node["value"])),
-            "out_of_range": (kind == "number") & outside(number, "minimum", "maximum"),
+            "not_in_enum": ~F.array_contains(listed, _json(node["value"])),
+            "not_the_constant": constant.isNotNull() & (_json(constant) != _json(node["value"])),
+            "out_of_range": (kind == "number") & out_of_range,
             "wrong_length": (kind == "string") & outside(length, "minLength", "maxLength"),
+            "wrong_size": (kind == "array") & outside(F.size(items), "minItems", "maxItems"),
+            "repeated_items": (kind == "array") & F.when(unique, repeats),
         }
-        texts = (
-            F.when(test, F.concat(node["path"], F.lit(f": {name}")))
-            for name, test in broken.items()
-        )
-        return F.array_compact(F.array(*texts))
+        texts = [F.when(test, f": {name}") for name, test in broken.items()]
+        return F.array_compact(F.array(texts))
 
     present = F.map_keys(_value(node, "map<string, variant>"))
     absent = F.array_except(_rule(node, "required", "array<string>"), present)
-    missing = F.transform(
-        absent, lambda name: F.format_string("%s.%s: missing", node["path"], name)
-    )
-    return F.concat(let(_type(node["value"]), broken_rules), F.coalesce(missing, F.array()))
+    missing = F.transform(absent, lambda name: F.format_string(".%s: missing", name))
+    texts = F.concat(let(_type(node["value"]), broken_rules), F.coalesce(missing, F.array()))
+    return F.transform(texts, lambda text: _finding(node, text))
 
 
 def _children(node: Column) -> Column:
@@ -101,13 +144,77 @@ def _children(node: Column) -> Column:
     def member(entry: Column) -> Column:
         declared = F.try_element_at(_rule(node, "properties", "map<string, variant>"), entry["key"])
         schema = F.coalesce(declared, _rule(node, "additionalProperties", "variant"))
-        return _node(F.concat_ws(".", node["path"], entry["key"]), entry["value"], schema)
+        path = F.concat_ws(".", node["path"], entry["key"])
+        return _node(path, entry["value"], schema, node["under"])
 
     def element(value: Column, place: Column) -> Column:
         path = F.format_string("%s[%d]", node["path"], place)
-        return _node(path, value, _rule(node, "items", "variant"))
+        return _node(path, value, _rule(node, "items", "variant"), node["under"])
 
     members = F.transform(F.map_entries(_value(node, "map<string, variant>")), member)
     elements = F.transform(_value(node, "array<variant>"), element)
     children = F.coalesce(members, elements, F.array().cast(_NODES))
     return F.filter(children, lambda child: child["schema"].isNotNull())
+
+
+def _further_schemas(node: Column, root: Column) -> Column:
+    """The same value with each schema that ``allOf`` and ``$ref`` add."""
+
+    def member(schema: Column, escaped: Column) -> Column:
+        name = F.replace(F.replace(escaped, F.lit("~1"), F.lit("/")), F.lit("~0"), F.lit("~"))
+        return F.try_element_at(F.try_variant_get(schema, "$", "map<string, variant>"), name)
+
+    reference = _rule(node, "$ref", "string")
+    steps = F.split(reference, "/")
+    target = F.aggregate(F.slice(steps, 2, F.size(steps)), F.when(steps[0] == "#", root), member)
+    referred = F.when(reference.isNotNull(), F.coalesce(target, F.parse_json(F.lit("false"))))
+    listed = F.coalesce(_rule(node, "allOf", "array<variant>"), F.array())
+    return F.transform(
+        F.array_compact(F.concat(listed, F.array(referred))),
+        lambda schema: _node(node["path"], node["value"], schema, node["under"]),
+    )
+
+
+def _choices(node: Column) -> Column:
+    """One finding for each choice of the node, with how many of its options must fit."""
+
+    def choice(fault: str, options: Column, least: int, most: Column | int) -> Column:
+        name = F.xxhash64(node["under"], node["path"], _json(node["schema"]), F.lit(fault))
+        terms = F.struct(name, options, F.lit(least), F.lit(most))
+        return F.when(options.isNotNull(), _finding(node, F.lit(f": {fault}"), terms))
+
+    any_of, one_of = (_rule(node, keyword, "array<variant>") for keyword in ("anyOf", "oneOf"))
+    excluded = _rule(node, "not", "variant")
+    choices = F.array(
+        choice("fits_no_option", any_of, 1, F.size(any_of)),
+        choice("not_exactly_one_option", one_of, 1, 1),
+        choice("excluded", F.when(excluded.isNotNull(), F.array(excluded)), 0, 0),
+    )
+    return F.array_compact(choices)
+
+
+def _options(node: Column, choices: Column) -> Column:
+    """The same value with the schema of each option of these choices."""
+
+    def options_of(choice: Column) -> Column:
+        def option(schema: Column, number: Column) -> Column:
+            under = F.struct(choice["id"], number).cast(_UNDER)
+            return _node(node["path"], node["value"], schema, under)
+
+        return F.transform(choice["options"], option)
+
+    return F.flatten(F.transform(choices["unless"], options_of))
+
+
+def _decided(findings: Column) -> Column:
+    """The texts of the findings that count. Read backwards, options come before their choice."""
+
+    def confirm(confirmed: Column, finding: Column) -> Column:
+        choice = finding["unless"]
+        failed = F.filter(confirmed["under"], lambda under: under["choice"] == choice["id"])
+        fitting = F.size(choice["options"]) - F.size(F.array_distinct(failed))
+        met = choice.isNotNull() & fitting.between(choice["least"], choice["most"])
+        return F.when(met, confirmed).otherwise(F.concat(F.array(finding), confirmed))
+
+    confirmed = F.aggregate(F.reverse(findings), F.array().cast(_FINDINGS), confirm)
+    return F.filter(confirmed, lambda finding: finding["under"].isNull())["text"]

@@ -66,6 +66,67 @@ def test_arguments_are_checked_at_every_depth(spark):
     assert_rows(frame(spark, "value STRING", zip(cases)).select("value", found), cases.items())
 
 
+def test_references_and_alternatives_are_followed(spark):
+    link = {"anyOf": [{"$ref": "#/$defs/step"}, {"type": "null"}]}
+    step = {"type": "object", "properties": {"next": link, "cost": {"exclusiveMinimum": 0}}}
+    properties = {
+        "route": {"$ref": "#/$defs/step"},
+        "tags": {"minItems": 1, "uniqueItems": True},
+        "again": {"$ref": "#"},
+        "lost": {"$ref": "#/$defs/absent"},
+        "nothing": {"const": None},
+    }
+    schema = json.dumps({"$defs": {"step": step}, "properties": properties})
+    cases = {
+        '{"route": {"next": {"next": null, "cost": 1}}, "tags": [1, "1"], "nothing": null}': [],
+        '{"route": {"cost": 0}}': ["$.route.cost: out_of_range"],
+        '{"route": ' + '{"next": ' * 30 + "7" + "}" * 31: ["$.route.next: fits_no_option"],
+        '{"again": {"again": {"tags": []}}}': ["$.again.again.tags: wrong_size"],
+        '{"tags": [{"a": 1, "b": 2}, {"b": 2, "a": 1.0}]}': ["$.tags: repeated_items"],
+        '{"lost": 1, "nothing": 0}': ["$.nothing: not_the_constant", "$.lost: not_allowed"],
+    }
+    found = violations(F.parse_json("value"), F.parse_json(F.lit(schema)))
+
+    assert_rows(frame(spark, "value STRING", zip(cases)).select("value", found), cases.items())
+
+
+def test_nested_choices_are_decided_as_by_recursion(spark):
+    rng = random.Random(0)
+    rules = {
+        "minimum": lambda value, least: isinstance(value, list) or value >= least,
+        "const": lambda value, constant: value == constant,
+        "items": lambda value, one: isinstance(value, int) or all(fits(v, one) for v in value),
+        "not": lambda value, one: not fits(value, one),
+        "allOf": lambda value, many: all(fits(value, one) for one in many),
+        "anyOf": lambda value, many: any(fits(value, one) for one in many),
+        "oneOf": lambda value, many: sum(fits(value, one) for one in many) == 1,
+    }
+
+    def fits(value, schema):
+        if isinstance(schema, bool):
+            return schema
+        return all(rules[keyword](value, rule) for keyword, rule in schema.items())
+
+    def draw_rule(keyword, depth):
+        if keyword.endswith("Of"):
+            return [draw_schema(depth) for _ in range(rng.randint(1, 3))]
+        return draw_schema(depth) if keyword in ("items", "not") else rng.randrange(3)
+
+    def draw_schema(depth):
+        if not depth:
+            return rng.random() < 0.7
+        return {k: draw_rule(k, depth - 1) for k in rng.sample(list(rules), rng.randint(1, 2))}
+
+    cases = [(rng.choice([0, 1, 2, [], [1, [2]]]), draw_schema(4)) for _ in range(500)]
+    expected = [(*map(json.dumps, case), fits(*case)) for case in cases]
+    rows = frame(spark, "value STRING, schema STRING", [row[:2] for row in expected])
+
+    valid = F.size(violations(F.parse_json("value"), F.parse_json("schema"))) == 0
+
+    assert 100 < sum(row[2] for row in expected) < 400
+    assert_rows(rows.withColumn("valid", valid), expected)
+
+
 def test_calls_follow_their_dependencies_and_results_their_calls(spark, tools, no_broadcast):
     rng, log, expected = random.Random(0), [], []
     for conv_id in range(30):
