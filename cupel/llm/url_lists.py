@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.cluster.scratch import materialize
+from cupel.llm.expressions import let
 from cupel.operators.lookup import salted_lookup
 
 # Of a pattern's entries for one day, the last of these wins.
@@ -61,8 +62,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     with the longest path. So an ``allow`` can exempt a part of a blocked site.
 
     A capture that no entry covers is not blocked and has nulls for the interval; so has one whose
-    URL or time is null, or whose URL has no host. Very long URLs cost no more than the list's
-    longest pattern. Repeated rows and null ids each get their own row. An empty list blocks
+    URL or time is null, or whose URL has no host. Very long URLs are joined only as deep as the
+    list's longest pattern. Repeated rows and null ids each get their own row. An empty list blocks
     nothing, and no captures give no rows.
     """
     intervals = materialize(validity_intervals(entries))
@@ -117,7 +118,19 @@ def _split(url: Column) -> tuple[Column, Column]:
     host, path = (F.regexp_extract(url, _URL, group) for group in (1, 2))
     labels = F.reverse(F.array_remove(F.split(F.lower(host), r"\."), ""))
     decoded = F.coalesce(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2B"))), path)
-    return labels, F.array_remove(F.split(F.lower(F.rtrim(decoded)), "/"), "")
+    return labels, let(F.array_remove(F.split(F.lower(F.rtrim(decoded)), "/"), ""), _without_dots)
+
+
+def _without_dots(segments: Column) -> Column:
+    """Resolve ``.`` and ``..`` as a server does, so that no detour leads past the list."""
+
+    def follow(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.concat(path, F.array(segment)))
+
+    steps = F.array_remove(segments, ".")
+    resolved = F.aggregate(steps, F.array().cast("array<string>"), follow)
+    return F.when(F.array_contains(segments, ".."), resolved).otherwise(steps)
 
 
 def _pattern(labels: Column, segments: Column) -> Column:

@@ -80,9 +80,11 @@ def test_odd_captures_each_get_a_verdict(spark):
     blocked = [
         "HTTP://me:pw@WWW.Bad.Example.:80//A%20b/",
         "bad.example/a%20b#x",
+        "http://bad.example/../other/%2E%2E/./a b",
         "//bad.example/a b" + "/c" * 9000,
     ]
     passed = [None, "", "%%%", "http://", "http://[::1]/a b", "http://bad.example@good.example/a b"]
+    passed += ["http://bad.example/a b/../other"]
     captures = [(None, url, moment(1)) for url in blocked * 2 + passed] + [(7, blocked[0], None)]
     rows = with_clashing_columns(frame(spark, CAPTURES, captures)).selectExpr(
         "*", "1 AS day", "1 AS pattern"
