@@ -1,41 +1,30 @@
 """How this library's own Parquet files are encoded."""
 
-import threading
-from collections import Counter
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+from cupel.cluster.session import default_setting
 
-_lock = threading.Lock()
-_open_blocks: Counter[SparkSession] = Counter()
+TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+COMPRESSION = "spark.sql.parquet.compression.codec"
 
 
-@contextmanager
-def timestamps_as_micros(spark: SparkSession) -> Iterator[None]:
+def timestamps_as_micros(spark: SparkSession) -> AbstractContextManager[None]:
     """Write timestamps as 64-bit microseconds inside the block, unless the user has chosen.
 
     Spark's default, INT96, is slower to read and has no statistics, so time filters could not skip
-    files. The encoding is only available as a session setting; it is unset again when the last of
-    any overlapping blocks ends.
+    files. The encoding is only available as a session setting.
     """
-    with _lock:
-        ours = spark in _open_blocks or spark.conf.get(TIMESTAMP_ENCODING, None) is None
-        if ours:
-            _open_blocks[spark] += 1
-            spark.conf.set(TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        if ours:
-            _close_block(spark)
+    return default_setting(spark, TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
 
 
-def _close_block(spark: SparkSession) -> None:
-    with _lock:
-        _open_blocks[spark] -= 1
-        if not _open_blocks[spark]:
-            del _open_blocks[spark]
-            spark.conf.unset(TIMESTAMP_ENCODING)
+@contextmanager
+def table_encoding(spark: SparkSession) -> Iterator[None]:
+    """For stored tables: ``timestamps_as_micros`` and, unless the user has chosen, Zstandard.
+
+    Every layer stores the rows again, and Spark's default, Snappy, cannot shorten hex digests.
+    """
+    with timestamps_as_micros(spark), default_setting(spark, COMPRESSION, "zstd"):
+        yield

@@ -1,6 +1,9 @@
 """A Spark session with the settings that suit these jobs. Results never depend on them."""
 
-from collections.abc import Mapping
+import threading
+from collections import Counter
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -13,6 +16,9 @@ RECOMMENDED_SETTINGS = {
 }
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
+_lock = threading.Lock()
+_open_blocks: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(name: str = "cupel", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and parallelism are left to ``spark-submit``."""
@@ -28,3 +34,29 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def chosen_parallelism(spark: SparkSession) -> int:
     """The shuffle partitions if someone has set them for the data, or else the cluster's cores."""
     return int(spark.conf.get(_SHUFFLE_PARTITIONS, None) or spark.sparkContext.defaultParallelism)
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting this value inside the block, unless the user has chosen one.
+
+    It is unset again when the last of any overlapping blocks ends.
+    """
+    with _lock:
+        ours = (spark, key) in _open_blocks or spark.conf.get(key, None) is None
+        if ours:
+            _open_blocks[spark, key] += 1
+            spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if ours:
+            _close_block(spark, key)
+
+
+def _close_block(spark: SparkSession, key: str) -> None:
+    with _lock:
+        _open_blocks[spark, key] -= 1
+        if not _open_blocks[spark, key]:
+            del _open_blocks[spark, key]
+            spark.conf.unset(key)

@@ -58,7 +58,12 @@ def refine(warehouse: Warehouse, source: TableSettings) -> KeyedTable:
     silver = load_silver(warehouse, source.silver_table, rows, source.cleaning)
     changes = silver.read_stream(source.files_per_batch)
     return load_gold(
-        warehouse, source.gold_table, changes, source.merge_rule, buckets=source.gold_buckets
+        warehouse,
+        source.gold_table,
+        changes,
+        source.merge_rule,
+        buckets=source.gold_buckets,
+        digests=source.sensitive_columns,
     )
 
 

@@ -90,9 +90,12 @@ def read_changes(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def land(warehouse: Warehouse, source: TableSettings, rows: DataFrame) -> str:
-    """Add the rows to the source's folder as several new files, and return the folder."""
-    folder = warehouse.path(source.source_folder)
-    append_drop(rows, folder, source.drop_format, min(_rows_per_file(rows), ROWS_PER_FILE))
+    """Add the rows to the source's folder as several new files, and return the folder.
+
+    CSV is compressed, since as plain text it would take more room than all layers together.
+    """
+    folder, drop_format = warehouse.path(source.source_folder), source.drop_format.compressed()
+    append_drop(rows, folder, drop_format, min(_rows_per_file(rows), ROWS_PER_FILE))
     return folder
 
 

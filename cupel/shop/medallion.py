@@ -30,7 +30,8 @@ from cupel.streaming.layers import load_bronze
 
 def bronze_orders_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered order row, typed, with the file that held it and the time it was loaded."""
-    source = feed_settings(ORDERS)
+    # The file names are part of the result, so they keep their plain ending.
+    source = feed_settings(ORDERS, format_options={"compression": "none"})
     return ingest(land_feeds(spark, data_dir, [source]), source).read().drop(RESCUED, HELD_BACK)
 
 

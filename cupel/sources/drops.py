@@ -1,7 +1,7 @@
 """Folders to which a sender keeps adding files, called drops."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -22,6 +22,9 @@ FULL_PRECISION = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# The default level, six, takes about twice as long and saves little more.
+_GZIP = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
 
 @dataclass(frozen=True)
 class DropFormat:
@@ -53,6 +56,14 @@ class DropFormat:
         """Whether a record can hold what does not fit the source's columns."""
         return self.name in ("csv", "json")
 
+    def compressed(self) -> "DropFormat":
+        """The format with CSV written as ``.csv.gz``, unless ``options`` name a ``compression``.
+
+        Readers go by each file's ending and never split CSV, so they need no setting and lose no
+        parallelism. The other formats are compressed already or would no longer be split.
+        """
+        return replace(self, options={**_GZIP, **self.options}) if self.name == "csv" else self
+
     def write_options(self) -> dict[str, str | bool]:
         options: dict[str, str | bool] = {} if self.is_typed else dict(FULL_PRECISION)
         if self.name == "csv":

@@ -11,6 +11,7 @@ All parts have the same buckets, fixed with the table, so they are joined withou
 
 import threading
 import zlib
+from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.cluster.files import Files
-from cupel.cluster.parquet import timestamps_as_micros
+from cupel.cluster.parquet import table_encoding
 from cupel.cluster.session import shuffle_partitions
-from cupel.functions.names import columns, quoted, quoted_list
+from cupel.functions.names import column, columns, quoted, quoted_list
 from cupel.operators.latest import MergeRule, latest_per_key, latest_per_key_sql, replacements
 from cupel.storage.catalog import SqlNames, TableName, sql_schema, text_literal
 from cupel.storage.versions import Version, Versions
@@ -86,9 +87,13 @@ class KeyedTable:
         parts = self.parts
         return self._query(parts, self._stored_sql(parts))
 
-    def merge(self, changes: DataFrame) -> None:
-        """Insert the new keys of ``changes`` and replace the stored rows that they outdate."""
-        self._add(self._reduced(changes))
+    def merge(self, changes: DataFrame, digests: Collection[str] = ()) -> None:
+        """Insert the new keys of ``changes`` and replace the stored rows that they outdate.
+
+        ``digests`` names columns that hold only digests in lower-case hex. They are shuffled as
+        bytes, which rank the same in half the room. Absent names and key columns are ignored.
+        """
+        self._add(self._reduced(changes, digests))
 
     def insert_new(self, rows: DataFrame) -> None:
         """Merge only ``new_rows``, so that nothing is stored twice."""
@@ -111,7 +116,7 @@ class KeyedTable:
         """Write the files of one part. Nobody reads them until the merge commits the part."""
         self._register_parts([])
         target = f"{self._backing.sql} PARTITION ({_PART} = {part})"
-        with timestamps_as_micros(rows.sparkSession):
+        with table_encoding(rows.sparkSession):
             rows.sparkSession.sql(f"INSERT INTO {target} SELECT * FROM {{rows}}", rows=rows)
 
     def register(self) -> None:
@@ -131,12 +136,15 @@ class KeyedTable:
         """Parts that were folded into a later one, or that a failed merge began to write."""
         return self._parts.other_than(self.parts)
 
-    def _reduced(self, changes: DataFrame) -> DataFrame:
+    def _reduced(self, changes: DataFrame, digests: Collection[str] = ()) -> DataFrame:
         """The latest change of each key, in table order and split like the stored rows."""
-        latest = latest_per_key(changes.select(columns(self._schema.names)), self.rule)
-        if self.buckets == shuffle_partitions(changes.sparkSession):
-            return latest
-        return latest.repartition(self.buckets, *columns(self.rule.keys))
+        rows = changes.select(columns(self._schema.names))
+        packed = [name for name in rows.columns if name in digests and name not in self.rule.keys]
+        as_bytes = rows.withColumns({name: F.unhex(column(name)) for name in packed})
+        latest = latest_per_key(as_bytes, self.rule)
+        if self.buckets != shuffle_partitions(changes.sparkSession):
+            latest = latest.repartition(self.buckets, *columns(self.rule.keys))
+        return latest.withColumns({name: F.lower(F.hex(column(name))) for name in packed})
 
     def _add(self, rows: DataFrame) -> None:
         with self._one_merge_at_a_time:

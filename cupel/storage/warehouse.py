@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cupel.cluster.files import Files
-from cupel.cluster.parquet import timestamps_as_micros
+from cupel.cluster.parquet import table_encoding
 from cupel.cluster.scratch import scratch_path
 from cupel.cluster.session import chosen_parallelism
 from cupel.operators.latest import MergeRule
@@ -88,7 +88,7 @@ class Warehouse:
         previous = versions.latest()
         number = versions.begin()
         writer = rows.write.option("maxRecordsPerFile", rows_per_file or 0)
-        with timestamps_as_micros(rows.sparkSession):
+        with table_encoding(rows.sparkSession):
             writer.parquet(f"{versions.folder(number)}/data")
         note = {"columns": column_ddl(rows.schema), "built_with": built_with or {}}
         table = self._registered(name, versions.commit(number, note))
@@ -99,7 +99,7 @@ class Warehouse:
         """Replace the rows of a table that is fed batch by batch, keeping the stream's progress."""
         versions, note = self._versions(table.name), self._current(table.name).note
         number = versions.begin()
-        with timestamps_as_micros(rows.sparkSession):
+        with table_encoding(rows.sparkSession):
             table.write_successor(rows, versions.folder(number))
         successor = self._registered(table.name, versions.commit(number, note))
         versions.retire(keep={number})

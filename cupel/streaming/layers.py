@@ -1,5 +1,6 @@
 """The three layers: bronze keeps what arrived, silver cleans it, gold keeps the latest."""
 
+from collections.abc import Collection
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame
@@ -48,8 +49,9 @@ def load_gold(
     rule: MergeRule = MergeRule(),
     feed: str = "main",
     buckets: int = 0,
+    digests: Collection[str] = (),
 ) -> KeyedTable:
     """Merge a change stream into a gold table that holds the latest version of each key."""
     gold = warehouse.keyed_table(name, changes.schema, rule, buckets=buckets)
-    merge_stream(changes, gold, feed)
+    merge_stream(changes, gold, feed, digests=digests)
     return gold

@@ -1,13 +1,14 @@
 """Run a stream into a stored table until it has caught up."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from cupel.cluster.parquet import timestamps_as_micros
+from cupel.cluster.parquet import table_encoding
 from cupel.cluster.scratch import short_lived_scratch
+from cupel.cluster.session import default_setting
 from cupel.storage.keyed import KeyedTable
 from cupel.storage.plain import PlainTable
 
@@ -15,6 +16,11 @@ logger = logging.getLogger(__name__)
 
 Filter = Callable[[DataFrame], DataFrame]
 
+# Each task of a merge sorts the rows it reads, which take some ten times their stored size in
+# memory. With Spark's 128 MB a task, a large batch would be spilled to disk before its shuffle.
+MERGE_BYTES_PER_TASK = "32m"
+_BYTES_PER_TASK = "spark.sql.files.maxPartitionBytes"
+
 
 def unfiltered(rows: DataFrame) -> DataFrame:
     """The filter that lets every row through."""
@@ -33,18 +39,20 @@ def merge_stream(
     table: KeyedTable,
     feed: str = "main",
     prepare: Filter = unfiltered,
+    digests: Collection[str] = (),
 ) -> None:
     """Merge the stream's new rows into the table, batch by batch.
 
     Progress is saved under the name ``feed``, so several streams can share a table. ``prepare`` is
     applied to each batch first, for steps that a stream cannot express. Of an aggregated stream,
-    the groups that changed are merged.
+    the groups that changed are merged. For ``digests``, see ``KeyedTable.merge``.
     """
 
     def merge_batch(batch: DataFrame, _batch_id: int) -> None:
-        table.merge(prepare(batch))
+        table.merge(prepare(batch), digests)
 
-    for_each_batch(stream, table.progress_folder(feed), merge_batch)
+    with default_setting(stream.sparkSession, _BYTES_PER_TASK, MERGE_BYTES_PER_TASK):
+        for_each_batch(stream, table.progress_folder(feed), merge_batch)
 
 
 def for_each_batch(
@@ -61,7 +69,7 @@ def for_each_batch(
 
 
 def _catch_up(spark: SparkSession, writer: DataStreamWriter, progress_folder: str) -> None:
-    with timestamps_as_micros(spark):
+    with table_encoding(spark):
         query = writer.trigger(availableNow=True).start(checkpointLocation=progress_folder)
         try:
             query.awaitTermination()
